@@ -30,11 +30,12 @@ BRONZE = Table(
     "Data rows of the landed reports, as text, with the file they came from",
     quality="bronze",
 )
+# Silver is not partitioned by year: rows stay in the order of their files, so Parquet statistics
+# already skip other years, and late reports would scatter small files over all partitions.
 SILVER = Table(
     "silver_enrollment",
     "Every bronze row, typed and dated, with gaps filled and flagged",
     quality="silver",
-    partition_by=("year",),
 )
 AUDIT = Table(
     "silver_enrollment_expectations",

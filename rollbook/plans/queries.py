@@ -73,7 +73,7 @@ def silver_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row, typed and dated, with gaps filled and flagged."""
     warehouse = _load_bronze(spark, data_dir)
     finish(job.start_silver(warehouse))
-    return warehouse.read(job.SILVER).select(*SILVER_COLUMNS)
+    return warehouse.read(job.SILVER)
 
 
 def silver_enrollment_expectations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT source_file_path,
-       CASE WHEN coalesce(*COLUMNS('^_c')) IS NULL THEN 'blank'
+       CASE WHEN list_count(list_value(*COLUMNS('^_c'))) = 0 THEN 'blank'
             WHEN _c0 LIKE '%Class Enrollment Summary%' THEN 'title'
             WHEN _c0 LIKE '%Time run:%' THEN 'time_run'
             WHEN _c0 = 'Course ID' THEN 'header'
