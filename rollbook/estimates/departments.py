@@ -26,7 +26,8 @@ def suggest_departments(silver: DataFrame, held_out_endings: Sequence[str] = ("0
     examples = materialize(silver.select(*_EXAMPLE).distinct())
     is_labelled = ~F.col("Course_Department").isin("", UNKNOWN)
     for_training = is_labelled & ~F.right("Course_ID", F.lit(1)).isin(*held_out_endings)
-    return predict(train(examples.filter(for_training)), examples.filter(~for_training))
+    model = materialize(train(examples.filter(for_training)))
+    return predict(model, examples.filter(~for_training))
 
 
 def train(examples: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reading the text of report cells. No text makes these expressions fail, also under ANSI mode."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +13,15 @@ _ANY_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 CELL_TYPES = ("void", "int", "bigint", "double", "string")
 
 
+def is_plain_count(cell: Column) -> Column:
+    """Whether a cell is '0' to '99'. Nearly all counts are, and this is cheaper than a pattern."""
+    return cell.isin(_plain_counts())
+
+
 def read_count(cell: Column) -> Column:
     """The whole part of a count such as ' 12 ' or '12.9'; null for other text or beyond 32 bits."""
     whole_part = F.substring_index(cell, ".", 1).try_cast("int")
-    # Most counts are zero, and the comparison is far cheaper than the pattern.
-    return F.when(cell == "0", 0).when(cell.rlike(_COUNT), whole_part)
+    return F.when(is_plain_count(cell), cell.try_cast("int")).when(cell.rlike(_COUNT), whole_part)
 
 
 def count_loss(cell: Column) -> Column:
@@ -28,7 +34,7 @@ def cell_type_rank(cell: Column) -> Column:
     rank = CELL_TYPES.index
     return (
         F.when(cell.isNull(), rank("void"))
-        .when(cell == "0", rank("int"))
+        .when(is_plain_count(cell), rank("int"))
         .when(~cell.rlike(_ANY_NUMBER), rank("string"))
         .when(~cell.rlike(_WHOLE_NUMBER), rank("double"))
         .when(cell.try_cast("int").isNotNull(), rank("int"))
@@ -40,3 +46,8 @@ def cell_type_rank(cell: Column) -> Column:
 def extract_int(text: Column, pattern: str, group: int = 1) -> Column:
     """The digits in a group of the leftmost match; null without a match or beyond 32 bits."""
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).try_cast("int")
+
+
+@cache
+def _plain_counts() -> list[Column]:
+    return [F.lit(str(count)) for count in range(100)]

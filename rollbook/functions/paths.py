@@ -19,12 +19,13 @@ def folder_of(path: Column) -> Column:
     return F.left(path, F.length(path) - F.length(_last_segment(path)) - 1)
 
 
-def file_name(path: Column) -> Column:
-    """The name of a workbook without its ending; empty for any other kind of path."""
-    name = _last_segment(path)
-    return F.when(
-        path.endswith(WORKBOOK_ENDING), F.left(name, F.length(name) - len(WORKBOOK_ENDING))
-    ).otherwise("")
+def workbook_name(path: Column) -> Column:
+    """The last segment of a path that ends in '.xlsx'; empty for any other path."""
+    return F.when(path.endswith(WORKBOOK_ENDING), _last_segment(path)).otherwise("")
+
+
+def without_ending(name: Column) -> Column:
+    return F.left(name, F.length(name) - len(WORKBOOK_ENDING))
 
 
 def name_year(name: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import all_of
 from rollbook.layout import COUNT_COLUMNS, FLAG
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import with_match
 
 FAILED_RULES = "failed_rules"
 VALID_COUNTS = (0, 5000)
@@ -53,8 +53,7 @@ def with_failed_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     for index, (name, rule) in enumerate(rules.items()):
         passed = rule
         if isinstance(rule, Known):
-            known = rule.values.distinct().withColumn(f"_known_{index}", F.lit(True))
-            tested = lookup_join(tested, known, rule.values.columns, "left")
+            tested = with_match(tested, rule.values, f"_known_{index}")
             passed = F.col(f"_known_{index}")
         failures.append(F.when(passed, None).otherwise(name))
     return tested.select(*rows.columns, F.concat_ws(",", *failures).alias(FAILED_RULES))

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.logic import any_null
+from rollbook.session import shuffle_partitions
 from rollbook.sources.folders import materialize
 
 # Keys are counted in this many hash buckets per shuffle partition. The more buckets, the fewer
@@ -30,6 +32,22 @@ def lookup_join(
     return rows.join(F.broadcast(lookup), list(on), how)
 
 
+def with_match(rows: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add whether a row occurs in `values`, going by their columns. A null occurs nowhere.
+
+    Where `values` are too many to broadcast, the few keys that they lack are found first and
+    looked up instead. Only distinct keys are shuffled then, and the rows stay where they are.
+    """
+    key, marked = values.columns, F.isnotnull(name)
+    if fits_broadcast(values):
+        lookup, matches = values.distinct(), marked
+    else:
+        lookup = materialize(rows.select(*key).distinct().join(values, key, "anti"))
+        matches = ~marked & ~any_null(key)
+    joined = lookup_join(rows, lookup.withColumn(name, F.lit(True)), key, "left")
+    return joined.select(*rows.columns, matches.alias(name))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of a table is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -45,7 +63,7 @@ def salted_join(
     lost task is run again, and unlike a hash it also separates identical rows.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     key = [F.col(name).cast(rows.schema[name].dataType) for name in on]
     bucket = F.pmod(F.hash(*key), F.lit(partitions * _BUCKETS_PER_PARTITION)).alias("_bucket")
 

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from rollbook import layout
 from rollbook.functions.cells import read_count
 from rollbook.functions.logic import all_of, any_null
-from rollbook.functions.paths import file_name, folder_of, name_term, name_year
+from rollbook.functions.paths import (
+    folder_of,
+    name_term,
+    name_year,
+    without_ending,
+    workbook_name,
+)
 from rollbook.layout import (
     AUDITED_COLUMNS,
     CELL_COLUMNS,
@@ -67,7 +73,8 @@ def to_bronze(sheet_rows: DataFrame) -> DataFrame:
 def with_file_facts(rows: DataFrame) -> DataFrame:
     """Add `folder`, `filename`, `year` (null if undated) and `term` from the source path."""
     place, period = _file_facts()
-    return rows.withColumns(place).select("*", period)
+    dated = rows.withColumns(place).select("*", period)
+    return dated.withColumn("filename", without_ending(F.col("filename")))
 
 
 def fill_cells(bronze: DataFrame) -> DataFrame:
@@ -100,10 +107,10 @@ def to_audit(bronze: DataFrame) -> DataFrame:
 @cache
 def _file_facts() -> tuple[dict[str, Column], Column]:
     path, name = F.col(PATH), F.col("filename")
-    period = F.struct(name_year(name).alias("year"), name_term(name).alias("term"))
     # As a one-row generator the patterns run once per row. As plain columns, Catalyst would copy
     # them into every later filter on year or term.
-    return {"folder": folder_of(path), "filename": file_name(path)}, F.inline(F.array(period))
+    period = F.stack(F.lit(1), name_year(name), name_term(name)).alias("year", "term")
+    return {"folder": folder_of(path), "filename": workbook_name(path)}, period
 
 
 @cache

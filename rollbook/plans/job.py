@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.layout import BRONZE_COLUMNS, SILVER_COLUMNS
 from rollbook.operators.layers import to_audit, to_bronze, to_silver
@@ -20,7 +19,7 @@ from rollbook.session import run_together
 from rollbook.sources.folders import make_folder, matching_paths
 from rollbook.sources.warehouse import Table, Warehouse, database_for
 from rollbook.sources.workbooks import stream_workbook_rows
-from rollbook.streaming.sinks import append_to, finish
+from rollbook.streaming.sinks import append_to
 
 # Turns a landing folder into a stream of sheet rows.
 Source = Callable[[SparkSession, str], DataFrame]
@@ -60,8 +59,8 @@ def run_job(
     such files up: it rebuilds all tables from the folder as it is now.
     """
     warehouse = open_load(spark, target, database, start_over=full_refresh)
-    finish(start_bronze(warehouse, source(spark, landing)))
-    finish(start_silver(warehouse), start_audit(warehouse))
+    load_bronze(warehouse, source(spark, landing))
+    run_together(spark, partial(load_silver, warehouse), partial(load_audit, warehouse))
     refresh_gold(warehouse, gold)
     return warehouse
 
@@ -81,17 +80,19 @@ def open_load(
     return Warehouse(spark, f"{target}/load-{number:06d}", database or database_for(target))
 
 
-def start_bronze(warehouse: Warehouse, sheet_rows: DataFrame) -> StreamingQuery:
-    return append_to(warehouse, BRONZE, to_bronze(sheet_rows).select(*BRONZE_COLUMNS))
+def load_bronze(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
+    """Append the data rows that a stream of sheet rows has brought since the last call."""
+    append_to(warehouse, BRONZE, to_bronze(sheet_rows).select(*BRONZE_COLUMNS))
 
 
-def start_silver(warehouse: Warehouse) -> StreamingQuery:
-    silver = to_silver(warehouse.stream(BRONZE))
-    return append_to(warehouse, SILVER, silver.select(*SILVER_COLUMNS))
+def load_silver(warehouse: Warehouse) -> None:
+    """Append the bronze rows that silver has not seen yet."""
+    append_to(warehouse, SILVER, to_silver(warehouse.stream(BRONZE)).select(*SILVER_COLUMNS))
 
 
-def start_audit(warehouse: Warehouse) -> StreamingQuery:
-    return append_to(warehouse, AUDIT, to_audit(warehouse.stream(BRONZE)))
+def load_audit(warehouse: Warehouse) -> None:
+    """Append the incomplete ones among the bronze rows that the audit has not seen yet."""
+    append_to(warehouse, AUDIT, to_audit(warehouse.stream(BRONZE)))
 
 
 def refresh_gold(warehouse: Warehouse, layers: Sequence[Gold] = (DEFAULT_GOLD,)) -> None:

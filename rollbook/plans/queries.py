@@ -17,11 +17,11 @@ from rollbook.plans.gold import DEFAULT_GOLD, Gold, largest_first
 from rollbook.plans.status import table_summary, total_movements
 from rollbook.sources import archive
 from rollbook.sources.folders import materialize, scratch_folder
-from rollbook.sources.reports import stream_silver
-from rollbook.sources.tables import SHEET_ROWS, WORKBOOK_ARCHIVE
+from rollbook.sources.reports import stream_sheet_rows, stream_silver
+from rollbook.sources.tables import WORKBOOK_ARCHIVE
 from rollbook.sources.warehouse import Warehouse
 from rollbook.sources.workbooks import decode_workbooks
-from rollbook.streaming.sinks import append_to, finish
+from rollbook.streaming.sinks import append_to
 
 STANDARD_WINDOWS = (
     DEFAULT_GOLD,
@@ -39,7 +39,7 @@ def workbook_cell_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as loaded while the archived workbooks landed: a path counts in its first version."""
     warehouse, landing = Warehouse(spark), _restore_first_versions(spark, data_dir)
-    finish(job.start_bronze(warehouse, archive.stream_restored_rows(spark, landing)))
+    job.load_bronze(warehouse, archive.stream_restored_rows(spark, landing))
     return warehouse.read(job.BRONZE)
 
 
@@ -72,14 +72,14 @@ def bronze_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row, typed and dated, with gaps filled and flagged."""
     warehouse = _load_bronze(spark, data_dir)
-    finish(job.start_silver(warehouse))
+    job.load_silver(warehouse)
     return warehouse.read(job.SILVER)
 
 
 def silver_enrollment_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of each incomplete bronze row that tells which values were missing, and where."""
     warehouse = _load_bronze(spark, data_dir)
-    finish(job.start_audit(warehouse))
+    job.load_audit(warehouse)
     return warehouse.read(job.AUDIT)
 
 
@@ -138,12 +138,12 @@ def _restore_first_versions(spark: SparkSession, data_dir: str) -> str:
 
 def _load_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark)
-    finish(job.start_bronze(warehouse, SHEET_ROWS.stream(spark, data_dir)))
+    job.load_bronze(warehouse, stream_sheet_rows(spark, data_dir))
     return warehouse
 
 
 def _load_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     """Stream sheet rows straight into the silver table; gold has no use for a stored bronze."""
     warehouse = Warehouse(spark)
-    finish(append_to(warehouse, job.SILVER, stream_silver(spark, data_dir).select(*SILVER_COLUMNS)))
+    append_to(warehouse, job.SILVER, stream_silver(spark, data_dir).select(*SILVER_COLUMNS))
     return warehouse

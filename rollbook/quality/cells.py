@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.cells import CELL_TYPES, cell_type_rank, count_loss, read_count
+from rollbook.functions.cells import (
+    CELL_TYPES,
+    cell_type_rank,
+    count_loss,
+    is_plain_count,
+    read_count,
+)
 from rollbook.layout import AUDITED_COLUMNS, CELL_COLUMNS, COUNT_COLUMNS, FLAG, NO_YEAR, PATH
 from rollbook.operators.layers import is_incomplete, with_file_facts
 
@@ -36,7 +42,7 @@ def lossy_counts(bronze: DataFrame) -> DataFrame:
     )
     # Cells are counted first, so that each distinct text is judged once.
     texts = (
-        cells.filter(F.col("raw_text") != "0")
+        cells.filter(~is_plain_count(F.col("raw_text")))
         .groupBy("column_name", "raw_text")
         .agg(F.count("*").alias("cell_count"), F.count_if(~F.col(FLAG)).alias("unflagged_cells"))
     )

@@ -11,14 +11,14 @@ from rollbook.functions.paths import DATE_STAMP, name_date
 from rollbook.functions.periods import CENTURY, REPORTING_YEARS, YearWindow
 from rollbook.layout import NO_YEAR, PATH, ROW_KEY, UNKNOWN
 from rollbook.operators.expectations import known_courses, known_terms
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import lookup_join, with_match
 from rollbook.operators.layers import with_file_facts
 
 
 def unknown_courses(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
     """The reported course ids that the catalog lacks, with the rows and enrollments they carry."""
     reported = bronze.select("Course_ID", PATH, "Total")
-    unknown = lookup_join(reported, known_courses(catalog), ["Course_ID"], "anti")
+    unknown = with_match(reported, known_courses(catalog), "is_listed").filter("NOT is_listed")
     per_file = unknown.groupBy("Course_ID", PATH).agg(
         F.count("*").alias("rows"), F.sum(read_count(F.col("Total"))).alias("enrollments")
     )

@@ -39,9 +39,21 @@ def total_mismatches(silver: DataFrame) -> DataFrame:
 
 
 def repeated_sections(silver: DataFrame) -> DataFrame:
-    """The sections that a file lists more than once, and the enrollment beyond the first listing."""
+    """The sections that a file lists more than once, and the enrollment beyond the first listing.
+
+    Most sections are listed once. Counting their hashes, which are small to shuffle, leaves only
+    a few rows for the exact comparison.
+    """
     section = (PATH, *SECTION_KEY)
-    listings = silver.groupBy(*section, "Instructor_Full_Name", "sheet_row", "Total").count()
+    hashed = silver.withColumn("section_hash", F.xxhash64(*section))
+    recurring = hashed.groupBy("section_hash").count().filter("count > 1").drop("count")
+    suspects = lookup_join(
+        hashed.select("section_hash", *section, "Instructor_Full_Name", "sheet_row", "Total"),
+        recurring,
+        ["section_hash"],
+        "semi",
+    )
+    listings = suspects.groupBy(*section, "Instructor_Full_Name", "sheet_row", "Total").count()
     by_instructor = listings.groupBy(*section, "Instructor_Full_Name").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("sheet_rows"),

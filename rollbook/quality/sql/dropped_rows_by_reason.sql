@@ -1,5 +1,6 @@
 SELECT source_file_path,
-       CASE WHEN list_count(list_value(*COLUMNS('^_c'))) = 0 THEN 'blank'
+       CASE WHEN coalesce(_c0, _c1, _c2, _c3, _c4, _c5, _c6, _c7, _c8, _c9, _c10, _c11, _c12, _c13)
+                 IS NULL THEN 'blank'
             WHEN _c0 LIKE '%Class Enrollment Summary%' THEN 'title'
             WHEN _c0 LIKE '%Time run:%' THEN 'time_run'
             WHEN _c0 = 'Course ID' THEN 'header'

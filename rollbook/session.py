@@ -7,7 +7,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Reports compress so well that Spark's smallest split of 4 MB would hold 300,000 rows.
+SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
+
 RECOMMENDED_SETTINGS = {
+    **SMALL_SPLITS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs one more shuffle.
@@ -36,8 +40,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions at the same time and return their results in order."""
+    """Submit independent Spark actions at the same time and return their results in order.
+
+    One action's failure does not hold back the others; it is raised once all have ended.
+    """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -5,6 +5,7 @@ would have loaded the files when they arrived.
 """
 
 import posixpath
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.layout import PATH
+from rollbook.session import shuffle_partitions
 from rollbook.sources.folders import make_folder
 from rollbook.sources.workbooks import decode_workbooks, stream_workbook_files
 
@@ -24,8 +26,12 @@ _RESTORED_PATTERN = "/restored/([0-9A-F/]*)-workbook$"
 
 
 def distinct_versions(archive: DataFrame) -> DataFrame:
-    """Each version once, however often it is listed."""
-    return archive.dropDuplicates([PATH, "landed_at"])
+    """Each version once, however often it is listed, spread over the tasks that will decode it.
+
+    Spark would size those tasks by their few compressed bytes, and leave most cores idle.
+    """
+    tasks = shuffle_partitions(archive.sparkSession)
+    return archive.dropDuplicates([PATH, "landed_at"]).repartition(tasks, "landed_at", PATH)
 
 
 def first_versions(archive: DataFrame) -> DataFrame:
@@ -48,6 +54,8 @@ def restore_files(versions: DataFrame, landing: str) -> None:
     A retried task writes the same bytes to the same names, so the outcome is the same.
     """
     folder_uri = quote(make_folder(versions.sparkSession, landing), safe="/:@")
+    # Hadoop's scheme for S3 is one that Arrow knows under another name.
+    folder_uri = re.sub("^s3a:", "s3:", folder_uri)
 
     def write(files: Iterator[Row]) -> None:
         file_system, folder = FileSystem.from_uri(folder_uri)

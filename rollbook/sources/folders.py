@@ -17,6 +17,12 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(glob) or ())
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder; 0 if there is none."""
+    files, path = _resolve(spark.sparkContext, location)
+    return files.getContentSummary(path).getLength() if files.exists(path) else 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing, and return its path with the file system's scheme."""
     files, path = _resolve(spark.sparkContext, folder)

@@ -92,9 +92,12 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Overwrite a declared table; of a partitioned one, only the partitions in `rows`."""
-        values = [column for column in rows.columns if column not in table.partition_by]
-        ordered = rows.select(*values, *table.partition_by)
-        ordered.write.insertInto(self.name_of(table), overwrite=True)
+        name = self.name_of(table)
+        ordered = rows.select(*self.spark.read.table(name).columns)
+        if table.partition_by:
+            # Few files in each partition, and several tasks for a partition that is large.
+            ordered = ordered.hint("rebalance", *table.partition_by)
+        ordered.write.insertInto(name, overwrite=True)
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a stream batch as a partition of its own, so that a repeated batch is stored once."""

@@ -26,7 +26,11 @@ _SHAPE = ("sheet_count", "last_row", "last_column")
 def stream_workbook_files(
     spark: SparkSession, landing: str, batch_files: int | None = None
 ) -> DataFrame:
-    """Each new file in or below `landing`, once: its URL-encoded path, landing time and bytes."""
+    """Each new file in or below `landing`, once: its URL-encoded path, landing time and bytes.
+
+    Spark gives the largest files to one task and only a few small ones to the others. Shuffling
+    the bytes costs far less than decoding them, evens the work out and gives fewer output files.
+    """
     files = (
         file_stream(spark, batch_files)
         .format("binaryFile")
@@ -38,7 +42,7 @@ def stream_workbook_files(
         F.col("_metadata.file_path").alias(PATH),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").alias("file_bytes"),
-    )
+    ).repartition(PATH)
 
 
 def stream_workbook_rows(

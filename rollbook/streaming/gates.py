@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.layout import ROW_KEY, SILVER_COLUMNS
 from rollbook.operators.expectations import (
@@ -14,7 +13,7 @@ from rollbook.operators.expectations import (
 )
 from rollbook.session import run_together
 from rollbook.sources.warehouse import BATCH_ID, Table, Warehouse
-from rollbook.streaming.sinks import cached, for_each_batch
+from rollbook.streaming.sinks import for_each_batch
 
 CHECKED = Table(
     "silver_enrollment_checked",
@@ -41,7 +40,7 @@ QUARANTINE = Table(
 )
 
 
-def start_metrics(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> StreamingQuery:
+def record_metrics(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> None:
     """Store every row of a silver stream, and record how each batch did on each rule."""
     rows = silver.select(*SILVER_COLUMNS, *ROW_KEY)
     warehouse.declare(CHECKED, rows.withColumn(FAILED_RULES, F.lit("")).schema)
@@ -53,7 +52,7 @@ def start_metrics(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> Stre
         stored = warehouse.read(CHECKED).filter(F.col(BATCH_ID) == batch_id)
         warehouse.append_batch(METRICS, rule_metrics(stored, list(rules)), batch_id)
 
-    return for_each_batch(warehouse, CHECKED, rows, store)
+    for_each_batch(warehouse, CHECKED, rows, store)
 
 
 def total_metrics(warehouse: Warehouse, rules: Rules) -> DataFrame:
@@ -68,7 +67,7 @@ def total_metrics(warehouse: Warehouse, rules: Rules) -> DataFrame:
     )
 
 
-def start_quarantine(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> StreamingQuery:
+def gate_rows(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> None:
     """Send each row of a silver stream to the accepted table or, with its reasons, to quarantine.
 
     One stream feeds both tables and a repeated batch rewrites its share of both, so a row is in
@@ -79,15 +78,16 @@ def start_quarantine(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> S
     warehouse.declare(QUARANTINE, rows.withColumn(FAILED_RULES, F.lit("")).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_failed_rules(batch, rules)) as tested:
-            passing = tested.filter(passes_all()).drop(FAILED_RULES)
-            run_together(
-                batch.sparkSession,
-                lambda: warehouse.append_batch(ACCEPTED, passing, batch_id),
-                lambda: warehouse.append_batch(QUARANTINE, tested.filter(~passes_all()), batch_id),
-            )
-
-    return for_each_batch(warehouse, ACCEPTED, rows, store)
+        # Scanning the batch for each table is cheaper than caching its wide rows.
+        tested = with_failed_rules(batch, rules)
+        passing, failing = tested.filter(passes_all()), tested.filter(~passes_all())
+        run_together(
+            batch.sparkSession,
+            lambda: warehouse.append_batch(ACCEPTED, passing.drop(FAILED_RULES), batch_id),
+            lambda: warehouse.append_batch(QUARANTINE, failing, batch_id),
+        )
+
+    for_each_batch(warehouse, ACCEPTED, rows, store)
 
 
 def gate_decisions(warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.logic import ratio
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow
@@ -18,9 +17,9 @@ TOP_COURSES = Table("live_top_courses", "The largest courses of each year, as of
 WEEKLY_QUALITY = Table("live_weekly_quality", "Files, rows and incomplete rows per landing week")
 
 
-def start_year_totals(
+def update_year_totals(
     warehouse: Warehouse, silver: DataFrame, window: YearWindow = REPORTING_YEARS
-) -> StreamingQuery:
+) -> None:
     """Keep the figures of the two yearly gold tables current."""
     totals = (
         silver.filter(window.covers())
@@ -31,12 +30,12 @@ def start_year_totals(
             F.sum("Total").alias("total_enrollments"),
         )
     )
-    return publish_totals(warehouse, YEAR_TOTALS, totals)
+    publish_totals(warehouse, YEAR_TOTALS, totals)
 
 
-def start_top_courses(
+def update_top_courses(
     warehouse: Warehouse, silver: DataFrame, window: YearWindow = REPORTING_YEARS, top: int = 5
-) -> StreamingQuery:
+) -> None:
     """Keep a list of each year's largest courses.
 
     The state holds every course, since a negative correction can bring any of them into the list.
@@ -51,10 +50,10 @@ def start_top_courses(
         ranked = top_per_group(courses, ["year"], largest_first(), top)
         return ranked.select("year", "position", *COURSE_KEY, "total_enrollments")
 
-    return publish_totals(warehouse, TOP_COURSES, totals, leaders)
+    publish_totals(warehouse, TOP_COURSES, totals, leaders)
 
 
-def start_weekly_quality(warehouse: Warehouse, sheet_rows: DataFrame) -> StreamingQuery:
+def update_weekly_quality(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
     """Keep counts of files, rows and incomplete rows for each week in which reports landed.
 
     A stream cannot count distinct values exactly, so the state has one entry per week and file.
@@ -71,4 +70,4 @@ def start_weekly_quality(warehouse: Warehouse, sheet_rows: DataFrame) -> Streami
             .withColumn("flagged_share", ratio(F.col("flagged_rows"), F.col("silver_rows")))
         )
 
-    return publish_totals(warehouse, WEEKLY_QUALITY, totals, weeks)
+    publish_totals(warehouse, WEEKLY_QUALITY, totals, weeks)

@@ -1,58 +1,73 @@
 """Tables in which newer reports replace older ones, whatever the order of arrival.
 
-Both are partitioned by year. Reports mostly concern the running term, so a batch rewrites only a
-small part of the table.
+Both are partitioned by year and term. Reports mostly concern the running term, so a batch
+rewrites only a small part of the table.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.periods import has_period
-from rollbook.layout import CELL_COLUMNS, COUNT_COLUMNS, NO_YEAR, PATH, ROW_KEY, SECTION_KEY, SERIES_KEY
+from rollbook.layout import (
+    CELL_COLUMNS,
+    COUNT_COLUMNS,
+    NO_YEAR,
+    PATH,
+    ROW_KEY,
+    SECTION_KEY,
+    SERIES_KEY,
+)
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.layers import is_data_row, name_cells, with_file_facts
 from rollbook.sources.archive import distinct_versions
+from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import Table, Warehouse
 from rollbook.sources.workbooks import decode_workbooks
 from rollbook.streaming.sinks import merge_into
 
+_PERIOD = ("year", "term")
+
 CURRENT_SECTIONS = Table(
     "current_sections",
     "The latest known figures of every section of every school and term",
     quality="silver",
-    partition_by=("year",),
+    partition_by=_PERIOD,
 )
 LATEST_BRONZE = Table(
     "bronze_enrollment_latest",
     "Data rows of the latest readable version of each workbook, and one row without a sheet_row "
     "that records the version",
     quality="bronze",
-    partition_by=("year",),
+    partition_by=_PERIOD,
 )
 
 _SECTION = (*SERIES_KEY, *SECTION_KEY)
 _FIGURES = ("Instructor_Full_Name", *COUNT_COLUMNS)
 _RECENCY = ("landed_at", *ROW_KEY)
+_VERSION = (PATH, "landed_at")
 _VERSIONED_BRONZE = (*ROW_KEY, "landed_at", *CELL_COLUMNS)
 
 
-def start_section_upsert(warehouse: Warehouse, silver: DataFrame) -> StreamingQuery:
+def upsert_sections(warehouse: Warehouse, silver: DataFrame) -> None:
     """Insert new sections and update known ones. A section that a later report omits stays."""
 
     def latest(sections: DataFrame) -> DataFrame:
         winner = F.max(F.struct(*_RECENCY, *_FIGURES)).alias("winner")
         return sections.groupBy(*_SECTION).agg(winner).select(*_SECTION, "winner.*")
 
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return latest(incoming.unionByName(stored))
+
     sections = silver.filter(has_period()).select(*_SECTION, *_RECENCY, *_FIGURES)
-    return merge_into(warehouse, CURRENT_SECTIONS, sections, latest)
+    warehouse.declare(CURRENT_SECTIONS, sections.schema)
+    merge_into(warehouse, CURRENT_SECTIONS, sections, latest, merge)
 
 
 def current_sections(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(CURRENT_SECTIONS).select(*_SECTION, *_FIGURES, PATH, "landed_at")
 
 
-def start_workbook_replacement(warehouse: Warehouse, versions: DataFrame) -> StreamingQuery:
+def replace_workbooks(warehouse: Warehouse, versions: DataFrame) -> None:
     """Let each readable workbook version replace all rows of the older versions of its path.
 
     Every version stores a marker row as well. Without it a correction that has no data rows
@@ -61,17 +76,30 @@ def start_workbook_replacement(warehouse: Warehouse, versions: DataFrame) -> Str
 
     def decode(batch: DataFrame) -> DataFrame:
         files = with_file_facts(distinct_versions(batch)).fillna({"year": NO_YEAR})
-        rows = decode_workbooks(files.select(PATH, "landed_at", "year", "file_bytes"), markers=True)
+        rows = decode_workbooks(files.select(*_VERSION, *_PERIOD, "file_bytes"), markers=True)
         kept = rows.filter(is_data_row() | F.isnull("sheet_row"))
-        return name_cells(kept).select(*_VERSIONED_BRONZE, "year")
+        return name_cells(kept).select(*_VERSIONED_BRONZE, *_PERIOD)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        markers = rows.filter(F.isnull("sheet_row"))
-        newest = markers.groupBy(PATH).agg(F.max("landed_at").alias("landed_at"))
-        return lookup_join(rows, newest, [PATH, "landed_at"], "semi").select(*rows.columns)
+    def prepare(batch: DataFrame) -> DataFrame:
+        return _newest_versions(materialize(decode(batch)), _VERSION)
 
-    return merge_into(warehouse, LATEST_BRONZE, versions, latest, prepare=decode)
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        # A version that is listed again replaces its own stored rows instead of joining them.
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(
+            incoming.withColumn("is_new", F.lit(True))
+        )
+        return _newest_versions(both, (*_VERSION, "is_new")).drop("is_new")
+
+    warehouse.declare(LATEST_BRONZE, decode(versions).schema)
+    merge_into(warehouse, LATEST_BRONZE, versions, prepare, merge)
 
 
 def latest_bronze(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LATEST_BRONZE).filter(F.isnotnull("sheet_row")).select(*_VERSIONED_BRONZE)
+
+
+def _newest_versions(rows: DataFrame, version: tuple[str, ...]) -> DataFrame:
+    """The rows of each path's greatest `version`, which is found among the marker rows alone."""
+    markers = rows.filter(F.isnull("sheet_row"))
+    newest = markers.groupBy(PATH).agg(F.max(F.struct(*version)).alias("newest")).select("newest.*")
+    return lookup_join(rows, newest, version, "semi").select(*rows.columns)

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.expectations import Rules, standard_rules
 from rollbook.operators.layers import to_bronze
-from rollbook.sources.reports import stream_silver
+from rollbook.sources.reports import stream_sheet_rows, stream_silver
 from rollbook.sources.tables import ACADEMIC_TERMS, COURSE_CATALOG, SHEET_ROWS, WORKBOOK_ARCHIVE
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming import gates, live, merges, repeats
-from rollbook.streaming.sinks import finish
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How many silver rows pass and fail the null, range and referential rules."""
     warehouse, rules = Warehouse(spark, target), _rules(spark, data_dir)
-    finish(gates.start_metrics(warehouse, stream_silver(spark, data_dir), rules))
+    gates.record_metrics(warehouse, stream_silver(spark, data_dir), rules)
     return gates.total_metrics(warehouse, rules)
 
 
@@ -27,21 +26,21 @@ def expectation_drop_and_quarantine(
 ) -> DataFrame:
     """Whether each silver row was accepted or quarantined, and for which rules."""
     warehouse, rules = Warehouse(spark, target), _rules(spark, data_dir)
-    finish(gates.start_quarantine(warehouse, stream_silver(spark, data_dir), rules))
+    gates.gate_rows(warehouse, stream_silver(spark, data_dir), rules)
     return gates.gate_decisions(warehouse)
 
 
 def stream_year_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rows and enrollments per year, kept from running sums."""
     warehouse = Warehouse(spark, target)
-    finish(live.start_year_totals(warehouse, stream_silver(spark, data_dir)))
+    live.update_year_totals(warehouse, stream_silver(spark, data_dir))
     return warehouse.read(live.YEAR_TOTALS)
 
 
 def stream_top_courses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The five largest courses of each year, kept from running sums."""
     warehouse = Warehouse(spark, target)
-    finish(live.start_top_courses(warehouse, stream_silver(spark, data_dir)))
+    live.update_top_courses(warehouse, stream_silver(spark, data_dir))
     return warehouse.read(live.TOP_COURSES)
 
 
@@ -50,7 +49,7 @@ def stream_weekly_quality(
 ) -> DataFrame:
     """Files, rows and the share of incomplete rows per landing week."""
     warehouse = Warehouse(spark, target)
-    finish(live.start_weekly_quality(warehouse, SHEET_ROWS.stream(spark, data_dir)))
+    live.update_weekly_quality(warehouse, SHEET_ROWS.stream(spark, data_dir))
     return warehouse.read(live.WEEKLY_QUALITY)
 
 
@@ -59,7 +58,7 @@ def stream_drop_repeated_rows(
 ) -> DataFrame:
     """Bronze with each row once per file."""
     warehouse = Warehouse(spark, target)
-    finish(repeats.start_distinct_bronze(warehouse, to_bronze(SHEET_ROWS.stream(spark, data_dir))))
+    repeats.append_distinct_rows(warehouse, to_bronze(stream_sheet_rows(spark, data_dir)))
     return repeats.distinct_bronze(warehouse)
 
 
@@ -68,7 +67,7 @@ def current_section_upsert(
 ) -> DataFrame:
     """The latest reported figures of every section of every school and term."""
     warehouse = Warehouse(spark, target)
-    finish(merges.start_section_upsert(warehouse, stream_silver(spark, data_dir)))
+    merges.upsert_sections(warehouse, stream_silver(spark, data_dir))
     return merges.current_sections(warehouse)
 
 
@@ -77,7 +76,7 @@ def replace_overwritten_workbooks(
 ) -> DataFrame:
     """Bronze from the latest readable version of each archived workbook."""
     warehouse = Warehouse(spark, target)
-    finish(merges.start_workbook_replacement(warehouse, WORKBOOK_ARCHIVE.stream(spark, data_dir)))
+    merges.replace_workbooks(warehouse, WORKBOOK_ARCHIVE.stream(spark, data_dir))
     return merges.latest_bronze(warehouse)
 
 

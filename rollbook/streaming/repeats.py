@@ -7,7 +7,6 @@ brought rows of which file, and a new batch is compared with just those parts of
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.logic import all_of
 from rollbook.layout import CELL_COLUMNS, PATH
@@ -29,7 +28,7 @@ FILE_LEDGER = Table(
 _ROW = (PATH, *CELL_COLUMNS)
 
 
-def start_distinct_bronze(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
+def append_distinct_rows(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Append each row of a bronze stream unless its file already has a row with the same cells."""
     rows = bronze.select(*_ROW)
     warehouse.declare(DISTINCT_BRONZE, rows.schema)
@@ -45,7 +44,7 @@ def start_distinct_bronze(warehouse: Warehouse, bronze: DataFrame) -> StreamingQ
         added = warehouse.read(DISTINCT_BRONZE).filter(F.col(BATCH_ID) == batch_id)
         warehouse.append_batch(FILE_LEDGER, added.select(PATH).distinct(), batch_id)
 
-    return for_each_batch(warehouse, DISTINCT_BRONZE, rows, store)
+    for_each_batch(warehouse, DISTINCT_BRONZE, rows, store)
 
 
 def distinct_bronze(warehouse: Warehouse) -> DataFrame:

@@ -1,59 +1,58 @@
-"""Ways to end a stream in a warehouse table. Each stores a batch once, also if it is run again.
+"""Ways to stream rows into a warehouse table. Each stores a batch once, also if it is run again.
 
-All streams take what has arrived and then stop; the next run continues from the checkpoint.
+Every function takes what has arrived and returns; the next call continues from the checkpoint.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rollbook.session import default_settings
-from rollbook.sources.folders import matching_paths, staging_folder
+from rollbook.session import SMALL_SPLITS, default_settings, shuffle_partitions
+from rollbook.sources.folders import matching_paths, materialize, staging_folder
 from rollbook.sources.warehouse import Table, Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def finish(*streams: StreamingQuery) -> None:
-    """Wait until all streams have ended, then raise the first failure among them.
-
-    One stream's failure does not hold back the others.
-    """
-    try:
-        for stream in streams:
-            with suppress(StreamingQueryException):
-                stream.awaitTermination()
-    finally:
-        for stream in streams:
-            stream.stop()
-    for stream in streams:
-        stream.awaitTermination()
-
-
-def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> StreamingQuery:
+_STREAM_SETTINGS = {
+    **SMALL_SPLITS,
+    # State grows with the number of courses and files, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A megabyte of workbooks takes a second to decode, so smaller tasks than usual pay off.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+# Left alone, Spark starts one task for each file of a batch just to look it up.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Append a stream to a table. The file sink's log hides whatever a failed batch wrote."""
     warehouse.declare(table, rows.schema)
-    with _writer(warehouse, table, rows) as writer:
-        return writer.partitionBy(*table.partition_by).toTable(warehouse.name_of(table))
+    _catch_up(warehouse, table, rows, lambda writer: writer.toTable(warehouse.name_of(table)))
 
 
 def for_each_batch(
-    warehouse: Warehouse, table: Table, rows: DataFrame, store: Callable[[DataFrame, int], None]
-) -> StreamingQuery:
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    mode: str = "append",
+) -> None:
     """Call `store` with each batch and its number, keeping the progress under the table's name."""
-    with _writer(warehouse, table, rows) as writer:
-        return writer.foreachBatch(store).start()
+
+    def start(writer: DataStreamWriter) -> StreamingQuery:
+        return writer.outputMode(mode).foreachBatch(store).start()
+
+    _catch_up(warehouse, table, rows, start)
 
 
 def publish_totals(
     warehouse: Warehouse, table: Table, totals: DataFrame, present: Transform = lambda rows: rows
-) -> StreamingQuery:
+) -> None:
     """After each batch, replace a table by `present` applied to a streaming aggregate.
 
     There is no watermark: a report may land years after its term and must still count.
@@ -63,55 +62,42 @@ def publish_totals(
     def store(state: DataFrame, _: int) -> None:
         warehouse.overwrite(table, present(state))
 
-    with _writer(warehouse, table, totals) as writer:
-        return writer.outputMode("complete").foreachBatch(store).start()
+    for_each_batch(warehouse, table, totals, store, mode="complete")
 
 
 def merge_into(
     warehouse: Warehouse,
     table: Table,
     rows: DataFrame,
-    resolve: Transform,
-    prepare: Transform = lambda batch: batch,
-) -> StreamingQuery:
-    """Merge a stream into a partitioned table, rewriting only the partitions that a batch touches.
-
-    `prepare` turns a batch into table rows, and `resolve` picks the survivors among stored and new
-    rows. Replacing a Parquet partition is not atomic, so the survivors are first written aside; a
-    run that died while publishing them is completed from that copy.
+    prepare: Transform,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Merge a stream into a declared, partitioned table, rewriting only what a batch touches.
+
+    `prepare` turns a batch into table rows. `merge` takes the stored and the prepared rows and
+    returns the survivors; merging the same rows twice must change nothing. Replacing a Parquet
+    partition is not atomic, so the survivors are first written aside, and a run that died while
+    publishing them is completed from that copy.
     """
-    warehouse.declare(table, prepare(rows).schema)
+    checkpoint = warehouse.checkpoint_of(table)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spark, stored = batch.sparkSession, warehouse.read(table)
-        prefix = f"merged-{batch_id}-"
+        spark, stored, prefix = batch.sparkSession, warehouse.read(table), f"merged-{batch_id}-"
 
         def publish(folder: str) -> None:
             warehouse.overwrite(table, spark.read.schema(stored.schema).parquet(folder))
 
-        if written := matching_paths(spark, warehouse.checkpoint_of(table), f"{prefix}*/_SUCCESS"):
+        if written := matching_paths(spark, checkpoint, f"{prefix}*/_SUCCESS"):
             publish(written[0].removesuffix("/_SUCCESS"))
-            return
-        with cached(prepare(batch)) as incoming:
-            if stored.isEmpty():
-                warehouse.overwrite(table, resolve(incoming))
-                return
-            merged = resolve(incoming.unionByName(_touched_partitions(table, stored, incoming)))
-            with staging_folder(spark, f"{warehouse.checkpoint_of(table)}/{prefix}") as folder:
-                merged.write.parquet(folder)
+        elif batch_id == 0 and stored.isEmpty():
+            warehouse.overwrite(table, prepare(batch))
+        else:
+            incoming = materialize(prepare(batch))
+            with staging_folder(spark, f"{checkpoint}/{prefix}") as folder:
+                merge(_touched_partitions(table, stored, incoming), incoming).write.parquet(folder)
                 publish(folder)
 
-    return for_each_batch(warehouse, table, rows, store)
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while it is written to several places. Lost blocks are computed again."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+    for_each_batch(warehouse, table, rows, store)
 
 
 def _touched_partitions(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -120,19 +106,19 @@ def _touched_partitions(table: Table, stored: DataFrame, incoming: DataFrame) ->
     return stored.filter(label.isin(touched))
 
 
-@contextmanager
-def _writer(warehouse: Warehouse, table: Table, rows: DataFrame) -> Iterator[DataStreamWriter]:
-    """A writer to start within the block, since a stream copies the settings when it starts."""
+def _catch_up(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    start: Callable[[DataStreamWriter], StreamingQuery],
+) -> None:
     spark = rows.sparkSession
-    settings = {
-        # State grows with the number of courses and files, so it is kept off the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Spark would start one task for each file of a batch just to look it up.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
+    writer = rows.writeStream.trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", warehouse.checkpoint_of(table))
+    settings = {**_STREAM_SETTINGS, _LISTING_TASKS: str(shuffle_partitions(spark))}
     with default_settings(spark, settings):
-        writer = rows.writeStream.trigger(availableNow=True)
-        yield writer.option("checkpointLocation", warehouse.checkpoint_of(table))
+        stream = start(writer)
+        try:
+            stream.awaitTermination()
+        finally:
+            stream.stop()
