@@ -1,23 +1,29 @@
-"""Command line: run the enrollment job, or compute one report."""
+"""Command line: run the enrollment job, extract sheet rows, or compute one report."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import astuple
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rollbook.functions.periods import YearWindow
+from rollbook.plans.extract import extract_sheet_rows
 from rollbook.plans.gold import DEFAULT_GOLD, Gold
 from rollbook.plans.job import run_job
-from rollbook.plans.status import table_summary
+from rollbook.plans.status import reconcile_layers, table_summary
 from rollbook.session import build_session
+from rollbook.sources.reports import stream_sheet_rows
+from rollbook.sources.workbooks import stream_workbook_rows
 
 REPORT_PACKAGES = ("plans", "streaming", "quality", "trends", "identity", "estimates")
+SOURCES = {"workbooks": stream_workbook_rows, "rows": stream_sheet_rows}
 
+# The parameters of a report through which each option can reach it.
+_REPORT_OPTIONS = {"years": {"window", "gold"}, "top": {"gold"}, "target": {"target"}}
 
-def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def available_reports() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's `queries` module, by name."""
     modules = [import_module(f"rollbook.{package}.queries") for package in REPORT_PACKAGES]
     return {
@@ -34,25 +40,35 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    gold = Gold(YearWindow(*arguments.years), arguments.top)
+    gold = _gold(arguments)
     warehouse = run_job(
         build_session(),
         arguments.landing,
         arguments.target,
+        source=SOURCES[arguments.source],
         gold=[gold],
         database=arguments.database,
         full_refresh=arguments.full_refresh,
     )
     print(f"Database {warehouse.database} at {warehouse.location}")
     table_summary(warehouse, gold).show(truncate=False)
+    if arguments.reconcile:
+        reconcile_layers(warehouse, gold).orderBy("year").show(n=1000)
+
+
+def _extract(arguments: argparse.Namespace) -> None:
+    extract_sheet_rows(build_session(), arguments.landing, arguments.data_dir)
 
 
 def _report(arguments: argparse.Namespace) -> None:
     report = available_reports()[arguments.name]
-    given = {"window": arguments.years and YearWindow(*arguments.years), "target": arguments.target}
-    options = {name: value for name, value in given.items() if value}
-    if unsupported := options.keys() - inspect.signature(report).parameters.keys():
-        raise SystemExit(f"{arguments.name} takes no {' or '.join(sorted(unsupported))}")
+    parameters = inspect.signature(report).parameters.keys()
+    for option, ways in _REPORT_OPTIONS.items():
+        if getattr(arguments, option) is not None and not ways & parameters:
+            raise SystemExit(f"{arguments.name} takes no --{option}")
+    gold = _gold(arguments)
+    values = {"window": gold.window, "gold": gold, "target": arguments.target}
+    options = {name: values[name] for name in values.keys() & parameters}
     result = report(build_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -65,24 +81,44 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(report).splitlines()[0]}")
 
 
+def _gold(arguments: argparse.Namespace) -> Gold:
+    try:
+        window = YearWindow(*arguments.years) if arguments.years else DEFAULT_GOLD.window
+        return Gold(window, DEFAULT_GOLD.top if arguments.top is None else arguments.top)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    years = {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "help": "the years to cover"}
 
-    run = commands.add_parser("run", help="load new workbooks and refresh the gold tables")
-    run.add_argument("landing", help="the folder in which workbooks arrive")
+    scope = argparse.ArgumentParser(add_help=False)
+    scope.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="years to cover")
+    scope.add_argument("--top", type=int, help="length of the list of largest courses")
+
+    run = commands.add_parser("run", parents=[scope], help="load new reports and refresh gold")
+    run.add_argument("landing", help="the folder in which reports arrive")
     run.add_argument("target", help="the folder for tables and checkpoints")
+    run.add_argument(
+        "--source",
+        choices=SOURCES,
+        default="workbooks",
+        help="'rows' reads report_rows.parquet in the landing folder instead of workbook files",
+    )
     run.add_argument("--database", help="the catalog database (default: named after the target)")
-    run.add_argument("--years", default=astuple(DEFAULT_GOLD.window), **years)
-    run.add_argument("--top", type=int, default=DEFAULT_GOLD.top, help="length of the top list")
     run.add_argument("--full-refresh", action="store_true", help="rebuild from all files")
+    run.add_argument("--reconcile", action="store_true", help="also compare the layers by year")
     run.set_defaults(command=_run)
 
-    report = commands.add_parser("report", help="compute one report from a folder of input tables")
+    extract = commands.add_parser("extract", help="append the sheet rows of new workbooks")
+    extract.add_argument("landing", help="the folder in which workbooks arrive")
+    extract.add_argument("data_dir", help="the folder that holds report_rows.parquet")
+    extract.set_defaults(command=_extract)
+
+    report = commands.add_parser("report", parents=[scope], help="compute one report")
     report.add_argument("name", choices=available_reports(), metavar="name", help="see 'list'")
     report.add_argument("data_dir", help="the folder with report_rows.parquet and the other tables")
-    report.add_argument("--years", **years)
     report.add_argument("--target", help="where a report that keeps tables stores them")
     report.add_argument("--output", help="a new folder for the result (default: print some rows)")
     report.set_defaults(command=_report)

@@ -45,7 +45,7 @@ def cell_type_rank(cell: Column) -> Column:
 
 def extract_int(text: Column, pattern: str, group: int = 1) -> Column:
     """The digits in a group of the leftmost match; null without a match or beyond 32 bits."""
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).try_cast("int")
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0).try_cast("int")
 
 
 @cache

@@ -1,7 +1,7 @@
 """Small combinators for conditions and ratios."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,7 +16,7 @@ def any_null(columns: Iterable[str]) -> Column:
     return reduce(operator.or_, map(F.isnull, columns))
 
 
-def first_label(conditions: dict[str, Column]) -> Column:
+def first_label(conditions: Mapping[str | int, Column]) -> Column:
     """The label of the first condition that is true; null if none is."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
 

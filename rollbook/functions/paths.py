@@ -16,7 +16,9 @@ TERMS = ("Fall", "Spring")
 
 def folder_of(path: Column) -> Column:
     """The text before the last slash, empty if there is none. Each school has one folder."""
-    return F.left(path, F.length(path) - F.length(_last_segment(path)) - 1)
+    # Cutting by bytes spares three passes over the characters of every row's path.
+    size = F.octet_length(path) - F.octet_length(_last_segment(path)) - 1
+    return F.substring(path.cast("binary"), 1, size).cast("string")
 
 
 def workbook_name(path: Column) -> Column:

@@ -12,6 +12,7 @@ TEXT_COLUMNS = (
 STUDENT_CATEGORIES = ("UGrad", "Grad", "NonDegree", "XReg", "VUS", "Employee")
 COUNT_COLUMNS = (*STUDENT_CATEGORIES, "Withdraw", "Total")
 CELL_COLUMNS = (*TEXT_COLUMNS, *COUNT_COLUMNS)
+HEADINGS = tuple(name.replace("_", " ") for name in CELL_COLUMNS)
 
 # The same cells before they are named: columns A to N of a sheet.
 GRID_COLUMNS = tuple(f"_c{position}" for position in range(len(CELL_COLUMNS)))

@@ -30,7 +30,7 @@ def date_files(measured: DataFrame) -> DataFrame:
     return with_file_facts(measured).withColumn("flagged_rows", flagged)
 
 
-def report_files(sheet_rows: DataFrame) -> DataFrame:
+def report_files(sheet_rows: DataFrame, *more_measures: Column) -> DataFrame:
     """One row per file: its facts, its landing time, and what it contributes to silver.
 
     Paths are parsed once per file here, and measures that a caller does not use are not computed.
@@ -41,6 +41,7 @@ def report_files(sheet_rows: DataFrame) -> DataFrame:
             F.max("landed_at").alias("landed_at"),
             *file_measures(),
             F.coalesce(F.sum(total), F.lit(0)).alias("total_enrollments"),
+            *more_measures,
         )
     )
 
@@ -50,16 +51,21 @@ def snapshots(sheet_rows: DataFrame) -> DataFrame:
     return report_files(sheet_rows).filter((F.col("silver_rows") > 0) & has_period())
 
 
-def current_rows(sheet_rows: DataFrame, columns: Sequence[str], window: YearWindow) -> DataFrame:
-    """Silver `columns` with folder, year and term, from each school's last report of each term.
-
-    Gold adds up every snapshot and every retried extraction; these rows count a section once.
-    """
-    latest = (
+def latest_snapshots(sheet_rows: DataFrame, window: YearWindow) -> DataFrame:
+    """Folder, year, term and path of each school's last report of each term."""
+    return (
         snapshots(sheet_rows)
         .filter(window.covers())
         .groupBy(*SERIES_KEY)
         .agg(F.max_by(PATH, F.struct(*LANDING_ORDER)).alias(PATH))
     )
+
+
+def current_rows(sheet_rows: DataFrame, columns: Sequence[str], window: YearWindow) -> DataFrame:
+    """Silver `columns` with folder, year and term, from each school's last report of each term.
+
+    Gold adds up every snapshot and every retried extraction; these rows count a section once.
+    """
     cells = fill_cells(to_bronze(sheet_rows)).select(*ROW_KEY, *columns)
-    return lookup_join(cells, latest, [PATH]).distinct().select(*SERIES_KEY, *columns)
+    current = lookup_join(cells, latest_snapshots(sheet_rows, window), [PATH])
+    return current.distinct().select(*SERIES_KEY, *columns)

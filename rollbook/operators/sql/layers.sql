@@ -79,4 +79,25 @@ snapshots AS (
 current_rows AS (
     SELECT DISTINCT * FROM windowed
     WHERE source_file_path IN (SELECT source_file_path FROM snapshots WHERE is_last)
+),
+layouts AS (
+    SELECT source_file_path,
+           list_transform(list_value(*COLUMNS('^_c')), lambda cell: lower(trim(cell, ' '))) AS seen,
+           ['course id', 'course title', 'course name', 'course section code', 'course department',
+            'instructor full name', 'ugrad', 'grad', 'nondegree', 'xreg', 'vus', 'employee',
+            'withdraw', 'total'] AS usual,
+           list_transform(usual, lambda heading, i: coalesce(
+               list_position(seen, heading), if(list_contains(usual, seen[i]), NULL, i))) AS places
+    FROM report_rows
+    WHERE translate(_c0, 'COURSEID', 'courseid') = 'course id'
+    QUALIFY row_number() OVER (PARTITION BY source_file_path ORDER BY sheet_row) = 1
+),
+realigned AS (
+    SELECT source_file_path, sheet_row,
+           coalesce(places, range(1, 15)) IS DISTINCT FROM range(1, 15) AS is_moved,
+           list_transform(coalesce(places, range(1, 15)), lambda place: [
+               Course_ID, Course_Title, Course_Name, Course_Section_Code, Course_Department,
+               Instructor_Full_Name, UGrad, Grad, NonDegree, XReg, VUS, Employee, Withdraw, Total
+           ][place]) AS cells
+    FROM bronze LEFT JOIN layouts USING (source_file_path)
 )

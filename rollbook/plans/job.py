@@ -9,6 +9,7 @@ what is new and an interrupted run is resumed by running again. Gold is recomput
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,11 +99,13 @@ def load_audit(warehouse: Warehouse) -> None:
 def refresh_gold(warehouse: Warehouse, layers: Sequence[Gold] = (DEFAULT_GOLD,)) -> None:
     """Replace the four tables of each gold layer, all from the same state of the silver table."""
     silver = warehouse.read(SILVER)
-    steps = (refresh_ugrad, refresh_enrollments, refresh_breakdown)
-    run_together(
-        warehouse.spark,
-        *(partial(step, warehouse, silver, gold) for gold in layers for step in steps),
-    )
+    # Layers that differ only in the length of their list share the two yearly tables.
+    yearly = {Gold(gold.window) for gold in layers}
+    steps = [
+        *product([refresh_breakdown], set(layers)),
+        *product([refresh_ugrad, refresh_enrollments], yearly),
+    ]
+    run_together(warehouse.spark, *(partial(step, warehouse, silver, gold) for step, gold in steps))
 
 
 def refresh_ugrad(warehouse: Warehouse, silver: DataFrame, gold: Gold) -> DataFrame:

@@ -1,7 +1,8 @@
 """The tables of the enrollment job, each built from the input tables of a data folder.
 
-Each function runs the steps of the job that its table needs, into scratch space. To keep the
-tables and load them incrementally, call `rollbook.plans.job.run_job`.
+Each function runs the steps of the job that its table needs. With a `target` the tables and the
+progress stay there, in the same layout as `run_job` keeps them, and the next call takes only the
+files added since. Without one they go to scratch space.
 """
 
 from collections.abc import Sequence
@@ -36,22 +37,30 @@ def workbook_cell_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_workbooks(versions)
 
 
-def bronze_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze as loaded while the archived workbooks landed: a path counts in its first version."""
-    warehouse, landing = Warehouse(spark), _restore_first_versions(spark, data_dir)
+def bronze_from_workbooks(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Backfill bronze from the workbook archive. As in a live run, a path counts as it first came."""
+    target = target or scratch_folder(spark, "target")
+    landing = _restore_first_versions(spark, data_dir, target)
+    warehouse = job.open_load(spark, target)
     job.load_bronze(warehouse, archive.stream_restored_rows(spark, landing))
     return warehouse.read(job.BRONZE)
 
 
-def enrollment_run_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job on the archived workbooks as they first landed, and summarise its tables."""
-    landing, target = _restore_first_versions(spark, data_dir), scratch_folder(spark, "target")
+def enrollment_run_from_workbooks(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Backfill all seven tables from the workbook archive, and summarise them."""
+    target = target or scratch_folder(spark, "target")
+    landing = _restore_first_versions(spark, data_dir, target)
     return table_summary(job.run_job(spark, landing, target, source=archive.stream_restored_rows))
 
 
 def enrollment_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the yearly totals move when a full refresh picks up the overwritten workbooks."""
-    landing, target = _restore_first_versions(spark, data_dir), scratch_folder(spark, "target")
+    """Rehearse a full refresh on the workbook archive, to see how the yearly totals will move."""
+    target = scratch_folder(spark, "target")
+    landing = _restore_first_versions(spark, data_dir, target)
 
     def yearly_totals(full_refresh: bool) -> DataFrame:
         warehouse = job.run_job(
@@ -64,65 +73,75 @@ def enrollment_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_movements(before, yearly_totals(full_refresh=True))
 
 
-def bronze_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_enrollment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The data rows of all reports, as text, with named columns and their source path."""
-    return _load_bronze(spark, data_dir).read(job.BRONZE)
+    return _load_bronze(spark, data_dir, target).read(job.BRONZE)
 
 
-def silver_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_enrollment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every bronze row, typed and dated, with gaps filled and flagged."""
-    warehouse = _load_bronze(spark, data_dir)
+    warehouse = _load_bronze(spark, data_dir, target)
     job.load_silver(warehouse)
     return warehouse.read(job.SILVER)
 
 
-def silver_enrollment_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_enrollment_expectations(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """A copy of each incomplete bronze row that tells which values were missing, and where."""
-    warehouse = _load_bronze(spark, data_dir)
+    warehouse = _load_bronze(spark, data_dir, target)
     job.load_audit(warehouse)
     return warehouse.read(job.AUDIT)
 
 
-def gold_total_ugrad(spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD) -> DataFrame:
+def gold_total_ugrad(
+    spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
+) -> DataFrame:
     """Undergraduate enrollments per year."""
-    warehouse = _load_silver(spark, data_dir)
+    warehouse = _load_for_gold(spark, data_dir, target)
     return job.refresh_ugrad(warehouse, warehouse.read(job.SILVER), gold).orderBy("year")
 
 
 def gold_total_enrollments(
-    spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD
+    spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
 ) -> DataFrame:
     """Enrollments of all student categories per year."""
-    warehouse = _load_silver(spark, data_dir)
+    warehouse = _load_for_gold(spark, data_dir, target)
     return job.refresh_enrollments(warehouse, warehouse.read(job.SILVER), gold).orderBy("year")
 
 
-def gold_top_courses(spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD) -> DataFrame:
+def gold_top_courses(
+    spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
+) -> DataFrame:
     """The courses with the most enrollments, the largest first."""
-    warehouse = _load_silver(spark, data_dir)
+    warehouse = _load_for_gold(spark, data_dir, target)
     stored = job.refresh_top_courses(warehouse, warehouse.read(job.SILVER), gold)
     return stored.orderBy(*largest_first())
 
 
 def gold_top_courses_by_year(
-    spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD
+    spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
 ) -> DataFrame:
     """The largest courses per year, term and student category, the largest terms first."""
-    warehouse = _load_silver(spark, data_dir)
+    warehouse = _load_for_gold(spark, data_dir, target)
     stored = job.refresh_breakdown(warehouse, warehouse.read(job.SILVER), gold)
     return stored.orderBy(F.desc("Total_enrollments"), "year", "term", *COURSE_KEY)
 
 
 def gold_for_year_windows(
-    spark: SparkSession, data_dir: str, layers: Sequence[Gold] = STANDARD_WINDOWS
+    spark: SparkSession,
+    data_dir: str,
+    layers: Sequence[Gold] = STANDARD_WINDOWS,
+    target: str | None = None,
 ) -> DataFrame:
     """Write all gold tables for several windows, and list the top courses of each."""
-    warehouse = _load_silver(spark, data_dir)
+    warehouse = _load_for_gold(spark, data_dir, target)
     job.refresh_gold(warehouse, layers)
 
     def top_list(gold: Gold) -> DataFrame:
-        bounds = {"year_from": F.lit(gold.window.first), "year_to": F.lit(gold.window.last)}
-        return warehouse.read(gold.top_courses_table).withColumns({**bounds, "top": F.lit(gold.top)})
+        labels = {"year_from": gold.window.first, "year_to": gold.window.last, "top": gold.top}
+        stored = warehouse.read(gold.top_courses_table)
+        return stored.withColumns({name: F.lit(value) for name, value in labels.items()})
 
     in_list = Window.partitionBy("year_from", "year_to", "top").orderBy(*largest_first())
     position = F.row_number().over(in_list).alias("position")
@@ -130,20 +149,24 @@ def gold_for_year_windows(
     return lists.select("year_from", "year_to", position, *COURSE_KEY, "total_enrollments")
 
 
-def _restore_first_versions(spark: SparkSession, data_dir: str) -> str:
-    landing = scratch_folder(spark, "landing")
+def _restore_first_versions(spark: SparkSession, data_dir: str, target: str) -> str:
+    landing = f"{target}/landing"
     archive.restore_files(archive.first_versions(WORKBOOK_ARCHIVE.read(spark, data_dir)), landing)
     return landing
 
 
-def _load_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse(spark)
+def _load_bronze(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+    warehouse = job.open_load(spark, target or scratch_folder(spark, "target"))
     job.load_bronze(warehouse, stream_sheet_rows(spark, data_dir))
     return warehouse
 
 
-def _load_silver(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Stream sheet rows straight into the silver table; gold has no use for a stored bronze."""
-    warehouse = Warehouse(spark)
-    append_to(warehouse, job.SILVER, stream_silver(spark, data_dir).select(*SILVER_COLUMNS))
+def _load_for_gold(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+    """Bring silver up to date. Where no table is kept, storing bronze on the way is of no use."""
+    if target:
+        warehouse = _load_bronze(spark, data_dir, target)
+        job.load_silver(warehouse)
+    else:
+        warehouse = Warehouse(spark)
+        append_to(warehouse, job.SILVER, stream_silver(spark, data_dir).select(*SILVER_COLUMNS))
     return warehouse

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.functions.periods import REPORTING_YEARS, YearWindow
 from rollbook.layout import PATH
+from rollbook.operators.expectations import VALID_COUNTS
 from rollbook.operators.files import report_files
 from rollbook.operators.layers import fill_cells
-from rollbook.quality import cells, deliveries, lookups, rows, sheets
+from rollbook.plans.gold import DEFAULT_GOLD, Gold
+from rollbook.quality import cells, corrections, deliveries, lookups, rows, sheets
 from rollbook.sources.reports import read_bronze, read_silver
 from rollbook.sources.tables import (
     ACADEMIC_TERMS,
@@ -34,14 +37,33 @@ def duplicate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.duplicate_files(SHEET_ROWS.read(spark, data_dir))
 
 
-def gold_coverage_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_coverage_by_folder(
+    spark: SparkSession, data_dir: str, window: YearWindow = REPORTING_YEARS
+) -> DataFrame:
     """The part of each school's data that reaches gold, and the parts that do not."""
-    return deliveries.gold_coverage(_files(spark, data_dir))
+    return deliveries.gold_coverage(_files(spark, data_dir), window)
 
 
-def top_course_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_course_lineage(spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD) -> DataFrame:
     """The files behind the totals of the five largest courses."""
-    return deliveries.top_course_sources(read_silver(spark, data_dir))
+    return deliveries.top_course_sources(read_silver(spark, data_dir), gold)
+
+
+def gold_correction_bridge(
+    spark: SparkSession, data_dir: str, window: YearWindow = REPORTING_YEARS
+) -> DataFrame:
+    """How far each year's gold total is from a count of real sections, and for which causes."""
+    return corrections.correction_bridge(SHEET_ROWS.read(spark, data_dir), window)
+
+
+def realigned_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of reports with swapped or missing columns, named by their header instead."""
+    return corrections.realigned_rows(SHEET_ROWS.read(spark, data_dir))
+
+
+def school_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each school's reports are undated, late, or at odds with header or footer."""
+    return sheets.delivery_scorecard(SHEET_ROWS.read(spark, data_dir))
 
 
 def dropped_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +101,11 @@ def null_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.null_profile(read_bronze(spark, data_dir))
 
 
-def count_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_range_violations(
+    spark: SparkSession, data_dir: str, valid_counts: tuple[int, int] = VALID_COUNTS
+) -> DataFrame:
     """Every count below 0 or above 5000, with its file, row and column."""
-    return rows.counts_out_of_range(fill_cells(read_bronze(spark, data_dir)))
+    return rows.counts_out_of_range(fill_cells(read_bronze(spark, data_dir)), valid_counts)
 
 
 def total_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +130,8 @@ def audit_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
 
 def unknown_course_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported course ids that the catalog lacks."""
-    return lookups.unknown_courses(read_bronze(spark, data_dir), COURSE_CATALOG.read(spark, data_dir))
+    catalog = COURSE_CATALOG.read(spark, data_dir)
+    return lookups.unknown_courses(read_bronze(spark, data_dir), catalog)
 
 
 def unknown_term_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +139,12 @@ def unknown_term_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.unknown_terms(_files(spark, data_dir), ACADEMIC_TERMS.read(spark, data_dir))
 
 
-def missing_term_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_term_reports(
+    spark: SparkSession, data_dir: str, window: YearWindow = REPORTING_YEARS
+) -> DataFrame:
     """The terms for which a school has delivered no report."""
-    return lookups.missing_terms(_files(spark, data_dir), ACADEMIC_TERMS.read(spark, data_dir))
+    calendar = ACADEMIC_TERMS.read(spark, data_dir)
+    return lookups.missing_terms(_files(spark, data_dir), calendar, window)
 
 
 def term_from_date_stamp(spark: SparkSession, data_dir: str) -> DataFrame:

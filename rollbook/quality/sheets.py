@@ -1,16 +1,22 @@
-"""Checks of each report against its own header, footer and run time, one row per file."""
+"""Checks of each report against its own header, footer and run time.
+
+Each check picks numbers, not texts, from the rows that it needs. It thereby stays one hash
+aggregation per file with a state of fixed size, and several checks can share a scan.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import extract_int, read_count
-from rollbook.functions.logic import all_of, first_label
+from rollbook.functions.logic import all_of, first_label, ratio
 from rollbook.functions.periods import extract_date
 from rollbook.layout import (
-    CELL_COLUMNS,
     GRAND_TOTAL_TEXT,
     GRID_COLUMNS,
     HEADER_TEXT,
+    HEADINGS,
     PATH,
     ROW_COUNT_TEXT,
     TIME_RUN_TEXT,
@@ -18,12 +24,17 @@ from rollbook.layout import (
 from rollbook.operators.files import report_files
 from rollbook.operators.layers import drop_reasons
 
-EXPECTED_HEADER = tuple(name.replace("_", " ") for name in CELL_COLUMNS)
+LATE_AFTER_DAYS = 30
 
 _RUN_DATE = rf"^{TIME_RUN_TEXT} ([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}|[0-9]{{2}})(?: |\z)"
 _STATED_ROWS = rf"^{ROW_COUNT_TEXT} ([0-9]+)"
 
 
+def is_header() -> Column:
+    """Whether a sheet row holds the column headings, in whatever case they are written."""
+    return F.lower("_c0") == HEADER_TEXT.lower()
+
+
 def row_outcomes(sheet_rows: DataFrame) -> DataFrame:
     """Per file, how many rows bronze keeps and how many it drops for each reason.
 
@@ -36,77 +47,104 @@ def row_outcomes(sheet_rows: DataFrame) -> DataFrame:
 
 def check_headers(sheet_rows: DataFrame) -> DataFrame:
     """Compare each file's first header with the fixed order by which bronze names the cells."""
-    wrong = {
-        expected: ~F.col(cell).eqNullSafe(expected)
-        for cell, expected in zip(GRID_COLUMNS, EXPECTED_HEADER)
-    }
-    headers = first_headers(sheet_rows).select(
+    return report_files(sheet_rows, *_header_findings()).select(
         PATH,
-        F.col("sheet_row").alias("header_row"),
-        sum(is_wrong.cast("int") for is_wrong in wrong.values()).alias("wrong_cells"),
-        first_label(wrong).alias("first_wrong"),
+        _header_status().alias("status"),
+        "header_row",
+        "wrong_cells",
+        F.get(F.lit(list(HEADINGS)), "first_wrong").alias("first_wrong"),
     )
-    status = (
-        F.when(F.isnull("header_row"), "missing")
-        .when(F.col("wrong_cells") == 0, "ok")
-        .otherwise("changed")
-    )
-    checked = sheet_rows.select(PATH).distinct().join(headers, PATH, "left")
-    return checked.select(PATH, status.alias("status"), "header_row", "wrong_cells", "first_wrong")
-
-
-def first_headers(sheet_rows: DataFrame) -> DataFrame:
-    """The topmost header row of each file that has one, in whatever case it is written."""
-    return _one_row_per_file(sheet_rows, F.col("_c0").rlike(rf"(?i)^{HEADER_TEXT}\z"), *GRID_COLUMNS)
 
 
 def reconcile_footers(sheet_rows: DataFrame) -> DataFrame:
     """Compare the rows and enrollments loaded from each file with those its footer states."""
-    is_total, is_footer = F.col("_c0").startswith(GRAND_TOTAL_TEXT), F.col("_c1").rlike(_STATED_ROWS)
-    totals = _one_row_per_file(sheet_rows, is_total, "_c13", last=True).select(
-        PATH, read_count(F.col("_c13")).cast("bigint").alias("stated_total")
+    return report_files(sheet_rows, *_footer_findings()).select(
+        PATH,
+        F.col("silver_rows").alias("loaded_rows"),
+        "stated_rows",
+        F.col("total_enrollments").alias("loaded_total"),
+        "stated_total",
+        _footer_status().alias("status"),
     )
-    footers = _one_row_per_file(sheet_rows, is_footer, "_c1", last=True).select(
-        PATH, extract_int(F.col("_c1"), _STATED_ROWS).cast("bigint").alias("stated_rows")
+
+
+def arrival_delays(sheet_rows: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """The days between the run date printed in each report and its landing."""
+    return report_files(sheet_rows, _run_date()).select(
+        PATH,
+        "landed_at",
+        "run_date",
+        _delay_days().alias("delay_days"),
+        (_delay_days() > late_after_days).alias("is_late"),
     )
-    loaded_rows, loaded_total = F.col("silver_rows"), F.col("total_enrollments")
-    status = (
-        F.when(F.isnull("stated_rows") | F.isnull("stated_total"), "no_footer")
-        .when((loaded_rows == F.col("stated_rows")) & (loaded_total == F.col("stated_total")), "ok")
-        .otherwise("mismatch")
+
+
+def delivery_scorecard(sheet_rows: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per school, how many of its files fail each check, how many none, and its incomplete rows."""
+    flaws = {
+        "undated_files": F.isnull("year"),
+        "late_files": _delay_days() > late_after_days,
+        "header_failures": _header_status() != "ok",
+        "footer_failures": _footer_status() != "ok",
+    }
+    files = report_files(sheet_rows, *_header_findings(), *_footer_findings(), _run_date())
+    return files.groupBy("folder").agg(
+        F.count("*").alias("file_count"),
+        *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()),
+        F.count_if(first_label(flaws).isNull()).alias("sound_files"),
+        ratio(F.sum("flagged_rows"), F.sum("silver_rows")).alias("flagged_share"),
+        F.max("landed_at").alias("last_landed_at"),
     )
+
+
+def _header_findings() -> list[Column]:
+    wrong = [~F.col(cell).eqNullSafe(heading) for cell, heading in zip(GRID_COLUMNS, HEADINGS)]
+    findings = {
+        "header_row": F.col("sheet_row"),
+        "wrong_cells": sum(is_wrong.cast("int") for is_wrong in wrong),
+        "first_wrong": first_label(dict(enumerate(wrong))),
+    }
+    return [_pick(F.min_by, is_header(), value).alias(name) for name, value in findings.items()]
+
+
+def _header_status() -> Column:
     return (
-        report_files(sheet_rows)
-        .join(totals, PATH, "left")
-        .join(footers, PATH, "left")
-        .select(
-            PATH,
-            loaded_rows.alias("loaded_rows"),
-            "stated_rows",
-            loaded_total.alias("loaded_total"),
-            "stated_total",
-            status.alias("status"),
-        )
+        F.when(F.isnull("header_row"), "missing")
+        .when(F.col("wrong_cells") == 0, "ok")
+        .otherwise("changed")
     )
 
 
-def arrival_delays(sheet_rows: DataFrame, late_after_days: int = 30) -> DataFrame:
-    """The days between the run date printed in each report and its landing."""
-    stamps = _one_row_per_file(sheet_rows, F.col("_c0").startswith(f"{TIME_RUN_TEXT} "), "_c0")
-    run_dates = stamps.select(PATH, extract_date(F.col("_c0"), _RUN_DATE).alias("run_date"))
+def _footer_findings() -> list[Column]:
+    label, note, total = F.col("_c0"), F.col("_c1"), F.col(GRID_COLUMNS[-1])
+    states_rows = note.startswith(ROW_COUNT_TEXT) & note.rlike(_STATED_ROWS)
+    findings = {
+        "stated_rows": _pick(F.max_by, states_rows, extract_int(note, _STATED_ROWS)),
+        "stated_total": _pick(F.max_by, label.startswith(GRAND_TOTAL_TEXT), read_count(total)),
+    }
+    return [value.cast("bigint").alias(name) for name, value in findings.items()]
+
+
+def _footer_status() -> Column:
+    rows_agree = F.col("silver_rows") == F.col("stated_rows")
+    totals_agree = F.col("total_enrollments") == F.col("stated_total")
     return (
-        report_files(sheet_rows)
-        .select(PATH, "landed_at")
-        .join(run_dates, PATH, "left")
-        .withColumn("delay_days", F.datediff(F.col("landed_at").cast("date"), "run_date"))
-        .withColumn("is_late", F.col("delay_days") > late_after_days)
+        F.when(F.isnull("stated_rows") | F.isnull("stated_total"), "no_footer")
+        .when(rows_agree & totals_agree, "ok")
+        .otherwise("mismatch")
     )
 
 
-def _one_row_per_file(
-    sheet_rows: DataFrame, condition: Column, *cells: str, last: bool = False
-) -> DataFrame:
-    """The number and `cells` of each file's first, or last, row that meets a condition."""
-    row = F.struct("sheet_row", *cells)
-    chosen = (F.max(row) if last else F.min(row)).alias("chosen")
-    return sheet_rows.filter(condition).groupBy(PATH).agg(chosen).select(PATH, "chosen.*")
+def _run_date() -> Column:
+    label = F.col("_c0")
+    is_stamp = label.startswith(f"{TIME_RUN_TEXT} ")
+    return _pick(F.min_by, is_stamp, extract_date(label, _RUN_DATE)).alias("run_date")
+
+
+def _delay_days() -> Column:
+    return F.datediff(F.col("landed_at").cast("date"), "run_date")
+
+
+def _pick(end: Callable[[Column, Column], Column], condition: Column, value: Column) -> Column:
+    """`value` in a file's first (`min_by`) or last (`max_by`) row that meets a condition."""
+    return end(F.when(condition, value), F.when(condition, F.col("sheet_row")))

@@ -49,6 +49,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     One action's failure does not hold back the others; it is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -3,20 +3,32 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
+
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern, in sorted order."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    files, glob = _resolve(spark.sparkContext, f"{literal}/{pattern}")
+    files, glob = _resolve(spark.sparkContext, f"{literal_pattern(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in files.globStatus(glob) or ())
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    files, path = _resolve(spark.sparkContext, location)
+    return files.isFile(path)
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files in a folder; 0 if there is none."""
     files, path = _resolve(spark.sparkContext, location)
@@ -41,7 +53,19 @@ def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared folder, which lasts until the application ends."""
-    return f"{_scratch_root(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    parent = _temporary_folder.get() or _scratch_root(spark.sparkContext, _shared_folder(spark))
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes within the block as soon as the block ends."""
+    with staging_folder(spark, scratch_folder(spark, "temporary")) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

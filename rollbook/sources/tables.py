@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from rollbook.layout import GRID_COLUMNS
+from rollbook.sources.folders import is_file, literal_pattern
 
 # A backlog is taken in batches of at most this size, so that a failure repeats little work.
 BATCH_BYTES = 256 * 2**30
@@ -39,9 +40,11 @@ class InputTable:
     def stream(
         self, spark: SparkSession, data_dir: str, batch_files: int | None = None
     ) -> DataFrame:
-        # A stream accepts a single file only as a pattern; this one matches just the table.
-        pattern = f"{data_dir}/{self.name}[.]parquet"
-        return file_stream(spark, batch_files).schema(self.schema).parquet(pattern)
+        path = self.path(data_dir)
+        if is_file(spark, path):
+            # A stream accepts a single file only as a pattern; this one matches just the table.
+            path = f"{literal_pattern(data_dir)}/{self.name}[.]parquet"
+        return file_stream(spark, batch_files).schema(self.schema).parquet(path)
 
 
 SHEET_ROWS = InputTable(

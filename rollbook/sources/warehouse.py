@@ -4,6 +4,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources.folders import make_folder, scratch_folder
@@ -79,6 +80,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.read.table(self.name_of(table))
 
+    def read_batch(self, table: Table, batch_id: int) -> DataFrame:
+        """The rows that one stream batch wrote to a table."""
+        return self.read(table).filter(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+
+    def read_state(self, table: Table, batch_id: int) -> DataFrame:
+        """The keys and running values of the aggregate that feeds a table, after a given batch."""
+        reader = self.spark.read.format("statestore").option("batchId", batch_id)
+        return reader.load(self.checkpoint_of(table)).select("key.*", "value.*")
+
     def stream(self, table: Table) -> DataFrame:
         """The rows of an append-only table as they are committed."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)

@@ -6,17 +6,19 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from string import ascii_letters, ascii_uppercase, digits
 from typing import NamedTuple
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 from zipfile import BadZipFile, ZipFile
 
 # Everything that the zip and XML modules raise on damaged, encrypted or foreign content.
-_DAMAGE = (
-    BadZipFile, EOFError, LookupError, OSError, OverflowError, ParseError, RuntimeError,
-    ValueError, lzma.LZMAError, zlib.error,
-)
+_BAD_ARCHIVE = (BadZipFile, EOFError, OSError, RuntimeError, lzma.LZMAError, zlib.error)
+_BAD_CONTENT = (LookupError, OverflowError, ParseError, ValueError)
+
+_CHUNK_BYTES = 2**14
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _LARGEST_INT = 2**31 - 1
+_LETTERS = {letter: number for number, letter in enumerate(ascii_uppercase, start=1)}
 
 
 class Sheet(NamedTuple):
@@ -27,11 +29,15 @@ class Sheet(NamedTuple):
 
 
 def read_first_sheet(content: bytes, width: int) -> Sheet | None:
-    """The first `width` cells of each row with a value among them; None if the file is unreadable."""
+    """The first `width` cells of each row with a value among them; None for an unreadable file.
+
+    Damage may show only at the end of a file, so its rows are returned together. The format
+    limits a sheet to 1,048,576 of them.
+    """
     try:
         with ZipFile(io.BytesIO(content)) as archive:
             return None if archive.testzip() else _first_sheet(archive, width)
-    except _DAMAGE:
+    except (*_BAD_ARCHIVE, *_BAD_CONTENT):
         return None
 
 
@@ -43,21 +49,23 @@ def _first_sheet(archive: ZipFile, width: int) -> Sheet | None:
         return None
     sheet_ids = [
         value
-        for sheet in _elements(archive, workbook, "sheet")
+        for sheet in _children(archive, workbook, "*/{*}sheets", "sheet")
         for attribute, value in sheet.items()
         if attribute.endswith("}id")
     ]
     shared = []
     if "sharedStrings" in parts:
-        shared = [_joined_runs(item) for item in _elements(archive, parts["sharedStrings"], "si")]
-
-    rows, last_row, last_column = {}, 0, 0
-    for row, column, text in _values(archive, links[sheet_ids[0]][1], shared):
-        if not (0 < row <= _LARGEST_INT and 0 < column <= _LARGEST_INT):
-            return None
-        last_row, last_column = max(last_row, row), max(last_column, column)
-        if column <= width:
-            rows.setdefault(row, [None] * width)[column - 1] = text
+        shared = list(map(_joined_runs, _children(archive, parts["sharedStrings"], "*", "si")))
+
+    rows, number, last_row, last_column = {}, 0, 0, 0
+    for row in _children(archive, links[sheet_ids[0]][1], "*/{*}sheetData", "row"):
+        number, texts = _row_number(row, number), _texts_by_column(row, shared)
+        if texts:
+            last_row, last_column = max(last_row, number), max(last_column, *texts)
+            if number < 1 or max(last_row, last_column) > _LARGEST_INT:
+                return None
+            if min(texts) <= width:
+                rows[number] = list(map(texts.get, range(1, width + 1)))
     return Sheet(rows, len(sheet_ids), last_row, last_column)
 
 
@@ -72,58 +80,59 @@ def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
             posixpath.basename(link.attrib["Type"]),
             posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
         )
-        for link in _elements(archive, listing, "Relationship")
+        for link in _children(archive, listing, "*", "Relationship")
     }
 
 
-def _elements(archive: ZipFile, part: str, name: str) -> Iterator[Element]:
-    """The elements of one name in any namespace, each freed once it has been used."""
-    in_namespace = f"}}{name}"
+def _children(archive: ZipFile, part: str, parent_path: str, name: str) -> Iterator[Element]:
+    """An element's children of one name. The tree is grown in chunks and pruned as it is used."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(in_namespace) or element.tag == name:
-                yield element
-                element.clear()
-
-
-def _values(archive: ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, int, str]]:
-    """Row, column and text of each cell with a value. Unnumbered ones follow their neighbour."""
-    row = 0
-    for cells in _elements(archive, part, "row"):
-        namespace = cells.tag.removesuffix("row")
-        row, column = int(cells.get("r", row + 1)), 0
-        for cell in cells.findall(f"{namespace}c"):
-            address = cell.get("r")
-            row, column = _position(address) if address else (row, column + 1)
-            text = _cell_text(cell, namespace, shared)
-            if text is not None:
-                yield row, column, text
-
-
-def _position(address: str) -> tuple[int, int]:
-    letters = address.rstrip("0123456789")
-    column = 0
-    for letter in letters.upper():
-        column = column * 26 + ord(letter) - ord("A") + 1
-    return int(address[len(letters):]), column
-
-
-def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:
-    kind = cell.get("t")
-    if kind == "inlineStr":
-        inline = cell.find(f"{namespace}is")
-        return None if inline is None else _joined_runs(inline)
-    stored = cell.findtext(f"{namespace}v")
-    if kind == "str":
-        return stored
-    if not stored:
-        return None
-    return shared[int(stored)] if kind == "s" else stored
+        while chunk := stream.read(_CHUNK_BYTES):
+            for parent in document.findall(parent_path):
+                # The last child may go on in the next chunk.
+                yield from (child for child in parent[:-1] if child.tag.endswith(name))
+                del parent[:-1]
+            parser.feed(chunk)
+    parser.close()
+    yield from (child for child in document.findall(f"{parent_path}/*") if child.tag.endswith(name))
+
+
+def _row_number(row: Element, previous: int) -> int:
+    """A row without a number has that in its cells' addresses, or else follows its neighbour."""
+    addresses = (element.get("r") for element in (row, *row))
+    stated = next(filter(None, addresses), None)
+    return int(stated.lstrip(ascii_letters)) if stated else previous + 1
+
+
+def _texts_by_column(row: Element, shared: list[str]) -> dict[int, str]:
+    """The text of each cell that has a value. A cell without an address follows its neighbour."""
+    namespace = row.tag.removesuffix("row")
+    value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
+    texts, column = {}, 0
+    for cell in row:
+        letters = cell.get("r", "").rstrip(digits)
+        column = _LETTERS.get(letters) or _column_number(letters) or column + 1
+        kind, stored = cell.get("t"), cell.findtext(value_tag)
+        if kind == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
+            texts[column] = _joined_runs(inline)
+        elif stored or (kind == "str" and stored is not None):
+            texts[column] = shared[int(stored)] if kind == "s" else stored
+    return texts
+
+
+def _column_number(letters: str) -> int:
+    places = enumerate(reversed(letters.upper()))
+    return sum(_LETTERS[letter] * len(_LETTERS) ** place for place, letter in places)
 
 
 def _joined_runs(item: Element) -> str:
     """The text of a plain or formatted string, without its phonetic hints."""
     namespace = item.tag[: item.tag.find("}") + 1]
-    runs = (item, *item.findall(f"{namespace}r"))
-    text = "".join(run.findtext(f"{namespace}t", "") for run in runs)
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)

@@ -49,7 +49,7 @@ def record_metrics(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> Non
     def store(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch(CHECKED, with_failed_rules(batch, rules), batch_id)
         # Counting what was stored is exact where accumulators would count a retried task again.
-        stored = warehouse.read(CHECKED).filter(F.col(BATCH_ID) == batch_id)
+        stored = warehouse.read_batch(CHECKED, batch_id)
         warehouse.append_batch(METRICS, rule_metrics(stored, list(rules)), batch_id)
 
     for_each_batch(warehouse, CHECKED, rows, store)

@@ -8,14 +8,17 @@ from rollbook.functions.periods import REPORTING_YEARS, YearWindow
 from rollbook.layout import COURSE_KEY, PATH
 from rollbook.operators.files import date_files, file_measures
 from rollbook.operators.ordering import top_per_group
-from rollbook.plans.gold import largest_first
-from rollbook.sources.warehouse import Table, Warehouse
-from rollbook.streaming.sinks import publish_totals
+from rollbook.plans.gold import DEFAULT_GOLD, Gold, largest_first
+from rollbook.sources.folders import materialize
+from rollbook.sources.warehouse import BATCH_ID, Table, Warehouse
+from rollbook.streaming.sinks import for_each_batch, publish_totals
 
 YEAR_TOTALS = Table("live_year_totals", "Rows and enrollments per year, as of the last batch")
 TOP_COURSES = Table("live_top_courses", "The largest courses of each year, as of the last batch")
 WEEKLY_QUALITY = Table("live_weekly_quality", "Files, rows and incomplete rows per landing week")
 
+_COURSE_YEAR = ["year", *COURSE_KEY]
+
 
 def update_year_totals(
     warehouse: Warehouse, silver: DataFrame, window: YearWindow = REPORTING_YEARS
@@ -33,24 +36,34 @@ def update_year_totals(
     publish_totals(warehouse, YEAR_TOTALS, totals)
 
 
-def update_top_courses(
-    warehouse: Warehouse, silver: DataFrame, window: YearWindow = REPORTING_YEARS, top: int = 5
-) -> None:
+def update_top_courses(warehouse: Warehouse, silver: DataFrame, gold: Gold = DEFAULT_GOLD) -> None:
     """Keep a list of each year's largest courses.
 
-    The state holds every course, since a negative correction can bring any of them into the list.
+    The state holds the sum of every course, but a batch emits only the sums it changed. These are
+    ranked against the stored list, so the work follows the size of the batch, not of the past.
     """
-    totals = (
-        silver.filter(window.covers())
-        .groupBy("year", *COURSE_KEY)
+    sums = (
+        silver.filter(gold.window.covers())
+        .groupBy(*_COURSE_YEAR)
         .agg(F.sum("Total").alias("total_enrollments"))
     )
 
-    def leaders(courses: DataFrame) -> DataFrame:
-        ranked = top_per_group(courses, ["year"], largest_first(), top)
-        return ranked.select("year", "position", *COURSE_KEY, "total_enrollments")
+    def leaders(courses: DataFrame, batch_id: int) -> DataFrame:
+        ranked = top_per_group(courses, ["year"], largest_first(), gold.top)
+        # As a single file, the short list is either stored in full or not at all.
+        return ranked.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).repartition(1)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        courses = _with_rivals(warehouse, changed, batch_id - 1) if batch_id else changed
+        warehouse.overwrite(TOP_COURSES, leaders(courses, batch_id))
+
+    listed = sums.withColumns({"position": F.lit(0), BATCH_ID: F.lit(0).cast("bigint")})
+    warehouse.declare(TOP_COURSES, listed.schema)
+    for_each_batch(warehouse, TOP_COURSES, sums, store, mode="update")
 
-    publish_totals(warehouse, TOP_COURSES, totals, leaders)
+
+def top_courses(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(TOP_COURSES).select("year", "position", *COURSE_KEY, "total_enrollments")
 
 
 def update_weekly_quality(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
@@ -71,3 +84,21 @@ def update_weekly_quality(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
         )
 
     publish_totals(warehouse, WEEKLY_QUALITY, totals, weeks)
+
+
+def _with_rivals(warehouse: Warehouse, changed: DataFrame, previous_batch: int) -> DataFrame:
+    """The changed sums, and all unchanged ones that could be on the list.
+
+    While no listed course loses students, an unchanged course cannot enter. Only after such a
+    loss, or without the previous batch's list, are all sums read from the checkpoint.
+    """
+    changed = materialize(changed)
+    listed = materialize(warehouse.read_batch(TOP_COURSES, previous_batch).select(*changed.columns))
+    # The list has a bounded length for each of the 200 years that a file name can state.
+    before = F.broadcast(listed.withColumnRenamed("total_enrollments", "before"))
+    losses = changed.join(before, _COURSE_YEAR).filter("total_enrollments < before")
+    if listed.isEmpty() or not losses.isEmpty():
+        rivals = warehouse.read_state(TOP_COURSES, previous_batch).toDF(*changed.columns)
+    else:
+        rivals = listed
+    return changed.unionByName(rivals.join(changed, _COURSE_YEAR, "anti"))

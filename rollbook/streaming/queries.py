@@ -6,8 +6,10 @@ and the next call takes only the files added since; without one they go to scrat
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.functions.periods import REPORTING_YEARS, YearWindow
 from rollbook.operators.expectations import Rules, standard_rules
 from rollbook.operators.layers import to_bronze
+from rollbook.plans.gold import DEFAULT_GOLD, Gold
 from rollbook.sources.reports import stream_sheet_rows, stream_silver
 from rollbook.sources.tables import ACADEMIC_TERMS, COURSE_CATALOG, SHEET_ROWS, WORKBOOK_ARCHIVE
 from rollbook.sources.warehouse import Warehouse
@@ -30,18 +32,25 @@ def expectation_drop_and_quarantine(
     return gates.gate_decisions(warehouse)
 
 
-def stream_year_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_year_totals(
+    spark: SparkSession,
+    data_dir: str,
+    window: YearWindow = REPORTING_YEARS,
+    target: str | None = None,
+) -> DataFrame:
     """Rows and enrollments per year, kept from running sums."""
     warehouse = Warehouse(spark, target)
-    live.update_year_totals(warehouse, stream_silver(spark, data_dir))
+    live.update_year_totals(warehouse, stream_silver(spark, data_dir), window)
     return warehouse.read(live.YEAR_TOTALS)
 
 
-def stream_top_courses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_top_courses(
+    spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
+) -> DataFrame:
     """The five largest courses of each year, kept from running sums."""
     warehouse = Warehouse(spark, target)
-    live.update_top_courses(warehouse, stream_silver(spark, data_dir))
-    return warehouse.read(live.TOP_COURSES)
+    live.update_top_courses(warehouse, stream_silver(spark, data_dir), gold)
+    return live.top_courses(warehouse)
 
 
 def stream_weekly_quality(
@@ -81,4 +90,5 @@ def replace_overwritten_workbooks(
 
 
 def _rules(spark: SparkSession, data_dir: str) -> Rules:
-    return standard_rules(COURSE_CATALOG.read(spark, data_dir), ACADEMIC_TERMS.read(spark, data_dir))
+    catalog, calendar = COURSE_CATALOG.read(spark, data_dir), ACADEMIC_TERMS.read(spark, data_dir)
+    return standard_rules(catalog, calendar)

@@ -41,7 +41,7 @@ def append_distinct_rows(warehouse: Warehouse, bronze: DataFrame) -> None:
             same = all_of(unseen[column].eqNullSafe(seen[column]) for column in _ROW)
             unseen = unseen.join(seen, same, "anti")
         warehouse.append_batch(DISTINCT_BRONZE, unseen, batch_id)
-        added = warehouse.read(DISTINCT_BRONZE).filter(F.col(BATCH_ID) == batch_id)
+        added = warehouse.read_batch(DISTINCT_BRONZE, batch_id)
         warehouse.append_batch(FILE_LEDGER, added.select(PATH).distinct(), batch_id)
 
     for_each_batch(warehouse, DISTINCT_BRONZE, rows, store)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollbook.session import SMALL_SPLITS, default_settings, shuffle_partitions
-from rollbook.sources.folders import matching_paths, materialize, staging_folder
+from rollbook.sources.folders import matching_paths, materialize, staging_folder, temporary_scratch
 from rollbook.sources.warehouse import Table, Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -32,7 +32,13 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Append a stream to a table. The file sink's log hides whatever a failed batch wrote."""
     warehouse.declare(table, rows.schema)
-    _catch_up(warehouse, table, rows, lambda writer: writer.toTable(warehouse.name_of(table)))
+    name = warehouse.name_of(table)
+    _catch_up(rows, warehouse.checkpoint_of(table), lambda writer: writer.toTable(name))
+
+
+def append_to_folder(rows: DataFrame, folder: str, checkpoint: str) -> None:
+    """Append a stream to a Parquet folder that is no table of a warehouse."""
+    _catch_up(rows, checkpoint, lambda writer: writer.start(folder, format="parquet"))
 
 
 def for_each_batch(
@@ -44,10 +50,14 @@ def for_each_batch(
 ) -> None:
     """Call `store` with each batch and its number, keeping the progress under the table's name."""
 
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            store(batch, batch_id)
+
     def start(writer: DataStreamWriter) -> StreamingQuery:
-        return writer.outputMode(mode).foreachBatch(store).start()
+        return writer.outputMode(mode).foreachBatch(store_batch).start()
 
-    _catch_up(warehouse, table, rows, start)
+    _catch_up(rows, warehouse.checkpoint_of(table), start)
 
 
 def publish_totals(
@@ -107,14 +117,10 @@ def _touched_partitions(table: Table, stored: DataFrame, incoming: DataFrame) ->
 
 
 def _catch_up(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    start: Callable[[DataStreamWriter], StreamingQuery],
+    rows: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery]
 ) -> None:
     spark = rows.sparkSession
-    writer = rows.writeStream.trigger(availableNow=True)
-    writer = writer.option("checkpointLocation", warehouse.checkpoint_of(table))
+    writer = rows.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
     settings = {**_STREAM_SETTINGS, _LISTING_TASKS: str(shuffle_partitions(spark))}
     with default_settings(spark, settings):
         stream = start(writer)

@@ -160,5 +160,33 @@ def description_history(silver: DataFrame) -> DataFrame:
     )
 
 
+def small_streaks(sections: DataFrame, small_below: int = 5, min_offerings: int = 3) -> DataFrame:
+    """The stretches in which a school's course drew few students every time that it was offered.
+
+    Terms without the course do not end a stretch. It is ongoing if no larger term has followed.
+    """
+    course, period = ("folder", "Course_ID"), period_number()
+    is_small = F.col("enrollments") < small_below
+    latest_first = Window.partitionBy(*course).orderBy(period.desc())
+    return (
+        sections.groupBy(*course, "year", "term")
+        .agg(F.sum("Total").alias("enrollments"))
+        .withColumn("larger_terms_since", F.count_if(~is_small).over(latest_first))
+        .filter(is_small)
+        .groupBy(*course, "larger_terms_since")
+        .agg(
+            F.min("year").alias("first_year"),
+            F.min_by("term", period).alias("first_term"),
+            F.max("year").alias("last_year"),
+            F.max_by("term", period).alias("last_term"),
+            F.count("*").alias("offerings"),
+            F.sum("enrollments").alias("total_enrollments"),
+        )
+        .filter(F.col("offerings") >= min_offerings)
+        .withColumn("is_ongoing", F.col("larger_terms_since") == 0)
+        .drop("larger_terms_since")
+    )
+
+
 def _yearly_totals(sections: DataFrame) -> DataFrame:
     return sections.groupBy("Course_ID", "year").agg(F.sum("Total").alias("total_enrollments"))

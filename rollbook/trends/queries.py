@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow
 from rollbook.layout import SECTION_KEY
-from rollbook.sources.reports import read_current, read_silver
+from rollbook.sources.reports import read_bronze, read_current, read_silver
 from rollbook.sources.tables import SHEET_ROWS
 from rollbook.sources.warehouse import Table, Warehouse
 from rollbook.trends import courses, departments, instructors, snapshots
@@ -95,6 +95,13 @@ def course_turnover_by_year(
     return courses.turnover(read_silver(spark, data_dir), window)
 
 
+def persistently_small_courses(
+    spark: SparkSession, data_dir: str, window: YearWindow = REPORTING_YEARS
+) -> DataFrame:
+    """The courses that had fewer than five students in three or more offerings in a row."""
+    return courses.small_streaks(read_current(spark, data_dir, ["Course_ID", "Total"], window))
+
+
 def course_descriptor_history(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -121,3 +128,10 @@ def latest_snapshot_totals(
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections added, removed or resized between successive reports of a school's term."""
     return snapshots.section_changes(SHEET_ROWS.read(spark, data_dir))
+
+
+def yearly_total_restatements(
+    spark: SparkSession, data_dir: str, window: YearWindow = REPORTING_YEARS
+) -> DataFrame:
+    """How each year's total grew month by month, which tells when a figure is safe to publish."""
+    return snapshots.restatements(read_bronze(spark, data_dir), window)

@@ -1,13 +1,14 @@
 """Schools report a term several times. These reports show what that does to the totals."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.logic import ratio
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow
 from rollbook.layout import PATH, ROW_KEY, SECTION_KEY, SERIES_KEY
 from rollbook.operators.files import LANDING_ORDER, current_rows, snapshots
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.layers import fill_cells, to_bronze
+from rollbook.operators.layers import fill_cells, to_bronze, with_file_facts
 from rollbook.operators.ordering import with_previous
 
 
@@ -66,3 +67,18 @@ def section_changes(sheet_rows: DataFrame) -> DataFrame:
             after,
         )
     )
+
+
+def restatements(bronze: DataFrame, window: YearWindow = REPORTING_YEARS) -> DataFrame:
+    """Each year's gold total as it stood at the end of every month in which reports changed it."""
+    month = F.trunc(F.col("landed_at").cast("date"), "month").alias("landing_month")
+    files = fill_cells(bronze).groupBy(PATH, month).agg(F.sum("Total").alias("enrollments"))
+    added, whole_year = F.sum("added_enrollments"), Window.partitionBy("year")
+    return (
+        with_file_facts(files)
+        .filter(window.covers())
+        .groupBy("year", "landing_month")
+        .agg(F.count("*").alias("file_count"), F.sum("enrollments").alias("added_enrollments"))
+        .withColumn("total_enrollments", added.over(whole_year.orderBy("landing_month")))
+        .withColumn("share_of_final", ratio(F.col("total_enrollments"), added.over(whole_year)))
+    )

@@ -5,23 +5,15 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "report_rows",
-    "report_workbooks",
-    "course_catalog",
-    "academic_terms",
-    "academic_units",
-)
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(data_dir, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their Spark types, and the rows, of a statement over a data folder."""
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            path = data_dir / f"{table}.parquet"
+        for path in data_dir.glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(table)
+            database.read_parquet(str(files)).create_view(path.stem)
         result = database.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()

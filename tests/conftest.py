@@ -2,38 +2,52 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from rollbook.session import build_session
+from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.sessions import as_on_a_cluster
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory) -> SparkSession:
     return build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
+            "spark.log.level": "OFF",
         }
     )
 
 
+@pytest.fixture(scope="session")
+def cluster(spark) -> SparkSession:
+    return as_on_a_cluster(spark)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def as_on_a_cluster(spark):
-    """Forbid broadcasts and keep small partitions apart, so that the plans for large data run."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return folder

@@ -1,5 +1,6 @@
 """Every report that has a SQL definition returns exactly what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.resources import files
 
@@ -7,24 +8,37 @@ import pytest
 
 from rollbook.definitions import sql_definition
 from tests.compare import assert_matches_sql
+from tests.sessions import as_on_a_cluster
 
-DEFINED = [
-    pytest.param(package, name, id=name)
+PACKAGES = {
+    definition.name.removesuffix(".sql"): package
     for package in ("plans", "streaming", "quality", "trends", "identity")
-    for name in sorted(
-        definition.name.removesuffix(".sql")
-        for definition in files("rollbook").joinpath(package, "sql").iterdir()
-    )
-]
-for_each_definition = pytest.mark.parametrize(("package", "name"), DEFINED)
+    for definition in files("rollbook").joinpath(package, "sql").iterdir()
+}
 
 
-def check(spark, data_dir, package, name):
-    report = getattr(import_module(f"rollbook.{package}.queries"), name)
+def compare(spark, data_dir, name):
+    report = getattr(import_module(f"rollbook.{PACKAGES[name]}.queries"), name)
     result = report(spark, str(data_dir)).drop("detected_at")
-    assert_matches_sql(result, data_dir, sql_definition(package, name))
+    assert_matches_sql(result, data_dir, sql_definition(PACKAGES[name], name))
 
 
-@for_each_definition
-def test_on_the_sample_tables(spark, data_root, package, name):
-    check(spark, data_root / "sf0.01", package, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected cases, run side by side since each one leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def run(tables, name):
+        session = as_on_a_cluster(spark) if tables == "odd" else spark.newSession()
+        compare(session, folders[tables], name)
+
+    cases = [case for case in request.session.items if "comparisons" in case.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", sorted(PACKAGES))
+def test_report_equals_its_definition(request, comparisons, name, tables):
+    comparisons[request.node].result()
