@@ -48,12 +48,14 @@ def _learn_centres(mixes: DataFrame, clusters: int) -> list[list[float]]:
     cell = (F.round(F.col(share) * _GRID_STEPS).alias(f"{share}_step") for share in SHARES)
     means = (F.avg(share).alias(share) for share in SHARES)
     cells = materialize(mixes.groupBy(*cell).agg(F.count("*").alias("courses"), *means))
-    if cells.isEmpty():
-        return []
+    if len(first_cells := cells.select(*SHARES).take(clusters + 1)) <= clusters:
+        return sorted(map(list, first_cells), reverse=True)
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(cells)
 
     def attempt(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=clusters, weightCol="courses", seed=seed, tol=0.001).fit(points)
+        # K-means fails if its start finds too few centres, so it gets a step for each.
+        k_means = KMeans(k=clusters, initSteps=clusters, weightCol="courses", seed=seed, tol=0.001)
+        model = k_means.fit(points)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     _, centres = min(run_together(mixes.sparkSession, *(partial(attempt, seed) for seed in _SEEDS)))

@@ -35,15 +35,14 @@ class InputTable:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return spark.read.schema(self.schema).parquet(self.path(literal_pattern(data_dir)))
 
     def stream(
         self, spark: SparkSession, data_dir: str, batch_files: int | None = None
     ) -> DataFrame:
-        path = self.path(data_dir)
-        if is_file(spark, path):
-            # A stream accepts a single file only as a pattern; this one matches just the table.
-            path = f"{literal_pattern(data_dir)}/{self.name}[.]parquet"
+        # A stream accepts a single file only as a pattern; this one matches just the table.
+        dot = "[.]" if is_file(spark, self.path(data_dir)) else "."
+        path = f"{literal_pattern(data_dir)}/{self.name}{dot}parquet"
         return file_stream(spark, batch_files).schema(self.schema).parquet(path)
 
 

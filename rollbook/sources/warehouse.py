@@ -36,9 +36,11 @@ class Warehouse:
         self.spark = spark
         self.location = make_folder(spark, location or scratch_folder(spark, "warehouse"))
         self.database = database or database_for(self.location)
+        # Dropping a database deletes its folder. Tables must not go without their checkpoints,
+        # or the next run would skip the files that they held, so they lie outside that folder.
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
-            f"LOCATION {_literal(self.location + '/tables')}"
+            f"LOCATION {_literal(self.location + '/database')}"
         )
 
     def name_of(self, table: Table) -> str:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import all_of
 from rollbook.layout import CELL_COLUMNS, PATH
+from rollbook.operators.joins import lookup_join
+from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import BATCH_ID, Table, Warehouse
 from rollbook.streaming.sinks import for_each_batch
 
@@ -36,8 +38,8 @@ def append_distinct_rows(warehouse: Warehouse, bronze: DataFrame) -> None:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct()
-        if related := _earlier_batches_with_files_of(warehouse, batch, batch_id):
-            seen = warehouse.read(DISTINCT_BRONZE).filter(F.col(BATCH_ID).isin(related))
+        if batch_id > 0:
+            seen = _earlier_rows_of_files(warehouse, batch, batch_id)
             same = all_of(unseen[column].eqNullSafe(seen[column]) for column in _ROW)
             unseen = unseen.join(seen, same, "anti")
         warehouse.append_batch(DISTINCT_BRONZE, unseen, batch_id)
@@ -51,11 +53,10 @@ def distinct_bronze(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DISTINCT_BRONZE).select(*_ROW)
 
 
-def _earlier_batches_with_files_of(
-    warehouse: Warehouse, batch: DataFrame, batch_id: int
-) -> list[int]:
-    if batch_id == 0:
-        return []
+def _earlier_rows_of_files(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
+    """A copy of what earlier batches stored of a batch's files, which is nothing for most files."""
     ledger = warehouse.read(FILE_LEDGER).filter(F.col(BATCH_ID) < batch_id)
-    related = ledger.join(batch.select(PATH).distinct(), PATH, "semi")
-    return [earlier for (earlier,) in related.select(BATCH_ID).distinct().collect()]
+    entries = materialize(ledger.join(batch.select(PATH).distinct(), PATH, "semi"))
+    batches = [earlier for (earlier,) in entries.select(BATCH_ID).distinct().collect()]
+    stored = warehouse.read(DISTINCT_BRONZE).filter(F.col(BATCH_ID).isin(batches))
+    return materialize(lookup_join(stored, entries, [PATH, BATCH_ID], "semi"))
