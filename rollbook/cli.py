@@ -8,7 +8,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from rollbook.functions.periods import YearWindow
-from rollbook.plans.extract import extract_sheet_rows
+from rollbook.plans.extract import extract_workbooks
 from rollbook.plans.gold import DEFAULT_GOLD, Gold
 from rollbook.plans.job import run_job
 from rollbook.plans.status import reconcile_layers, table_summary
@@ -57,7 +57,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _extract(arguments: argparse.Namespace) -> None:
-    extract_sheet_rows(build_session(), arguments.landing, arguments.data_dir)
+    extract_workbooks(build_session(), arguments.landing, arguments.data_dir)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     scope = argparse.ArgumentParser(add_help=False)
-    scope.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="years to cover")
+    scope.add_argument("--years", nargs=2, type=int, metavar="YEAR", help="first and last year")
     scope.add_argument("--top", type=int, help="length of the list of largest courses")
 
     run = commands.add_parser("run", parents=[scope], help="load new reports and refresh gold")
@@ -111,9 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--reconcile", action="store_true", help="also compare the layers by year")
     run.set_defaults(command=_run)
 
-    extract = commands.add_parser("extract", help="append the sheet rows of new workbooks")
+    extract = commands.add_parser("extract", help="archive new workbooks and their sheet rows")
     extract.add_argument("landing", help="the folder in which workbooks arrive")
-    extract.add_argument("data_dir", help="the folder that holds report_rows.parquet")
+    extract.add_argument("data_dir", help="the folder of the tables that reports read")
     extract.set_defaults(command=_extract)
 
     report = commands.add_parser("report", parents=[scope], help="compute one report")

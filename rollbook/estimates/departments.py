@@ -17,8 +17,10 @@ _EXAMPLE = ("folder", *COURSE_KEY)
 _CLUE = ("level", "school", "text")
 
 
-def suggest_departments(silver: DataFrame, held_out_endings: Sequence[str] = ("0", "5")) -> DataFrame:
-    """Suggestions for the courses without a department, and for held-out ones to judge them by.
+def suggest_departments(
+    silver: DataFrame, held_out_endings: Sequence[str] = ("0", "5")
+) -> DataFrame:
+    """Suggestions for the courses without a department, and for held-out ones to test them on.
 
     Courses are held out by the last character of their id, so that all spellings of a course are
     on the same side.

@@ -46,7 +46,7 @@ def _examples(sections: DataFrame) -> DataFrame:
         .select(*course, "series", F.inline("series"))
         .withColumn("past", F.filter("series", lambda earlier: earlier.year < F.col("year")))
         .filter(F.size("past") > 0)
-        .withColumn("season", season)
+        .withColumn("season", _last(season, 3))
         .select(
             *course,
             "year",
@@ -58,7 +58,7 @@ def _examples(sections: DataFrame) -> DataFrame:
             _median(_last(levels, 3)).alias("median_of_three"),
             _median(_last(levels, 5)).alias("median_of_five"),
             _median(levels).alias("median_of_all"),
-            F.coalesce(_median(_last(F.col("season"), 3)), _median(levels)).alias("median_of_season"),
+            F.coalesce(_median(F.col("season")), _median(levels)).alias("median_of_season"),
         )
     )
 

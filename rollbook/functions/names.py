@@ -21,4 +21,4 @@ def team_members(cell: Column) -> Column:
 def plain_form(name: Column) -> Column:
     """A name with ASCII letters in lower case and single spaces between its words."""
     lower_case = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
-    return F.trim(F.regexp_replace(lower_case, "[ \t\n ]+", " "))
+    return F.trim(F.regexp_replace(lower_case, "[ \t\n\N{NO-BREAK SPACE}]+", " "))

@@ -41,7 +41,7 @@ def successor_totals(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A replacement that the catalog does not list ends the chain. A chain that loops has no end.
     """
-    replacements = catalog.select(F.col("course_id").alias("node"), F.col("replaced_by").alias("next"))
+    replacements = catalog.select("course_id", "replaced_by").toDF("node", "next")
     listed = catalog.select(F.col("course_id").alias("next"))
     ends = chain_ends(lookup_join(replacements.dropna(), listed, ["next"], "semi"))
     own = silver.groupBy(F.col("Course_ID").alias("node")).agg(F.sum("Total").alias("enrollments"))

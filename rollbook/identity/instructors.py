@@ -48,7 +48,7 @@ def resolve_identities(
 
     1. Teams are split, and case, accents and white space are folded away.
     2. A name is a typo if, at the same school, a name one edit away is `typo_ratio` times as
-       common. Similar names that are both in regular use stay apart.
+       common. Similar names stay apart if both are in regular use, or in different departments.
     3. A name's time at a school is cut into stints wherever it is absent for `absence_years`.
     4. Stints of one name are the same person if they share a field, which is a department with
        `field_share` of a stint's rows. Otherwise they are namesakes.
@@ -86,8 +86,10 @@ def _mentions(silver: DataFrame) -> DataFrame:
         return spellings.map({spelling: folded(spelling) for spelling in spellings.unique()})
 
     department = F.nullif(F.col("Course_Department"), F.lit(UNKNOWN))
+    # A file named '1.2.98' counts as 2098, which would look like a return after a long absence.
+    year = F.when(F.col("year") <= F.year("landed_at") + 1, F.col("year")).otherwise(NO_YEAR)
     return materialize(
-        silver.groupBy("folder", "year", "Course_Department", INSTRUCTOR)
+        silver.groupBy("folder", year.alias("year"), "Course_Department", INSTRUCTOR)
         .agg(F.count("*").alias("uses"))
         .select(
             "folder",
@@ -108,11 +110,21 @@ def _is_placeholder(name: Column) -> Column:
 
 def _correct_typos(mentions: DataFrame, typo_ratio: float) -> DataFrame:
     names = mentions.groupBy("folder", "name").agg(F.sum("uses").alias("uses"))
-    typos = (
+    suspects = (
         with_commonest_nearby(names.withColumn("form", F.col("name")), ["folder"])
         .filter(F.col("nearby_uses") >= typo_ratio * F.col("uses"))
         .select("folder", "name", "nearby_name")
     )
+    posts = mentions.select("folder", "name", "department").distinct()
+    nearby_posts = posts.withColumnRenamed("name", "nearby_name")
+    typos = (
+        lookup_join(posts, suspects, ["folder", "name"])
+        .join(nearby_posts.withColumn("shared", F.lit(True)), nearby_posts.columns, "left")
+        .groupBy(*suspects.columns)
+        .agg(((F.count("shared") > 0) | (F.count("department") == 0)).alias("is_typo"))
+        .filter("is_typo")
+        .drop("is_typo")
+    )
     corrected = lookup_join(mentions, typos, ["folder", "name"], "left")
     return corrected.withColumn("name", F.coalesce("nearby_name", "name")).drop("nearby_name")
 

@@ -12,7 +12,8 @@ pairs AS MATERIALIZED (
     SELECT rare.folder, rare.name AS variant, common.name AS suggestion,
            rare.uses AS variant_rows, common.uses AS suggestion_rows,
            rare.plain AS a, common.plain AS b
-    FROM names AS rare JOIN names AS common ON common.folder = rare.folder AND common.uses > rare.uses
+    FROM names AS rare
+    JOIN names AS common ON common.folder = rare.folder AND common.uses > rare.uses
     WHERE abs(length(a) - length(b)) <= 1 AND levenshtein(a, b) <= 4
 )
 SELECT * EXCLUDE (a, b)
@@ -20,4 +21,6 @@ FROM pairs
 WHERE list_bool_or(list_transform(range(length(a) + 1), lambda i:
     left(a, i) = left(b, i)
     AND (a[i + 2:] = b[i + 2:] OR a[i + 1:] = b[i + 2:] OR a[i + 2:] = b[i + 1:])))
-QUALIFY 1 = row_number() OVER (PARTITION BY folder, variant ORDER BY suggestion_rows DESC, suggestion)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY folder, variant ORDER BY suggestion_rows DESC, suggestion
+)

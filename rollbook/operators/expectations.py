@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.logic import all_of
 from rollbook.layout import COUNT_COLUMNS, FLAG
 from rollbook.operators.joins import with_match
 
@@ -37,9 +36,10 @@ def standard_rules(
     catalog: DataFrame, calendar: DataFrame, valid_counts: tuple[int, int] = VALID_COUNTS
 ) -> Rules:
     """No value was missing, all counts are plausible, and the course and the term exist."""
+    low, high = valid_counts
     return {
         "complete": ~F.col(FLAG),
-        "counts_in_range": all_of(F.col(count).between(*valid_counts) for count in COUNT_COLUMNS),
+        "counts_in_range": (F.least(*COUNT_COLUMNS) >= low) & (F.greatest(*COUNT_COLUMNS) <= high),
         "known_course": Known(known_courses(catalog)),
         "known_term": Known(known_terms(calendar)),
     }

@@ -74,8 +74,8 @@ def ancestors(parents: DataFrame) -> DataFrame:
         longer = lookup_join(frontier, above, ["ancestor"]).select(
             "node", "higher", F.col("steps") + F.col("more_steps")
         )
-        shortest = pairs.union(longer).groupBy("node", "ancestor").agg(F.min("steps").alias("steps"))
-        pairs, reach = materialize(shortest), reach * 2
+        ways = pairs.union(longer).groupBy("node", "ancestor")
+        pairs, reach = materialize(ways.agg(F.min("steps").alias("steps"))), reach * 2
     return pairs.drop("steps")
 
 

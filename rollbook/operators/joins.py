@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows and the other side keeps growing."""
+"""Joins that hold up when one key has a large share of the rows and both sides keep growing."""
 
 import math
 from collections.abc import Sequence
@@ -69,7 +69,7 @@ def salted_join(
 
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) / partitions
-    hot = [(name, math.ceil(size / fair_share)) for name, size in sizes.items() if size > fair_share]
+    hot = [(at, math.ceil(size / fair_share)) for at, size in sizes.items() if size > fair_share]
     if not hot:
         return rows.join(lookup, list(on), how)
 

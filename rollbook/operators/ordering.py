@@ -47,7 +47,8 @@ def with_total_before(
     blocks = _in_blocks(rows, group, order)
 
     def before(value: Column, within: Sequence[str], by: Sequence[Column | str]) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        ordered = Window.partitionBy(*within).orderBy(*by)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
     carried = (

@@ -23,7 +23,9 @@ def with_quantiles(
     whole_group = Window.partitionBy(*group)
     so_far = whole_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = F.sum(FREQUENCY)
-    ranked = counts.withColumns({"_through": rows.over(so_far), "group_size": rows.over(whole_group)})
+    ranked = counts.withColumns(
+        {"_through": rows.over(so_far), "group_size": rows.over(whole_group)}
+    )
 
     def value_at(index: Column) -> Column:
         reached = F.when(F.col("_through") > index, F.col(value).cast("double"))

@@ -27,7 +27,8 @@ bronze AS (
            _c2 || _c3 || _c4 || _c5 || _c6 || _c7 || _c8 || _c9 || _c10 || _c11 || _c12 || _c13
                IS NULL AS lacks_cell
     FROM report_rows
-    WHERE NOT regexp_matches(_c0, 'Class Enrollment Summary|Time run:|^Course ID$|^Grand Total|^and$')
+    WHERE NOT regexp_matches(_c0, 'Class Enrollment Summary|Time run:')
+      AND NOT regexp_matches(_c0, '^Course ID$|^Grand Total|^and$')
       AND NOT regexp_matches(_c1, 'Class Acad Career Code|Rows 1 -')
 ),
 silver AS (

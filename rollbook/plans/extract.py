@@ -1,17 +1,22 @@
-"""Fills the `report_rows` table of a data folder, which the reports read, from landed workbooks."""
+"""Fills the two tables of a data folder that come from landed workbooks."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rollbook.layout import GRID_COLUMNS, ROW_KEY
-from rollbook.sources.tables import SHEET_ROWS
-from rollbook.sources.workbooks import stream_workbook_rows
+from rollbook.sources.tables import SHEET_ROWS, WORKBOOK_ARCHIVE, InputTable
+from rollbook.sources.workbooks import decode_workbooks, stream_workbook_files
 from rollbook.streaming.sinks import append_to_folder
 
 
-def extract_sheet_rows(spark: SparkSession, landing: str, data_dir: str) -> None:
-    """Append every sheet row of each new workbook, titles and footers too.
+def extract_workbooks(spark: SparkSession, landing: str, data_dir: str) -> None:
+    """Archive each new file, readable or not, and append all its sheet rows, footers too.
 
     Decoding is by far the dearest step, and this way a workbook goes through it only once.
     """
-    rows = stream_workbook_rows(spark, landing).select(*ROW_KEY, "landed_at", *GRID_COLUMNS)
-    append_to_folder(rows, SHEET_ROWS.path(data_dir), f"{data_dir}/checkpoints/{SHEET_ROWS.name}")
+
+    def append(table: InputTable, rows: DataFrame) -> None:
+        ordered = rows.select(*StructType.fromDDL(table.schema).names)
+        append_to_folder(ordered, table.path(data_dir), f"{data_dir}/checkpoints/{table.name}")
+
+    append(WORKBOOK_ARCHIVE, stream_workbook_files(spark, landing))
+    append(SHEET_ROWS, decode_workbooks(WORKBOOK_ARCHIVE.stream(spark, data_dir)))

@@ -24,6 +24,11 @@ def largest_first() -> list[Column | str]:
     return [F.desc("total_enrollments"), *COURSE_KEY]
 
 
+def rows_of_courses(rows: DataFrame, top_courses: DataFrame) -> DataFrame:
+    """The rows that belong to a result of `Gold.top_courses`, found without shuffling them."""
+    return rows.join(F.broadcast(top_courses.select(*COURSE_KEY)), list(COURSE_KEY), "semi")
+
+
 @dataclass(frozen=True)
 class Gold:
     """The gold layer for one window of years and one length of the top list."""
@@ -71,15 +76,10 @@ class Gold:
             .limit(self.top)
         )
 
-    def rows_of(self, silver: DataFrame, top_courses: DataFrame) -> DataFrame:
-        """The silver rows behind the result of `top_courses`, found without shuffling silver."""
-        chosen = F.broadcast(top_courses.select(*COURSE_KEY))
-        return silver.filter(self.window.covers()).join(chosen, list(COURSE_KEY), "semi")
-
     def breakdown(self, silver: DataFrame, top_courses: DataFrame) -> DataFrame:
         """All eight counts of the top courses, per year and term."""
         return (
-            self.rows_of(silver, top_courses)
+            rows_of_courses(silver.filter(self.window.covers()), top_courses)
             .groupBy(*COURSE_KEY, "year", "term")
             .agg(*(F.sum(count).alias(name) for count, name in BREAKDOWN_MEASURES.items()))
         )

@@ -33,14 +33,13 @@ STANDARD_WINDOWS = (
 
 def workbook_cell_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet rows of every archived workbook version, as headerless text cells."""
-    versions = archive.distinct_versions(WORKBOOK_ARCHIVE.read(spark, data_dir).drop("file_size"))
-    return decode_workbooks(versions)
+    return decode_workbooks(archive.distinct_versions(WORKBOOK_ARCHIVE.read(spark, data_dir)))
 
 
 def bronze_from_workbooks(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Backfill bronze from the workbook archive. As in a live run, a path counts as it first came."""
+    """Backfill bronze from the workbook archive. As in a live run, a path is read only once."""
     target = target or scratch_folder(spark, "target")
     landing = _restore_first_versions(spark, data_dir, target)
     warehouse = job.open_load(spark, target)

@@ -1 +1 @@
-"""Data quality reports: what is wrong with the landed files, and how much it distorts the totals."""
+"""Data quality reports: what is wrong with the landed files, and how it distorts the totals."""

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.logic import any_null
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow
-from rollbook.layout import CELL_COLUMNS, COURSE_KEY, FLAG, PATH
+from rollbook.layout import CELL_COLUMNS, COURSE_KEY, PATH
 from rollbook.operators.files import LANDING_ORDER, report_files
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.layers import to_bronze
+from rollbook.operators.layers import fill_cells, to_bronze, to_silver, with_file_facts
 from rollbook.operators.ordering import with_total_before
-from rollbook.plans.gold import DEFAULT_GOLD, Gold
+from rollbook.plans.gold import DEFAULT_GOLD, Gold, rows_of_courses
 from rollbook.sources.archive import distinct_versions
 from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import Table, Warehouse
@@ -91,17 +92,21 @@ def gold_coverage(files: DataFrame, window: YearWindow = REPORTING_YEARS) -> Dat
     )
 
 
-def top_course_sources(silver: DataFrame, gold: Gold = DEFAULT_GOLD) -> DataFrame:
+def top_course_sources(bronze: DataFrame, gold: Gold = DEFAULT_GOLD) -> DataFrame:
     """What each file contributes to the totals of the top courses."""
-    return (
-        gold.rows_of(silver, gold.top_courses(silver))
-        .groupBy(*COURSE_KEY, PATH, "year", "term")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(FLAG).alias("flagged_rows"),
-            F.sum("Total").alias("total_enrollments"),
-        )
+    measures = {
+        "row_count": F.count("*"),
+        "flagged_rows": F.count_if("lacks_cell"),
+        "total_enrollments": F.sum("Total"),
+    }
+    rows = fill_cells(bronze.withColumn("lacks_cell", any_null(CELL_COLUMNS)))
+    files = (
+        rows_of_courses(rows, gold.top_courses(to_silver(bronze)))
+        .groupBy(*COURSE_KEY, PATH)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
+    counted = with_file_facts(files).filter(gold.window.covers())
+    return counted.select(*COURSE_KEY, PATH, "year", "term", *measures)
 
 
 def _row_digest(seed: int) -> Column:

@@ -71,7 +71,8 @@ def missing_terms(
     expected = lookup_join(school_years, known_terms(calendar).distinct(), ["year"])
 
     def files_of(term: Column) -> Column:
-        found = F.filter("delivered", lambda sent: (sent.year == F.col("year")) & (sent.term == term))
+        year = F.col("year")
+        found = F.filter("delivered", lambda sent: (sent.year == year) & (sent.term == term))
         return F.zeroifnull(F.get(found, 0).files)
 
     return expected.filter(files_of(F.col("term")) == 0).select(

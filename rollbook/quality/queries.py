@@ -46,7 +46,7 @@ def gold_coverage_by_folder(
 
 def top_course_lineage(spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD) -> DataFrame:
     """The files behind the totals of the five largest courses."""
-    return deliveries.top_course_sources(read_silver(spark, data_dir), gold)
+    return deliveries.top_course_sources(read_bronze(spark, data_dir), gold)
 
 
 def gold_correction_bridge(

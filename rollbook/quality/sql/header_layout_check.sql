@@ -12,6 +12,8 @@ compared AS (
     FROM headers
 )
 SELECT source_file_path,
-       CASE WHEN wrong IS NULL THEN 'missing' WHEN wrong = [] THEN 'ok' ELSE 'changed' END AS status,
+       CASE WHEN wrong IS NULL THEN 'missing'
+            WHEN wrong = [] THEN 'ok'
+            ELSE 'changed' END AS status,
        header_row, len(wrong)::INTEGER AS wrong_cells, wrong[1] AS first_wrong
 FROM files LEFT JOIN compared USING (source_file_path)

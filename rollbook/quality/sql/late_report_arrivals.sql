@@ -1,6 +1,7 @@
 WITH stamps AS (
     SELECT source_file_path, max(landed_at) AS landed_at,
-           split_part(first(_c0 ORDER BY sheet_row) FILTER (_c0 LIKE 'Time run: %'), ' ', 3) AS stamp
+           split_part(first(_c0 ORDER BY sheet_row) FILTER (_c0 LIKE 'Time run: %'), ' ', 3)
+               AS stamp
     FROM report_rows
     GROUP BY ALL
 )

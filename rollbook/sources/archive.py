@@ -8,6 +8,7 @@ import posixpath
 import re
 from collections.abc import Iterator
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -51,7 +52,8 @@ def last_overwrites(archive: DataFrame) -> DataFrame:
 def restore_files(versions: DataFrame, landing: str) -> None:
     """Write one version per path into a landing folder, from the executors.
 
-    A retried task writes the same bytes to the same names, so the outcome is the same.
+    A file is written under a hidden name and then renamed. A task that is lost or run twice can
+    thus never leave half a workbook, which the job would pass over for good as unreadable.
     """
     folder_uri = quote(make_folder(versions.sparkSession, landing), safe="/:@")
     # Hadoop's scheme for S3 is one that Arrow knows under another name.
@@ -59,10 +61,12 @@ def restore_files(versions: DataFrame, landing: str) -> None:
 
     def write(files: Iterator[Row]) -> None:
         file_system, folder = FileSystem.from_uri(folder_uri)
+        hidden = f"{folder}/.restoring-{uuid4().hex}"
         for name, content in files:
-            file_system.create_dir(posixpath.dirname(f"{folder}/{name}"))
-            with file_system.open_output_stream(f"{folder}/{name}") as output:
+            with file_system.open_output_stream(hidden) as output:
                 output.write(content)
+            file_system.create_dir(posixpath.dirname(f"{folder}/{name}"))
+            file_system.move(hidden, f"{folder}/{name}")
 
     name = F.format_string(_RESTORED_NAME, F.regexp_replace(F.hex(PATH), _SEGMENT, "$1/"))
     versions.select(name, "file_bytes").foreachPartition(write)

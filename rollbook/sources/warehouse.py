@@ -56,22 +56,10 @@ class Warehouse:
         make_folder(self.spark, location)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-            return
-        columns = [f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in schema]
-        by_batch = BATCH_ID in table.partition_by
-        if by_batch:
-            columns.append(f"{BATCH_ID} bigint")
-        clauses = [
-            f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet",
-            f"OPTIONS (partitionOverwriteMode '{'static' if by_batch else 'dynamic'}')",
-            f"LOCATION {_literal(location)} COMMENT {_literal(table.comment)}",
-        ]
-        if table.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
-        if table.quality:
-            clauses.append(f"TBLPROPERTIES (quality = {_literal(table.quality)})")
-        self.spark.sql(" ".join(clauses))
+        else:
+            self.spark.sql(_creation(name, location, table, schema))
         if table.partition_by:
+            # Another session with a catalog of its own may have added partitions.
             self.spark.catalog.recoverPartitions(name)
 
     def properties_of(self, table: Table) -> dict[str, str]:
@@ -125,6 +113,23 @@ def database_for(location: str) -> str:
     return f"rollbook_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
 
 
+def _creation(name: str, location: str, table: Table, schema: StructType) -> str:
+    columns = [f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in schema]
+    by_batch = BATCH_ID in table.partition_by
+    if by_batch:
+        columns.append(f"{BATCH_ID} bigint")
+    clauses = [
+        f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet",
+        f"OPTIONS (partitionOverwriteMode '{'static' if by_batch else 'dynamic'}')",
+        f"LOCATION {_literal(location)} COMMENT {_literal(table.comment)}",
+    ]
+    if table.partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
+    if table.quality:
+        clauses.append(f"TBLPROPERTIES (quality = {_literal(table.quality)})")
+    return " ".join(clauses)
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

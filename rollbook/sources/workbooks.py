@@ -26,7 +26,7 @@ _SHAPE = ("sheet_count", "last_row", "last_column")
 def stream_workbook_files(
     spark: SparkSession, landing: str, batch_files: int | None = None
 ) -> DataFrame:
-    """Each new file in or below `landing`, once: its URL-encoded path, landing time and bytes.
+    """Each new file in or below `landing`, once: its URL-encoded path, time, size and bytes.
 
     Spark gives the largest files to one task and only a few small ones to the others. Shuffling
     the bytes costs far less than decoding them, evens the work out and gives fewer output files.
@@ -41,6 +41,7 @@ def stream_workbook_files(
     return files.select(
         F.col("_metadata.file_path").alias(PATH),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.col("length").alias("file_size"),
         F.col("content").alias("file_bytes"),
     ).repartition(PATH)
 
@@ -53,12 +54,12 @@ def stream_workbook_rows(
 
 
 def decode_workbooks(files: DataFrame, markers: bool = False) -> DataFrame:
-    """Replace `file_bytes` by the rows of the first sheet: `sheet_row` and cells A to N as text.
+    """Replace a file's size and bytes by its first sheet's rows: `sheet_row` and cells A to N.
 
     Unreadable files give no rows. With `markers`, every readable file also gives one row with
     a null `sheet_row`, which tells a blank workbook from an unreadable one.
     """
-    carried = files.drop("file_bytes").schema
+    carried = files.drop("file_size", "file_bytes").schema
     width = len(GRID_COLUMNS)
     marker = [(None, [None] * width)] if markers else []
 

@@ -19,6 +19,7 @@ from rollbook.layout import (
 )
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.layers import is_data_row, name_cells, with_file_facts
+from rollbook.operators.ordering import top_per_group
 from rollbook.sources.archive import distinct_versions
 from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import Table, Warehouse
@@ -52,8 +53,8 @@ def upsert_sections(warehouse: Warehouse, silver: DataFrame) -> None:
     """Insert new sections and update known ones. A section that a later report omits stays."""
 
     def latest(sections: DataFrame) -> DataFrame:
-        winner = F.max(F.struct(*_RECENCY, *_FIGURES)).alias("winner")
-        return sections.groupBy(*_SECTION).agg(winner).select(*_SECTION, "winner.*")
+        newest_first = [F.desc(column) for column in _RECENCY]
+        return top_per_group(sections, _SECTION, newest_first, 1).drop("position")
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest(incoming.unionByName(stored))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow
 from rollbook.operators.expectations import Rules, standard_rules
-from rollbook.operators.layers import to_bronze
+from rollbook.operators.layers import to_bronze, to_silver
 from rollbook.plans.gold import DEFAULT_GOLD, Gold
-from rollbook.sources.reports import stream_sheet_rows, stream_silver
+from rollbook.sources.reports import stream_silver
 from rollbook.sources.tables import ACADEMIC_TERMS, COURSE_CATALOG, SHEET_ROWS, WORKBOOK_ARCHIVE
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming import gates, live, merges, repeats
@@ -40,7 +40,7 @@ def stream_year_totals(
 ) -> DataFrame:
     """Rows and enrollments per year, kept from running sums."""
     warehouse = Warehouse(spark, target)
-    live.update_year_totals(warehouse, stream_silver(spark, data_dir), window)
+    live.update_year_totals(warehouse, to_silver(_bronze(spark, data_dir)), window)
     return warehouse.read(live.YEAR_TOTALS)
 
 
@@ -49,7 +49,7 @@ def stream_top_courses(
 ) -> DataFrame:
     """The five largest courses of each year, kept from running sums."""
     warehouse = Warehouse(spark, target)
-    live.update_top_courses(warehouse, stream_silver(spark, data_dir), gold)
+    live.update_top_courses(warehouse, to_silver(_bronze(spark, data_dir)), gold)
     return live.top_courses(warehouse)
 
 
@@ -67,7 +67,7 @@ def stream_drop_repeated_rows(
 ) -> DataFrame:
     """Bronze with each row once per file."""
     warehouse = Warehouse(spark, target)
-    repeats.append_distinct_rows(warehouse, to_bronze(stream_sheet_rows(spark, data_dir)))
+    repeats.append_distinct_rows(warehouse, _bronze(spark, data_dir))
     return repeats.distinct_bronze(warehouse)
 
 
@@ -76,7 +76,7 @@ def current_section_upsert(
 ) -> DataFrame:
     """The latest reported figures of every section of every school and term."""
     warehouse = Warehouse(spark, target)
-    merges.upsert_sections(warehouse, stream_silver(spark, data_dir))
+    merges.upsert_sections(warehouse, to_silver(_bronze(spark, data_dir)))
     return merges.current_sections(warehouse)
 
 
@@ -89,6 +89,10 @@ def replace_overwritten_workbooks(
     return merges.latest_bronze(warehouse)
 
 
+def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_bronze(SHEET_ROWS.stream(spark, data_dir))
+
+
 def _rules(spark: SparkSession, data_dir: str) -> Rules:
     catalog, calendar = COURSE_CATALOG.read(spark, data_dir), ACADEMIC_TERMS.read(spark, data_dir)
     return standard_rules(catalog, calendar)

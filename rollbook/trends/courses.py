@@ -74,8 +74,8 @@ def biggest_movers(sections: DataFrame, top: int = 10) -> DataFrame:
         .filter(difference != 0)
         .withColumn("direction", F.when(difference > 0, "rising").otherwise("falling"))
     )
-    ranked = top_per_group(moves, ["year", "direction"], [F.abs(difference).desc(), "Course_ID"], top)
-    return ranked.select(
+    furthest_first = [F.abs(difference).desc(), "Course_ID"]
+    return top_per_group(moves, ["year", "direction"], furthest_first, top).select(
         "year", "direction", "position", "Course_ID", "previous_enrollments", total, difference
     )
 
@@ -146,8 +146,8 @@ def description_history(silver: DataFrame) -> DataFrame:
         .withColumn("description", F.struct(*description))
         .groupBy("Course_ID", "year", "term")
         .agg(commonest.alias("description"))
-        .withColumn("unchanged", F.lag("description").over(in_time).eqNullSafe(F.col("description")))
-        .filter(~F.col("unchanged"))
+        .withColumn("before", F.lag("description").over(in_time))
+        .filter(~F.equal_null("before", "description"))
         .select(
             "Course_ID",
             F.row_number().over(in_time).alias("version_no"),

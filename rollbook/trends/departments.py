@@ -60,7 +60,7 @@ def student_mix(silver: DataFrame) -> DataFrame:
         silver.groupBy(DEPARTMENT, "year")
         .agg(*(F.sum(category).alias(category) for category in STUDENT_CATEGORIES))
         .withColumn("students", sum(map(F.col, STUDENT_CATEGORIES)))
-        .unpivot([DEPARTMENT, "year", "students"], list(STUDENT_CATEGORIES), "category", "enrollments")
+        .unpivot([DEPARTMENT, "year", "students"], STUDENT_CATEGORIES, "category", "enrollments")
         .withColumn("share", ratio(F.col("enrollments"), F.col("students")))
         .drop("students")
     )

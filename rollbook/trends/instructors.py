@@ -8,7 +8,7 @@ from rollbook.layout import SECTION_KEY
 
 
 def teaching_load(sections: DataFrame) -> DataFrame:
-    """Sections, courses and students per instructor and year. A team shares its students equally."""
+    """Sections, courses and students per instructor and year. Teams share students equally."""
     teacher_year = ("folder", "instructor", "year")
     credit = F.greatest("Total", F.lit(0)) / F.size("team")
     return (

@@ -56,7 +56,10 @@ def section_changes(sheet_rows: DataFrame) -> DataFrame:
         lookup_join(sections, comparisons, [PATH])
         .distinct()
         .groupBy("later_path", "previous_path", *SECTION_KEY)
-        .agg(size_in("previous_path").alias("total_before"), size_in("later_path").alias("total_after"))
+        .agg(
+            size_in("previous_path").alias("total_before"),
+            size_in("later_path").alias("total_after"),
+        )
         .filter(~before.eqNullSafe(after))
         .select(
             F.col("later_path").alias(PATH),

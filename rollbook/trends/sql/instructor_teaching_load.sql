@@ -4,7 +4,8 @@ WITH teachers AS (
     WHERE instructor NOT IN ('', 'Unknown', 'Staff')
 ),
 credited AS (
-    SELECT *, greatest(Total, 0) / count(*) OVER (PARTITION BY source_file_path, sheet_row) AS credit
+    SELECT *,
+           greatest(Total, 0) / count(*) OVER (PARTITION BY source_file_path, sheet_row) AS credit
     FROM teachers
 )
 SELECT folder, instructor, year,

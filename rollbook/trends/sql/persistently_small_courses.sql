@@ -7,7 +7,8 @@ WITH offerings AS (
 numbered AS (
     SELECT *,
            row_number() OVER (PARTITION BY folder, Course_ID ORDER BY period DESC)
-           - row_number() OVER (PARTITION BY folder, Course_ID, is_small ORDER BY period DESC) AS run
+           - row_number() OVER (PARTITION BY folder, Course_ID, is_small ORDER BY period DESC)
+               AS run
     FROM offerings
 )
 SELECT folder, Course_ID,

@@ -6,7 +6,7 @@ WITH months AS (
 ),
 summed AS (
     SELECT months.*, sum(other.added_enrollments) AS final,
-           (sum(other.added_enrollments) FILTER (other.landing_month <= months.landing_month))::BIGINT
+           sum(if(other.landing_month <= months.landing_month, other.added_enrollments, 0))::BIGINT
                AS total_enrollments
     FROM months JOIN months AS other USING (year)
     GROUP BY ALL

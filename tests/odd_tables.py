@@ -44,11 +44,11 @@ INSTRUCTORS = [
     *["Mira Okoth"] * 6,
     *["Jon Véla"] * 4,
     "mira  okoth",
-    "Mira Okoth ",
+    "Mira\N{NO-BREAK SPACE}Okoth ",
     "Mira Okot",
     "Mira Okath",
     "Mira Okoth😀",
-    "Jon Véla",
+    "Jon Ve\u0301la",
     "Jon Vela",
     "Mira Okoth; Jon Véla",
     " Jon Véla ;Jon Véla;Staff;;\tLi",
@@ -92,8 +92,8 @@ HEADERS = [
 SUCCESSORS = {"101": "102", "102": "103", "103": "104", "104": "105", "106": "999"}
 SUCCESSORS |= {"107": "108", "108": "109", "109": "108", "110": "110"}
 CATALOG = [
-    (course_id, None, f"LISTED {course_id}" if at % 3 else None, at or None, SUCCESSORS.get(course_id))
-    for at, course_id in enumerate(["100", *COURSE_IDS[:12], ""])
+    (course, None, f"LISTED {course}" if at % 3 else None, at or None, SUCCESSORS.get(course))
+    for at, course in enumerate(["100", *COURSE_IDS[:12], ""])
 ]
 CALENDAR = [
     *((year, year, "Spring", date(year, 1, 15), date(year, 5, 31)) for year in range(2014, 2026)),
@@ -129,7 +129,7 @@ def odd_sheet_rows() -> list[tuple]:
 
     rows = []
     for path, cells in sheets.items():
-        landed_at = datetime(2021, 2, 28, 23) + timedelta(days=random.choice([0, 0, 1, 22, 23, 400]))
+        landed_at = datetime(2021, 2, 28, 23) + timedelta(random.choice([0, 0, 1, 22, 23, 400]))
         for _, number, _, *texts in sheet_rows(path, cells):
             row = (path, number, landed_at + timedelta(hours=random.random() < 0.1), *texts)
             rows += [row] * random.choice([*[1] * 12, 2, 3])

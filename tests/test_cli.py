@@ -11,18 +11,19 @@ from tests.samples import land, report, section, workbook
 def landing(spark, tmp_path):
     rows = report(section("101", 10), section("102", 5), stated_total=15)
     land(tmp_path / "landing", "north/fall_2005.xlsx", workbook(rows))
+    land(tmp_path / "landing", "north/spring_2005.xlsx", b"not a workbook")
     return tmp_path / "landing"
 
 
 def test_run_fills_the_named_database_for_the_chosen_years(spark, landing, tmp_path, capsys):
     options = "--database registrar --years 2000 2010 --top 1 --reconcile".split()
     main(["run", str(landing), str(tmp_path / "target"), *options])
-    top = spark.sql("SELECT Course_ID, total_enrollments FROM registrar.gold_top_1_courses_2000_2010")
-    assert_rows(top, [("101", 10)])
+    top = spark.table("registrar.gold_top_1_courses_2000_2010")
+    assert_rows(top.select("Course_ID", "total_enrollments"), [("101", 10)])
     assert "silver_enrollment_expectations" in capsys.readouterr().out
 
 
-def test_extracted_workbooks_feed_the_reports_and_the_job(spark, landing, tmp_path):
+def test_extracted_workbooks_feed_the_reports_and_the_job(spark, landing, tmp_path, capsys):
     data_dir, target, output = (str(tmp_path / name) for name in ("data", "target", "output"))
     load = ["run", data_dir, target, "--source", "rows", "--database", "extracted"]
     for _ in range(2):
@@ -34,6 +35,8 @@ def test_extracted_workbooks_feed_the_reports_and_the_job(spark, landing, tmp_pa
     checked = spark.read.parquet(output).select("loaded_total", "status")
     assert_rows(checked, [(15, "ok"), (10, "mismatch")])
     assert_rows(spark.table("extracted.gold_total_ugrad_2014_2026"), [(2015, 10)])
+    main(["report", "workbook_intake_check", data_dir])
+    assert capsys.readouterr().out.count("unreadable") == 1
 
 
 @pytest.mark.parametrize(

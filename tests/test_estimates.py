@@ -6,77 +6,45 @@ import numpy as np
 import pytest
 
 from rollbook import Warehouse, YearWindow
-from rollbook.definitions import over_layers
+from rollbook.definitions import sql_definition
 from rollbook.estimates import queries
 from rollbook.estimates.clusters import SHARES, mix_clusters
 from rollbook.estimates.departments import suggest_departments
 from rollbook.estimates.forecast import forecast_terms
 from rollbook.estimates.sketches import distinct_estimates
+from rollbook.sources.reports import read_silver
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.samples import frame, section, silver_of
 
-DISTINCT_COUNTS = """
-SELECT coalesce(year::VARCHAR, 'all'), count(*), count(DISTINCT Course_ID),
-       count(DISTINCT nullif(Instructor_Full_Name, 'Unknown'))
-FROM silver WHERE year BETWEEN {0.first} AND {0.last} GROUP BY ROLLUP (year)
-"""
-HEAVY_COURSES = """
-SELECT Course_ID, sum(Total)::BIGINT AS estimated_enrollments,
-       (sum(sum(Total)) OVER ())::BIGINT AS all_enrollments
-FROM windowed WHERE Total > 0 GROUP BY Course_ID
-QUALIFY 200 * estimated_enrollments >= all_enrollments
-"""
-TESTED_TERMS = """
-WITH terms AS (
-    SELECT folder, Course_ID, year, term, greatest(sum(Total), 0)::BIGINT AS actual
-    FROM current_rows GROUP BY ALL
-)
-SELECT folder, Course_ID, tested.term, tested.actual,
-       last(past.actual ORDER BY past.year, past.term DESC) AS baseline
-FROM terms AS tested JOIN terms AS past USING (folder, Course_ID)
-WHERE tested.year = 2026 AND past.year < 2026 GROUP BY ALL
-"""
-COURSE_MIXES = """
-SELECT Course_ID, COLUMNS(* EXCLUDE Course_ID) / (UGrad + Grad + NonDegree + XReg + VUS + Employee)
-FROM (
-    SELECT Course_ID, sum(greatest(COLUMNS('^(UGrad|Grad|NonDegree|XReg|VUS|Employee)$'), 0))
-    FROM windowed GROUP BY Course_ID
-)
-WHERE UGrad + Grad + NonDegree + XReg + VUS + Employee > 0
-"""
-UNTRAINED_COURSES = """
-SELECT DISTINCT folder, Course_ID, Course_Title, Course_Name, Course_Department FROM silver
-WHERE Course_Department IN ('', 'Unknown') OR regexp_matches(Course_ID, '[05]$')
-"""
-
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir, select):
-    return run_sql(data_dir, over_layers(select))[1]
+def exact(data_dir, name):
+    return run_sql(data_dir, sql_definition("estimates", name))[1]
 
 
-def assert_near_distinct_counts(estimates, data_dir, window):
-    expected = sorted(exact(data_dir, DISTINCT_COUNTS.format(window)))
-    for estimate, truth in zip(sorted(estimates.collect()), expected, strict=True):
+def test_distinct_counts_are_within_five_percent(spark, data_dir):
+    estimates = sorted(queries.approx_distinct_by_year(spark, str(data_dir)).collect())
+    for estimate, truth in zip(estimates, sorted(exact(data_dir, "distinct_counts")), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
-def test_stored_sketches_estimate_any_window(spark, data_dir, tmp_path):
-    estimates = queries.approx_distinct_by_year(spark, str(data_dir), target=str(tmp_path))
-    assert_near_distinct_counts(estimates, data_dir, YearWindow())
-
-    stored, other = Warehouse(spark, str(tmp_path)), YearWindow(1998, 2015)
-    estimates = distinct_estimates(stored.read(queries.YEARLY_SKETCHES), other)
-    assert_near_distinct_counts(estimates, data_dir, other)
+def test_stored_sketches_also_estimate_another_window(spark, sample_dir, tmp_path):
+    queries.approx_distinct_by_year(spark, str(sample_dir), target=str(tmp_path))
+    stored = Warehouse(spark, str(tmp_path)).read(queries.YEARLY_SKETCHES)
+    window = YearWindow(1998, 2015)
+    estimate = distinct_estimates(stored, window).filter("period = 'all'").first()
+    course_ids = read_silver(spark, str(sample_dir), window).select("Course_ID").collect()
+    assert estimate.row_count == len(course_ids)
+    assert estimate.course_ids == pytest.approx(len(set(course_ids)), rel=0.05)
 
 
 def test_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
-    sizes = dict(exact(data_dir, "SELECT year, list(Total) FROM windowed WHERE Total > 0 GROUP BY 1"))
+    sizes = dict(exact(data_dir, "section_sizes"))
     estimates = queries.approx_section_size_quantiles(spark, str(data_dir)).collect()
     assert Counter(row.year for row in estimates) == dict.fromkeys(sizes, 5)
     for year, percent, row_count, size in estimates:
@@ -88,12 +56,12 @@ def test_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
 
 def test_heavy_courses_are_found_with_their_weights(spark, data_dir):
     heavy = queries.approx_heavy_courses(spark, str(data_dir))
-    assert_matches_sql(heavy, data_dir, over_layers(HEAVY_COURSES))
+    assert_matches_sql(heavy, data_dir, sql_definition("estimates", "approx_heavy_courses"))
 
 
 def test_forecasts_cover_every_known_course_and_beat_its_latest_term(spark, data_dir, sample_dir):
     forecasts = queries.term_enrollment_forecast(spark, str(data_dir))
-    assert_matches_sql(forecasts.drop("predicted"), data_dir, over_layers(TESTED_TERMS))
+    assert_rows(forecasts.drop("predicted"), exact(data_dir, "tested_terms"))
     table = forecasts.toPandas()
     assert table.predicted.between(0, np.inf, inclusive="left").all()
 
@@ -105,21 +73,21 @@ def test_forecasts_cover_every_known_course_and_beat_its_latest_term(spark, data
 
 
 def test_a_forecast_does_not_depend_on_its_own_or_later_years(spark):
-    def predictions(factor):
+    def predictions(boom):
         rows = [
-            ("north", str(course), year, "Fall", (course + year % 3) * (factor if year > 2025 else 1))
+            ("north", str(course), year, "Fall", course + year % 3 + (boom if year > 2025 else 0))
             for course in range(30)
             for year in range(2018, 2028)
         ]
         schema = "folder string, Course_ID string, year int, term string, Total int"
         return forecast_terms(frame(spark, schema, rows), 2026).drop("actual")
 
-    assert_rows(predictions(1000), rows_of(predictions(1)))
+    assert_rows(predictions(1000), rows_of(predictions(0)))
 
 
 def test_clusters_explain_most_of_the_spread_of_exact_shares(spark, data_dir, sample_dir):
     clustered = queries.course_mix_clusters(spark, str(data_dir))
-    assert_rows(clustered.drop("cluster"), exact(data_dir, COURSE_MIXES))
+    assert_rows(clustered.drop("cluster"), exact(data_dir, "course_mixes"))
     table = clustered.toPandas()
     assert table.cluster.between(0, 3).all()
     if data_dir == sample_dir:
@@ -129,15 +97,15 @@ def test_clusters_explain_most_of_the_spread_of_exact_shares(spark, data_dir, sa
 
 
 def test_equal_mixes_share_a_cluster_when_there_are_fewer_mixes_than_clusters(spark):
-    rows = [section("a", 3), section("b", 90, Grad="-4"), section("c", 0, Grad="5"), section("d", 0)]
-    clustered = mix_clusters(silver_of(spark, {"fall_2020.xlsx": rows}))
+    rows = [section("a", 3), section("b", 90, Grad="-4"), section("c", 0, Grad="5")]
+    clustered = mix_clusters(silver_of(spark, {"fall_2020.xlsx": [*rows, section("d", 0)]}))
     assert_rows(clustered.select("Course_ID", "cluster"), [("a", 0), ("b", 0), ("c", 1)])
 
 
 def test_departments_of_held_out_courses_are_mostly_right(spark, data_dir, sample_dir):
     suggested = queries.department_suggestions(spark, str(data_dir))
     courses = suggested.drop("suggested_department")
-    assert_matches_sql(courses, data_dir, over_layers(UNTRAINED_COURSES))
+    assert_matches_sql(courses, data_dir, sql_definition("estimates", "untrained_courses"))
     table = suggested.toPandas()
     assert table.suggested_department.notna().all()
     if data_dir == sample_dir:

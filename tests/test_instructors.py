@@ -13,13 +13,15 @@ from tests.samples import section, silver_of
 MENTIONS = [
     ("north", 2018, "History", "Jon Véla", 9),
     ("north", 2019, "History", "JON  VÉLA", 1),
-    ("north", 2019, "History", "Jon Véla", 1),
+    ("north", 2019, "History", "Jon Ve\u0301la", 1),
     ("north", 2020, "History", "Jon Vla", 1),
     ("north", 2020, "History", "Mira Okoth; Jon Véla;Staff", 2),
     ("south", 2021, "History", "Jon Vela", 4),
     ("west", 2021, "Physics", "Jon Véla", 4),
     ("north", 2020, "Music", "Ana Lind", 5),
     ("north", 2020, "Music", "Ava Lind", 4),
+    ("north", 2020, "Physics", "Ana Lund", 1),
+    ("north", 2098, "Dance", "Ava Lind", 1),
     ("west", 2001, "Law", "Tom Reyes", 3),
     ("west", 2022, "Dance", "tom reyes", 3),
     ("west", 2022, "Dance", "STAFF", 3),
@@ -29,8 +31,9 @@ MENTIONS = [
 PEOPLE = [
     [("north", "Ana Lind")],
     [("north", "Ava Lind")],
+    [("north", "Ana Lund")],
     [
-        *(("north", name) for name in ("Jon Véla", "JON  VÉLA", "Jon Véla", "Jon Vla")),
+        *(("north", name) for name in ("Jon Véla", "JON  VÉLA", "Jon Ve\u0301la", "Jon Vla")),
         ("south", "Jon Vela"),
     ],
     [("north", "Mira Okoth")],

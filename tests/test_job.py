@@ -156,14 +156,15 @@ def test_an_empty_archive_gives_seven_empty_tables(spark, empty_dir):
     assert_rows(summary.select("row_count", "enrollments"), [(0, None)] * 2 + [(0, 0)] * 5)
 
 
-def test_a_backfill_of_the_sample_archive_equals_a_plain_reading(spark, sample_dir, tmp_path, target):
+def test_a_backfill_of_the_samples_equals_a_plain_reading(spark, sample_dir, tmp_path, target):
     first_versions = write_sheet_rows(tmp_path / "first", reversed(archived_versions(sample_dir)))
     queries.enrollment_run_from_workbooks(spark, str(sample_dir), str(target))
     assert_tables_as_defined(job.open_load(spark, str(target)), first_versions)
 
 
 def test_a_rehearsed_refresh_compares_first_and_last_versions(spark, sample_dir, tmp_path):
-    versions, totals = archived_versions(sample_dir), sql_definition("plans", "gold_total_enrollments")
+    versions = archived_versions(sample_dir)
+    totals = sql_definition("plans", "gold_total_enrollments")
     before = dict(run_sql(write_sheet_rows(tmp_path / "first", reversed(versions)), totals)[1])
     after = dict(run_sql(write_sheet_rows(tmp_path / "last", versions), totals)[1])
     assert before != after

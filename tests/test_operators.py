@@ -88,8 +88,9 @@ def test_quantiles_from_histograms_are_exact(cluster):
     fractions = {"least": 0.0, "median": 0.5, "p90": 0.9, "most": 1.0}
     rows = [(group, value) for group, values in samples.items() for value in values]
     counts = histogram(frame(cluster, "group string, value int", rows), ["group"], "value")
+    quantiles = with_quantiles(counts, ["group"], "value", fractions)
     assert_rows(
-        with_quantiles(counts, ["group"], "value", fractions).select("group", *fractions).distinct(),
+        quantiles.select("group", *fractions).distinct(),
         [
             (group, *np.quantile(values, list(fractions.values())).tolist())
             for group, values in samples.items()
@@ -157,12 +158,13 @@ def test_nearby_spellings_equal_a_comparison_of_all_pairs(cluster):
 
     random = Random(4)
     words = ["".join(letters) for size in range(6) for letters in product("1:😀", repeat=size)]
-    names = [(scope, name, random.randrange(6)) for scope in "ab" for name in random.sample(words, 70)]
+    names = [(at, name, random.randrange(6)) for at in "ab" for name in random.sample(words, 70)]
     names += [("c", "", 1), ("c", "1", 2)]
 
     def commonest(scope, name):
-        near = [(-uses, other) for at, other, uses in names if at == scope and are_near(name, other)]
-        return min(near)[1], -min(near)[0]
+        rivals = [(-uses, other) for at, other, uses in names if at == scope]
+        rarity, best = min(rival for rival in rivals if are_near(name, rival[1]))
+        return best, -rarity
 
     rows = frame(cluster, "scope string, name string, uses bigint", names)
     assert_rows(

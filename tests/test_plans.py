@@ -69,7 +69,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, cluster, odd_dir, p
     def joins(session):
         catalog = COURSE_CATALOG.read(session, str(odd_dir))
         joined = lookup_join(read_bronze(session, str(odd_dir)), catalog, ["Course_ID"], "semi")
-        return re.findall(r"(\w+Join) \[_c0#\d+(, _salt)?", plan_of(joined))
+        return re.findall(r"(\w+Join) \[(?:_c0|Course_ID)#\d+(, _salt)?", plan_of(joined))
 
     assert joins(spark) == [("BroadcastHashJoin", "")]
     assert joins(cluster) == [("SortMergeJoin", ", _salt")]

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from rollbook.definitions import over_layers
-from rollbook.layout import HEADINGS, PATH
+from rollbook.layout import FLAG, HEADINGS, PATH
 from rollbook.quality import queries
 from rollbook.quality.rows import review_sample
 from rollbook.sources.tables import SHEET_ROWS
@@ -58,10 +58,22 @@ def test_the_scorecard_counts_each_schools_flawed_files(spark, deliveries):
     )
 
 
+def test_the_scorecard_agrees_with_the_single_checks(spark, odd_dir):
+    def failing(check, condition):
+        return check(spark, str(odd_dir)).filter(condition).count()
+
+    scorecard = queries.school_delivery_scorecard(spark, str(odd_dir))
+    totals = scorecard.toPandas().sum(numeric_only=True)
+    assert totals.undated_files == failing(queries.report_file_facts, "year IS NULL")
+    assert totals.late_files == failing(queries.late_report_arrivals, "is_late")
+    assert totals.header_failures == failing(queries.header_layout_check, "status <> 'ok'")
+    assert totals.footer_failures == failing(queries.footer_reconciliation, "status <> 'ok'")
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_the_review_sample_has_25_different_flagged_rows_of_each_year(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    select = f"SELECT year, {PATH}, sheet_row, Course_ID FROM silver WHERE has_expectation_violation"
+    select = f"SELECT year, {PATH}, sheet_row, Course_ID FROM silver WHERE {FLAG}"
     population = set(run_sql(data_dir, over_layers(select))[1])
     sizes = Counter(year for year, *_ in population)
 

@@ -71,7 +71,7 @@ def test_the_live_list_reads_all_sums_only_after_a_leader_has_lost(catch_up, tmp
     assert leader_after(section("b", -11), section("a", -5)) == [("c", 9)]
 
 
-def test_a_merge_that_dies_while_publishing_loses_no_section(catch_up, tmp_path, target, monkeypatch):
+def test_a_merge_that_dies_while_publishing_loses_no_row(catch_up, tmp_path, target, monkeypatch):
     def lose_the_partition(*_):
         for file in target.glob("tables/current_sections/year=2020/*/*.parquet"):
             file.unlink()
@@ -105,22 +105,24 @@ def test_only_a_newer_readable_version_replaces_a_workbook(catch_up, tmp_path, t
     first = [("a", 1, book("1", "2")), ("a", 1, book("1", "2")), ("b", 1, book("3")), ("c", 1, b"")]
     assert courses_after(*first) == [("a", "1"), ("a", "2"), ("b", "3")]
     forget_last_commits(target)
-    assert courses_after(("a", 3, book("4")), ("b", 2, b"text"), first[2]) == [("a", "4"), ("b", "3")]
+    second = [("a", 3, book("4")), ("b", 2, b"text"), first[2]]
+    assert courses_after(*second) == [("a", "4"), ("b", "3")]
     forget_last_commits(target)
     assert courses_after(("a", 2, book("5")), ("b", 5, workbook([]))) == [("a", "4")]
     assert courses_after(("b", 4, book("6"))) == [("a", "4")]
 
 
-def test_the_latest_versions_of_the_sample_archive_equal_a_plain_reading(spark, sample_dir, tmp_path):
+def test_the_latest_versions_of_the_samples_equal_a_plain_reading(spark, sample_dir, tmp_path):
     readable = [version for version in archived_versions(sample_dir) if version.sheet_count]
     stored = queries.replace_overwritten_workbooks(spark, str(sample_dir)).select(*BRONZE_COLUMNS)
     definition = sql_definition("plans", "bronze_enrollment")
     assert_matches_sql(stored, write_sheet_rows(tmp_path, readable), definition)
 
 
-def test_a_row_is_in_one_table_even_if_the_catalog_changes_before_a_retry(catch_up, tmp_path, target):
+def test_a_retry_under_a_changed_catalog_leaves_a_row_in_one_table(catch_up, tmp_path, target):
     def destinations():
-        return catch_up(queries.expectation_drop_and_quarantine).select("destination", "failed_rules")
+        decisions = catch_up(queries.expectation_drop_and_quarantine)
+        return decisions.select("destination", "failed_rules")
 
     write_lookups(tmp_path)
     deliver(tmp_path, SHEET_ROWS, sheet_rows("fall_2020.xlsx", [section("new")]))
@@ -135,6 +137,6 @@ def test_own_rules_fail_on_null_and_never_repeat_a_row(request, session):
     spark = request.getfixturevalue(session)
     rows = frame(spark, "n int", [[1], [2], [-1], [None]])
     listed = frame(spark, "n int", [[1], [1], [None]])
-    tested = with_failed_rules(rows, {"positive": F.col("n") > 0, "listed": Known(listed)})
-    assert_rows(tested, [(1, ""), (2, "listed"), (-1, "positive,listed"), (None, "positive,listed")])
-    assert_rows(rule_metrics(tested, ["positive", "listed"]), [("positive", 2, 2), ("listed", 1, 3)])
+    tested = with_failed_rules(rows, {"sign": F.col("n") > 0, "listed": Known(listed)})
+    assert_rows(tested, [(1, ""), (2, "listed"), (-1, "sign,listed"), (None, "sign,listed")])
+    assert_rows(rule_metrics(tested, ["sign", "listed"]), [("sign", 2, 2), ("listed", 1, 3)])

@@ -98,7 +98,8 @@ def test_the_grid_has_every_row_of_each_distinct_readable_version(spark, tmp_pat
 
 
 def test_intake_numbers_the_versions_and_sets_bad_ones_aside(cluster, tmp_path):
-    versions = [("a", 2, GOOD), ("a", 0, b""), ("a", 0, b""), ("a", 1, b"text"), ("b", 5, workbook([]))]
+    versions = [("a", 2, GOOD), ("a", 0, b""), ("a", 0, b""), ("a", 1, b"text")]
+    versions.append(("b", 5, workbook([])))
     target = str(tmp_path / "target")
     assert_rows(
         workbook_intake_check(cluster, archive(tmp_path, *versions), target).drop("landed_at"),
@@ -109,8 +110,8 @@ def test_intake_numbers_the_versions_and_sets_bad_ones_aside(cluster, tmp_path):
             ("b", 1, "ok", 1, 0, 0),
         ],
     )
-    quarantine = Warehouse(cluster, target).read(WORKBOOK_QUARANTINE)
-    assert_rows(quarantine.select("status", "file_bytes"), [("empty", b""), ("unreadable", b"text")])
+    quarantine = Warehouse(cluster, target).read(WORKBOOK_QUARANTINE).select("status", "file_bytes")
+    assert_rows(quarantine, [("empty", b""), ("unreadable", b"text")])
 
 
 def test_a_backfill_keeps_any_path_and_reads_only_its_first_version(spark, tmp_path):
