@@ -13,6 +13,8 @@ from rollbook.sources.folders import materialize
 # Keys are counted in this many hash buckets per shuffle partition. The more buckets, the fewer
 # ordinary keys share one with a hot key and are copied along with it.
 _BUCKETS_PER_PARTITION = 16
+# A hot key is cut finer than a task's fair share, since hashing may send a task several pieces.
+_PIECES_PER_SHARE = 4
 
 
 def lookup_join(
@@ -57,7 +59,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that spreads each hot key over as many tasks as its share of `rows` fills.
+    """A shuffle join that spreads each hot key over tasks in proportion to its share of `rows`.
 
     The salt is the partition that a row comes from. Unlike a random number it is the same when a
     lost task is run again, and unlike a hash it also separates identical rows.
@@ -69,7 +71,8 @@ def salted_join(
 
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) / partitions
-    hot = [(at, math.ceil(size / fair_share)) for at, size in sizes.items() if size > fair_share]
+    piece = fair_share / _PIECES_PER_SHARE
+    hot = [(at, math.ceil(size / piece)) for at, size in sizes.items() if size > fair_share]
     if not hot:
         return rows.join(lookup, list(on), how)
 

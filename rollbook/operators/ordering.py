@@ -42,7 +42,7 @@ def with_total_before(
 ) -> DataFrame:
     """Add the sum of `weight` over the earlier rows of the group, 0 for its first row.
 
-    Group columns must not be null, and `order` must tell the rows of a group apart.
+    Group columns must not be null. Rows that tie in `order` follow each other in any order.
     """
     blocks = _in_blocks(rows, group, order)
 

@@ -4,37 +4,65 @@ Class sizes repeat, so counting each value first shrinks even the largest group
 distinct size before anything is sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import lookup_join
+from rollbook.operators.ordering import with_total_before
+from rollbook.sources.folders import materialize
+
 FREQUENCY = "frequency"
 
+# The most distinct values of one group that a single task is given to sort.
+MAX_WINDOW_ROWS = 100_000
+
 
 def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*group, value).agg(F.count("*").alias(FREQUENCY))
 
 
 def with_quantiles(
-    counts: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float]
+    counts: DataFrame,
+    group: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """Add to each row of a histogram `group_size` and the group's interpolated quantiles."""
-    whole_group = Window.partitionBy(*group)
-    so_far = whole_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = F.sum(FREQUENCY)
-    ranked = counts.withColumns(
-        {"_through": rows.over(so_far), "group_size": rows.over(whole_group)}
+    """Add to each row of a histogram `group_size` and the group's interpolated quantiles.
+
+    One window does it while all histograms are short. Otherwise they are summed up in blocks.
+    """
+    counts, rows = materialize(counts.drop("group_size")), F.sum(FREQUENCY)
+    groups = counts.groupBy(*group)
+    if groups.count().filter(F.col("count") > max_window_rows).isEmpty():
+        whole = Window.partitionBy(*group)
+        earlier = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = counts.withColumns(
+            {"_before": F.coalesce(rows.over(earlier), F.lit(0)), "group_size": rows.over(whole)}
+        )
+        quantiles = _quantiles(value, fractions, lambda values: F.max(values).over(whole))
+        return ranked.select(*counts.columns, "group_size", *quantiles)
+
+    ranked = with_total_before(counts, group, [value], F.col(FREQUENCY), "_before")
+    summaries = (
+        lookup_join(ranked, groups.agg(rows.alias("group_size")), group)
+        .groupBy(*group, "group_size")
+        .agg(*_quantiles(value, fractions, F.max))
     )
+    return lookup_join(counts, summaries, group).select(*counts.columns, "group_size", *fractions)
+
 
+def _quantiles(
+    value: str, fractions: Mapping[str, float], greatest_in_group: Callable[[Column], Column]
+) -> list[Column]:
     def value_at(index: Column) -> Column:
-        reached = F.when(F.col("_through") > index, F.col(value).cast("double"))
-        return F.min(reached).over(whole_group)
+        return greatest_in_group(F.when(F.col("_before") <= index, F.col(value).cast("double")))
 
     def quantile(fraction: float) -> Column:
         index = (F.col("group_size") - 1) * fraction
         below, above = value_at(F.floor(index)), value_at(F.ceil(index))
         return below + (above - below) * (index - F.floor(index))
 
-    quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return ranked.select("*", *quantiles).drop("_through")
+    return [quantile(fraction).alias(name) for name, fraction in fractions.items()]

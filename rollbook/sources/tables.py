@@ -14,14 +14,11 @@ BATCH_BYTES = 256 * 2**30
 GRID_SCHEMA = ", ".join(f"{column} string" for column in GRID_COLUMNS)
 
 
-def file_stream(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
-    """A reader that takes every file once, in batches limited by size or by `batch_files`."""
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file once, however old it is."""
     # By default Spark skips files a week older than the newest one, which would lose
     # reports that are copied in with their original modification time.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if batch_files is None:
-        return reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.option("maxFilesPerTrigger", batch_files)
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 @dataclass(frozen=True)
@@ -38,12 +35,14 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(self.path(literal_pattern(data_dir)))
 
     def stream(
-        self, spark: SparkSession, data_dir: str, batch_files: int | None = None
+        self, spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES
     ) -> DataFrame:
+        """The rows of each new file; without `batch_bytes`, all that has arrived is one batch."""
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         # A stream accepts a single file only as a pattern; this one matches just the table.
         dot = "[.]" if is_file(spark, self.path(data_dir)) else "."
         path = f"{literal_pattern(data_dir)}/{self.name}{dot}parquet"
-        return file_stream(spark, batch_files).schema(self.schema).parquet(path)
+        return file_stream(spark).options(**limit).schema(self.schema).parquet(path)
 
 
 SHEET_ROWS = InputTable(

@@ -19,23 +19,22 @@ from rollbook.sources.tables import GRID_SCHEMA, file_stream
 cloudpickle.register_pickle_by_value(xlsx)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_TRIGGER = 500_000
 _ROWS_PER_BATCH = 10_000
 _SHAPE = ("sheet_count", "last_row", "last_column")
 
 
-def stream_workbook_files(
-    spark: SparkSession, landing: str, batch_files: int | None = None
-) -> DataFrame:
+def stream_workbook_files(spark: SparkSession, landing: str) -> DataFrame:
     """Each new file in or below `landing`, once: its URL-encoded path, time, size and bytes.
 
     Spark gives the largest files to one task and only a few small ones to the others. Shuffling
     the bytes costs far less than decoding them, evens the work out and gives fewer output files.
     """
     files = (
-        file_stream(spark, batch_files)
+        file_stream(spark)
         .format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", True)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_TRIGGER)
         .load(landing)
     )
     return files.select(
@@ -46,11 +45,9 @@ def stream_workbook_files(
     ).repartition(PATH)
 
 
-def stream_workbook_rows(
-    spark: SparkSession, landing: str, batch_files: int | None = None
-) -> DataFrame:
+def stream_workbook_rows(spark: SparkSession, landing: str) -> DataFrame:
     """The sheet rows of each new workbook in or below `landing`."""
-    return decode_workbooks(stream_workbook_files(spark, landing, batch_files))
+    return decode_workbooks(stream_workbook_files(spark, landing))
 
 
 def decode_workbooks(files: DataFrame, markers: bool = False) -> DataFrame:

@@ -1,7 +1,8 @@
 """Tables in which newer reports replace older ones, whatever the order of arrival.
 
 Both are partitioned by year and term. Reports mostly concern the running term, so a batch
-rewrites only a small part of the table.
+rewrites only a small part of the table. A long backlog has late reports for every term, and is
+best given as a single batch so that each term is rewritten once.
 """
 
 from pyspark.sql import DataFrame

@@ -76,7 +76,8 @@ def current_section_upsert(
 ) -> DataFrame:
     """The latest reported figures of every section of every school and term."""
     warehouse = Warehouse(spark, target)
-    merges.upsert_sections(warehouse, to_silver(_bronze(spark, data_dir)))
+    sheet_rows = SHEET_ROWS.stream(spark, data_dir, batch_bytes=None)
+    merges.upsert_sections(warehouse, to_silver(to_bronze(sheet_rows)))
     return merges.current_sections(warehouse)
 
 
@@ -85,7 +86,7 @@ def replace_overwritten_workbooks(
 ) -> DataFrame:
     """Bronze from the latest readable version of each archived workbook."""
     warehouse = Warehouse(spark, target)
-    merges.replace_workbooks(warehouse, WORKBOOK_ARCHIVE.stream(spark, data_dir))
+    merges.replace_workbooks(warehouse, WORKBOOK_ARCHIVE.stream(spark, data_dir, batch_bytes=None))
     return merges.latest_bronze(warehouse)
 
 

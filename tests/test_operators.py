@@ -79,7 +79,8 @@ def test_previous_values_cross_the_blocks_of_a_large_group(grouped):
     )
 
 
-def test_quantiles_from_histograms_are_exact(cluster):
+@pytest.mark.parametrize("max_window_rows", [1000, 10])
+def test_quantiles_from_histograms_are_exact(cluster, max_window_rows):
     samples = {
         "hot": Random(2).choices(range(-5, 40), k=500),
         "far": [-(2**31), 2**31 - 1],
@@ -88,7 +89,7 @@ def test_quantiles_from_histograms_are_exact(cluster):
     fractions = {"least": 0.0, "median": 0.5, "p90": 0.9, "most": 1.0}
     rows = [(group, value) for group, values in samples.items() for value in values]
     counts = histogram(frame(cluster, "group string, value int", rows), ["group"], "value")
-    quantiles = with_quantiles(counts, ["group"], "value", fractions)
+    quantiles = with_quantiles(counts, ["group"], "value", fractions, max_window_rows)
     assert_rows(
         quantiles.select("group", *fractions).distinct(),
         [
@@ -98,6 +99,17 @@ def test_quantiles_from_histograms_are_exact(cluster):
     )
 
 
+@pytest.mark.parametrize("max_window_rows", [1000, 10])
+def test_a_histogram_can_be_ranked_again_by_a_value_with_ties(cluster, max_window_rows):
+    values = Random(5).choices(range(41), k=200)
+    rows = frame(cluster, "group int, value int", [(0, value) for value in values])
+    counts = histogram(rows, ["group"], "value")
+    centred = with_quantiles(counts, ["group"], "value", {"median": 0.5}, max_window_rows)
+    distances = centred.withColumn("distance", F.abs(F.col("value") - F.col("median")))
+    spread = with_quantiles(distances, ["group"], "distance", {"deviation": 0.5}, max_window_rows)
+    assert spread.first().deviation == np.median(np.abs(values - np.median(values)))
+
+
 def test_groups_follow_long_chains_and_one_huge_name(cluster):
     random = Random(3)
     chain = random.sample(range(40), 40)

@@ -10,8 +10,10 @@ from rollbook import Gold, Warehouse
 from rollbook.definitions import sql_definition
 from rollbook.layout import BRONZE_COLUMNS, PATH
 from rollbook.operators.expectations import Known, rule_metrics, with_failed_rules
+from rollbook.operators.layers import to_bronze, to_silver
 from rollbook.sources.tables import COURSE_CATALOG, SHEET_ROWS, WORKBOOK_ARCHIVE
 from rollbook.streaming import queries
+from rollbook.streaming.merges import current_sections, upsert_sections
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import odd_sheet_rows, write_lookups
 from tests.plain_workbooks import archived_versions, write_sheet_rows
@@ -57,6 +59,16 @@ def test_three_deliveries_and_two_crashes_equal_one_batch(catch_up, tmp_path, ta
     assert_matches_sql(result, tmp_path, sql_definition("streaming", job.__name__))
 
 
+def test_a_backlog_may_be_merged_file_by_file(spark, odd_dir, target):
+    warehouse = Warehouse(spark, str(target))
+    file_by_file = SHEET_ROWS.stream(spark, str(odd_dir), batch_bytes=1)
+    upsert_sections(warehouse, to_silver(to_bronze(file_by_file)))
+    assert len(list(target.glob("checkpoints/*/commits/[0-9]"))) == 4
+    assert not list(target.glob("checkpoints/*/merged-*"))
+    definition = sql_definition("streaming", "current_section_upsert")
+    assert_matches_sql(current_sections(warehouse), odd_dir, definition)
+
+
 def test_the_live_list_reads_all_sums_only_after_a_leader_has_lost(catch_up, tmp_path, monkeypatch):
     def leader_after(*sections):
         deliver(tmp_path, SHEET_ROWS, sheet_rows("fall_2020.xlsx", sections))
