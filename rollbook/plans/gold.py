@@ -59,6 +59,11 @@ class Gold:
             f"The {self.top} largest courses per year, term and student category",
         )
 
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        yearly = (self.ugrad_table, self.enrollments_table)
+        return (*yearly, self.top_courses_table, self.breakdown_table)
+
     def ugrad_by_year(self, silver: DataFrame) -> DataFrame:
         return self._by_year(silver, F.sum("UGrad").alias("total_ugrad_enrollments"))
 

@@ -66,6 +66,22 @@ def run_job(
     return warehouse
 
 
+def open_tables(
+    spark: SparkSession,
+    target: str,
+    *,
+    gold: Sequence[Gold] = (DEFAULT_GOLD,),
+    database: str | None = None,
+) -> Warehouse:
+    """Register what earlier runs stored under `target`, for a session that shares no metastore."""
+    if not _loads(spark, target):
+        raise FileNotFoundError(f"the job has not run into {target}")
+    warehouse = open_load(spark, target, database)
+    for table in (BRONZE, SILVER, AUDIT, *(table for layer in gold for table in layer.tables)):
+        warehouse.declare(table, spark.read.parquet(warehouse.location_of(table)).schema)
+    return warehouse
+
+
 def open_load(
     spark: SparkSession, target: str, database: str | None = None, start_over: bool = False
 ) -> Warehouse:
@@ -75,7 +91,7 @@ def open_load(
     of them in a single step, which no crash can leave half done. Earlier loads are not removed.
     """
     target = make_folder(spark, target)
-    loads = matching_paths(spark, target, "load-" + "[0-9]" * 6)
+    loads = _loads(spark, target)
     newest = int(loads[-1].rpartition("-")[2]) if loads else 0
     number = newest + 1 if start_over or not loads else newest
     return Warehouse(spark, f"{target}/load-{number:06d}", database or database_for(target))
@@ -124,3 +140,7 @@ def refresh_breakdown(warehouse: Warehouse, silver: DataFrame, gold: Gold) -> Da
     """Replace the top list and then its breakdown, so that the courses are ranked only once."""
     top_courses = refresh_top_courses(warehouse, silver, gold)
     return warehouse.replace(gold.breakdown_table, gold.breakdown(silver, top_courses))
+
+
+def _loads(spark: SparkSession, target: str) -> list[str]:
+    return matching_paths(spark, target, "load-" + "[0-9]" * 6)

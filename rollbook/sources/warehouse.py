@@ -46,13 +46,16 @@ class Warehouse:
     def name_of(self, table: Table) -> str:
         return f"{_identifier(self.database)}.{_identifier(table.name)}"
 
+    def location_of(self, table: Table) -> str:
+        return f"{self.location}/tables/{table.name}"
+
     def checkpoint_of(self, table: Table) -> str:
         """Where the stream that feeds a table keeps its progress."""
         return f"{self.location}/checkpoints/{table.name}"
 
     def declare(self, table: Table, schema: StructType) -> None:
         """Register a table with its comment and quality, or point a known one at this location."""
-        name, location = self.name_of(table), f"{self.location}/tables/{table.name}"
+        name, location = self.name_of(table), self.location_of(table)
         make_folder(self.spark, location)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")

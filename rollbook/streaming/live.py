@@ -1,4 +1,8 @@
-"""Tables that stay current from running sums, so that earlier reports are never read again."""
+"""Tables that stay current from running sums, so that earlier reports are never read again.
+
+A table is named after its parameters. Other years or another list length thus start sums of their
+own from the first report, instead of continuing some that were kept for another question.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +17,6 @@ from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import BATCH_ID, Table, Warehouse
 from rollbook.streaming.sinks import for_each_batch, publish_totals
 
-YEAR_TOTALS = Table("live_year_totals", "Rows and enrollments per year, as of the last batch")
-TOP_COURSES = Table("live_top_courses", "The largest courses of each year, as of the last batch")
 WEEKLY_QUALITY = Table("live_weekly_quality", "Files, rows and incomplete rows per landing week")
 
 _COURSE_YEAR = ["year", *COURSE_KEY]
@@ -22,8 +24,12 @@ _COURSE_YEAR = ["year", *COURSE_KEY]
 
 def update_year_totals(
     warehouse: Warehouse, silver: DataFrame, window: YearWindow = REPORTING_YEARS
-) -> None:
-    """Keep the figures of the two yearly gold tables current."""
+) -> DataFrame:
+    """Keep the figures of the two yearly gold tables current, and return them."""
+    table = Table(
+        f"live_year_totals_{window.first}_{window.last}",
+        "Rows and enrollments per year, as of the last batch",
+    )
     totals = (
         silver.filter(window.covers())
         .groupBy("year")
@@ -33,15 +39,22 @@ def update_year_totals(
             F.sum("Total").alias("total_enrollments"),
         )
     )
-    publish_totals(warehouse, YEAR_TOTALS, totals)
+    publish_totals(warehouse, table, totals)
+    return warehouse.read(table)
 
 
-def update_top_courses(warehouse: Warehouse, silver: DataFrame, gold: Gold = DEFAULT_GOLD) -> None:
-    """Keep a list of each year's largest courses.
+def update_top_courses(
+    warehouse: Warehouse, silver: DataFrame, gold: Gold = DEFAULT_GOLD
+) -> DataFrame:
+    """Keep a list of each year's largest courses, and return it.
 
     The state holds the sum of every course, but a batch emits only the sums it changed. These are
     ranked against the stored list, so the work follows the size of the batch, not of the past.
     """
+    table = Table(
+        f"live_top_{gold.top}_courses_{gold.window.first}_{gold.window.last}",
+        "The largest courses of each year, as of the last batch",
+    )
     sums = (
         silver.filter(gold.window.covers())
         .groupBy(*_COURSE_YEAR)
@@ -54,20 +67,17 @@ def update_top_courses(warehouse: Warehouse, silver: DataFrame, gold: Gold = DEF
         return ranked.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).repartition(1)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        courses = _with_rivals(warehouse, changed, batch_id - 1) if batch_id else changed
-        warehouse.overwrite(TOP_COURSES, leaders(courses, batch_id))
+        courses = _with_rivals(warehouse, table, changed, batch_id - 1) if batch_id else changed
+        warehouse.overwrite(table, leaders(courses, batch_id))
 
     listed = sums.withColumns({"position": F.lit(0), BATCH_ID: F.lit(0).cast("bigint")})
-    warehouse.declare(TOP_COURSES, listed.schema)
-    for_each_batch(warehouse, TOP_COURSES, sums, store, mode="update")
-
-
-def top_courses(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(TOP_COURSES).select("year", "position", *COURSE_KEY, "total_enrollments")
+    warehouse.declare(table, listed.schema)
+    for_each_batch(warehouse, table, sums, store, mode="update")
+    return warehouse.read(table).select("year", "position", *COURSE_KEY, "total_enrollments")
 
 
-def update_weekly_quality(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
-    """Keep counts of files, rows and incomplete rows for each week in which reports landed.
+def update_weekly_quality(warehouse: Warehouse, sheet_rows: DataFrame) -> DataFrame:
+    """Keep counts of files, rows and incomplete rows for each landing week, and return them.
 
     A stream cannot count distinct values exactly, so the state has one entry per week and file.
     """
@@ -84,21 +94,24 @@ def update_weekly_quality(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
         )
 
     publish_totals(warehouse, WEEKLY_QUALITY, totals, weeks)
+    return warehouse.read(WEEKLY_QUALITY)
 
 
-def _with_rivals(warehouse: Warehouse, changed: DataFrame, previous_batch: int) -> DataFrame:
+def _with_rivals(
+    warehouse: Warehouse, table: Table, changed: DataFrame, previous_batch: int
+) -> DataFrame:
     """The changed sums, and all unchanged ones that could be on the list.
 
     While no listed course loses students, an unchanged course cannot enter. Only after such a
     loss, or without the previous batch's list, are all sums read from the checkpoint.
     """
     changed = materialize(changed)
-    listed = materialize(warehouse.read_batch(TOP_COURSES, previous_batch).select(*changed.columns))
+    listed = materialize(warehouse.read_batch(table, previous_batch).select(*changed.columns))
     # The list has a bounded length for each of the 200 years that a file name can state.
     before = F.broadcast(listed.withColumnRenamed("total_enrollments", "before"))
     losses = changed.join(before, _COURSE_YEAR).filter("total_enrollments < before")
     if listed.isEmpty() or not losses.isEmpty():
-        rivals = warehouse.read_state(TOP_COURSES, previous_batch).toDF(*changed.columns)
+        rivals = warehouse.read_state(table, previous_batch).toDF(*changed.columns)
     else:
         rivals = listed
     return changed.unionByName(rivals.join(changed, _COURSE_YEAR, "anti"))

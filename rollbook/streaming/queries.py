@@ -39,27 +39,23 @@ def stream_year_totals(
     target: str | None = None,
 ) -> DataFrame:
     """Rows and enrollments per year, kept from running sums."""
-    warehouse = Warehouse(spark, target)
-    live.update_year_totals(warehouse, to_silver(_bronze(spark, data_dir)), window)
-    return warehouse.read(live.YEAR_TOTALS)
+    silver = to_silver(_bronze(spark, data_dir))
+    return live.update_year_totals(Warehouse(spark, target), silver, window)
 
 
 def stream_top_courses(
     spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
 ) -> DataFrame:
     """The five largest courses of each year, kept from running sums."""
-    warehouse = Warehouse(spark, target)
-    live.update_top_courses(warehouse, to_silver(_bronze(spark, data_dir)), gold)
-    return live.top_courses(warehouse)
+    silver = to_silver(_bronze(spark, data_dir))
+    return live.update_top_courses(Warehouse(spark, target), silver, gold)
 
 
 def stream_weekly_quality(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Files, rows and the share of incomplete rows per landing week."""
-    warehouse = Warehouse(spark, target)
-    live.update_weekly_quality(warehouse, SHEET_ROWS.stream(spark, data_dir))
-    return warehouse.read(live.WEEKLY_QUALITY)
+    return live.update_weekly_quality(Warehouse(spark, target), SHEET_ROWS.stream(spark, data_dir))
 
 
 def stream_drop_repeated_rows(

@@ -1,12 +1,13 @@
 """The whole job: first runs, later runs, interrupted runs and full refreshes."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from rollbook import Gold, YearWindow, run_job
+from rollbook import Gold, YearWindow, open_tables, run_job
 from rollbook.definitions import sql_definition
 from rollbook.layout import PATH
 from rollbook.plans import job, queries
@@ -107,6 +108,21 @@ def test_later_runs_append_only_new_files_until_a_full_refresh(spark, run, landi
     assert yearly_totals(run()) == {2015: 101, 2016: 2, 2024: 7}
 
 
+def test_a_reader_can_register_the_tables_without_loading_new_files(spark, run, landing, target):
+    with pytest.raises(FileNotFoundError):
+        open_tables(spark, str(target))
+    expected = table_summary(run()).collect()
+    land(landing, "north/fall_2016.xlsx", workbook(report(section())))
+    assert_rows(table_summary(open_tables(spark, str(target), database="reader")), expected)
+
+
+def test_a_file_with_an_old_modification_time_is_still_read(run, landing):
+    run()
+    land(landing, "north/fall_2016.xlsx", workbook(report(section())))
+    os.utime(landing / "north/fall_2016.xlsx", (0, 0))
+    assert yearly_totals(run())[2016] == 10
+
+
 def test_a_batch_that_fails_halfway_leaves_no_rows_behind(spark, run, target):
     def failing(spark, landing):
         lost = F.when(F.col(PATH).contains("south"), F.raise_error("task lost")).otherwise(True)
