@@ -1,7 +1,5 @@
 """Instructors behind the many ways in which reports spell their names."""
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +13,8 @@ from rollbook.sources.folders import materialize
 
 INSTRUCTOR = "Instructor_Full_Name"
 
+_ACCENTS = "[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}]"
+
 
 def name_variants(silver: DataFrame) -> DataFrame:
     """The names that are at most one edit from a more common one at the same school.
@@ -79,11 +79,8 @@ def _mentions(silver: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def fold(spellings: pd.Series) -> pd.Series:
-        def folded(spelling: str) -> str:
-            letters = unicodedata.normalize("NFKD", spelling.casefold())
-            return " ".join("".join(c for c in letters if not unicodedata.combining(c)).split())
-
-        return spellings.map({spelling: folded(spelling) for spelling in spellings.unique()})
+        letters = spellings.str.casefold().str.normalize("NFKD")
+        return letters.str.replace(_ACCENTS, "", regex=True).str.split().str.join(" ")
 
     department = F.nullif(F.col("Course_Department"), F.lit(UNKNOWN))
     # A file named '1.2.98' counts as 2098, which would look like a return after a long absence.

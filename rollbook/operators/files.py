@@ -15,6 +15,11 @@ from rollbook.operators.layers import fill_cells, is_data_row, to_bronze, with_f
 LANDING_ORDER = ("landed_at", PATH)
 
 
+def silver_total() -> Column:
+    """The Total that a sheet row has in silver; null for a row that does not get there."""
+    return F.when(is_data_row(), F.zeroifnull(read_count(F.col(GRID_COLUMNS[-1]))))
+
+
 def file_measures() -> list[Column]:
     """Aggregates over the sheet rows of one file, or of a part of one."""
     return [
@@ -35,12 +40,11 @@ def report_files(sheet_rows: DataFrame, *more_measures: Column) -> DataFrame:
 
     Paths are parsed once per file here, and measures that a caller does not use are not computed.
     """
-    total = F.when(is_data_row(), read_count(F.col(GRID_COLUMNS[-1])))
     return date_files(
         sheet_rows.groupBy(PATH).agg(
             F.max("landed_at").alias("landed_at"),
             *file_measures(),
-            F.coalesce(F.sum(total), F.lit(0)).alias("total_enrollments"),
+            F.coalesce(F.sum(silver_total()), F.lit(0)).alias("total_enrollments"),
             *more_measures,
         )
     )

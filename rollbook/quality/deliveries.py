@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import any_null
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow
-from rollbook.layout import CELL_COLUMNS, COURSE_KEY, PATH
-from rollbook.operators.files import LANDING_ORDER, report_files
+from rollbook.layout import CELL_COLUMNS, COURSE_KEY, GRID_COLUMNS, PATH
+from rollbook.operators.files import LANDING_ORDER
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.layers import fill_cells, to_bronze, to_silver, with_file_facts
+from rollbook.operators.layers import fill_cells, is_data_row, to_silver, with_file_facts
 from rollbook.operators.ordering import with_total_before
 from rollbook.plans.gold import DEFAULT_GOLD, Gold, rows_of_courses
 from rollbook.sources.archive import distinct_versions
@@ -47,18 +47,18 @@ def duplicate_files(sheet_rows: DataFrame) -> DataFrame:
     its distinct digests together with their number, so no task ever holds a file's rows.
     """
     fingerprint = ["high_bits", "low_bits", "distinct_rows"]
-    contents = (
-        to_bronze(sheet_rows)
-        .select(PATH, _row_digest(0).alias("high_bits"), _row_digest(1).alias("low_bits"))
-        .distinct()
+    files = materialize(
+        sheet_rows.groupBy(PATH, _row_digest(0).alias("high"), _row_digest(1).alias("low"))
+        .agg(F.max("landed_at").alias("landed_at"))
         .groupBy(PATH)
         .agg(
-            F.bit_xor("high_bits").alias("high_bits"),
-            F.bit_xor("low_bits").alias("low_bits"),
-            F.count("*").alias("distinct_rows"),
+            F.max("landed_at").alias("landed_at"),
+            F.bit_xor("high").alias("high_bits"),
+            F.bit_xor("low").alias("low_bits"),
+            F.count("low").alias("distinct_rows"),
         )
+        .filter(F.col("distinct_rows") > 0)
     )
-    files = materialize(contents.join(report_files(sheet_rows).select(*LANDING_ORDER), PATH))
     groups = files.groupBy(*fingerprint).agg(
         F.min_by(PATH, F.struct(*LANDING_ORDER)).alias("original_path"),
         F.count("*").alias("group_files"),
@@ -110,5 +110,7 @@ def top_course_sources(bronze: DataFrame, gold: Gold = DEFAULT_GOLD) -> DataFram
 
 
 def _row_digest(seed: int) -> Column:
+    """A hash of the cells of a data row; null for titles, headers and footers."""
     # The hash skips nulls, so it is also told which cells are null.
-    return F.xxhash64(F.lit(seed), *CELL_COLUMNS, *map(F.isnull, CELL_COLUMNS))
+    digest = F.xxhash64(F.lit(seed), *GRID_COLUMNS, *map(F.isnull, GRID_COLUMNS))
+    return F.when(is_data_row(), digest)

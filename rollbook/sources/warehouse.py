@@ -12,6 +12,8 @@ from rollbook.sources.tables import BATCH_BYTES
 
 BATCH_ID = "batch_id"
 
+_WRITER = "rollbook"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,13 +56,17 @@ class Warehouse:
         return f"{self.location}/checkpoints/{table.name}"
 
     def declare(self, table: Table, schema: StructType) -> None:
-        """Register a table with its comment and quality, or point a known one at this location."""
-        name, location = self.name_of(table), self.location_of(table)
-        make_folder(self.spark, location)
-        if self.spark.catalog.tableExists(name):
+        """Register a table with its comment and quality.
+
+        A table of an earlier load is pointed at this location. Someone else's is left alone.
+        """
+        name, location = self.name_of(table), make_folder(self.spark, self.location_of(table))
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(_creation(name, location, table, schema))
+        elif self.properties_of(table).get("written_by") == _WRITER:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
         else:
-            self.spark.sql(_creation(name, location, table, schema))
+            raise ValueError(f"{name} belongs to another program; choose another database")
         if table.partition_by:
             # Another session with a catalog of its own may have added partitions.
             self.spark.catalog.recoverPartitions(name)
@@ -128,8 +134,8 @@ def _creation(name: str, location: str, table: Table, schema: StructType) -> str
     ]
     if table.partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
-    if table.quality:
-        clauses.append(f"TBLPROPERTIES (quality = {_literal(table.quality)})")
+    quality = f", quality = {_literal(table.quality)}" if table.quality else ""
+    clauses.append(f"TBLPROPERTIES (written_by = {_literal(_WRITER)}{quality})")
     return " ".join(clauses)
 
 

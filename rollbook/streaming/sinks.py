@@ -32,8 +32,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Append a stream to a table. The file sink's log hides whatever a failed batch wrote."""
     warehouse.declare(table, rows.schema)
-    name = warehouse.name_of(table)
-    _catch_up(rows, warehouse.checkpoint_of(table), lambda writer: writer.toTable(name))
+    name, checkpoint = warehouse.name_of(table), warehouse.checkpoint_of(table)
+    _catch_up(rows, checkpoint, lambda writer: writer.toTable(name, format="parquet"))
 
 
 def append_to_folder(rows: DataFrame, folder: str, checkpoint: str) -> None:

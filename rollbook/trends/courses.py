@@ -49,19 +49,16 @@ def term_leaders(silver: DataFrame, top: int = 5) -> DataFrame:
     last_year = courses.select(
         "folder", (F.col("year") + 1).alias("year"), "term", *COURSE_KEY, standing.alias("standing")
     )
-    leaders = materialize(
-        top_per_group(courses, SERIES_KEY, largest_first(), top).join(
-            last_year, [*SERIES_KEY, *COURSE_KEY], "left"
-        )
-    )
+    leaders = materialize(top_per_group(courses, SERIES_KEY, largest_first(), top))
+    returning = lookup_join(last_year, leaders, [*SERIES_KEY, *COURSE_KEY])
     rivals = last_year.select(*SERIES_KEY, F.col("standing").alias("rival"))
     earlier = (
-        lookup_join(rivals, leaders.select(*SERIES_KEY, "position", "standing"), SERIES_KEY)
+        lookup_join(rivals, returning.select(*SERIES_KEY, "position", "standing"), SERIES_KEY)
         .filter(F.col("rival") <= F.col("standing"))
         .groupBy(*SERIES_KEY, "position")
         .agg(F.count("*").cast("int").alias("previous_position"))
     )
-    return leaders.join(earlier, [*SERIES_KEY, "position"], "left").drop("standing")
+    return leaders.join(earlier, [*SERIES_KEY, "position"], "left")
 
 
 def biggest_movers(sections: DataFrame, top: int = 10) -> DataFrame:

@@ -4,32 +4,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import ratio
-from rollbook.functions.periods import REPORTING_YEARS, YearWindow
+from rollbook.functions.periods import REPORTING_YEARS, YearWindow, has_period
 from rollbook.layout import PATH, ROW_KEY, SECTION_KEY, SERIES_KEY
-from rollbook.operators.files import LANDING_ORDER, current_rows, snapshots
+from rollbook.operators.files import LANDING_ORDER, silver_total, snapshots
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.layers import fill_cells, to_bronze, with_file_facts
 from rollbook.operators.ordering import with_previous
 
 
 def snapshot_totals(sheet_rows: DataFrame, window: YearWindow = REPORTING_YEARS) -> DataFrame:
-    """Per term, the enrollments of all snapshots added up beside those of the latest ones only."""
-    everything = (
-        snapshots(sheet_rows)
-        .filter(window.covers())
-        .groupBy("year", "term")
+    """Per term, the enrollments of all snapshots added up beside those of the latest ones only.
+
+    Every file gets both totals, so the latest one can be picked without a join back to its rows.
+    """
+    files = (
+        with_file_facts(sheet_rows)
+        .filter(window.covers() & has_period())
+        .groupBy(*ROW_KEY, "landed_at", silver_total().alias("Total"))
+        .count()
+        .groupBy(PATH)
         .agg(
-            F.count("*").alias("snapshot_files"),
-            F.count_distinct("folder").alias("series_count"),
-            F.sum("total_enrollments").alias("all_enrollments"),
+            F.max("landed_at").alias("landed_at"),
+            F.sum(F.col("Total") * F.col("count")).alias("with_repeats"),
+            F.sum("Total").alias("each_row_once"),
         )
+        .filter(F.isnotnull("each_row_once"))
     )
-    current = (
-        current_rows(sheet_rows, ["Total"], window)
+    return (
+        with_file_facts(files)
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("with_repeats").alias("with_repeats"),
+            F.max_by("each_row_once", F.struct(*LANDING_ORDER)).alias("latest"),
+        )
         .groupBy("year", "term")
-        .agg(F.sum("Total").alias("current_enrollments"))
+        .agg(
+            F.sum("files").alias("snapshot_files"),
+            F.count("*").alias("series_count"),
+            F.sum("with_repeats").alias("all_enrollments"),
+            F.sum("latest").alias("current_enrollments"),
+        )
     )
-    return everything.join(current, ["year", "term"])
 
 
 def section_changes(sheet_rows: DataFrame) -> DataFrame:

@@ -123,6 +123,20 @@ def test_a_file_with_an_old_modification_time_is_still_read(run, landing):
     assert yearly_totals(run())[2016] == 10
 
 
+def test_another_programs_table_is_not_taken_over(spark, run):
+    spark.sql("CREATE DATABASE shared")
+    spark.range(3).write.saveAsTable("shared.bronze_enrollment")
+    with pytest.raises(ValueError, match="another program"):
+        run(database="shared")
+    assert spark.table("shared.bronze_enrollment").count() == 3
+
+
+def test_the_sessions_default_table_format_does_not_matter(spark, landing, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.default", "orc")
+    assert yearly_totals(run_job(session, str(landing), str(target))) == {2015: 15, 2024: 7}
+
+
 def test_a_batch_that_fails_halfway_leaves_no_rows_behind(spark, run, target):
     def failing(spark, landing):
         lost = F.when(F.col(PATH).contains("south"), F.raise_error("task lost")).otherwise(True)
