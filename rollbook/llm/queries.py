@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.encoding import Vocabulary
+from rollbook.llm.extraction import extract_main_text
+from rollbook.llm.grid_join import similar_vector_groups
+from rollbook.llm.language import fit_language_model, identify_languages
 from rollbook.llm.lengths import length_histogram
+from rollbook.llm.minhash import Similarity, near_duplicate_groups
 from rollbook.llm.mixing import Mix, plan_copies
+from rollbook.llm.neighbours import build_index, nearest_neighbours
+from rollbook.llm.packing import cut_pieces, pack_best_fit
 from rollbook.llm.secret_scan import GENERIC_RULES, find_secrets
 from rollbook.llm.token_store import read_token_store, write_token_store
 from rollbook.sources.folders import literal_pattern, scratch_folder
@@ -20,6 +26,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{literal_pattern(data_dir)}/{name}.parquet")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links to those of its label with a cosine of 0.93 or more, and its group."""
+    return similar_vector_groups(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the fifth marked `held_out`."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = fit_language_model(documents.filter(~held_out))
+    return identify_languages(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of secrets of each generic kind, a digest of their spans, and the
     spans of all kinds as `kind:start:end`. The secrets themselves are not repeated."""
@@ -63,6 +84,32 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per encoded length, its documents, its quantile, and what a context limit there would keep."""
     return length_histogram(read_table(spark, data_dir, "documents"), Vocabulary.load(TOKENIZER))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other vectors, for each vector whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with its ids' checksum."""
+    documents = read_table(spark, data_dir, "documents")
+    pieces = cut_pieces(documents, Vocabulary.load(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies: those that share 85% of their three-word shingles."""
+    similarity = Similarity(words_per_shingle=3, threshold=0.85)
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity)
