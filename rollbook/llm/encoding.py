@@ -134,6 +134,8 @@ class Encoder:
         data, offsets = _bytes_of(words)
         starts_call = ~self._is_word_start(data)[offsets]
         starts_call[::_WORDS_PER_CALL] = True
+        # A lone space looks like the start of a word only because of the unrelated one after it.
+        starts_call[:-1] |= np.diff(offsets) == 1
         joined = data.tobytes()
         calls = [joined[low:high].decode() for low, high in pairwise(offsets[starts_call].tolist())]
         ids, _ = self._encode_plainly(calls)

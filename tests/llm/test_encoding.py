@@ -52,3 +52,8 @@ def test_special_tokens_can_be_read_as_plain_text(vocabulary):
     assert encoded(Encoder(vocabulary), ["<|endoftext|>"]) == [[50256]]
     [ids] = encoded(Encoder(plain), ["a <|endoftext|> b"])
     assert library_tokenizer().decode(ids, skip_special_tokens=True) == "a <|endoftext|> b"
+
+
+def test_a_text_of_one_blank_is_not_joined_to_its_neighbours(vocabulary):
+    texts = ["a\n", "\n", "b\xa0", " ", "c"]
+    assert encoded(Encoder(vocabulary), texts) == library_ids(texts)
