@@ -38,7 +38,7 @@ def test_quantiles_are_exact_also_where_a_share_falls_on_a_document(histogram, l
     ordered = sorted(lengths.tolist())
     assert len(ordered) == 100
     expected = {0.0: ordered[0], 0.07: ordered[6], 0.555: ordered[55], 1.0: ordered[99]}
-    assert_rows(length_quantiles(histogram, list(expected)), expected.items())
+    assert dict(length_quantiles(histogram, list(expected)).collect()) == expected
 
 
 def test_any_context_limit_is_answered(histogram, lengths):
