@@ -7,9 +7,10 @@ _HASH_RANGE = 2**40
 
 
 def bounded_sample(rows: DataFrame, size: int, total: int) -> DataFrame:
-    """At most `size` of the `total` rows, chosen by a hash of their values.
+    """At most `size` distinct rows out of at most `total`, chosen by a hash of their values.
 
     About twice as many pass a filter in the scan, so what is sorted does not grow with the table.
     """
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_HASH_RANGE))
-    return rows.filter(draw < _HASH_RANGE * 2 * size / max(total, 1)).orderBy(draw).limit(size)
+    passed = rows.filter(draw < _HASH_RANGE * 2 * size / max(total, 1))
+    return passed.distinct().orderBy(draw).limit(size)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import SLICE_BYTES, binary_array, offsets_of, text_slices
 from rollbook.llm.encoding import Encoder, Vocabulary
+from rollbook.llm.sampling import bounded_sample
 from rollbook.llm.texts import ids_and_texts
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordering import with_total_before
@@ -166,7 +167,7 @@ def _sample_arrays(
     texts: DataFrame, vocabulary: Vocabulary, end_id: int | None, id_type: np.dtype, count: int
 ) -> list[bytes]:
     short = texts.filter(F.octet_length("text").between(1, _SHORT_TEXT_BYTES))
-    sample = short.orderBy(F.xxhash64("doc_id", "text")).limit(count).collect()
+    sample = bounded_sample(short, count, texts.count()).collect()
     distinct = pa.array(dict.fromkeys(row.text for row in sample), pa.string())
     ids, offsets = Encoder(vocabulary).encode(distinct, end_id)
     return binary_array(ids.astype(id_type), offsets).to_pylist()
