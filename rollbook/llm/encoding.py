@@ -1,8 +1,9 @@
 """Turning texts into token ids with a `tokenizers` file, encoding each distinct word only once.
 
-A byte-level BPE never merges across the space that starts a word, so the ids of a text are those
-of its words end to end. Most words repeat, and looking them up is several times faster than
-encoding them again. Tokenizers without that guarantee are given whole texts.
+A byte-level BPE merges neither across the blank that starts a word nor from a word into the
+punctuation after it, so the ids of a text are those of its words end to end. Most words repeat, and
+looking them up is several times faster than encoding them again. Tokenizers without that guarantee
+are given whole texts.
 """
 
 import json
@@ -23,6 +24,10 @@ _CACHE_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 64
 # In UTF-8, every white space character beyond ASCII begins with one of these bytes.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_BLANKS = bytes(chr(byte) in " \t\r\n" for byte in range(256))
+_VISIBLE = bytes(byte > 0x20 and byte not in _WHITE_SPACE_LEADS for byte in range(256))
+_ASCII_LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
+_OTHER_ASCII = bytes(byte < 128 and not _ASCII_LETTERS[byte] for byte in range(256))
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,7 +37,7 @@ class Vocabulary:
     definition: str
     special_tokens_as_text: bool
     token_bytes: np.ndarray
-    word_starts: np.ndarray | None
+    is_by_word: bool
 
     @classmethod
     def load(
@@ -50,7 +55,7 @@ class Vocabulary:
         token_bytes[list(tokens.values())] = [len(token) for token in tokens]
         for added in settings["added_tokens"]:
             token_bytes[added["id"]] = len(added["content"].encode())
-        return cls(definition, special_tokens_as_text, token_bytes, _word_starts(settings))
+        return cls(definition, special_tokens_as_text, token_bytes, _is_by_word(settings))
 
     @property
     def id_type(self) -> str:
@@ -58,10 +63,10 @@ class Vocabulary:
         return "<u2" if len(self.token_bytes) <= 2**16 else "<u4"
 
 
-def _word_starts(settings: dict) -> np.ndarray | None:
-    """For each byte, whether a space before it surely starts a token; None if none does."""
+def _is_by_word(settings: dict) -> bool:
+    """Whether a tokenizer is a plain byte-level BPE, whose tokens depend only on their word."""
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    splits_at_spaces = (
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -70,13 +75,8 @@ def _word_starts(settings: dict) -> np.ndarray | None:
         and not settings["model"].get("dropout")
         and not settings["model"].get("end_of_word_suffix")
         and not settings["model"].get("continuing_subword_prefix")
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
-    if not splits_at_spaces:
-        return None
-    starts = np.arange(256) > 0x20
-    starts[[*_WHITE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return starts
 
 
 class Encoder:
@@ -90,15 +90,17 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.special_tokens_as_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [token.content.encode() for token in added]
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them. Null counts as empty."""
         texts = texts.fill_null("")
-        if self._vocabulary.word_starts is None:
-            ids, offsets = self._encode_plainly(texts.to_pylist())
-        else:
+        if self._vocabulary.is_by_word:
             ids, offsets = self._encode_by_word(texts)
+        else:
+            ids, offsets = self._encode_plainly(texts.to_pylist())
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -134,7 +136,7 @@ class Encoder:
         data, offsets = _bytes_of(words)
         starts_call = ~self._is_word_start(data)[offsets]
         starts_call[::_WORDS_PER_CALL] = True
-        # A lone space looks like the start of a word only because of the unrelated one after it.
+        # A lone blank looks like the start of a word only because of the unrelated one after it.
         starts_call[:-1] |= np.diff(offsets) == 1
         joined = data.tobytes()
         calls = [joined[low:high].decode() for low, high in pairwise(offsets[starts_call].tolist())]
@@ -144,9 +146,21 @@ class Encoder:
         self._ids = np.concatenate([self._ids, ids])
 
     def _is_word_start(self, data: np.ndarray) -> np.ndarray:
-        """One flag per position of `data`, and one for its end."""
+        """Where tokens surely part: one flag per position of `data`, and one for its end."""
+        content = data.tobytes()
+
+        def among(table: bytes) -> np.ndarray:
+            return np.frombuffer(content.translate(table), bool)
+
         flags = np.zeros(len(data) + 1, bool)
-        flags[:-2] = (data[:-1] == 0x20) & self._vocabulary.word_starts[data[1:]]
+        flags[:-2] = among(_BLANKS)[:-1] & among(_VISIBLE)[1:]
+        flags[1:-1] |= among(_ASCII_LETTERS)[:-1] & among(_OTHER_ASCII)[1:]
+        # An added token is taken out first, which ends the text before it with its last blank.
+        for token in self._added_tokens:
+            found = content.find(token)
+            while found >= 0:
+                flags[max(found - 1, 0) : found + len(token)] = False
+                found = content.find(token, found + 1)
         return flags
 
     def _forget(self) -> None:

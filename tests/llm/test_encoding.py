@@ -43,7 +43,7 @@ def test_the_end_id_follows_every_text_also_after_the_cache_is_dropped(vocabular
 
 def test_a_tokenizer_that_normalizes_is_given_whole_texts():
     vocabulary = Vocabulary.load("word_bpe_49k.json")
-    assert vocabulary.word_starts is None
+    assert not vocabulary.is_by_word
     assert encoded(Encoder(vocabulary), ODD_TEXTS) == library_ids(ODD_TEXTS, "word_bpe_49k.json")
 
 
