@@ -51,8 +51,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     """Add `text`: the article in each whole `html`, without menus, adverts, comments and markup.
 
     Character references are decoded, white space and line breaks within a block become one space,
-    and blocks are joined by a newline. `winners` are the `winning_paths` of these pages unless those
-    of an earlier crawl are given. A page without a usable `url`, or with none of its host's paths,
+    and blocks are joined by a newline. `winners` are the `winning_paths` of these pages, or of an
+    earlier crawl if given. A page without a usable `url`, or with none of its host's paths,
     goes by its own best container. A null or empty page, or one without an article, gives an empty
     text. All rows and columns stay and repeated rows each vote; an earlier `text` is replaced.
     """
@@ -72,4 +72,5 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
 def _host() -> Column:
     """The host of `url` in lower case; empty if it has none."""
-    return F.lower(F.regexp_extract(F.coalesce(valid_text("url"), F.lit("")), _HOST, 1)).alias("host")
+    url = F.coalesce(valid_text("url"), F.lit(""))
+    return F.lower(F.regexp_extract(url, _HOST, 1)).alias("host")

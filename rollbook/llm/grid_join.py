@@ -112,8 +112,9 @@ def _in_grid_order(points: DataFrame, basis: np.ndarray, reach: float, leaf_size
     projected = points.withColumn("coordinates", project("embedding"))
     cell = F.transform("coordinates", lambda coordinate: F.floor(coordinate / reach**0.5))
     celled = materialize(projected.withColumn("cell", cell))
-    ranked = with_total_before(celled, _SPACE, ["cell", "coordinates", "point"], F.lit(1), "position")
-    return materialize(ranked.drop("cell").withColumn("leaf", F.expr(f"position DIV {leaf_size:d}")))
+    order = ["cell", "coordinates", "point"]
+    ranked = with_total_before(celled, _SPACE, order, F.lit(1), "position").drop("cell")
+    return materialize(ranked.withColumn("leaf", F.expr(f"position DIV {leaf_size:d}")))
 
 
 def _leaf_pairs(ordered: DataFrame, axes: int, reach: float) -> DataFrame:
@@ -148,7 +149,7 @@ def _leaf_pairs(ordered: DataFrame, axes: int, reach: float) -> DataFrame:
 
 
 def _join_leaves(ordered: DataFrame, pairs: DataFrame, threshold: float, reach: float) -> DataFrame:
-    """Per pair of leaves and point with a link there: its `neighbours`, and one id it is joined to."""
+    """Per pair of leaves and point with a link there: its `neighbours`, and an id of its group."""
 
     def join_pair(members: pa.Table) -> pa.Table:
         members = members.sort_by("position")

@@ -32,11 +32,13 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _CODE_POINTS = 4 * 2**16
 _SPACE = ord(" ")
 _VERDICT = "struct<lang_pred: string, score: double, rejected: boolean>"
-_ARROW_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
+_ARROW_VERDICT = pa.struct(
+    {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
+)
 
 
 class NgramCounter:
-    """Counts the n-grams of up to four lower-case letters, with a space for all that parts words."""
+    """Counts n-grams of up to four lower-case letters, with a space for all that parts words."""
 
     def __init__(self):
         def folded(char: str) -> int:
@@ -101,7 +103,9 @@ def fit_language_model(
         for batch in batches:
             for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 features, counts = (part.astype(np.int32) for part in counter.count(text.as_py()))
-                yield pa.record_batch({"lang": [language], "ngrams": [features], "counts": [counts]})
+                yield pa.record_batch(
+                    {"lang": [language], "ngrams": [features], "counts": [counts]}
+                )
 
     texts = _training_texts(labelled, texts_per_language)
     sample = materialize(
@@ -152,7 +156,8 @@ def _training_texts(labelled: DataFrame, per_language: int) -> DataFrame:
     """Hashes alone are ranked first, so that no text beyond the sample is shuffled."""
     usable = labelled.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     hashed = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
-    first = top_per_group(hashed.select("lang", "hash").distinct(), ["lang"], ["hash"], per_language)
+    hashes = hashed.select("lang", "hash").distinct()
+    first = top_per_group(hashes, ["lang"], ["hash"], per_language)
     limits = first.groupBy("lang").agg(F.max("hash").alias("last_hash"))
     chosen = lookup_join(hashed, limits, ["lang"]).filter("hash <= last_hash")
     return chosen.select("lang", valid_text()).distinct()

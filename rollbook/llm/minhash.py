@@ -178,7 +178,8 @@ def _own_block_visits(candidates: DataFrame) -> DataFrame:
         .otherwise(F.array(_home_part()))
     )
     visits = candidates.withColumn("part", F.explode(visited))
-    return visits.withColumns({"meeting": F.xxhash64("anchor", "part"), "component": F.col("doc_id")})
+    meeting = F.xxhash64("anchor", "part")
+    return visits.withColumns({"meeting": meeting, "component": F.col("doc_id")})
 
 
 def _other_block_visits(

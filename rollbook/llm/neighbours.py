@@ -102,7 +102,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _shards(leaf_sizes: list[tuple[int, int]], shard_size: int) -> dict[int, range]:
-    """Lay the leaves end to end and cut them into shards; only a leaf beyond that size is parted."""
+    """Lay the leaves end to end and cut them into shards, parting only those beyond that size."""
     shards, before = {}, 0
     for leaf, size in leaf_sizes:
         first = before // shard_size

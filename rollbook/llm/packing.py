@@ -50,7 +50,7 @@ def cut_pieces(
     end_id: int | None = None,
     id_type: str = "<u4",
 ) -> DataFrame:
-    """Encode whole texts, and cut those beyond `capacity` so that only their first piece is shorter.
+    """Encode whole texts, and cut those beyond `capacity`; only their first piece may be shorter.
 
     Gives `doc_id`, `piece` (from 0), `start` within the document, `length` and `ids`, packed as
     `id_type`. A null text counts as empty, which leaves just `end_id`, or no piece without one.
@@ -226,7 +226,8 @@ def _fill_gaps(levels: DataFrame, capacity: int) -> DataFrame:
     """The next state. A level has at most two rows per size, and a sequence one per token."""
     is_gap, size = F.col("is_gap"), F.col("size")
     gap_before = F.lag("sequence").over(Window.partitionBy("level").orderBy("position"))
-    matched = levels.withColumn("sequence", F.coalesce("sequence", gap_before)).filter("level = top")
+    swept = levels.withColumn("sequence", F.coalesce("sequence", gap_before))
+    matched = swept.filter("level = top")
 
     # A piece that still waits forms a group of its own. In any other, the gap comes first.
     group = Window.partitionBy(F.coalesce("sequence", -1 - F.col("key"))).orderBy("position")

@@ -92,7 +92,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per encoded length, its documents, its quantile, and what a context limit there would keep."""
+    """Per encoded length, its documents, its quantile, and what a context limit there keeps."""
     return length_histogram(read_table(spark, data_dir, "documents"), Vocabulary.load(TOKENIZER))
 
 
@@ -103,10 +103,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens, with its ids' checksum."""
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
     documents = read_table(spark, data_dir, "documents")
     pieces = cut_pieces(documents, Vocabulary.load(TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_best_fit(digested, SEQUENCE_TOKENS)
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ FORMAT_RULES = (
     ),
     Rule(
         "private_key",
-        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----(?:[^-]++|-(?!----))*+-----END \1-----",
+        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?:[^-]++|-(?!----))*+-----END \1-----",
         ("-----begin ",),
     ),
 )
@@ -108,7 +109,7 @@ class Scanner:
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def redact(self, text: str, placeholder: str) -> str | None:
-        """The text with a placeholder for each stretch of overlapping secrets; None if it has none."""
+        """The text with a placeholder for each stretch of secrets; None if it has none."""
         parts, copied = [], 0
         for _, start, end in self.spans(text):
             if start >= copied:
@@ -125,7 +126,8 @@ class Scanner:
                 for number in owners:
                     hits[number].append(last + 1 - length)
         for number, mask in self._masks.items():
-            flags, run = one_byte_each.translate(mask) + b"\0", b"\1" * self._rules[number].min_length
+            flags = one_byte_each.translate(mask) + b"\0"
+            run = b"\1" * self._rules[number].min_length
             start = flags.find(run)
             while start >= 0:
                 hits[number].append(start)

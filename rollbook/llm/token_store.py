@@ -60,7 +60,7 @@ def write_token_store(
 
     The dictionary is trained on at most `sample_documents` short texts, chosen by their hash. A
     null text counts as empty, null ids come first, and rows that share an id are each stored, in
-    the order of their texts' hashes. Other columns are ignored. An empty table gives an empty store.
+    the order of their texts' hashes. Other columns are ignored; no rows give an empty store.
     """
     spark = documents.sparkSession
     if matching_paths(spark, folder, "*"):

@@ -13,7 +13,7 @@ def is_usable(vector: str) -> Column:
 
 
 def commonest_length(rows: DataFrame, vector: str) -> tuple[int, int]:
-    """The number of components that most vectors have, the smaller on a tie, and how many have it."""
+    """The length that most vectors have, the smaller on a tie, and how many have it."""
     lengths = rows.groupBy(F.size(vector).alias("length")).count()
     return tuple(lengths.orderBy(F.desc("count"), "length").first() or (0, 0))
 

@@ -11,11 +11,13 @@ from tokenizers import Tokenizer
 from rollbook.llm.queries import TOKENIZER
 from tests.samples import frame
 
+SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sa", "vo")
 ODD_TEXTS = [None, "", " \t\n", "x", "a  b\r\n c  d　 e", "東京 😀 it's <|endoftext|> 12"]
 
 
-def prose(random: Random, words: int, syllables: Sequence[str] = "ka lo mi ren tu sa vo".split()):
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+def prose(random: Random, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
+    drawn = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def texts_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

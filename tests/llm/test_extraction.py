@@ -24,19 +24,23 @@ BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 CHATTER = "<p>Readers and advertisers have a great deal more to say than the author.</p>" * 9
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("News", "Sport", "Weather"))
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><h1>Title</h1>{BODY}"
-    f"</article><aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>",
-    "named": f'<div id="cookieNotice">{CHATTER}</div><div class="post"><h1>Title</h1><div class=text>'
-    f'{BODY}</div></div><div id="comments"><article>{CHATTER}</article></div>',
-    "interrupted": f'<article><header><h1>Title</h1><p>Share</p></header><p>{FIRST}<span class="ad">'
-    f'Buy</span></p><div class="ad-slot">Buy</div><ul>{MENU}</ul><form><p>Sign up</form><p hidden>x'
-    f'<p style="display: none">x<p>{SECOND}<section class=comments>{CHATTER}</section></article>',
-    "sections": f"<article><h1>Title</h1><section>{FIRST}</section><section>{SECOND}</section></article>",
-    "wrapped": f'<form><div class="sidebar-layout"><div><h1>Title</h1>{BODY}</div></div></form><div>x</div>',
+    "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><h1>Title</h1>
+        {BODY}</article><aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>""",
+    "named": f"""<div id="cookieNotice">{CHATTER}</div><div class="post"><h1>Title</h1>
+        <div class=text>{BODY}</div></div><div id="comments"><article>{CHATTER}</article></div>""",
+    "interrupted": f"""<article><header><h1>Title</h1><p>Share</p></header>
+        <p>{FIRST}<span class="ad">Buy</span></p><div class="ad-slot">Buy</div><ul>{MENU}</ul>
+        <form><p>Sign up</form><p hidden>x<p style="display: none">x<p>{SECOND}
+        <section class=comments>{CHATTER}</section></article>""",
+    "sections": f"<article><h1>Title</h1><section>{FIRST}</section><section>{SECOND}</section>",
+    "wrapped": f"""<form><div class="sidebar-layout"><div><h1>Title</h1>{BODY}</div></div></form>
+        <div>x</div>""",
+    "generated": f'<div class="c407ad9"><h2>Title</h2>{BODY}</div><div class="c512ad9">Also</div>',
     "table": f"<table><tr><td><ul>{MENU}</ul><td><h2>Title</h2>{BODY}<tr><td>Imprint</table>",
     "bare": f"<div><ul>{MENU}</ul></div><div><h2>Title</h2>{BODY}</div><div>Imprint</div>",
-    "flat": f"<head><title>Site</title></head><nav>{MENU}</nav><H1>Title</H1>{BODY}<footer>x</footer>",
+    "flat": f"<title>Site</title><nav>{MENU}</nav><H1>Title</H1>{BODY}<footer>x</footer>",
 }
+PARTS = [*re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS.values())), "<svg>", "<"]
 
 
 def own_text(markup):
@@ -54,7 +58,8 @@ def test_only_the_article_is_taken(layout):
     ("markup", "text"),
     [
         ("<p> a &amp;\n\tb &lt;p&gt; &#x1F600;&eacute; </p>", "a & b <p> 😀é"),
-        ("<p><b>un</b>bro<a href='x>y'>ken</a><br>line<p><b>open<p>next</b> one", "unbroken line\nopen\nnext one"),
+        ("<p><b>un</b>bro<a href='x>y'>ken</a><br>line", "unbroken line"),
+        ("<p><b>open<p>next</b> one", "open\nnext one"),
         ('<p>a<script>"</p>x"</script><style>p{}</STYLE><!-- <p>x -->b</i></div>c', "abc"),
         ("<p>1 < 2 <3</p>tail<hr>rest<!-- never closed", "1 < 2 <3\ntail\nrest"),
         ("<p>same<p>same<ul><li>one<li><a href=x>two</a></ul>", "same\nsame\none\ntwo"),
@@ -72,7 +77,7 @@ def test_huge_and_broken_pages_are_read_to_the_end(unit):
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS.values())) + ["<svg>", "<"])))
+@given(st.lists(st.sampled_from(PARTS)))
 def test_any_order_of_tags_gives_trimmed_lines(parts):
     page = Page("".join(parts))
     lines = page.main_text([page.best_path() or ""]).splitlines()
@@ -81,7 +86,8 @@ def test_any_order_of_tags_gives_trimmed_lines(parts):
 
 def test_the_hosts_paths_overrule_a_page_with_a_short_article(cluster):
     def story(number, text):
-        return f'<div class="story story-{number}"><p>{text}</div><div class="legal"><p>{FIRST}</div>'
+        legal = f'<div class="legal"><p>{FIRST}</div>'
+        return f'<div class="story story-{4000 + number}"><p>{text}</div>{legal}'
 
     long = FIRST * 3
     rows = [
@@ -96,7 +102,8 @@ def test_the_hosts_paths_overrule_a_page_with_a_short_article(cluster):
     ]
     pages = with_clutter(frame(cluster, SCHEMA, [row[:3] for row in rows]), "text", "host", "page")
     winners = winning_paths(pages)
-    assert_rows(winners, [("news.example", ["div.story.story-#", "main"]), ("other.example", ["div.legal"])])
+    paths = {"news.example": ["div.story.story-#", "main"], "other.example": ["div.legal"]}
+    assert_rows(winners, paths.items())
     assert_rows(extract_main_text(pages, winners), [(*row, *["clutter"] * 3) for row in rows])
 
 

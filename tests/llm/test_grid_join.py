@@ -40,8 +40,8 @@ def brute_force(rows, threshold):
 def test_a_deep_recursion_over_small_leaves_loses_no_link(cluster, monkeypatch):
     vectors = [
         *((vector, 0) for vector in scattered(400, 4)),
-        *((vector, 1) for vector in [*scattered(60, 4, 1), *scattered(20, 2), *scattered(9, 7) * 2]),
-        *[([1.0, 2.0, 3.0, 4.0], 0), ([1e30, 2e30, 3e30, 4e30], 0), ([1.0, 2.0, 3.0, 4.0], None)] * 70,
+        *((vector, 1) for vector in scattered(60, 4, 1) + scattered(20, 2) + scattered(9, 7) * 2),
+        *[([1.0, 2, 3, 4], 0), ([1e30, 2e30, 3e30, 4e30], 0), ([1.0, 2, 3, 4], None)] * 70,
         *((vector, 0) for vector in UNUSABLE * 2),
     ]
     rows = [(number * 7919 % 1009 - 9, *vector) for number, vector in enumerate(vectors)]

@@ -21,7 +21,8 @@ def lengths():
 @pytest.fixture(scope="module")
 def histogram(cluster, vocabulary):
     documents = texts_frame(cluster, [(None, text) for text in TEXTS]).repartition(2)
-    return materialize(length_histogram(with_clutter(documents, "n_tokens", "documents"), vocabulary))
+    cluttered = with_clutter(documents, "n_tokens", "documents")
+    return materialize(length_histogram(cluttered, vocabulary))
 
 
 def test_every_length_has_its_count_and_suffix_sums(histogram, lengths):

@@ -55,7 +55,7 @@ def hard_corpus():
         *cousins,
         *(edited(random, cousin, 1) for cousin in cousins[::2]),
         *(numbered("chain", step, step + 100) for step in range(0, 200, 5)),
-        *(numbered(name, 0, words) for name, words in [("a", 102), ("a", 87), ("b", 102), ("b", 86)]),
+        *(numbered(name, 0, words) for name, words in zip("aabb", (102, 87, 102, 86))),
         *(long, edited(random, long, 50), long[: len(long) // 2]),
         *(*ODD_TEXTS * 2, "Two words", "two\tWORDS\n", "École", "école"),
     ]
@@ -69,7 +69,8 @@ def test_shingle_sets_have_the_plain_sizes_and_overlaps(width):
     texts = [*ODD_TEXTS, "a b a b a b a", " A b\x0ba\x0cB ", "b a", "a\x1cb", "a a", "a"]
     hashed = [set(found) for found in shingle_sets(pa.array(["skipped", *texts])[1:], width)]
     plain = [plain_shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_signatures_agree_as_often_as_the_sets_overlap():

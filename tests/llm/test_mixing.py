@@ -75,7 +75,8 @@ def test_copies_are_emitted_with_all_columns_whatever_the_partitioning(spark, pl
 
 
 def test_named_weights_and_a_budget_that_cannot_be_met(spark):
-    documents = frame(spark, "source string, tokens int", [("a", 10), ("b", 90), (None, 20), ("a", None)])
+    rows = [("a", 10), ("b", 90), (None, 20), ("a", None)]
+    documents = frame(spark, "source string, tokens int", rows)
     targets = source_targets(documents, Mix({"a": 1, None: 0.5}, 1, 3), F.col("tokens"))
     assert_rows(targets.select("source", "target"), [("a", 30.0), ("b", 0.0), (None, 60.0)])
 

@@ -35,7 +35,7 @@ def best_fit_decreasing(lengths, capacity):
 
 def test_a_skewed_mix_over_many_partitions_is_packed_tightly(cluster):
     random = Random(0)
-    lengths = [*(min(int(random.lognormvariate(3, 0.9)) + 1, 100) for _ in range(2000)), *[37] * 1000]
+    lengths = [min(int(random.lognormvariate(3, 0.9)) + 1, 100) for _ in range(2000)] + [37] * 1000
     packed = pack_best_fit(frame(cluster, "length long", zip(lengths)), 100).collect()
     assert Counter(row.length for row in packed) == Counter(lengths)
     assert len(sequences_of(packed, 100)) <= 1.005 * best_fit_decreasing(lengths, 100)
@@ -43,7 +43,8 @@ def test_a_skewed_mix_over_many_partitions_is_packed_tightly(cluster):
 
 def test_each_piece_takes_the_tightest_gap_and_rivals_move_on_by_rank(spark):
     packed = pack_best_fit(frame(spark, "length int", zip([55, 60, 70, 80, 30, 29, 20])), 100)
-    contents = [[row.length for row in rows] for rows in sequences_of(packed.collect(), 100).values()]
+    sequences = sequences_of(packed.collect(), 100).values()
+    contents = [[row.length for row in rows] for rows in sequences]
     assert sorted(contents) == [[55], [60, 29], [70, 30], [80, 20]]
 
 

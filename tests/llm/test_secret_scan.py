@@ -26,7 +26,8 @@ SCANNER, GENERIC_SCANNER = Scanner(), Scanner(GENERIC_RULES)
 
 
 def plain_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    keywords = "password|passwd|secret|token|api_?key"
+    assign = rf"""({keywords})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", [match.span(2) for match in re.finditer(assign, text, re.I | re.A)], 8),
         ("access", [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)], 16),
@@ -37,7 +38,8 @@ def plain_spans(text):
 
 
 def digits(number, alphabet, width):
-    return "".join(alphabet[number // len(alphabet) ** at % len(alphabet)] for at in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**place % base] for place in reversed(range(width)))
 
 
 def crc_token(prefix):

@@ -59,7 +59,8 @@ def test_chosen_documents_are_read_through_the_index(spark, store, expected):
 
 def test_the_dictionary_shrinks_short_documents(store):
     short = pq.read_table(store / "index", filters=[("doc_id", "in", IDS[10:600])])
-    alone = (zstandard.compress(np.array(ids, "<u2").tobytes()) for ids in library_ids(TEXTS[10:600]))
+    arrays = (np.array(ids, "<u2").tobytes() for ids in library_ids(TEXTS[10:600]))
+    alone = map(zstandard.compress, arrays)
     assert sum(short["n_bytes"].to_pylist()) < 0.9 * sum(map(len, alone))
 
 
