@@ -13,8 +13,6 @@ from rollbook.sources.folders import materialize
 
 SHARES = tuple(f"{category.lower()}_share" for category in STUDENT_CATEGORIES)
 
-# Centres are learned on a grid of this many steps per share.
-_GRID_STEPS = 20
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 
@@ -42,19 +40,17 @@ def mix_clusters(silver: DataFrame, clusters: int = 4) -> DataFrame:
 def _learn_centres(mixes: DataFrame, clusters: int) -> list[list[float]]:
     """K-means centres, the most undergraduate one first.
 
-    Courses of nearly the same mix enter as one weighted point. The grid has a fixed number of
-    cells, so the iterations cost the same for any number of courses.
+    Courses of the same mix enter as one weighted point. Where there are no more mixes than
+    clusters, each mix is a centre, which is the exact optimum.
     """
-    cell = (F.round(F.col(share) * _GRID_STEPS).alias(f"{share}_step") for share in SHARES)
-    means = (F.avg(share).alias(share) for share in SHARES)
-    cells = materialize(mixes.groupBy(*cell).agg(F.count("*").alias("courses"), *means))
-    if len(first_cells := cells.select(*SHARES).take(clusters + 1)) <= clusters:
-        return sorted(map(list, first_cells), reverse=True)
-    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(cells)
+    distinct = materialize(mixes.groupBy(*SHARES).agg(F.count("*").alias("courses")))
+    if len(first_mixes := distinct.select(*SHARES).take(clusters + 1)) <= clusters:
+        return sorted(map(list, first_mixes), reverse=True)
+    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(distinct)
 
     def attempt(seed: int) -> tuple[float, list[list[float]]]:
         # K-means fails if its start finds too few centres, so it gets a step for each.
-        k_means = KMeans(k=clusters, initSteps=clusters, weightCol="courses", seed=seed, tol=0.001)
+        k_means = KMeans(k=clusters, initSteps=clusters, weightCol="courses", seed=seed)
         model = k_means.fit(points)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 

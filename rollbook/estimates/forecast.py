@@ -14,8 +14,6 @@ from rollbook.functions.periods import period_number
 from rollbook.sources.folders import materialize
 
 _FEATURES = ("latest", "median_of_three", "median_of_five", "median_of_all", "median_of_season")
-# With fewer past terms than this to learn from, the recent median is used as it is.
-_MIN_EXAMPLES = 100
 
 
 def forecast_terms(sections: DataFrame, year: int) -> DataFrame:
@@ -64,8 +62,8 @@ def _examples(sections: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The learned level as an expression over the features."""
-    if training.count() < _MIN_EXAMPLES:
+    """The learned level as an expression; the recent median if there is nothing to learn from."""
+    if training.isEmpty():
         return F.col("median_of_five")
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
     # The features are nearly collinear; a little ridge keeps the normal equations solvable.

@@ -12,10 +12,14 @@ TEAM_SEPARATOR = ";"
 PLACEHOLDERS = ("", UNKNOWN, "Staff")
 
 
+def listed_names(cell: Column) -> Column:
+    """The distinct entries of an instructor cell, without the spaces around them."""
+    return F.array_distinct(F.split(F.trim(cell), f" *{TEAM_SEPARATOR} *"))
+
+
 def team_members(cell: Column) -> Column:
-    """The distinct people in an instructor cell, without the spaces around their names."""
-    pieces = F.split(F.trim(cell), f" *{TEAM_SEPARATOR} *")
-    return F.array_except(pieces, F.lit(list(PLACEHOLDERS)))
+    """The entries of an instructor cell that name a person."""
+    return F.array_except(listed_names(cell), F.lit(list(PLACEHOLDERS)))
 
 
 def plain_form(name: Column) -> Column:

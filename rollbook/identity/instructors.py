@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.names import PLACEHOLDERS, TEAM_SEPARATOR, plain_form, team_members
+from rollbook.functions.names import PLACEHOLDERS, TEAM_SEPARATOR, listed_names, plain_form
 from rollbook.layout import NO_YEAR, UNKNOWN
 from rollbook.operators.graphs import linked_groups
 from rollbook.operators.joins import lookup_join
@@ -14,6 +14,8 @@ from rollbook.sources.folders import materialize
 INSTRUCTOR = "Instructor_Full_Name"
 
 _ACCENTS = "[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}]"
+# The placeholders and a stray column heading, as folded names.
+_NOBODY = [word.lower() for word in (*PLACEHOLDERS, INSTRUCTOR.replace("_", " "))]
 
 
 def name_variants(silver: DataFrame) -> DataFrame:
@@ -49,11 +51,12 @@ def resolve_identities(
     1. Teams are split, and case, accents and white space are folded away.
     2. A name is a typo if, at the same school, a name one edit away is `typo_ratio` times as
        common. Similar names stay apart if both are in regular use, or in different departments.
+       Placeholders are then dropped, and with them the names that proved to be their typos.
     3. A name's time at a school is cut into stints wherever it is absent for `absence_years`.
     4. Stints of one name are the same person if they share a field, which is a department with
        `field_share` of a stint's rows. Otherwise they are namesakes.
     """
-    mentions = _correct_typos(_mentions(silver), typo_ratio)
+    mentions = _correct_typos(_mentions(silver), typo_ratio).filter(~F.col("name").isin(_NOBODY))
     mentions = materialize(_with_stints(mentions, absence_years))
     people = linked_groups(_fields(mentions, field_share), "stint", ["name", "department"])
 
@@ -92,24 +95,18 @@ def _mentions(silver: DataFrame) -> DataFrame:
             "folder",
             "year",
             F.nullif(plain_form(department), F.lit("")).alias("department"),
-            F.explode(team_members(F.col(INSTRUCTOR))).alias("spelling"),
+            F.explode(listed_names(F.col(INSTRUCTOR))).alias("spelling"),
             "uses",
         )
         .withColumn("name", fold("spelling"))
-    ).filter(~_is_placeholder(F.col("name")))
-
-
-def _is_placeholder(name: Column) -> Column:
-    """Whether a folded name is a placeholder or a stray column heading, perhaps with a typo."""
-    words = (*PLACEHOLDERS, INSTRUCTOR.replace("_", " "))
-    return F.greatest(*(F.levenshtein(name, F.lit(word.lower()), 1) for word in words)) >= 0
+    ).filter(F.col("name") != "")
 
 
 def _correct_typos(mentions: DataFrame, typo_ratio: float) -> DataFrame:
     names = mentions.groupBy("folder", "name").agg(F.sum("uses").alias("uses"))
     suspects = (
         with_commonest_nearby(names.withColumn("form", F.col("name")), ["folder"])
-        .filter(F.col("nearby_uses") >= typo_ratio * F.col("uses"))
+        .filter((F.col("nearby_uses") >= typo_ratio * F.col("uses")) & ~F.col("name").isin(_NOBODY))
         .select("folder", "name", "nearby_name")
     )
     posts = mentions.select("folder", "name", "department").distinct()

@@ -1,7 +1,9 @@
 """Finding spellings one edit apart without comparing pairs."""
 
+import hashlib
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,15 +39,30 @@ def _shared_patterns(forms: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     A pattern has a wildcard on one character of a form or in one of its gaps, and two forms are
     one edit apart exactly if they share one. It fits at most one form per letter of the alphabet
-    and one without a letter, however large the scope is. Only digests are shuffled, so the cost of
-    a long form stays linear in its length.
+    and one without a letter, however large the scope is. A pattern is known by the digests of what
+    precedes and follows the wildcard, which one pass from each end of the form gives, so the cost
+    of a form is linear in its length.
     """
-    before = F.left("form", F.shiftright("slot", 1))
-    after = F.substr("form", F.shiftright(F.col("slot") + 1, 1) + 1)
-    pattern = _digest(F.concat(F.shiftright("slot", 1).cast("string"), F.lit(":"), before, after))
+
+    def running_digests(form: str) -> list[bytes]:
+        state = hashlib.md5(usedforsecurity=False)
+        digests = [state.digest()]
+        for character in form:
+            state.update(character.encode())
+            digests.append(state.digest())
+        return digests
+
+    def patterns_of(form: str) -> list[bytes]:
+        before, after = running_digests(form), running_digests(form[::-1])[::-1]
+        around = (*zip(before, after), *zip(before, after[1:]))
+        return [hashlib.md5(start + end, usedforsecurity=False).digest() for start, end in around]
+
+    @F.arrow_udf("array<binary>")
+    def patterns(texts: pa.Array) -> pa.Array:
+        return pa.array(map(patterns_of, texts.to_pylist()), pa.list_(pa.binary()))
+
     return (
-        forms.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("form"))))
-        .select(*scope, "form_id", pattern.alias("pattern"))
+        forms.select(*scope, "form_id", F.explode(patterns("form")).alias("pattern"))
         .withColumn("forms", F.count("*").over(Window.partitionBy("pattern", *scope)))
         .filter(F.col("forms") > 1)
     )

@@ -85,6 +85,27 @@ def test_a_forecast_does_not_depend_on_its_own_or_later_years(spark):
     assert_rows(predictions(1000), rows_of(predictions(0)))
 
 
+@pytest.mark.parametrize("courses", [1, 6])
+def test_a_few_examples_are_enough_to_learn_a_trend(spark, courses):
+    rows = [
+        (school, str(course), first_year + age, "Fall", (100 + 50 * course) * 2**age)
+        for school, first_year in (("learned from", 2024), ("tested", 2025))
+        for course in range(courses)
+        for age in (0, 1)
+    ]
+    schema = "folder string, Course_ID string, year int, term string, Total int"
+    forecasts = forecast_terms(frame(spark, schema, rows), 2026).toPandas()
+    assert len(forecasts) == courses
+    assert np.allclose(forecasts.predicted, forecasts.actual, rtol=0.02)
+
+
+def test_mixes_that_differ_only_slightly_get_clusters_of_their_own(spark):
+    rows = [section(str(course), 1000, Grad=str(course % 5 * 4)) for course in range(600)]
+    table = mix_clusters(silver_of(spark, {"fall_2020.xlsx": rows})).toPandas()
+    within = table.grad_share - table.groupby("cluster").grad_share.transform("mean")
+    assert table.cluster.nunique() == 4 and within.var() <= table.grad_share.var() / 4
+
+
 def test_clusters_explain_most_of_the_spread_of_exact_shares(spark, data_dir, sample_dir):
     clustered = queries.course_mix_clusters(spark, str(data_dir))
     assert_rows(clustered.drop("cluster"), exact(data_dir, "course_mixes"))

@@ -1,13 +1,15 @@
 """Instructor identities, on made-up people whose true identity is known."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from math import comb
+from random import Random
 
 import pytest
 
 from rollbook.identity.instructors import resolve_identities
 from rollbook.identity.queries import instructor_identity_resolution
 from tests.compare import assert_rows, rows_of
-from tests.samples import section, silver_of
+from tests.samples import LANDED, frame, section, silver_of
 
 # School, year, department, the instructor cell, and the rows that have it.
 MENTIONS = [
@@ -25,7 +27,11 @@ MENTIONS = [
     ("west", 2001, "Law", "Tom Reyes", 3),
     ("west", 2022, "Dance", "tom reyes", 3),
     ("west", 2022, "Dance", "STAFF", 3),
-    ("west", 2022, "Dance", " ; ", 1),
+    ("west", 2022, "Dance", "Staf", 1),
+    ("west", 2022, "Dance", "Stauff", 2),
+    ("west", 2022, "Law", "Taff", 1),
+    ("west", 2022, "Dance", "李", 1),
+    ("west", 2022, "Dance", " ; ", 9),
     ("west", 2022, "Dance", None, 1),
 ]
 PEOPLE = [
@@ -40,6 +46,9 @@ PEOPLE = [
     [("west", "Jon Véla")],
     [("west", "Tom Reyes")],
     [("west", "tom reyes")],
+    [("west", "Stauff")],
+    [("west", "Taff")],
+    [("west", "李")],
 ]
 
 
@@ -66,6 +75,44 @@ def test_a_person_goes_by_their_commonest_spelling(identities):
     assert (usual.first_year, usual.last_year, usual.row_count) == (2018, 2020, 11)
 
 
+def test_pairwise_precision_and_recall_on_thousands_of_generated_people(spark):
+    """Names recur by chance; people move between schools, and are shouted and mistyped.
+
+    Namesakes who teach at one school in the same years look like one person with two departments.
+    They lower the precision over everyone, and the stricter bound holds for all other people.
+    """
+    random, syllables = Random(0), "ba ké lin mor su ta vi zan".split()
+    first, last = (["".join(random.choices(syllables, k=3)) for _ in range(n)] for n in (60, 200))
+    rows, owners = [], defaultdict(set)
+    for person in range(3000):
+        name = f"{random.choice(first)} {random.choice(last)}".title()
+        department, slip = f"Field {random.randrange(40)}", random.randrange(len(name))
+        for school in random.sample(range(30), random.choice([1, 1, 2])):
+            odd = random.sample([name.upper(), name[:slip] + name[slip + 1 :], name, name], 2)
+            for spelling in [name] * 4 + odd:
+                year = random.randrange(2015, 2021)
+                rows.append((str(school), year, department, spelling, LANDED))
+                owners[str(school), spelling].add(person)
+    schema = (
+        "folder string, year int, Course_Department string, Instructor_Full_Name string, "
+        "landed_at timestamp_ntz"
+    )
+    found = resolve_identities(frame(spark, schema, rows)).collect()
+    labels = [(row.instructor_id, who) for row in found for who in owners[row.folder, row.spelling]]
+
+    def pairs(keys):
+        return sum(comb(size, 2) for size in Counter(keys).values())
+
+    def precision_and_recall(labelled):
+        return [pairs(labelled) / pairs(side) for side in zip(*labelled)]
+
+    inseparable = {person for people in owners.values() if len(people) > 1 for person in people}
+    separable = [label for label in labels if label[1] not in inseparable]
+    precision, recall = precision_and_recall(labels)
+    assert precision >= 0.94 and recall >= 0.97
+    assert min(precision_and_recall(separable)) >= 0.97
+
+
 def test_identities_do_not_depend_on_the_plan(spark, cluster, odd_dir):
     expected = rows_of(instructor_identity_resolution(spark, str(odd_dir)))
     assert expected
