@@ -11,13 +11,14 @@ from rollbook.functions.periods import YearWindow
 from rollbook.plans.extract import extract_workbooks
 from rollbook.plans.gold import DEFAULT_GOLD, Gold
 from rollbook.plans.job import run_job
-from rollbook.plans.status import reconcile_layers, table_summary
+from rollbook.plans.status import reconcile_layers, rule_failures, table_summary
 from rollbook.session import build_session
-from rollbook.sources.reports import stream_sheet_rows
+from rollbook.sources.reports import read_rules
+from rollbook.sources.tables import SHEET_ROWS
 from rollbook.sources.workbooks import stream_workbook_rows
 
 REPORT_PACKAGES = ("plans", "streaming", "quality", "trends", "identity", "estimates")
-SOURCES = {"workbooks": stream_workbook_rows, "rows": stream_sheet_rows}
+SOURCES = {"workbooks": stream_workbook_rows, "rows": SHEET_ROWS.stream}
 
 # The parameters of a report through which each option can reach it.
 _REPORT_OPTIONS = {"years": {"window", "gold"}, "top": {"gold"}, "target": {"target"}}
@@ -40,18 +41,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    gold = _gold(arguments)
+    gold, spark = _gold(arguments), build_session()
+    rules = read_rules(spark, arguments.rules) if arguments.rules else None
     warehouse = run_job(
-        build_session(),
+        spark,
         arguments.landing,
         arguments.target,
         source=SOURCES[arguments.source],
         gold=[gold],
         database=arguments.database,
         full_refresh=arguments.full_refresh,
+        rules=rules,
     )
     print(f"Database {warehouse.database} at {warehouse.location}")
     table_summary(warehouse, gold).show(truncate=False)
+    if rules:
+        rule_failures(warehouse, list(rules), gold).orderBy("year").show(n=1000)
     if arguments.reconcile:
         reconcile_layers(warehouse, gold).orderBy("year").show(n=1000)
 
@@ -108,6 +113,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--database", help="the catalog database (default: named after the target)")
     run.add_argument("--full-refresh", action="store_true", help="rebuild from all files")
+    run.add_argument(
+        "--rules",
+        metavar="DATA_DIR",
+        help="test rows against the standard rules, with the catalog and calendar in this folder",
+    )
     run.add_argument("--reconcile", action="store_true", help="also compare the layers by year")
     run.set_defaults(command=_run)
 

@@ -63,6 +63,10 @@ def passes_all() -> Column:
     return F.col(FAILED_RULES) == ""
 
 
+def fails(name: str) -> Column:
+    return F.array_contains(F.split(FAILED_RULES, ","), name)
+
+
 def rule_metrics(tested: DataFrame, rule_names: Sequence[str]) -> DataFrame:
     """How many rows of `with_failed_rules` passed and failed each rule; one row for every rule."""
     outcomes = tested.groupBy(FAILED_RULES).count()
@@ -71,11 +75,10 @@ def rule_metrics(tested: DataFrame, rule_names: Sequence[str]) -> DataFrame:
         return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
     def metric(name: str) -> Column:
-        failed = F.array_contains(F.split(FAILED_RULES, ","), name)
         return F.struct(
             F.lit(name).alias("rule_name"),
-            rows_where(~failed).alias("passed_rows"),
-            rows_where(failed).alias("failed_rows"),
+            rows_where(~fails(name)).alias("passed_rows"),
+            rows_where(fails(name)).alias("failed_rows"),
         )
 
     return outcomes.agg(F.array(*map(metric, rule_names)).alias("all")).select(F.inline("all"))

@@ -20,34 +20,22 @@ def silver_total() -> Column:
     return F.when(is_data_row(), F.zeroifnull(read_count(F.col(GRID_COLUMNS[-1]))))
 
 
-def file_measures() -> list[Column]:
-    """Aggregates over the sheet rows of one file, or of a part of one."""
-    return [
-        F.count("*").alias("raw_rows"),
-        F.count_if(is_data_row()).alias("silver_rows"),
-        F.count_if(is_data_row() & any_null(GRID_COLUMNS)).alias("flagged_rows"),
-    ]
-
-
-def date_files(measured: DataFrame) -> DataFrame:
-    """Add the file facts to rows of `file_measures`. All rows of an undated file are flagged."""
-    flagged = F.when(F.isnull("year"), F.col("silver_rows")).otherwise(F.col("flagged_rows"))
-    return with_file_facts(measured).withColumn("flagged_rows", flagged)
-
-
 def report_files(sheet_rows: DataFrame, *more_measures: Column) -> DataFrame:
     """One row per file: its facts, its landing time, and what it contributes to silver.
 
     Paths are parsed once per file here, and measures that a caller does not use are not computed.
     """
-    return date_files(
-        sheet_rows.groupBy(PATH).agg(
-            F.max("landed_at").alias("landed_at"),
-            *file_measures(),
-            F.coalesce(F.sum(silver_total()), F.lit(0)).alias("total_enrollments"),
-            *more_measures,
-        )
+    files = sheet_rows.groupBy(PATH).agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count("*").alias("raw_rows"),
+        F.count_if(is_data_row()).alias("silver_rows"),
+        F.count_if(is_data_row() & any_null(GRID_COLUMNS)).alias("flagged_rows"),
+        F.coalesce(F.sum(silver_total()), F.lit(0)).alias("total_enrollments"),
+        *more_measures,
     )
+    # All rows of an undated file are flagged.
+    flagged = F.when(F.isnull("year"), F.col("silver_rows")).otherwise(F.col("flagged_rows"))
+    return with_file_facts(files).withColumn("flagged_rows", flagged)
 
 
 def snapshots(sheet_rows: DataFrame) -> DataFrame:
@@ -70,6 +58,7 @@ def current_rows(sheet_rows: DataFrame, columns: Sequence[str], window: YearWind
 
     Gold adds up every snapshot and every retried extraction; these rows count a section once.
     """
-    cells = fill_cells(to_bronze(sheet_rows)).select(*ROW_KEY, *columns)
+    dated = with_file_facts(to_bronze(sheet_rows)).filter(window.covers() & has_period())
+    cells = fill_cells(dated).select(*ROW_KEY, *columns)
     current = lookup_join(cells, latest_snapshots(sheet_rows, window), [PATH])
     return current.distinct().select(*SERIES_KEY, *columns)

@@ -1,7 +1,8 @@
 """Following links of any length with joins.
 
 Each pass shortens paths by a constant factor rather than by one step, and its result is stored in
-the shared folder, so plans stay short and a lost executor costs at most part of one pass.
+the shared folder, so plans stay short and a lost executor costs at most part of one pass. A
+finished pass is freed as soon as the next one is stored.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
-from rollbook.sources.folders import materialize
+from rollbook.sources.folders import Passes, materialize
 
 
 def linked_groups(memberships: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
@@ -25,8 +26,9 @@ def linked_groups(memberships: DataFrame, member: str, shared: Sequence[str]) ->
     smallest = distinct.groupBy(*shared).agg(F.min("high").alias("low"), F.count("*").alias("size"))
     linked = lookup_join(distinct, smallest.filter(F.col("size") > 1), shared)
     links = materialize(linked.select("high", "low").filter("high <> low").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+    passes = Passes(links.sparkSession)
+    while not are_stars(links):
+        links = passes.store(_merge_stars, links)
     return links.toDF(member, "group_id")
 
 
@@ -37,15 +39,9 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     """
     chains = successors.select("node", "next", F.lit(1).cast("bigint").alias("hops"))
     chains, ended = chains.withColumn("ended", F.lit(False)), 0
+    passes = Passes(chains.sparkSession)
     while True:
-        onward = chains.toDF("next", "beyond", "more_hops", "ends_there")
-        jumped = lookup_join(chains.filter("NOT ended"), onward, ["next"], "left").select(
-            "node",
-            F.coalesce("beyond", "next").alias("next"),
-            (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
-            F.coalesce("ends_there", F.lit(True)).alias("ended"),
-        )
-        chains, ended_before = materialize(jumped.union(chains.filter("ended"))), ended
+        chains, ended_before = passes.store(_jump, chains), ended
         ended, nodes = chains.agg(F.count_if("ended"), F.count("*")).first()
         # A chain that is still open has a node that ends in the next pass, unless it loops.
         if ended in (nodes, ended_before):
@@ -68,17 +64,44 @@ def ancestors(parents: DataFrame) -> DataFrame:
             listed.select("node", "parent", F.lit(1)).filter("node <> parent")
         )
     )
-    reach = 1
+    passes, reach = Passes(pairs.sparkSession), 1
     while not (frontier := pairs.filter(F.col("steps") == reach)).isEmpty():
-        above = pairs.toDF("ancestor", "higher", "more_steps")
-        longer = lookup_join(frontier, above, ["ancestor"]).select(
-            "node", "higher", F.col("steps") + F.col("more_steps")
-        )
-        ways = pairs.union(longer).groupBy("node", "ancestor")
-        pairs, reach = materialize(ways.agg(F.min("steps").alias("steps"))), reach * 2
+        pairs, reach = passes.store(_climb, pairs, frontier), reach * 2
     return pairs.drop("steps")
 
 
+def are_stars(links: DataFrame) -> bool:
+    """Whether every node with a link from `high` to a smaller `low` has no other link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    return nodes.filter("is_high = 1 AND links > 1").isEmpty()
+
+
+def _jump(chains: DataFrame) -> DataFrame:
+    """Each open chain goes on to wherever its next node has got."""
+    onward = chains.toDF("next", "beyond", "more_hops", "ends_there")
+    jumped = lookup_join(chains.filter("NOT ended"), onward, ["next"], "left").select(
+        "node",
+        F.coalesce("beyond", "next").alias("next"),
+        (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
+        F.coalesce("ends_there", F.lit(True)).alias("ended"),
+    )
+    return jumped.union(chains.filter("ended"))
+
+
+def _climb(pairs: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Each node adds the known ancestors of its highest known one."""
+    above = pairs.toDF("ancestor", "higher", "more_steps")
+    longer = lookup_join(frontier, above, ["ancestor"]).select(
+        "node", "higher", F.col("steps") + F.col("more_steps")
+    )
+    return pairs.union(longer).groupBy("node", "ancestor").agg(F.min("steps").alias("steps"))
+
+
+def _merge_stars(links: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(links)))
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -95,10 +118,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     relinked = lookup_join(links, _lowest_neighbours(links), ["high"])
     return relinked.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a link to a smaller one has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return nodes.filter("is_high = 1 AND links > 1").isEmpty()

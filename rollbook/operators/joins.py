@@ -61,8 +61,9 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over tasks in proportion to its share of `rows`.
 
-    The salt is the partition that a row comes from. Unlike a random number it is the same when a
-    lost task is run again, and unlike a hash it also separates identical rows.
+    The salt is a hash of a row and the partition that it comes from. The row parts a key that
+    arrives in one partition, and the partition parts identical rows. Unlike a random number, both
+    are the same when a lost task is run again.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
@@ -84,6 +85,7 @@ def salted_join(
         bucketed = side.select("*", bucket).join(splits, "_bucket", "left")
         return bucketed.select(*side.columns, salt.alias("_salt"))
 
-    spread = salted(rows, F.spark_partition_id() % ways)
+    plain = [f"`{name}`" for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *plain), ways))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")

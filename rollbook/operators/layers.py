@@ -32,6 +32,8 @@ from rollbook.layout import (
     UNKNOWN,
 )
 
+MISSING_CELLS = "missing_cells"
+
 
 def drop_reasons() -> dict[str, Column]:
     """Why a sheet row is not a data row, the most telling reason first."""
@@ -77,6 +79,12 @@ def with_file_facts(rows: DataFrame) -> DataFrame:
     return dated.withColumn("filename", without_ending(F.col("filename")))
 
 
+def with_missing_cells(bronze: DataFrame) -> DataFrame:
+    """Add the names of a row's null cells, which cannot be told once they have been filled."""
+    names = F.array(*(F.when(F.isnull(name), name) for name in CELL_COLUMNS))
+    return bronze.withColumn(MISSING_CELLS, F.array_except(names, F.array(F.lit(None))))
+
+
 def fill_cells(bronze: DataFrame) -> DataFrame:
     """Type the cells: missing text becomes 'Unknown', missing or unreadable counts become 0."""
     return bronze.withColumns(_filled_cells())

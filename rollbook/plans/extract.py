@@ -1,22 +1,48 @@
 """Fills the two tables of a data folder that come from landed workbooks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.layout import PATH
+from rollbook.sources.folders import make_folder, temporary_scratch
+from rollbook.sources.landing import list_landing, with_file_bytes
 from rollbook.sources.tables import SHEET_ROWS, WORKBOOK_ARCHIVE, InputTable
-from rollbook.sources.workbooks import decode_workbooks, stream_workbook_files
+from rollbook.sources.workbooks import decode_workbooks
 from rollbook.streaming.sinks import append_to_folder
 
+_SIGHTINGS = InputTable(
+    "landed_versions",
+    f"{PATH} string, name string, landed_at timestamp_ntz, file_size bigint, is_first boolean",
+)
+_ARCHIVE = InputTable(WORKBOOK_ARCHIVE.name, f"{WORKBOOK_ARCHIVE.schema}, is_first boolean")
+# A sighting takes a few dozen bytes and stands for a whole file.
+_SIGHTING_BYTES_PER_BATCH = 16 * 2**20
+
 
 def extract_workbooks(spark: SparkSession, landing: str, data_dir: str) -> None:
-    """Archive each new file, readable or not, and append all its sheet rows, footers too.
+    """Archive each new version of a file, whatever its name and content, and append the sheet rows
+    of each path's first version, footers too.
 
-    Decoding is by far the dearest step, and this way a workbook goes through it only once.
+    Decoding is by far the dearest step, and this way a workbook goes through it only once. Each
+    step follows the one before it as a stream, so an interrupted run loses and repeats nothing.
     """
 
     def append(table: InputTable, rows: DataFrame) -> None:
         ordered = rows.select(*StructType.fromDDL(table.schema).names)
         append_to_folder(ordered, table.path(data_dir), f"{data_dir}/checkpoints/{table.name}")
 
-    append(WORKBOOK_ARCHIVE, stream_workbook_files(spark, landing))
-    append(SHEET_ROWS, decode_workbooks(WORKBOOK_ARCHIVE.stream(spark, data_dir)))
+    _record_new_versions(spark, landing, data_dir)
+    sightings = _SIGHTINGS.stream(spark, data_dir, _SIGHTING_BYTES_PER_BATCH)
+    append(_ARCHIVE, with_file_bytes(sightings, landing))
+    append(SHEET_ROWS, decode_workbooks(_ARCHIVE.stream(spark, data_dir).filter("is_first")))
+
+
+def _record_new_versions(spark: SparkSession, landing: str, data_dir: str) -> None:
+    folder = make_folder(spark, _SIGHTINGS.path(data_dir))
+    seen = _SIGHTINGS.read(spark, data_dir)
+    known_paths = seen.select(PATH, F.lit(False).alias("is_first")).distinct()
+    with temporary_scratch(spark):
+        new = list_landing(spark, landing).join(seen, [PATH, "landed_at"], "anti")
+        numbered = new.join(known_paths, PATH, "left").fillna({"is_first": True})
+        numbered.write.mode("append").parquet(folder)

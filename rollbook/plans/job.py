@@ -2,11 +2,13 @@
 
     landing folder --> bronze_enrollment --> silver_enrollment --> four gold tables
                                          +-> silver_enrollment_expectations
+                                         +-> metrics and quarantine, if rules are given
 
 Bronze, silver and audit are appended to by streams with a checkpoint each, so a run reads only
 what is new and an interrupted run is resumed by running again. Gold is recomputed every time.
 """
 
+import warnings
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import product
@@ -14,12 +16,16 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.layout import BRONZE_COLUMNS, SILVER_COLUMNS
+from rollbook.operators.expectations import Rules
 from rollbook.operators.layers import to_audit, to_bronze, to_silver
 from rollbook.plans.gold import DEFAULT_GOLD, Gold
 from rollbook.session import run_together
-from rollbook.sources.folders import make_folder, matching_paths
+from rollbook.sources.folders import literal_pattern, make_folder, temporary_scratch
+from rollbook.sources.landing import skipped_files
+from rollbook.sources.versions import Versions
 from rollbook.sources.warehouse import Table, Warehouse, database_for
 from rollbook.sources.workbooks import stream_workbook_rows
+from rollbook.streaming.gates import copy_failures
 from rollbook.streaming.sinks import append_to
 
 # Turns a landing folder into a stream of sheet rows.
@@ -30,18 +36,19 @@ BRONZE = Table(
     "Data rows of the landed reports, as text, with the file they came from",
     quality="bronze",
 )
-# Silver is not partitioned by year: rows stay in the order of their files, so Parquet statistics
-# already skip other years, and late reports would scatter small files over all partitions.
 SILVER = Table(
     "silver_enrollment",
     "Every bronze row, typed and dated, with gaps filled and flagged",
     quality="silver",
+    partition_by=("year",),
+    columns=SILVER_COLUMNS,
 )
 AUDIT = Table(
     "silver_enrollment_expectations",
     "A copy of each incomplete bronze row that tells which values were missing",
     quality="silver",
 )
+SKIPPED = Table("skipped_files", "Files in the landing folder that the job does not read, and why")
 
 
 def run_job(
@@ -53,16 +60,34 @@ def run_job(
     gold: Sequence[Gold] = (DEFAULT_GOLD,),
     database: str | None = None,
     full_refresh: bool = False,
+    rules: Rules | None = None,
 ) -> Warehouse:
     """Bring the tables under `target` up to date with the reports in `landing`.
 
     A path is read once, so a file that is overwritten later goes unnoticed. `full_refresh` picks
-    such files up: it rebuilds all tables from the folder as it is now.
+    such files up: it rebuilds all tables from the folder as it is now, in a new load that takes the
+    place of the old one only when it is complete. Empty files and hidden names are not read; they
+    are listed in the table `skipped_files`, with a warning.
+
+    With `rules`, every silver row is tested too. Failing rows are copied to a quarantine table and
+    counted in a metrics table; silver and gold keep them.
     """
-    warehouse = open_load(spark, target, database, start_over=full_refresh)
-    load_bronze(warehouse, source(spark, landing))
-    run_together(spark, partial(load_silver, warehouse), partial(load_audit, warehouse))
-    refresh_gold(warehouse, gold)
+    loads = _loads(spark, make_folder(spark, target))
+    # A refresh works under table names of its own, so that readers keep the old load meanwhile.
+    building = (
+        Warehouse(spark, loads.begin()) if full_refresh else open_load(spark, target, database)
+    )
+    load_bronze(building, source(spark, landing))
+    steps = [load_silver, load_audit, *([partial(check_rules, rules=rules)] if rules else [])]
+    run_together(spark, *(partial(step, building) for step in steps))
+    refresh_gold(building, gold)
+    loads.complete(building.location)
+
+    warehouse = open_load(spark, target, database)
+    if full_refresh:
+        warehouse.take_over(building)
+    if source is stream_workbook_rows:
+        report_skipped(warehouse, landing)
     return warehouse
 
 
@@ -74,27 +99,27 @@ def open_tables(
     database: str | None = None,
 ) -> Warehouse:
     """Register what earlier runs stored under `target`, for a session that shares no metastore."""
-    if not _loads(spark, target):
-        raise FileNotFoundError(f"the job has not run into {target}")
+    if not _loads(spark, target).current():
+        raise FileNotFoundError(f"no run of the job into {target} has finished")
     warehouse = open_load(spark, target, database)
-    for table in (BRONZE, SILVER, AUDIT, *(table for layer in gold for table in layer.tables)):
-        warehouse.declare(table, spark.read.parquet(warehouse.location_of(table)).schema)
+    bronze = spark.createDataFrame([], ", ".join(f"{name} string" for name in BRONZE_COLUMNS))
+    warehouse.declare(BRONZE, bronze.schema)
+    warehouse.declare(SILVER, to_silver(bronze).select(*SILVER_COLUMNS).schema)
+    warehouse.declare(AUDIT, to_audit(bronze).schema)
+    for table in (table for layer in gold for table in layer.tables):
+        stored = spark.read.parquet(literal_pattern(warehouse.location_of(table)))
+        warehouse.declare(table, stored.schema)
     return warehouse
 
 
-def open_load(
-    spark: SparkSession, target: str, database: str | None = None, start_over: bool = False
-) -> Warehouse:
-    """The warehouse of the newest load under `target`, or of a new and empty one.
+def open_load(spark: SparkSession, target: str, database: str | None = None) -> Warehouse:
+    """The warehouse of the last complete load under `target`, or else of the first one.
 
-    Tables and checkpoints of a load share one numbered folder. Making the next folder resets all
-    of them in a single step, which no crash can leave half done. Earlier loads are not removed.
+    Tables and checkpoints of a load share one numbered folder. Earlier loads are not removed.
     """
-    target = make_folder(spark, target)
-    loads = _loads(spark, target)
-    newest = int(loads[-1].rpartition("-")[2]) if loads else 0
-    number = newest + 1 if start_over or not loads else newest
-    return Warehouse(spark, f"{target}/load-{number:06d}", database or database_for(target))
+    loads = _loads(spark, make_folder(spark, target))
+    location = loads.current() or loads.folder(1)
+    return Warehouse(spark, location, database or database_for(loads.parent))
 
 
 def load_bronze(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
@@ -112,6 +137,21 @@ def load_audit(warehouse: Warehouse) -> None:
     append_to(warehouse, AUDIT, to_audit(warehouse.stream(BRONZE)))
 
 
+def check_rules(warehouse: Warehouse, rules: Rules) -> None:
+    """Test, as silver rows, the bronze rows that the rules have not seen yet."""
+    copy_failures(warehouse, to_silver(warehouse.stream(BRONZE)), rules)
+
+
+def report_skipped(warehouse: Warehouse, landing: str) -> None:
+    """Keep the list of files that are passed over. It is first stored when there is one."""
+    with temporary_scratch(warehouse.spark):
+        skipped = skipped_files(warehouse.spark, landing)
+        if (count := skipped.count()) or warehouse.has(SKIPPED):
+            warehouse.replace(SKIPPED, skipped)
+    if count:
+        warnings.warn(f"{count} landed files were not read; see {warehouse.name_of(SKIPPED)}")
+
+
 def refresh_gold(warehouse: Warehouse, layers: Sequence[Gold] = (DEFAULT_GOLD,)) -> None:
     """Replace the four tables of each gold layer, all from the same state of the silver table."""
     silver = warehouse.read(SILVER)
@@ -142,5 +182,5 @@ def refresh_breakdown(warehouse: Warehouse, silver: DataFrame, gold: Gold) -> Da
     return warehouse.replace(gold.breakdown_table, gold.breakdown(silver, top_courses))
 
 
-def _loads(spark: SparkSession, target: str) -> list[str]:
-    return matching_paths(spark, target, "load-" + "[0-9]" * 6)
+def _loads(spark: SparkSession, target: str) -> Versions:
+    return Versions(spark, target, "load")

@@ -6,23 +6,23 @@ files added since. Without one they go to scratch space.
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.periods import YearWindow
-from rollbook.layout import COURSE_KEY, SILVER_COLUMNS
-from rollbook.plans import job
+from rollbook.layout import COURSE_KEY
+from rollbook.plans import job, star
 from rollbook.plans.gold import DEFAULT_GOLD, Gold, largest_first
-from rollbook.plans.status import table_summary, total_movements
+from rollbook.plans.status import rule_failures, table_summary, total_movements
 from rollbook.sources import archive
 from rollbook.sources.folders import materialize, scratch_folder
-from rollbook.sources.reports import stream_sheet_rows, stream_silver
-from rollbook.sources.tables import WORKBOOK_ARCHIVE
+from rollbook.sources.reports import read_rules, read_silver
+from rollbook.sources.tables import SHEET_ROWS, WORKBOOK_ARCHIVE
 from rollbook.sources.warehouse import Warehouse
 from rollbook.sources.workbooks import decode_workbooks
-from rollbook.streaming.sinks import append_to
 
 STANDARD_WINDOWS = (
     DEFAULT_GOLD,
@@ -56,6 +56,17 @@ def enrollment_run_from_workbooks(
     return table_summary(job.run_job(spark, landing, target, source=archive.stream_restored_rows))
 
 
+def enrollment_run_with_expectations(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Backfill all tables with the standard rules as a step, and tell per year what failed them."""
+    target, rules = target or scratch_folder(spark, "target"), read_rules(spark, data_dir)
+    landing = _restore_first_versions(spark, data_dir, target)
+    source = archive.stream_restored_rows
+    warehouse = job.run_job(spark, landing, target, source=source, rules=rules)
+    return rule_failures(warehouse, list(rules))
+
+
 def enrollment_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a full refresh on the workbook archive, to see how the yearly totals will move."""
     target = scratch_folder(spark, "target")
@@ -68,7 +79,8 @@ def enrollment_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.read(DEFAULT_GOLD.enrollments_table)
 
     before = materialize(yearly_totals(full_refresh=False))
-    archive.restore_files(archive.last_overwrites(WORKBOOK_ARCHIVE.read(spark, data_dir)), landing)
+    versions = WORKBOOK_ARCHIVE.read(spark, data_dir)
+    archive.restore_files(versions, archive.last_overwrites(versions), landing)
     return total_movements(before, yearly_totals(full_refresh=True))
 
 
@@ -79,9 +91,7 @@ def bronze_enrollment(spark: SparkSession, data_dir: str, target: str | None = N
 
 def silver_enrollment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every bronze row, typed and dated, with gaps filled and flagged."""
-    warehouse = _load_bronze(spark, data_dir, target)
-    job.load_silver(warehouse)
-    return warehouse.read(job.SILVER)
+    return _load_silver(spark, data_dir, target).read(job.SILVER)
 
 
 def silver_enrollment_expectations(
@@ -97,7 +107,7 @@ def gold_total_ugrad(
     spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
 ) -> DataFrame:
     """Undergraduate enrollments per year."""
-    warehouse = _load_for_gold(spark, data_dir, target)
+    warehouse = _load_silver(spark, data_dir, target)
     return job.refresh_ugrad(warehouse, warehouse.read(job.SILVER), gold).orderBy("year")
 
 
@@ -105,7 +115,7 @@ def gold_total_enrollments(
     spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
 ) -> DataFrame:
     """Enrollments of all student categories per year."""
-    warehouse = _load_for_gold(spark, data_dir, target)
+    warehouse = _load_silver(spark, data_dir, target)
     return job.refresh_enrollments(warehouse, warehouse.read(job.SILVER), gold).orderBy("year")
 
 
@@ -113,7 +123,7 @@ def gold_top_courses(
     spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
 ) -> DataFrame:
     """The courses with the most enrollments, the largest first."""
-    warehouse = _load_for_gold(spark, data_dir, target)
+    warehouse = _load_silver(spark, data_dir, target)
     stored = job.refresh_top_courses(warehouse, warehouse.read(job.SILVER), gold)
     return stored.orderBy(*largest_first())
 
@@ -122,7 +132,7 @@ def gold_top_courses_by_year(
     spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
 ) -> DataFrame:
     """The largest courses per year, term and student category, the largest terms first."""
-    warehouse = _load_for_gold(spark, data_dir, target)
+    warehouse = _load_silver(spark, data_dir, target)
     stored = job.refresh_breakdown(warehouse, warehouse.read(job.SILVER), gold)
     return stored.orderBy(F.desc("Total_enrollments"), "year", "term", *COURSE_KEY)
 
@@ -134,7 +144,7 @@ def gold_for_year_windows(
     target: str | None = None,
 ) -> DataFrame:
     """Write all gold tables for several windows, and list the top courses of each."""
-    warehouse = _load_for_gold(spark, data_dir, target)
+    warehouse = _load_silver(spark, data_dir, target)
     job.refresh_gold(warehouse, layers)
 
     def top_list(gold: Gold) -> DataFrame:
@@ -148,24 +158,30 @@ def gold_for_year_windows(
     return lists.select("year_from", "year_to", position, *COURSE_KEY, "total_enrollments")
 
 
+def enrollment_star_schema(
+    spark: SparkSession, data_dir: str, cutover: date = date(2020, 1, 1), target: str | None = None
+) -> DataFrame:
+    """Publish silver as facts and dimensions: first what landed before a day, then the rest."""
+    warehouse, silver = Warehouse(spark, target), read_silver(spark, data_dir)
+    is_history = F.col("landed_at").cast("date") < cutover
+    star.publish_load(warehouse, silver.filter(is_history), 1)
+    star.publish_load(warehouse, silver.filter(~is_history), 2)
+    return star.described_facts(warehouse)
+
+
 def _restore_first_versions(spark: SparkSession, data_dir: str, target: str) -> str:
-    landing = f"{target}/landing"
-    archive.restore_files(archive.first_versions(WORKBOOK_ARCHIVE.read(spark, data_dir)), landing)
+    landing, versions = f"{target}/landing", WORKBOOK_ARCHIVE.read(spark, data_dir)
+    archive.restore_files(versions, archive.first_versions(versions), landing)
     return landing
 
 
 def _load_bronze(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
     warehouse = job.open_load(spark, target or scratch_folder(spark, "target"))
-    job.load_bronze(warehouse, stream_sheet_rows(spark, data_dir))
+    job.load_bronze(warehouse, SHEET_ROWS.stream(spark, data_dir))
     return warehouse
 
 
-def _load_for_gold(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
-    """Bring silver up to date. Where no table is kept, storing bronze on the way is of no use."""
-    if target:
-        warehouse = _load_bronze(spark, data_dir, target)
-        job.load_silver(warehouse)
-    else:
-        warehouse = Warehouse(spark)
-        append_to(warehouse, job.SILVER, stream_silver(spark, data_dir).select(*SILVER_COLUMNS))
+def _load_silver(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+    warehouse = _load_bronze(spark, data_dir, target)
+    job.load_silver(warehouse)
     return warehouse

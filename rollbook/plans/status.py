@@ -1,15 +1,18 @@
 """What the stored tables hold after a run, for the run log and for reconciliation."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.layout import FLAG, NO_YEAR, PATH
+from rollbook.operators.expectations import fails
 from rollbook.operators.layers import with_file_facts
 from rollbook.plans.gold import DEFAULT_GOLD, Gold
 from rollbook.plans.job import AUDIT, BRONZE, SILVER
 from rollbook.sources.warehouse import Table, Warehouse
+from rollbook.streaming.gates import FAILED_COPIES
 
 
 def table_summary(warehouse: Warehouse, gold: Gold = DEFAULT_GOLD) -> DataFrame:
@@ -63,6 +66,22 @@ def reconcile_layers(warehouse: Warehouse, gold: Gold = DEFAULT_GOLD) -> DataFra
     )
 
 
+def rule_failures(
+    warehouse: Warehouse, rule_names: Sequence[str], gold: Gold = DEFAULT_GOLD
+) -> DataFrame:
+    """Per year of a run with rules: the silver rows, those in quarantine and why, and gold."""
+    measures = {
+        "quarantined_rows": F.count("*"),
+        "quarantined_enrollments": F.sum("Total"),
+        **{f"failed_{name}": F.count_if(fails(name)) for name in rule_names},
+    }
+    years = warehouse.read(SILVER).groupBy("year").agg(F.count("*").alias("silver_rows"))
+    by_year = warehouse.read(FAILED_COPIES).groupBy("year")
+    failures = by_year.agg(*(measure.alias(name) for name, measure in measures.items()))
+    totals = warehouse.read(gold.enrollments_table).toDF("year", "gold_total")
+    return years.join(failures, "year", "left").fillna(0).join(totals, "year", "left")
+
+
 def total_movements(before: DataFrame, after: DataFrame) -> DataFrame:
     """How each year moved between two states of the yearly enrollments table."""
     both = before.withColumnRenamed("total_enrollments", "total_before").join(

@@ -14,6 +14,9 @@ from rollbook.operators.expectations import known_courses, known_terms
 from rollbook.operators.joins import lookup_join, with_match
 from rollbook.operators.layers import with_file_facts
 
+# The cells that the catalog can fill, and the columns in which it gives them.
+LISTED_AS = {"Course_Name": "listed_name", "Course_Department": "unit_name"}
+
 
 def unknown_courses(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
     """The reported course ids that the catalog lacks, with the rows and enrollments they carry."""
@@ -106,19 +109,23 @@ def resolve_stamped_terms(files: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def repair_descriptions(bronze: DataFrame, catalog: DataFrame, units: DataFrame) -> DataFrame:
-    """The rows that lack a course name or department, with what the catalog can fill in."""
-    sources = {"Course_Name": "listed_name", "Course_Department": "unit_name"}
-    gaps = bronze.filter(any_null(sources)).select(*ROW_KEY, "Course_ID", *sources).distinct()
+def with_listed_descriptions(rows: DataFrame, catalog: DataFrame, units: DataFrame) -> DataFrame:
+    """Add the name and the department that the catalog has for each row's course, if any."""
     entries = catalog.select(
         F.col("course_id").alias("Course_ID"), F.col("course_name").alias("listed_name"), "unit_id"
     )
-    listed = lookup_join(gaps, entries, ["Course_ID"], "left")
-    listed = lookup_join(listed, units.select("unit_id", "unit_name"), ["unit_id"], "left")
-    filled = (F.isnull(cell) & F.isnotnull(source) for cell, source in sources.items())
+    listed = lookup_join(rows, entries, ["Course_ID"], "left")
+    return lookup_join(listed, units.select("unit_id", "unit_name"), ["unit_id"], "left")
+
+
+def repair_descriptions(bronze: DataFrame, catalog: DataFrame, units: DataFrame) -> DataFrame:
+    """The rows that lack a course name or department, with what the catalog can fill in."""
+    gaps = bronze.filter(any_null(LISTED_AS)).select(*ROW_KEY, "Course_ID", *LISTED_AS).distinct()
+    listed = with_listed_descriptions(gaps, catalog, units)
+    filled = (F.isnull(cell) & F.isnotnull(source) for cell, source in LISTED_AS.items())
     return listed.select(
         *ROW_KEY,
         "Course_ID",
-        *(F.coalesce(cell, source).alias(cell) for cell, source in sources.items()),
+        *(F.coalesce(cell, source).alias(cell) for cell, source in LISTED_AS.items()),
         sum(was_filled.cast("int") for was_filled in filled).alias("cells_filled"),
-    ).withColumn("is_repaired", ~any_null(sources))
+    ).withColumn("is_repaired", ~any_null(LISTED_AS))

@@ -5,25 +5,31 @@ would have loaded the files when they arrived.
 """
 
 import posixpath
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.layout import PATH
+from rollbook.operators.joins import lookup_join
 from rollbook.session import shuffle_partitions
-from rollbook.sources.folders import make_folder
+from rollbook.sources.folders import arrow_uri, literal_pattern, make_folder, materialize
 from rollbook.sources.workbooks import decode_workbooks, stream_workbook_files
 
 # A restored file is named by its archived path in hexadecimal, cut into folders of a length that
 # file systems accept. No archived path can then leave the folder, collide or count as hidden.
 _SEGMENT = "(.{200})"
-_RESTORED_NAME = "restored/%s-workbook"
-_RESTORED_PATTERN = "/restored/([0-9A-F/]*)-workbook$"
+_RESTORED_NAME = "restored/%02x/%s-workbook"
+_RESTORED_PATTERN = "/restored/[0-9a-f]{2}/([0-9A-F/]*)-workbook$"
+# Files are spread over so many folders, each of which a file system lets hold a million or so.
+_FOLDERS = 64
+# The record of what has been restored, under a name that the file stream passes over.
+_LEDGER = "_restored"
+_VERSION = (PATH, "landed_at")
+_VERSION_SCHEMA = f"{PATH} string, landed_at timestamp_ntz"
 
 
 def distinct_versions(archive: DataFrame) -> DataFrame:
@@ -36,40 +42,51 @@ def distinct_versions(archive: DataFrame) -> DataFrame:
 
 
 def first_versions(archive: DataFrame) -> DataFrame:
-    """The bytes with which each path first landed."""
-    return archive.groupBy(PATH).agg(F.min_by("file_bytes", "landed_at").alias("file_bytes"))
+    """Each path with the time at which it first landed."""
+    return archive.groupBy(PATH).agg(F.min("landed_at").alias("landed_at"))
 
 
 def last_overwrites(archive: DataFrame) -> DataFrame:
-    """The latest bytes of each path that has been overwritten."""
+    """Each path that has been overwritten, with the time of its latest version."""
     latest = archive.groupBy(PATH).agg(
-        F.max_by("file_bytes", "landed_at").alias("file_bytes"),
-        (F.max("landed_at") > F.min("landed_at")).alias("overwritten"),
+        F.max("landed_at").alias("landed_at"), F.min("landed_at").alias("first_landed_at")
     )
-    return latest.filter("overwritten").drop("overwritten")
+    return latest.filter("landed_at > first_landed_at").select(*_VERSION)
 
 
-def restore_files(versions: DataFrame, landing: str) -> None:
-    """Write one version per path into a landing folder, from the executors.
+def restore_files(archive: DataFrame, versions: DataFrame, landing: str) -> None:
+    """Write one of the archive's `versions` per path into a landing folder, from the executors.
 
-    A file is written under a hidden name and then renamed. A task that is lost or run twice can
-    thus never leave half a workbook, which the job would pass over for good as unreadable.
+    Versions that an earlier call restored are left out before any bytes are read. A file is written
+    under a hidden name and then renamed. A task that is lost or run twice can thus never leave half
+    a workbook, which the job would pass over for good as unreadable.
     """
-    folder_uri = quote(make_folder(versions.sparkSession, landing), safe="/:@")
-    # Hadoop's scheme for S3 is one that Arrow knows under another name.
-    folder_uri = re.sub("^s3a:", "s3:", folder_uri)
-
-    def write(files: Iterator[Row]) -> None:
+    spark = archive.sparkSession
+    folder_uri = arrow_uri(make_folder(spark, landing))
+    ledger = make_folder(spark, f"{landing}/{_LEDGER}")
+    restored = spark.read.schema(_VERSION_SCHEMA).parquet(literal_pattern(ledger))
+    missing = materialize(versions.join(restored, list(_VERSION), "anti"))
+    if missing.isEmpty():
+        return
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, folder = FileSystem.from_uri(folder_uri)
-        hidden = f"{folder}/.restoring-{uuid4().hex}"
-        for name, content in files:
-            with file_system.open_output_stream(hidden) as output:
-                output.write(content)
-            file_system.create_dir(posixpath.dirname(f"{folder}/{name}"))
-            file_system.move(hidden, f"{folder}/{name}")
-
-    name = F.format_string(_RESTORED_NAME, F.regexp_replace(F.hex(PATH), _SEGMENT, "$1/"))
-    versions.select(name, "file_bytes").foreachPartition(write)
+        hidden, made = f"{folder}/.restoring-{uuid4().hex}", set()
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["file_bytes"]):
+                with file_system.open_output_stream(hidden) as output:
+                    output.write(content.as_py())
+                if (parent := posixpath.dirname(f"{folder}/{name}")) not in made:
+                    file_system.create_dir(parent)
+                    made.add(parent)
+                file_system.move(hidden, f"{folder}/{name}")
+            yield batch.select(_VERSION)
+
+    digits = F.regexp_replace(F.hex(PATH), _SEGMENT, "$1/")
+    name = F.format_string(_RESTORED_NAME, F.pmod(F.xxhash64(PATH), F.lit(_FOLDERS)), digits)
+    files = lookup_join(archive, missing, _VERSION, "semi").dropDuplicates(list(_VERSION))
+    named = files.select(*_VERSION, name.alias("name"), "file_bytes")
+    named.mapInArrow(write, _VERSION_SCHEMA).write.mode("append").parquet(ledger)
 
 
 def stream_restored_rows(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Folders on the cluster's file system, and scratch space for intermediate results."""
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -29,10 +31,17 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return files.isFile(path)
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files in a folder; 0 if there is none."""
+def existing_path(spark: SparkSession, location: str) -> str:
+    """The path with the file system's scheme; an error if there is nothing."""
     files, path = _resolve(spark.sparkContext, location)
-    return files.getContentSummary(path).getLength() if files.exists(path) else 0
+    if not files.exists(path):
+        raise FileNotFoundError(f"{location} does not exist")
+    return files.makeQualified(path).toString()
+
+
+def arrow_uri(path: str) -> str:
+    """A path with a scheme as tasks open it: Arrow wants it encoded, and calls S3 otherwise."""
+    return re.sub("^s3a:", "s3:", quote(path, safe="/:@"))
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
@@ -47,8 +56,7 @@ def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """A new folder that is removed when the block succeeds, and kept for recovery when it fails."""
     folder = f"{prefix}{uuid4().hex}"
     yield folder
-    files, path = _resolve(spark.sparkContext, folder)
-    files.delete(path, True)
+    _remove(spark, folder)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -73,10 +81,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, cuts the lineage of iterative jobs, and has a known size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class Passes:
+    """The state of a loop, of which only the latest pass stays on disk."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder: str | None = None
+
+    def store(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Store a step's result, then free the scratch space it took and the pass before it."""
+        finished, self._folder = self._folder, scratch_folder(self._spark, "pass")
+        with temporary_scratch(self._spark):
+            stored = _stored(step(*arguments), self._folder)
+        if finished:
+            _remove(self._spark, finished)
+        return stored
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(folder))
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Only for folders to which this module has given a random name in the same run."""
+    files, path = _resolve(spark.sparkContext, own_folder)
+    files.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

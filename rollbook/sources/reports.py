@@ -7,19 +7,12 @@ school derive their rows from here. Nothing is stored, and Spark reads only the
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.functions.periods import YearWindow
-from rollbook.layout import PATH
+from rollbook.operators.expectations import Rules, standard_rules
 from rollbook.operators.files import current_rows
-from rollbook.operators.layers import to_bronze, to_silver
-from rollbook.sources.folders import stored_bytes
-from rollbook.sources.tables import SHEET_ROWS
-
-# Report rows take about 12 bytes each in Parquet, so this much keeps a core busy for a while.
-_TASK_BYTES = 2**19
-# A table beyond this size has enough row groups to be scanned by many tasks.
-_SMALL_TABLE_BYTES = 2**24
+from rollbook.operators.layers import to_bronze, to_silver, with_missing_cells
+from rollbook.sources.tables import ACADEMIC_TERMS, COURSE_CATALOG, SHEET_ROWS
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +32,12 @@ def read_current(
     return current_rows(SHEET_ROWS.read(spark, data_dir), columns, window)
 
 
-def stream_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheet rows of each new Parquet file, for a job that is going to write them.
-
-    Only a small table is shuffled. It would be read, and therefore written, by a single task.
-    """
-    rows, size = SHEET_ROWS.stream(spark, data_dir), stored_bytes(spark, SHEET_ROWS.path(data_dir))
-    if not 2 * _TASK_BYTES <= size <= _SMALL_TABLE_BYTES:
-        return rows
-    tasks = min(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, PATH, F.shiftright("sheet_row", 10))
+def read_rules(spark: SparkSession, data_dir: str) -> Rules:
+    """The standard rules, with the catalog and the calendar of a data folder."""
+    catalog, calendar = COURSE_CATALOG.read(spark, data_dir), ACADEMIC_TERMS.read(spark, data_dir)
+    return standard_rules(catalog, calendar)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_silver(to_bronze(stream_sheet_rows(spark, data_dir)))
+    """The silver rows of each new file, with the names of the cells that were missing."""
+    return to_silver(with_missing_cells(to_bronze(SHEET_ROWS.stream(spark, data_dir))))

@@ -35,14 +35,14 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(self.path(literal_pattern(data_dir)))
 
     def stream(
-        self, spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES
+        self, spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES
     ) -> DataFrame:
-        """The rows of each new file; without `batch_bytes`, all that has arrived is one batch."""
-        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        """The rows of each new file, in batches of about `batch_bytes` at most."""
         # A stream accepts a single file only as a pattern; this one matches just the table.
         dot = "[.]" if is_file(spark, self.path(data_dir)) else "."
         path = f"{literal_pattern(data_dir)}/{self.name}{dot}parquet"
-        return file_stream(spark).options(**limit).schema(self.schema).parquet(path)
+        reader = file_stream(spark).option("maxBytesPerTrigger", batch_bytes)
+        return reader.schema(self.schema).parquet(path)
 
 
 SHEET_ROWS = InputTable(

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.sources.folders import make_folder, scratch_folder
+from rollbook.sources.folders import make_folder, matching_paths, scratch_folder
 from rollbook.sources.tables import BATCH_BYTES
+from rollbook.sources.versions import Versions
 
 BATCH_ID = "batch_id"
 
@@ -17,12 +18,16 @@ _WRITER = "rollbook"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. `quality` is its tier and becomes a table property."""
+    """A stored table. `quality` is its tier and becomes a table property.
+
+    Spark puts partition columns last; `columns` can give another order for reading.
+    """
 
     name: str
     comment: str
     quality: str | None = None
     partition_by: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ("*",)
 
 
 class Warehouse:
@@ -38,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.location = make_folder(spark, location or scratch_folder(spark, "warehouse"))
         self.database = database or database_for(self.location)
+        self._declared: dict[Table, StructType] = {}
         # Dropping a database deletes its folder. Tables must not go without their checkpoints,
         # or the next run would skip the files that they held, so they lie outside that folder.
         spark.sql(
@@ -49,7 +55,9 @@ class Warehouse:
         return f"{_identifier(self.database)}.{_identifier(table.name)}"
 
     def location_of(self, table: Table) -> str:
-        return f"{self.location}/tables/{table.name}"
+        """The folder with a table's rows; for one that gets replaced, its last complete version."""
+        versions = self._versions_of(table)
+        return versions.current() or versions.parent
 
     def checkpoint_of(self, table: Table) -> str:
         """Where the stream that feeds a table keeps its progress."""
@@ -61,23 +69,38 @@ class Warehouse:
         A table of an earlier load is pointed at this location. Someone else's is left alone.
         """
         name, location = self.name_of(table), make_folder(self.spark, self.location_of(table))
-        if not self.spark.catalog.tableExists(name):
+        if not self.has(table):
             self.spark.sql(_creation(name, location, table, schema))
-        elif self.properties_of(table).get("written_by") == _WRITER:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-        else:
+        elif self.properties_of(table).get("written_by") != _WRITER:
             raise ValueError(f"{name} belongs to another program; choose another database")
-        if table.partition_by:
-            # Another session with a catalog of its own may have added partitions.
+        elif not table.partition_by:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+        elif self.properties_of(table).get("created_in") != location:
+            # Partitions would keep their old locations. Dropping an external table keeps its files.
+            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(_creation(name, location, table, schema))
+        self._declared[table] = schema
+        # Another session with a catalog of its own may have added partitions. Those of a table
+        # that a stream appends to are read from the stream's log instead.
+        if table.partition_by and not matching_paths(self.spark, location, "_spark_metadata"):
             self.spark.catalog.recoverPartitions(name)
 
+    def take_over(self, other: "Warehouse") -> None:
+        """Move here the tables that another database has declared at the same location."""
+        for table, schema in other._declared.items():
+            self.declare(table, schema)
+            self.spark.sql(f"DROP TABLE {other.name_of(table)}")
+
+    def has(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.name_of(table))
+
     def properties_of(self, table: Table) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
 
     def read(self, table: Table) -> DataFrame:
         """A table as it is now, with everything that streams have committed to it."""
         self.spark.catalog.refreshTable(self.name_of(table))
-        return self.spark.read.table(self.name_of(table))
+        return self.spark.read.table(self.name_of(table)).select(*table.columns)
 
     def read_batch(self, table: Table, batch_id: int) -> DataFrame:
         """The rows that one stream batch wrote to a table."""
@@ -94,9 +117,15 @@ class Warehouse:
         return reader.table(self.name_of(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Declare a table, overwrite it with `rows` and return what is stored."""
+        """Store `rows` as a table's next version, point the table at it, and return what is stored.
+
+        Until the new version is complete, and if it fails, readers go on seeing the old one.
+        """
+        versions = self._versions_of(table)
+        folder = versions.begin()
+        rows.write.mode("append").parquet(folder)
+        versions.complete(folder)
         self.declare(table, rows.schema)
-        self.overwrite(table, rows)
         return self.read(table)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
@@ -116,6 +145,9 @@ class Warehouse:
             rows=rows,
         )
 
+    def _versions_of(self, table: Table) -> Versions:
+        return Versions(self.spark, f"{self.location}/tables/{table.name}", "version")
+
 
 def database_for(location: str) -> str:
     """A database name that is the same for a location in every session."""
@@ -135,7 +167,8 @@ def _creation(name: str, location: str, table: Table, schema: StructType) -> str
     if table.partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
     quality = f", quality = {_literal(table.quality)}" if table.quality else ""
-    clauses.append(f"TBLPROPERTIES (written_by = {_literal(_WRITER)}{quality})")
+    origin = f"written_by = {_literal(_WRITER)}, created_in = {_literal(location)}"
+    clauses.append(f"TBLPROPERTIES ({origin}{quality})")
     return " ".join(clauses)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.layout import GRID_COLUMNS, PATH
 from rollbook.sources import xlsx
+from rollbook.sources.folders import existing_path, literal_pattern
 from rollbook.sources.tables import GRID_SCHEMA, file_stream
 
 # The decoder travels with each task, so executors need no copy of this package.
@@ -27,6 +28,8 @@ _SHAPE = ("sheet_count", "last_row", "last_column")
 def stream_workbook_files(spark: SparkSession, landing: str) -> DataFrame:
     """Each new file in or below `landing`, once: its URL-encoded path, time, size and bytes.
 
+    Empty files and hidden names are passed over; `landing.skipped_files` lists them.
+
     Spark gives the largest files to one task and only a few small ones to the others. Shuffling
     the bytes costs far less than decoding them, evens the work out and gives fewer output files.
     """
@@ -35,7 +38,7 @@ def stream_workbook_files(spark: SparkSession, landing: str) -> DataFrame:
         .format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_TRIGGER)
-        .load(landing)
+        .load(literal_pattern(existing_path(spark, landing)))
     )
     return files.select(
         F.col("_metadata.file_path").alias(PATH),

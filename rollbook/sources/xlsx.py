@@ -16,7 +16,7 @@ _BAD_ARCHIVE = (BadZipFile, EOFError, OSError, RuntimeError, lzma.LZMAError, zli
 _BAD_CONTENT = (LookupError, OverflowError, ParseError, ValueError)
 
 _CHUNK_BYTES = 2**14
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPES = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 _LARGEST_INT = 2**31 - 1
 _LETTERS = {letter: number for number, letter in enumerate(ascii_uppercase, start=1)}
 
@@ -118,10 +118,16 @@ def _texts_by_column(row: Element, shared: list[str]) -> dict[int, str]:
         if kind == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
             texts[column] = _joined_runs(inline)
         elif stored or (kind == "str" and stored is not None):
-            texts[column] = shared[int(stored)] if kind == "s" else stored
+            texts[column] = _shared_text(shared, int(stored)) if kind == "s" else stored
     return texts
 
 
+def _shared_text(shared: list[str], index: int) -> str:
+    if index < 0:
+        raise IndexError(f"no shared string has the index {index}")
+    return shared[index]
+
+
 def _column_number(letters: str) -> int:
     places = enumerate(reversed(letters.upper()))
     return sum(_LETTERS[letter] * len(_LETTERS) ** place for place, letter in places)
@@ -133,6 +139,10 @@ def _joined_runs(item: Element) -> str:
     text = item.findtext(f"{namespace}t", "")
     for run in item.findall(f"{namespace}r"):
         text += run.findtext(f"{namespace}t", "")
-    if "_x" not in text:
-        return text
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return _ESCAPES.sub(_unescaped, text) if "_x" in text else text
+
+
+def _unescaped(escapes: re.Match) -> str:
+    """Each escape is one UTF-16 unit. Half of a surrogate pair becomes U+FFFD."""
+    units = bytes.fromhex(escapes[0].replace("_x", "").replace("_", ""))
+    return units.decode("utf-16-be", "replace")

@@ -1,9 +1,9 @@
-"""Expectations on the silver stream: measure the failures, or divert the failing rows."""
+"""Expectations on the silver stream: measure the failures, copy the failing rows or divert them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.layout import ROW_KEY, SILVER_COLUMNS
+from rollbook.layout import PATH, ROW_KEY, SILVER_COLUMNS
 from rollbook.operators.expectations import (
     FAILED_RULES,
     Rules,
@@ -11,10 +11,14 @@ from rollbook.operators.expectations import (
     rule_metrics,
     with_failed_rules,
 )
+from rollbook.operators.layers import MISSING_CELLS
 from rollbook.session import run_together
 from rollbook.sources.warehouse import BATCH_ID, Table, Warehouse
 from rollbook.streaming.sinks import for_each_batch
 
+# The rules that a row failed when it was first tested; null until the quarantine is replayed.
+FAILED_BEFORE = "failed_before"
+
 CHECKED = Table(
     "silver_enrollment_checked",
     "Every silver row with its origin and the names of the rules it fails",
@@ -38,6 +42,28 @@ QUARANTINE = Table(
     quality="silver",
     partition_by=(BATCH_ID,),
 )
+FAILED_COPIES = Table(
+    "expectation_quarantine",
+    "A copy of each silver row that fails a rule, with its file and the reasons",
+    quality="silver",
+    partition_by=(BATCH_ID,),
+)
+
+
+def copy_failures(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> None:
+    """Copy the failing rows of a silver stream, and record how each batch did on each rule."""
+    rows = silver.select(*SILVER_COLUMNS, PATH)
+    warehouse.declare(FAILED_COPIES, rows.withColumn(FAILED_RULES, F.lit("")).schema)
+    warehouse.declare(METRICS, rule_metrics(warehouse.read(FAILED_COPIES), list(rules)).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        failing = with_failed_rules(batch, rules).filter(~passes_all())
+        warehouse.append_batch(FAILED_COPIES, failing, batch_id)
+        metrics = rule_metrics(warehouse.read_batch(FAILED_COPIES, batch_id), list(rules))
+        passed = batch.count() - F.col("failed_rows")
+        warehouse.append_batch(METRICS, metrics.withColumn("passed_rows", passed), batch_id)
+
+    for_each_batch(warehouse, FAILED_COPIES, rows, store)
 
 
 def record_metrics(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> None:
@@ -71,20 +97,22 @@ def gate_rows(warehouse: Warehouse, silver: DataFrame, rules: Rules) -> None:
     """Send each row of a silver stream to the accepted table or, with its reasons, to quarantine.
 
     One stream feeds both tables and a repeated batch rewrites its share of both, so a row is in
-    exactly one of them even if the catalog changed between the attempts.
+    exactly one of them even if the catalog changed between the attempts. The stream needs the
+    column of `with_missing_cells`, by which a quarantined row can be mended later.
     """
-    rows = silver.select(*SILVER_COLUMNS, *ROW_KEY)
-    warehouse.declare(ACCEPTED, rows.schema)
+    not_replayed = F.lit(None).cast("string").alias(FAILED_BEFORE)
+    rows = silver.select(*SILVER_COLUMNS, *ROW_KEY, not_replayed, MISSING_CELLS)
+    warehouse.declare(ACCEPTED, rows.drop(MISSING_CELLS).schema)
     warehouse.declare(QUARANTINE, rows.withColumn(FAILED_RULES, F.lit("")).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Scanning the batch for each table is cheaper than caching its wide rows.
         tested = with_failed_rules(batch, rules)
-        passing, failing = tested.filter(passes_all()), tested.filter(~passes_all())
+        passing = tested.filter(passes_all()).drop(MISSING_CELLS, FAILED_RULES)
         run_together(
             batch.sparkSession,
-            lambda: warehouse.append_batch(ACCEPTED, passing.drop(FAILED_RULES), batch_id),
-            lambda: warehouse.append_batch(QUARANTINE, failing, batch_id),
+            lambda: warehouse.append_batch(ACCEPTED, passing, batch_id),
+            lambda: warehouse.append_batch(QUARANTINE, tested.filter(~passes_all()), batch_id),
         )
 
     for_each_batch(warehouse, ACCEPTED, rows, store)

@@ -7,17 +7,17 @@ own from the first report, instead of continuing some that were kept for another
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.logic import ratio
+from rollbook.functions.logic import any_null, ratio
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow
-from rollbook.layout import COURSE_KEY, PATH
-from rollbook.operators.files import date_files, file_measures
+from rollbook.layout import COURSE_KEY, GRID_COLUMNS, PATH
+from rollbook.operators.layers import is_data_row, with_file_facts
 from rollbook.operators.ordering import top_per_group
 from rollbook.plans.gold import DEFAULT_GOLD, Gold, largest_first
 from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import BATCH_ID, Table, Warehouse
 from rollbook.streaming.sinks import for_each_batch, publish_totals
 
-WEEKLY_QUALITY = Table("live_weekly_quality", "Files, rows and incomplete rows per landing week")
+WEEKLY_QUALITY = Table("live_quality_by_week", "Files, rows and incomplete rows per landing week")
 
 _COURSE_YEAR = ["year", *COURSE_KEY]
 
@@ -39,7 +39,7 @@ def update_year_totals(
             F.sum("Total").alias("total_enrollments"),
         )
     )
-    publish_totals(warehouse, table, totals)
+    publish_totals(warehouse, table, totals, "year")
     return warehouse.read(table)
 
 
@@ -79,21 +79,28 @@ def update_top_courses(
 def update_weekly_quality(warehouse: Warehouse, sheet_rows: DataFrame) -> DataFrame:
     """Keep counts of files, rows and incomplete rows for each landing week, and return them.
 
-    A stream cannot count distinct values exactly, so the state has one entry per week and file.
+    A stream cannot count distinct values, so a file adds one to its week when it is first seen
+    there. The state remembers those files, but a batch touches only its own files and weeks.
     """
-    monday = F.trunc(F.col("landed_at").cast("date"), "week").alias("week_start")
-    totals = sheet_rows.groupBy(monday, PATH).agg(*file_measures())
-
-    def weeks(files: DataFrame) -> DataFrame:
-        counts = (F.sum(name).alias(name) for name in ("raw_rows", "silver_rows", "flagged_rows"))
-        return (
-            date_files(files)
-            .groupBy("week_start")
-            .agg(F.count("*").alias("file_count"), *counts)
-            .withColumn("flagged_share", ratio(F.col("flagged_rows"), F.col("silver_rows")))
+    rows = sheet_rows.withColumn("week_start", F.trunc(F.col("landed_at").cast("date"), "week"))
+    first_seen = rows.select("week_start", PATH).distinct().select("week_start")
+    judged = with_file_facts(rows).select(
+        "week_start",
+        is_data_row().alias("is_data"),
+        (is_data_row() & any_null((*GRID_COLUMNS, "year"))).alias("is_flagged"),
+    )
+    totals = (
+        judged.unionByName(first_seen, allowMissingColumns=True)
+        .groupBy("week_start")
+        .agg(
+            F.count_if(F.isnull("is_data")).alias("file_count"),
+            F.count("is_data").alias("raw_rows"),
+            F.count_if("is_data").alias("silver_rows"),
+            F.count_if("is_flagged").alias("flagged_rows"),
         )
-
-    publish_totals(warehouse, WEEKLY_QUALITY, totals, weeks)
+        .withColumn("flagged_share", ratio(F.col("flagged_rows"), F.col("silver_rows")))
+    )
+    publish_totals(warehouse, WEEKLY_QUALITY, totals, "week_start")
     return warehouse.read(WEEKLY_QUALITY)
 
 

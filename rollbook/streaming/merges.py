@@ -1,11 +1,10 @@
 """Tables in which newer reports replace older ones, whatever the order of arrival.
 
-Both are partitioned by year and term. Reports mostly concern the running term, so a batch
-rewrites only a small part of the table. A long backlog has late reports for every term, and is
-best given as a single batch so that each term is rewritten once.
+Both are partitioned by year, term and a hash bucket of the school's folder. A batch rewrites only
+the partitions that it touches, so a late report costs a small part of one term.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.periods import has_period
@@ -27,20 +26,22 @@ from rollbook.sources.warehouse import Table, Warehouse
 from rollbook.sources.workbooks import decode_workbooks
 from rollbook.streaming.sinks import merge_into
 
-_PERIOD = ("year", "term")
+_PARTITION = ("year", "term", "bucket")
+# Part of the stored layout: tables that exist must be rebuilt if this changes.
+_BUCKETS = 32
 
 CURRENT_SECTIONS = Table(
     "current_sections",
     "The latest known figures of every section of every school and term",
     quality="silver",
-    partition_by=_PERIOD,
+    partition_by=_PARTITION,
 )
 LATEST_BRONZE = Table(
     "bronze_enrollment_latest",
     "Data rows of the latest readable version of each workbook, and one row without a sheet_row "
     "that records the version",
     quality="bronze",
-    partition_by=_PERIOD,
+    partition_by=_PARTITION,
 )
 
 _SECTION = (*SERIES_KEY, *SECTION_KEY)
@@ -60,7 +61,7 @@ def upsert_sections(warehouse: Warehouse, silver: DataFrame) -> None:
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest(incoming.unionByName(stored))
 
-    sections = silver.filter(has_period()).select(*_SECTION, *_RECENCY, *_FIGURES)
+    sections = silver.filter(has_period()).select(*_SECTION, *_RECENCY, *_FIGURES, _bucket())
     warehouse.declare(CURRENT_SECTIONS, sections.schema)
     merge_into(warehouse, CURRENT_SECTIONS, sections, latest, merge)
 
@@ -78,9 +79,10 @@ def replace_workbooks(warehouse: Warehouse, versions: DataFrame) -> None:
 
     def decode(batch: DataFrame) -> DataFrame:
         files = with_file_facts(distinct_versions(batch)).fillna({"year": NO_YEAR})
-        rows = decode_workbooks(files.select(*_VERSION, *_PERIOD, "file_bytes"), markers=True)
+        placed = files.select(*_VERSION, "year", "term", _bucket(), "file_bytes")
+        rows = decode_workbooks(placed, markers=True)
         kept = rows.filter(is_data_row() | F.isnull("sheet_row"))
-        return name_cells(kept).select(*_VERSIONED_BRONZE, *_PERIOD)
+        return name_cells(kept).select(*_VERSIONED_BRONZE, *_PARTITION)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return _newest_versions(materialize(decode(batch)), _VERSION)
@@ -100,6 +102,10 @@ def latest_bronze(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LATEST_BRONZE).filter(F.isnotnull("sheet_row")).select(*_VERSIONED_BRONZE)
 
 
+def _bucket() -> Column:
+    return F.pmod(F.hash("folder"), F.lit(_BUCKETS)).alias("bucket")
+
+
 def _newest_versions(rows: DataFrame, version: tuple[str, ...]) -> DataFrame:
     """The rows of each path's greatest `version`, which is found among the marker rows alone."""
     markers = rows.filter(F.isnull("sheet_row"))

@@ -7,18 +7,23 @@ and the next call takes only the files added since; without one they go to scrat
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow
-from rollbook.operators.expectations import Rules, standard_rules
-from rollbook.operators.layers import to_bronze, to_silver
+from rollbook.operators.layers import to_bronze
 from rollbook.plans.gold import DEFAULT_GOLD, Gold
-from rollbook.sources.reports import stream_silver
-from rollbook.sources.tables import ACADEMIC_TERMS, COURSE_CATALOG, SHEET_ROWS, WORKBOOK_ARCHIVE
+from rollbook.sources.reports import read_rules, stream_silver
+from rollbook.sources.tables import (
+    ACADEMIC_TERMS,
+    ACADEMIC_UNITS,
+    COURSE_CATALOG,
+    SHEET_ROWS,
+    WORKBOOK_ARCHIVE,
+)
 from rollbook.sources.warehouse import Warehouse
-from rollbook.streaming import gates, live, merges, repeats
+from rollbook.streaming import gates, live, merges, repeats, replay
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How many silver rows pass and fail the null, range and referential rules."""
-    warehouse, rules = Warehouse(spark, target), _rules(spark, data_dir)
+    warehouse, rules = Warehouse(spark, target), read_rules(spark, data_dir)
     gates.record_metrics(warehouse, stream_silver(spark, data_dir), rules)
     return gates.total_metrics(warehouse, rules)
 
@@ -27,11 +32,20 @@ def expectation_drop_and_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Whether each silver row was accepted or quarantined, and for which rules."""
-    warehouse, rules = Warehouse(spark, target), _rules(spark, data_dir)
+    warehouse, rules = Warehouse(spark, target), read_rules(spark, data_dir)
     gates.gate_rows(warehouse, stream_silver(spark, data_dir), rules)
     return gates.gate_decisions(warehouse)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Mend the gate's quarantine from the catalog and calendar, and tell where each row ends up."""
+    warehouse, rules = Warehouse(spark, target), read_rules(spark, data_dir)
+    gates.gate_rows(warehouse, stream_silver(spark, data_dir), rules)
+    lookups = (COURSE_CATALOG, ACADEMIC_UNITS, ACADEMIC_TERMS)
+    replay.replay_quarantine(warehouse, rules, *(table.read(spark, data_dir) for table in lookups))
+    return replay.replay_outcomes(warehouse)
+
+
 def stream_year_totals(
     spark: SparkSession,
     data_dir: str,
@@ -39,7 +53,7 @@ def stream_year_totals(
     target: str | None = None,
 ) -> DataFrame:
     """Rows and enrollments per year, kept from running sums."""
-    silver = to_silver(_bronze(spark, data_dir))
+    silver = stream_silver(spark, data_dir)
     return live.update_year_totals(Warehouse(spark, target), silver, window)
 
 
@@ -47,7 +61,7 @@ def stream_top_courses(
     spark: SparkSession, data_dir: str, gold: Gold = DEFAULT_GOLD, target: str | None = None
 ) -> DataFrame:
     """The five largest courses of each year, kept from running sums."""
-    silver = to_silver(_bronze(spark, data_dir))
+    silver = stream_silver(spark, data_dir)
     return live.update_top_courses(Warehouse(spark, target), silver, gold)
 
 
@@ -63,7 +77,7 @@ def stream_drop_repeated_rows(
 ) -> DataFrame:
     """Bronze with each row once per file."""
     warehouse = Warehouse(spark, target)
-    repeats.append_distinct_rows(warehouse, _bronze(spark, data_dir))
+    repeats.append_distinct_rows(warehouse, to_bronze(SHEET_ROWS.stream(spark, data_dir)))
     return repeats.distinct_bronze(warehouse)
 
 
@@ -72,8 +86,7 @@ def current_section_upsert(
 ) -> DataFrame:
     """The latest reported figures of every section of every school and term."""
     warehouse = Warehouse(spark, target)
-    sheet_rows = SHEET_ROWS.stream(spark, data_dir, batch_bytes=None)
-    merges.upsert_sections(warehouse, to_silver(to_bronze(sheet_rows)))
+    merges.upsert_sections(warehouse, stream_silver(spark, data_dir))
     return merges.current_sections(warehouse)
 
 
@@ -82,14 +95,5 @@ def replace_overwritten_workbooks(
 ) -> DataFrame:
     """Bronze from the latest readable version of each archived workbook."""
     warehouse = Warehouse(spark, target)
-    merges.replace_workbooks(warehouse, WORKBOOK_ARCHIVE.stream(spark, data_dir, batch_bytes=None))
+    merges.replace_workbooks(warehouse, WORKBOOK_ARCHIVE.stream(spark, data_dir))
     return merges.latest_bronze(warehouse)
-
-
-def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_bronze(SHEET_ROWS.stream(spark, data_dir))
-
-
-def _rules(spark: SparkSession, data_dir: str) -> Rules:
-    catalog, calendar = COURSE_CATALOG.read(spark, data_dir), ACADEMIC_TERMS.read(spark, data_dir)
-    return standard_rules(catalog, calendar)

@@ -33,7 +33,8 @@ def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Append a stream to a table. The file sink's log hides whatever a failed batch wrote."""
     warehouse.declare(table, rows.schema)
     name, checkpoint = warehouse.name_of(table), warehouse.checkpoint_of(table)
-    _catch_up(rows, checkpoint, lambda writer: writer.toTable(name, format="parquet"))
+    layout = {"format": "parquet", "partitionBy": list(table.partition_by) or None}
+    _catch_up(rows, checkpoint, lambda writer: writer.toTable(name, **layout))
 
 
 def append_to_folder(rows: DataFrame, folder: str, checkpoint: str) -> None:
@@ -60,19 +61,20 @@ def for_each_batch(
     _catch_up(rows, warehouse.checkpoint_of(table), start)
 
 
-def publish_totals(
-    warehouse: Warehouse, table: Table, totals: DataFrame, present: Transform = lambda rows: rows
-) -> None:
-    """After each batch, replace a table by `present` applied to a streaming aggregate.
+def publish_totals(warehouse: Warehouse, table: Table, totals: DataFrame, key: str) -> None:
+    """Keep a table of a streaming aggregate by `key`. A batch brings only the rows that it changed.
 
     There is no watermark: a report may land years after its term and must still count.
     """
-    warehouse.declare(table, present(totals).schema)
+    warehouse.declare(table, totals.schema)
 
-    def store(state: DataFrame, _: int) -> None:
-        warehouse.overwrite(table, present(state))
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            changed = materialize(changed)
+            changed = changed.unionByName(warehouse.read(table).join(changed, key, "anti"))
+        warehouse.replace(table, changed)
 
-    for_each_batch(warehouse, table, totals, store, mode="complete")
+    for_each_batch(warehouse, table, totals, store, mode="update")
 
 
 def merge_into(

@@ -1,9 +1,14 @@
 """The command line, from a folder of workbooks to tables and reports."""
 
+import os
+
 import pytest
 
 from rollbook.cli import available_reports, main
+from rollbook.plans.extract import extract_workbooks
+from rollbook.sources.tables import SHEET_ROWS, WORKBOOK_ARCHIVE
 from tests.compare import assert_rows
+from tests.odd_tables import write_lookups
 from tests.samples import land, report, section, workbook
 
 
@@ -17,7 +22,9 @@ def landing(spark, tmp_path):
 
 def test_run_fills_the_named_database_for_the_chosen_years(spark, landing, tmp_path, capsys):
     options = "--database registrar --years 2000 2010 --top 1 --reconcile".split()
-    main(["run", str(landing), str(tmp_path / "target"), *options])
+    write_lookups(tmp_path)
+    main(["run", str(landing), str(tmp_path / "target"), "--rules", str(tmp_path), *options])
+    assert spark.table("registrar.expectation_batch_metrics").count() == 4
     top = spark.table("registrar.gold_top_1_courses_2000_2010")
     assert_rows(top.select("Course_ID", "total_enrollments"), [("101", 10)])
     assert "silver_enrollment_expectations" in capsys.readouterr().out
@@ -39,6 +46,26 @@ def test_extracted_workbooks_feed_the_reports_and_the_job(spark, landing, tmp_pa
     assert capsys.readouterr().out.count("unreadable") == 1
 
 
+def test_extraction_archives_hidden_empty_and_overwritten_files(spark, tmp_path):
+    landing, data_dir = tmp_path / "fall [final]", str(tmp_path / "data")
+    first, second = (workbook([section(course_id)]) for course_id in ("old", "new"))
+    files = {"_south/_fall é.xlsx": first, "empty.xlsx": b"", "fall.xlsx": first}
+    for name, content in files.items():
+        land(landing, name, content)
+    os.utime(landing / "fall.xlsx", (1000, 1000))
+    extract_workbooks(spark, str(landing), data_dir)
+    land(landing, "fall.xlsx", second)
+    extract_workbooks(spark, str(landing), data_dir)
+
+    def path(name):
+        return f"file:{tmp_path}/fall%20%5Bfinal%5D/{name.replace(' ', '%20')}"
+
+    archived = WORKBOOK_ARCHIVE.read(spark, data_dir).select("source_file_path", "file_bytes")
+    versions = [*files.items(), ("fall.xlsx", second)]
+    assert_rows(archived, [(path(name), content) for name, content in versions])
+    assert_rows(SHEET_ROWS.read(spark, data_dir).select("_c0"), [("old",)] * 2)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -6,7 +6,7 @@ import pytest
 
 from rollbook.plans.queries import bronze_enrollment
 from rollbook.session import default_settings
-from rollbook.sources.folders import materialize, temporary_scratch
+from rollbook.sources.folders import Passes, materialize, temporary_scratch
 from rollbook.sources.reports import read_bronze
 
 
@@ -42,6 +42,14 @@ def test_a_block_frees_only_the_scratch_space_that_it_took(session, tmp_path):
     assert set(tmp_path.rglob("*")) == kept
 
 
+def test_a_loop_keeps_only_its_latest_pass(session, tmp_path):
+    passes, state = Passes(session), session.range(4)
+    for _ in range(3):
+        state = passes.store(lambda rows: materialize(rows).selectExpr("id + 1 AS id"), state)
+    assert sorted(row.id for row in state.collect()) == [3, 4, 5, 6]
+    assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 1
+
+
 def test_defaults_yield_to_the_users_settings_and_are_taken_back(session):
     chosen, open_ = "spark.sql.files.maxPartitionNum", "spark.sql.files.minPartitionNum"
     session.conf.set(chosen, "7")

@@ -3,8 +3,10 @@
 import pytest
 
 from rollbook import Gold, YearWindow
+from rollbook.plans import job, queries
+from rollbook.sources.tables import SHEET_ROWS
 from tests.compare import assert_rows
-from tests.samples import section, silver_of
+from tests.samples import deliver, section, sheet_rows, silver_of
 
 
 def test_the_window_includes_both_ends_and_no_undated_rows(spark):
@@ -47,6 +49,18 @@ def test_ties_go_to_the_smaller_text_and_a_new_title_is_a_new_course(spark):
     )
 
 
+def test_gold_goes_through_bronze_and_is_presented_in_order(spark, tmp_path, monkeypatch):
+    totals = {"fall_2021": 5, "spring_2019": 5, "fall_2019": 5, "fall_2020": 9}
+    rows = [sheet_rows(f"{name}.xlsx", [section(total=total)])[0] for name, total in totals.items()]
+    deliver(tmp_path, SHEET_ROWS, rows)
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "target"))
+    for yearly in (queries.gold_total_ugrad, queries.gold_total_enrollments):
+        assert yearly(spark, str(tmp_path)).collect() == [(2019, 10), (2020, 9), (2021, 5)]
+    terms = queries.gold_top_courses_by_year(spark, str(tmp_path)).select("year", "term").collect()
+    assert terms == [(2020, "Fall"), (2019, "Fall"), (2019, "Spring"), (2021, "Fall")]
+    assert job.open_load(spark, str(tmp_path / "target")).read(job.BRONZE).count() == 4
+
+
 def test_tables_are_named_after_their_parameters():
     gold = Gold(YearWindow(1998, 2013), top=10)
     assert gold.ugrad_table.name == "gold_total_ugrad_1998_2013"

@@ -1,9 +1,11 @@
 """The whole job: first runs, later runs, interrupted runs and full refreshes."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from rollbook.definitions import sql_definition
 from rollbook.layout import PATH
 from rollbook.plans import job, queries
 from rollbook.plans.gold import DEFAULT_GOLD
-from rollbook.plans.status import reconcile_layers, table_summary
+from rollbook.plans.status import reconcile_layers, rule_failures, table_summary
 from rollbook.sources.tables import SHEET_ROWS
 from rollbook.sources.workbooks import stream_workbook_rows
+from rollbook.streaming import gates
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.odd_tables import odd_sheet_rows
 from tests.plain_workbooks import archived_versions, write_sheet_rows
@@ -34,7 +37,7 @@ DEFINITIONS = {
 
 @pytest.fixture
 def landing(tmp_path) -> Path:
-    folder = tmp_path / "landing"
+    folder = tmp_path / "fall [final]"
     land(folder, "north/fall_2015.xlsx", workbook(report(section(), section("102", 5, VUS=None))))
     land(folder, "south side/Report 3.19.24.xlsx", workbook(report(section(total=7)), shared=True))
     land(folder, "south side/notes.txt", b"not a workbook")
@@ -56,7 +59,8 @@ def yearly_totals(warehouse):
 
 
 def appended_files(target):
-    return {file for file in target.glob("*/tables/*/*.parquet") if "gold" not in file.parent.name}
+    layers = ("bronze", "silver")
+    return {file for layer in layers for file in target.glob(f"*/tables/{layer}*/**/*.parquet")}
 
 
 def assert_tables_as_defined(warehouse, data_dir):
@@ -65,7 +69,7 @@ def assert_tables_as_defined(warehouse, data_dir):
         assert_matches_sql(stored, data_dir, sql_definition("plans", name))
 
 
-def test_a_first_run_fills_seven_described_tables(spark, run, landing):
+def test_a_first_run_fills_seven_described_tables(spark, run, landing, capsys):
     warehouse = run()
     assert_rows(
         table_summary(warehouse),
@@ -84,7 +88,10 @@ def test_a_first_run_fills_seven_described_tables(spark, run, landing):
         (table.name, table.comment) for table in DEFINITIONS
     }
     paths = {row[PATH] for row in warehouse.read(job.BRONZE).collect()}
-    assert f"file:{landing}/south%20side/Report%203.19.24.xlsx" in paths
+    assert f"file:{landing.parent}/fall%20%5Bfinal%5D/south%20side/Report%203.19.24.xlsx" in paths
+
+    Gold(YearWindow(2020, 2026)).ugrad_by_year(warehouse.read(job.SILVER)).explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2020", capsys.readouterr().out)
 
 
 def test_later_runs_append_only_new_files_until_a_full_refresh(spark, run, landing, target):
@@ -148,14 +155,60 @@ def test_a_batch_that_fails_halfway_leaves_no_rows_behind(spark, run, target):
     assert yearly_totals(run()) == {2015: 15, 2024: 7}
 
 
-def test_gold_keeps_its_rows_when_its_refresh_fails(run):
+def test_gold_keeps_its_rows_when_its_refresh_fails_while_writing(run):
+    warehouse, table = run(), DEFAULT_GOLD.enrollments_table
+    lost = F.when(F.col("year") == 2024, F.raise_error("task lost")).cast("long")
+    with pytest.raises((PySparkException, Py4JJavaError), match="task lost"):
+        warehouse.replace(table, warehouse.read(table).withColumn("total_enrollments", lost))
+    assert yearly_totals(warehouse) == {2015: 15, 2024: 7}
+    assert yearly_totals(run()) == {2015: 15, 2024: 7}
+
+
+def test_readers_keep_the_last_complete_load_when_a_refresh_fails(
+    spark, run, landing, target, monkeypatch
+):
     warehouse = run()
-    broken = warehouse.read(job.SILVER).withColumn("Total", F.raise_error("task lost").cast("int"))
-    with pytest.raises(PySparkException, match="task lost"):
-        job.refresh_enrollments(warehouse, broken, DEFAULT_GOLD)
+    land(landing, "north/fall_2015.xlsx", workbook(report(section(total=100))))
+    with pytest.raises(FileNotFoundError):
+        run_job(spark, f"{landing} mistyped", str(target), full_refresh=True)
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(job, "refresh_gold")
+        run(full_refresh=True)
+    assert warehouse.read(job.SILVER).count() == 3
+    assert yearly_totals(open_tables(spark, str(target), database="steady")) == {2015: 15, 2024: 7}
+
+
+def test_files_that_the_stream_passes_over_are_reported(run, landing):
+    hidden = ["_2016_fall.xlsx", "_south/fall_2016.xlsx", "north/.fall_2016.xlsx"]
+    for name in hidden:
+        land(landing, name, workbook(report(section())))
+    land(landing, "north/spring_2016.xlsx", b"")
+    with pytest.warns(UserWarning, match="4 landed files were not read"):
+        warehouse = run()
+    folder = f"file:{landing.parent}/fall%20%5Bfinal%5D"
+    reasons = dict.fromkeys(hidden, "hidden_name") | {"north/spring_2016.xlsx": "empty"}
+    assert_rows(
+        warehouse.read(job.SKIPPED).select(PATH, "reason"),
+        [(f"{folder}/{name}", reason) for name, reason in reasons.items()],
+    )
     assert yearly_totals(warehouse) == {2015: 15, 2024: 7}
 
 
+def test_rules_fill_metrics_and_quarantine_once_and_leave_the_tables_alone(run, landing, target):
+    rules = {"large": F.col("Total") > 5, "fall": F.col("term") == "Fall"}
+    run(rules=rules)
+    forget_last_commits(target)
+    land(landing, "north/spring_2015.xlsx", workbook(report(section(total=1))))
+    warehouse = run(rules=rules)
+    assert_rows(
+        rule_failures(warehouse, list(rules)), [(2015, 3, 2, 6, 2, 1, 16), (2024, 1, 1, 7, 0, 1, 7)]
+    )
+    assert_rows(
+        warehouse.read(gates.METRICS),
+        [("large", 2, 1, 0), ("fall", 2, 1, 0), ("large", 0, 1, 1), ("fall", 0, 1, 1)],
+    )
+
+
 def test_several_gold_layers_may_share_a_window(run):
     layers = [Gold(top=1), Gold(top=2), Gold(YearWindow(2020, 2030))]
     warehouse = run(gold=layers)

@@ -34,9 +34,12 @@ def test_a_salted_lookup_equals_a_plain_join(cluster, how):
     assert_rows(lookup_join(rows, lookup, ["key"], how), expected)
 
 
-def test_identical_hot_rows_are_spread_over_tasks(cluster):
+@pytest.mark.parametrize("arrival", ["identical rows", "in one partition"])
+def test_hot_rows_are_spread_over_tasks(cluster, arrival):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id")
-    joined = lookup_join(cluster.range(0, 8000, 1, 8).select(key), cluster.range(8000), ["id"])
+    rows = cluster.range(0, 8000, 1, 8).select(key, F.col("id").alias("number"))
+    rows = rows.drop("number") if arrival == "identical rows" else rows.repartition("id")
+    joined = lookup_join(rows, cluster.range(8000), ["id"])
     per_task = Counter(joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 8000
     assert max(per_task.values()) < 3000
@@ -183,3 +186,11 @@ def test_nearby_spellings_equal_a_comparison_of_all_pairs(cluster):
         with_commonest_nearby(rows.withColumn("form", F.col("name")), ["scope"]).drop("form"),
         [(scope, name, uses, *commonest(scope, name)) for scope, name, uses in names],
     )
+
+
+def test_very_long_names_one_edit_apart_are_matched(spark):
+    """At a quadratic cost, these two would take many minutes."""
+    long = "".join(Random(6).choices("abcé", k=128_000))
+    names = frame(spark, "name string, uses long", [(long, 5), (long[:99_999] + long[100_000:], 1)])
+    nearby = with_commonest_nearby(names.withColumn("form", F.col("name")), [])
+    assert_rows(nearby.select("uses", "nearby_uses"), [(5, 5), (1, 5)])

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from rollbook import Gold
+from rollbook import Gold, YearWindow
 from rollbook.layout import SILVER_COLUMNS
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.layers import to_audit
 from rollbook.quality import queries as quality
 from rollbook.sources.folders import materialize
-from rollbook.sources.reports import read_bronze, read_silver
+from rollbook.sources.reports import read_bronze, read_current, read_silver
 from rollbook.sources.tables import COURSE_CATALOG
 
 
@@ -49,6 +49,11 @@ def test_the_breakdown_neither_sorts_courses_nor_shuffles_rows(stored_silver, pl
     assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
 
 
+def test_current_rows_drop_other_years_before_their_join(cluster, odd_dir, plan_of):
+    plan = plan_of(read_current(cluster, str(odd_dir), ["Total"], YearWindow(2020, 2021)))
+    assert re.search(r"(?s)SortMergeJoin.*Exchange.*Filter[^\n]*>= 2020", plan)
+
+
 def test_file_facts_read_only_the_path(spark, odd_dir, plan_of):
     plan = plan_of(quality.report_file_facts(spark, str(odd_dir)))
     assert "ReadSchema: struct<source_file_path:string>" in plan

@@ -1,6 +1,6 @@
 """The streaming jobs give the same tables however their input is split, and after any crash."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +11,14 @@ from rollbook.definitions import sql_definition
 from rollbook.layout import BRONZE_COLUMNS, PATH
 from rollbook.operators.expectations import Known, rule_metrics, with_failed_rules
 from rollbook.operators.layers import to_bronze, to_silver
-from rollbook.sources.tables import COURSE_CATALOG, SHEET_ROWS, WORKBOOK_ARCHIVE
-from rollbook.streaming import queries
+from rollbook.sources.tables import (
+    ACADEMIC_TERMS,
+    ACADEMIC_UNITS,
+    COURSE_CATALOG,
+    SHEET_ROWS,
+    WORKBOOK_ARCHIVE,
+)
+from rollbook.streaming import gates, queries, sinks
 from rollbook.streaming.merges import current_sections, upsert_sections
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import odd_sheet_rows, write_lookups
@@ -85,14 +91,14 @@ def test_the_live_list_reads_all_sums_only_after_a_leader_has_lost(catch_up, tmp
 
 def test_a_merge_that_dies_while_publishing_loses_no_row(catch_up, tmp_path, target, monkeypatch):
     def lose_the_partition(*_):
-        for file in target.glob("tables/current_sections/year=2020/*/*.parquet"):
+        for file in target.glob("tables/current_sections/year=2020/*/*/*.parquet"):
             file.unlink()
         raise OSError("power cut")
 
     old = sheet_rows("fall_2020.xlsx", [section("a", 1), section("b", 2)])
     deliver(tmp_path, SHEET_ROWS, old + sheet_rows("fall_2019.xlsx", [section("c", 3)]))
     catch_up(queries.current_section_upsert)
-    untouched = list(target.glob("tables/current_sections/year=2019/*/*.parquet"))
+    untouched = list(target.glob("tables/current_sections/year=2019/*/*/*.parquet"))
 
     deliver(tmp_path, SHEET_ROWS, sheet_rows("fall_2020_v2.xlsx", [section("a", 9)]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
@@ -104,6 +110,36 @@ def test_a_merge_that_dies_while_publishing_loses_no_row(catch_up, tmp_path, tar
     assert untouched and all(file.exists() for file in untouched)
 
 
+def test_a_late_report_leaves_other_schools_files_untouched(catch_up, tmp_path, target):
+    def stored_after(*paths):
+        deliver(tmp_path, SHEET_ROWS, [sheet_rows(path, [section()])[0] for path in paths])
+        assert catch_up(queries.current_section_upsert).count() == 6
+        return set(target.glob("tables/current_sections/**/*.parquet"))
+
+    before = stored_after(*(f"{school}/fall_2020.xlsx" for school in "abcdef"))
+    replaced = before - stored_after("a/fall_2020_v2.xlsx")
+    assert len(before) > 3 and len({file.parent for file in replaced}) == 1
+
+
+def test_a_new_file_recomputes_only_its_week(catch_up, tmp_path, monkeypatch):
+    def weeks_after(*days):
+        rows = [sheet_rows(f"{day}.xlsx", [section()], LANDED + timedelta(day))[0] for day in days]
+        deliver(tmp_path, SHEET_ROWS, rows)
+        weeks = sorted(catch_up(queries.stream_weekly_quality).collect())
+        return [week.file_count for week in weeks]
+
+    def watched(changed):
+        stored = materialize(changed)
+        emitted.extend(week.week_start for week in stored.collect())
+        return stored
+
+    assert weeks_after(0, 7, 14) == [1, 1, 1]
+    emitted, materialize = [], sinks.materialize
+    monkeypatch.setattr(sinks, "materialize", watched)
+    assert weeks_after(6) == [2, 1, 1]
+    assert emitted == [LANDED.date()]
+
+
 def test_only_a_newer_readable_version_replaces_a_workbook(catch_up, tmp_path, target):
     def courses_after(*versions):
         rows = [(path, LANDED + timedelta(day), len(data), data) for path, day, data in versions]
@@ -144,6 +180,29 @@ def test_a_retry_under_a_changed_catalog_leaves_a_row_in_one_table(catch_up, tmp
     assert_rows(destinations(), [("accepted", "")])
 
 
+def test_an_interrupted_replay_leaves_each_row_in_one_table(catch_up, tmp_path, monkeypatch):
+    def die_between_the_tables(warehouse, table, rows, batch_id):
+        append_batch(warehouse, table, rows, batch_id)
+        if table == gates.ACCEPTED and batch_id < 0:
+            raise OSError("power cut")
+
+    gap = section(Course_Name=None, Course_Department="Unknown")
+    rows = sheet_rows("3.1.21.xlsx", [gap, section(Course_Department=None, VUS=None)])
+    deliver(tmp_path, SHEET_ROWS, [*rows, rows[0], *sheet_rows("spring_2021.xlsx", [section()])])
+    deliver(tmp_path, COURSE_CATALOG, [("101", None, "HIST 1", 1, None)])
+    deliver(tmp_path, ACADEMIC_UNITS, [(1, "Arts", None)])
+    deliver(tmp_path, ACADEMIC_TERMS, [(1, 2021, "Spring", date(2021, 1, 1), date(2021, 6, 1))])
+    append_batch = Warehouse.append_batch
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Warehouse, "append_batch", die_between_the_tables)
+        catch_up(queries.quarantine_replay)
+
+    outcomes = catch_up(queries.quarantine_replay).drop(PATH, "Course_ID", "year", "Total")
+    accepted = (1, "HIST 1", "Unknown", "Spring", "complete,known_term", "", "accepted")
+    kept = (2, "NAME 101", "Arts", "Spring", "complete,known_term", "complete", "quarantine")
+    assert_rows(outcomes, [accepted, accepted, kept])
+
+
 @pytest.mark.parametrize("session", ["spark", "cluster"])
 def test_own_rules_fail_on_null_and_never_repeat_a_row(request, session):
     spark = request.getfixturevalue(session)

@@ -28,6 +28,7 @@ UNREADABLE = {
     "no worksheet": workbook_from_xml({}),
     "broken XML": workbook_from_xml({"sheet1": '<row><c r="A1"><v>1</v></c></row><row>'}),
     "unlisted string": workbook_from_xml({"sheet1": '<row><c t="s"><v>3</v></c></row>'}),
+    "negative index": workbook_from_xml({"a": '<row><c t="s"><v>-1</v></c></row>'}, ["<t>x</t>"]),
     "impossible row": workbook_from_xml({"sheet1": f'<row r="{2**31}"><c><v>1</v></c></row>'}),
 }
 
@@ -57,6 +58,8 @@ def test_any_grid_of_text_survives_a_round_trip(rows, shared):
         ('<c t="s"><v>0</v></c>', "bold and plain"),
         ('<c t="inlineStr"><is><t>東</t><rPh><t>ひがし</t></rPh></is></c>', "東"),
         ('<c t="inlineStr"><is><t>a_x000D_b_x005F_x000D_</t></is></c>', "a\rb_x000D_"),
+        ('<c t="inlineStr"><is><t>a_x00E9_b_x0141_c</t></is></c>', "aébŁc"),
+        ('<c t="inlineStr"><is><t>_xD83D__xDE00_ _xD83D_</t></is></c>', "😀 \ufffd"),
         ('<c t="inlineStr"><is><t/></is></c>', ""),
         ('<c s="3"/>', None),
         ('<c t="s"/>', None),
@@ -121,8 +124,14 @@ def test_a_backfill_keeps_any_path_and_reads_only_its_first_version(spark, tmp_p
     target = str(tmp_path / "target")
     assert_rows(bronze_from_workbooks(spark, data_dir, target).select(PATH), zip(paths))
 
+    def restored():
+        return {(file, file.stat().st_mtime_ns) for file in tmp_path.rglob("*-workbook")}
+
+    before = restored()
     archive(tmp_path, ("later", 9, GOOD))
     assert_rows(bronze_from_workbooks(spark, data_dir, target).select(PATH), zip([*paths, "later"]))
+    assert len(restored() - before) == 1
+    assert len(list(tmp_path.glob("target/landing/restored/*"))) > len(paths) / 2
 
 
 def test_the_grid_of_the_sample_archive_equals_a_plain_reading(spark, sample_dir):
