@@ -8,12 +8,24 @@ from pyspark.sql import functions as F
 from rollbook.functions.cells import read_count
 from rollbook.functions.logic import all_of
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow, has_period
-from rollbook.layout import CELL_COLUMNS, GRID_COLUMNS, HEADINGS, PATH, ROW_KEY, TEXT_COLUMNS
+from rollbook.layout import (
+    CELL_COLUMNS,
+    GRID_COLUMNS,
+    HEADINGS,
+    PATH,
+    ROW_KEY,
+    SECTION_KEY,
+    SERIES_KEY,
+    TEXT_COLUMNS,
+)
 from rollbook.operators.expectations import VALID_COUNTS
-from rollbook.operators.files import latest_snapshots
+from rollbook.operators.files import LANDING_ORDER, report_files
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.layers import to_bronze, with_file_facts
+from rollbook.quality.deliveries import duplicate_files
+from rollbook.quality.lookups import resolve_stamped_terms
 from rollbook.quality.sheets import is_header
+from rollbook.sources.folders import materialize
 
 
 def moved_columns(sheet_rows: DataFrame) -> DataFrame:
@@ -47,6 +59,7 @@ def realigned_rows(sheet_rows: DataFrame) -> DataFrame:
 
 def correction_bridge(
     sheet_rows: DataFrame,
+    calendar: DataFrame,
     window: YearWindow = REPORTING_YEARS,
     valid_counts: tuple[int, int] = VALID_COUNTS,
 ) -> DataFrame:
@@ -54,7 +67,10 @@ def correction_bridge(
 
     The steps apply from left to right, so no enrollment is taken off twice: read moved columns by
     their heading, leave out subtotals and notes, then counts outside the valid range, then the
-    repeats of retried extractions, then reports that a later one of the same term supersedes.
+    repeats of retried extractions, then further listings of a section in one report, then copies
+    of a report, then reports that a later one of the same term supersedes. A report that is named
+    by a date belongs to the term that `calendar` has on that day. `of_unknown_term` is the part of
+    the corrected total whose term cannot be told, and which may therefore still hold older reports.
     """
     total = F.zeroifnull(read_count(F.col("Total")))
     bronze = with_file_facts(to_bronze(sheet_rows)).filter(window.covers())
@@ -70,31 +86,60 @@ def correction_bridge(
         "implausible_counts": F.sum(plausible),
         "retried_rows": F.max(plausible),
     }
+    listings = rows.groupBy(*ROW_KEY, *SECTION_KEY).agg(
+        *(amount.alias(step) for step, amount in remaining.items())
+    )
+    # Without a section code, nothing shows that two rows are the same section.
+    uncoded_row = F.when(F.isnull("Course_Section_Code"), F.col("sheet_row"))
+    plausible_row = F.when(F.isnotnull("retried_rows"), F.col("sheet_row"))
+    first_listing = F.min_by("retried_rows", plausible_row)
+    sums = [F.sum(step).alias(step) for step in remaining]
     files = (
-        rows.groupBy(*ROW_KEY)
-        .agg(*(amount.alias(step) for step, amount in remaining.items()))
+        listings.groupBy(PATH, *SECTION_KEY, uncoded_row)
+        .agg(*sums, first_listing.alias("size"))
         .groupBy(PATH)
-        .agg(*(F.sum(step).alias(step) for step in remaining))
+        .agg(*sums, F.sum("size").alias("repeated_sections"))
     )
-    latest = latest_snapshots(sheet_rows, window).select(PATH, F.lit(True).alias("is_latest"))
-    current = F.when(F.col("is_latest") | ~has_period(), F.col("retried_rows"))
+    judged = files.join(_standing_of_files(sheet_rows, calendar, window), PATH, "left")
+    left = {
+        "copied_reports": F.when(F.isnotnull("standing"), F.col("repeated_sections")),
+        "superseded_reports": F.when(F.col("standing") != "superseded", F.col("repeated_sections")),
+    }
 
-    def after(step: str) -> Column:
+    def after(step: str | Column) -> Column:
         return F.coalesce(F.sum(step), F.lit(0))
 
-    steps = [*remaining, "superseded_reports"]
+    steps = [*remaining, "repeated_sections", *left]
+    unplaced = F.when(F.col("standing") == "no_term", F.col(steps[-1]))
     return (
-        with_file_facts(files.join(latest, PATH, "left"))
-        .withColumn(steps[-1], current)
+        with_file_facts(judged.withColumns(left))
         .groupBy("year")
         .agg(
             after(steps[0]).alias(steps[0]),
             *((after(step) - after(earlier)).alias(step) for earlier, step in pairwise(steps)),
             after(steps[-1]).alias("corrected_enrollments"),
+            after(unplaced).alias("of_unknown_term"),
         )
     )
 
 
+def _standing_of_files(sheet_rows: DataFrame, calendar: DataFrame, window: YearWindow) -> DataFrame:
+    """'latest', 'superseded' or 'no_term' for each file of the window that is not a copy."""
+    counted = with_file_facts(sheet_rows).filter(window.covers()).select(*sheet_rows.columns)
+    loaded = report_files(counted).filter(F.col("silver_rows") > 0)
+    originals = materialize(loaded.join(duplicate_files(counted), PATH, "anti"))
+    placed = originals.join(resolve_stamped_terms(originals, calendar), PATH, "left").withColumns(
+        {"year": F.coalesce("resolved_year", "year"), "term": F.coalesce("resolved_term", "term")}
+    )
+    last = placed.groupBy(*SERIES_KEY).agg(F.max_by(PATH, F.struct(*LANDING_ORDER)).alias("last"))
+    standing = (
+        F.when(~has_period(), "no_term")
+        .when(F.col(PATH) == F.col("last"), "latest")
+        .otherwise("superseded")
+    )
+    return lookup_join(placed, last, SERIES_KEY).select(PATH, standing.alias("standing"))
+
+
 def _realign(bronze: DataFrame) -> DataFrame:
     def cell(position: int, name: str) -> Column:
         moved = F.get(F.array(*CELL_COLUMNS), F.get("places", position))

@@ -53,7 +53,8 @@ def gold_correction_bridge(
     spark: SparkSession, data_dir: str, window: YearWindow = REPORTING_YEARS
 ) -> DataFrame:
     """How far each year's gold total is from a count of real sections, and for which causes."""
-    return corrections.correction_bridge(SHEET_ROWS.read(spark, data_dir), window)
+    calendar = ACADEMIC_TERMS.read(spark, data_dir)
+    return corrections.correction_bridge(SHEET_ROWS.read(spark, data_dir), calendar, window)
 
 
 def realigned_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ Rows are summed per course and period first, so a window over a course holds one
 however many sections the course has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.cells import read_count
 from rollbook.functions.logic import ratio
 from rollbook.functions.periods import (
     REPORTING_YEARS,
@@ -15,7 +16,14 @@ from rollbook.functions.periods import (
     period_number,
     year_before,
 )
-from rollbook.layout import COURSE_KEY, NO_YEAR, SERIES_KEY
+from rollbook.layout import (
+    CELL_COLUMNS,
+    COURSE_KEY,
+    GRID_COLUMNS,
+    NO_YEAR,
+    SERIES_KEY,
+    STUDENT_CATEGORIES,
+)
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordering import top_per_group
 from rollbook.plans.gold import largest_first
@@ -157,17 +165,36 @@ def description_history(silver: DataFrame) -> DataFrame:
     )
 
 
+def known_students() -> Column:
+    """The students of a sheet row: its Total, or else the sum of its categories; null if unknown.
+
+    Silver's 0 for a missing or unreadable count would make any course look small, as would a
+    negative one.
+    """
+
+    def count(name: str) -> Column:
+        value = read_count(F.col(GRID_COLUMNS[CELL_COLUMNS.index(name)])).cast("bigint")
+        return F.when(value >= 0, value)
+
+    return F.coalesce(count("Total"), sum(map(count, STUDENT_CATEGORIES)))
+
+
 def small_streaks(sections: DataFrame, small_below: int = 5, min_offerings: int = 3) -> DataFrame:
     """The stretches in which a school's course drew few students every time that it was offered.
 
-    Terms without the course do not end a stretch. It is ongoing if no larger term has followed.
+    Terms without the course do not end a stretch, nor do those that look small but have a section
+    whose `students` are unknown. A stretch is ongoing if no larger term has followed.
     """
     course, period = ("folder", "Course_ID"), period_number()
     is_small = F.col("enrollments") < small_below
     latest_first = Window.partitionBy(*course).orderBy(period.desc())
     return (
         sections.groupBy(*course, "year", "term")
-        .agg(F.sum("Total").alias("enrollments"))
+        .agg(
+            F.sum("students").alias("enrollments"),
+            F.every(F.isnotnull("students")).alias("known"),
+        )
+        .filter(F.col("known") | ~is_small)
         .withColumn("larger_terms_since", F.count_if(~is_small).over(latest_first))
         .filter(is_small)
         .groupBy(*course, "larger_terms_since")

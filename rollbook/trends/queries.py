@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.periods import REPORTING_YEARS, YearWindow
 from rollbook.layout import SECTION_KEY
+from rollbook.operators.files import current_rows
 from rollbook.sources.reports import read_bronze, read_current, read_silver
 from rollbook.sources.tables import SHEET_ROWS
 from rollbook.sources.warehouse import Table, Warehouse
@@ -99,7 +100,8 @@ def persistently_small_courses(
     spark: SparkSession, data_dir: str, window: YearWindow = REPORTING_YEARS
 ) -> DataFrame:
     """The courses that had fewer than five students in three or more offerings in a row."""
-    return courses.small_streaks(read_current(spark, data_dir, ["Course_ID", "Total"], window))
+    sheet_rows = SHEET_ROWS.read(spark, data_dir).withColumn("students", courses.known_students())
+    return courses.small_streaks(current_rows(sheet_rows, ["Course_ID", "students"], window))
 
 
 def course_descriptor_history(

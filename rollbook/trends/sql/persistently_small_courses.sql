@@ -1,8 +1,20 @@
-WITH offerings AS (
-    SELECT folder, Course_ID, year, term, sum(Total) AS size, size < 5 AS is_small,
+WITH counts AS (
+    SELECT DISTINCT source_file_path, sheet_row, TRY_CAST(regexp_extract(
+        COLUMNS('^(UGrad|Grad|NonDegree|XReg|VUS|Employee|Total)$'),
+        '^[ \t\r\n]*(\+?\d+|-0+)(\.\d*)?[ \t\r\n]*$', 1) AS INTEGER)::BIGINT
+    FROM bronze
+),
+sizes AS (
+    SELECT source_file_path, sheet_row,
+           coalesce(Total, UGrad + Grad + NonDegree + XReg + VUS + Employee) AS students
+    FROM counts
+),
+offerings AS (
+    SELECT folder, Course_ID, year, term, sum(students) AS size, size < 5 AS is_small,
            2 * year + (term = 'Fall')::INTEGER AS period
-    FROM current_rows
+    FROM current_rows JOIN sizes USING (source_file_path, sheet_row)
     GROUP BY folder, Course_ID, year, term
+    HAVING count(students) = count(*) OR size >= 5
 ),
 numbered AS (
     SELECT *,

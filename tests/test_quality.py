@@ -9,7 +9,7 @@ from rollbook.definitions import over_layers
 from rollbook.layout import FLAG, HEADINGS, PATH
 from rollbook.quality import queries
 from rollbook.quality.rows import review_sample
-from rollbook.sources.tables import SHEET_ROWS
+from rollbook.sources.tables import ACADEMIC_TERMS, SHEET_ROWS
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.samples import LANDED, deliver, report, section, sheet_rows, silver_of
 
@@ -30,6 +30,7 @@ def deliveries(spark, tmp_path):
         *sheet_rows("south/export.xlsx", report(section(), stated_total=10)),
     ]
     deliver(tmp_path, SHEET_ROWS, rows)
+    deliver(tmp_path, ACADEMIC_TERMS, [])
     return str(tmp_path)
 
 
@@ -41,8 +42,11 @@ def test_the_bridge_names_each_cause_once(spark, deliveries):
         "subtotals_and_notes": -300,
         "implausible_counts": -9999,
         "retried_rows": -20,
+        "repeated_sections": 0,
+        "copied_reports": 0,
         "superseded_reports": -10,
         "corrected_enrollments": 24,
+        "of_unknown_term": 0,
     }
 
 
