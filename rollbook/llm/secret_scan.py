@@ -32,8 +32,8 @@ class Rule:
 
     Every match of `pattern` must begin with one of the lower-case ASCII `keywords`, in any case.
     A format without a keyword gives its `alphabet` instead, and is tried where `min_length` such
-    characters stand in a row. The secret is the match's `group`. It is dropped if it is shorter
-    than `min_length` or fails `is_valid`, and the search goes on after the match either way.
+    characters stand in a row. A match is dropped if its `group`, the secret itself, is shorter
+    than `min_length` or fails `is_valid`, and the search goes on after it either way.
     """
 
     kind: str
@@ -99,19 +99,19 @@ class Scanner:
             self._automaton.add_word(keyword, (len(keyword), owners))
         self._automaton.make_automaton()
 
-    def spans(self, text: str) -> list[Span]:
-        """The kind, start and end of each secret, by start and then in the order of the rules."""
-        found = [
-            (start, number, end)
-            for number, hits in self._hits(text).items()
-            for start, end in self._confirmed(number, text, sorted(hits))
-        ]
+    def spans(self, text: str, secrets_only: bool = False) -> list[Span]:
+        """The kind, start and end of each match, by start and then in the order of the rules."""
+        found = []
+        for number, hits in self._hits(text).items():
+            group = self._rules[number].group if secrets_only else 0
+            matches = self._confirmed(number, text, sorted(hits))
+            found += [(match.start(group), number, match.end(group)) for match in matches]
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def redact(self, text: str, placeholder: str) -> str | None:
         """The text with a placeholder for each stretch of secrets; None if it has none."""
         parts, copied = [], 0
-        for _, start, end in self.spans(text):
+        for _, start, end in self.spans(text, secrets_only=True):
             if start >= copied:
                 parts += [text[copied:start], placeholder]
             copied = max(copied, end)
@@ -134,20 +134,20 @@ class Scanner:
                 start = flags.find(run, flags.index(0, start))
         return hits
 
-    def _confirmed(self, number: int, text: str, hits: list[int]) -> Iterator[tuple[int, int]]:
+    def _confirmed(self, number: int, text: str, hits: list[int]) -> Iterator[re.Match]:
         rule, searched = self._rules[number], 0
         for hit in hits:
             if hit >= searched and (match := self._patterns[number].match(text, hit)):
                 searched, secret = match.end(), match[rule.group]
                 if len(secret) >= rule.min_length and rule.is_valid(secret):
-                    yield match.span(rule.group)
+                    yield match
 
 
 def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and exclusive `end`, in code points, of each in `text`.
 
-    Spans of one kind are leftmost and do not overlap; those of different kinds may. The span of an
-    assignment is its value. Texts are scanned whole, and null or empty ones give an empty list.
+    Spans of one kind are leftmost and do not overlap; those of different kinds may. An assignment
+    spans its keyword and value. Texts are scanned whole, and null or empty ones give an empty list.
     All rows and columns stay, repeated or null, but an earlier column `secrets` is replaced.
     """
 
@@ -165,6 +165,7 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with `placeholder` for what `find_secrets` finds in `text`.
 
+    Of an assignment only the value is replaced, and overlapping secrets share one placeholder.
     Texts without a secret, null ones included, stay as they are and are not sent back from Python.
     """
 

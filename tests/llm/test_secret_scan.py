@@ -29,11 +29,16 @@ def plain_spans(text):
     keywords = "password|passwd|secret|token|api_?key"
     assign = rf"""({keywords})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
-        ("assign", [match.span(2) for match in re.finditer(assign, text, re.I | re.A)], 8),
-        ("access", [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)], 16),
-        ("hex", [match.span() for match in re.finditer("[0-9a-f]+", text)], 32),
+        ("assign", re.finditer(assign, text, re.IGNORECASE | re.ASCII), 2, 8),
+        ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 16),
+        ("hex", re.finditer("[0-9a-f]+", text), 0, 32),
+    ]
+    spans = [
+        (kind, *match.span())
+        for kind, matches, group, least in kinds
+        for match in matches
+        if len(match[group]) >= least
     ]
-    spans = [(kind, a, b) for kind, found, least in kinds for a, b in found if b - a >= least]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -94,7 +99,7 @@ def test_findings_count_code_points_to_the_end_of_a_long_text(spark, tmp_path):
     with_clutter(texts_frame(spark, rows), "secrets", "spans").write.parquet(
         str(tmp_path / "documents.parquet")
     )
-    base = f"assign:{far + 7}:{far + 39},hex:{far + 7}:{far + 39}"
+    base = f"assign:{far}:{far + 39},hex:{far + 7}:{far + 39}"
     spans = f"{base},github:{far + 40}:{far + 80}"
     found = (None, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), spans)
     clean = [(doc_id, 0, 0, 0, hashlib.sha256().hexdigest(), "") for doc_id in (1, 2)]
