@@ -2,8 +2,8 @@
 
 On one page a long disclaimer may outweigh a short article, but a site keeps its articles in the
 same place. So every page scores its containers and votes for the path of its best one, made of
-tags and class names without numbers. Votes are counted per host, and the pages are then read again
-with their host's winning paths. Only votes are shuffled as long as the winners fit a broadcast.
+tags and class names without serial numbers. Votes are counted per host, and the pages are then read
+again with their host's winning paths. Only votes are shuffled while the winners fit a broadcast.
 """
 
 from collections import Counter

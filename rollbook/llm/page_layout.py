@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from string import digits
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"""
@@ -15,9 +16,11 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_NAME_PART = re.compile("[A-Za-z0-9]+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_DIGITS = re.compile(r"\d+")
+# Short numbers in a name, as in `col-8`, belong to the layout; longer ones to the page.
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 
 # HTML's elements by the part they play here.
 _RAW_TEXT_END = {
@@ -67,7 +70,7 @@ class Element:
     """An element with its `step`, the tag and class names without what varies between pages."""
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
-        self.tag, self.parent, self.step = tag, parent, tag
+        self.tag, self.parent, self.step, self.classes = tag, parent, tag, []
         self.block = parent.block if tag in _INLINE else self
         self.is_furniture, self.may_wrap = tag in _FURNITURE_TAGS, False
         self.in_code = tag in ("pre", "code") or parent is not None and parent.in_code
@@ -81,9 +84,10 @@ class Element:
 
     def _read_attributes(self, source: str) -> None:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-        names = [n for n in values.get("class", "").split() if not n.startswith(_DESCRIPTIVE)]
+        self.classes = values.get("class", "").split()
+        names = [name for name in self.classes if not name.startswith(_DESCRIPTIVE)]
         names += values.get("id", "").split()
-        self.step = ".".join([self.tag, *sorted({_DIGITS.sub("#", name) for name in names})])
+        self.step = ".".join([self.tag, *sorted({_SERIAL_NUMBER.sub("#", name) for name in names})])
         self.is_furniture |= (
             "hidden" in values
             or values.get("aria-hidden") == "true"
@@ -91,10 +95,16 @@ class Element:
             or bool(_HIDING_STYLE.search(values.get("style", "")))
         )
         if not (self.is_furniture or self.in_code or self.tag == "main" or self.tag in _HEADINGS):
-            words = map(str.lower, _NAME_WORD.findall(" ".join(names)))
-            self.may_wrap = self.tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
+            self.may_wrap = self.tag == "form" or not _FURNITURE_WORDS.isdisjoint(_words(names))
             self.is_furniture = self.may_wrap
 
+    def continues_in(self, other: "Element") -> bool:
+        """An article may be split over like siblings; a bare tag is too little to go by."""
+        if self.tag == "article" or not (self.classes or self.tag == "section"):
+            return False
+        is_like = other.outer is self.outer and other.classes == self.classes
+        return is_like and not other.is_furniture
+
     @property
     def outer(self) -> "Element":
         return self.parent.block
@@ -132,10 +142,8 @@ class Page:
     def main_text(self, paths: list[str]) -> str:
         """The blocks under the first of `paths` that the page has, or else under its own best."""
         matches = next(filter(None, map(self._find, paths)), None) or [self._best()]
-        best = max(matches, key=lambda element: element.merit)
-        # An article may be split over like siblings; bare tags say too little to call them alike.
-        is_split = best.tag == "section" or best.tag not in ("article", best.step)
-        inside = {match for match in matches if is_split and match.outer is best.outer} | {best}
+        best = max(matches, key=lambda element: (not element.is_furniture, element.merit))
+        inside = {best, *filter(best.continues_in, matches)}
         titled = inside - {self._root}
         for element in self._elements[1:]:
             if element.outer in inside and not element.is_furniture:
@@ -245,6 +253,13 @@ class Page:
         self._pending.clear()
 
 
+def _words(names: list[str]) -> Iterator[str]:
+    """The words in class names and ids. A generated name such as `c3ad9f` has none."""
+    for part in _NAME_PART.findall(" ".join(names)):
+        if part.rstrip(digits).isalpha():
+            yield from map(str.lower, _NAME_WORD.findall(part))
+
+
 def _tokens(html: str) -> Iterator[tuple[str, bool, str | None, str]]:
     """Each tag with the text before it. The content of scripts and the like is passed over."""
     position = 0
