@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.folders import materialize
+from rollbook.operators.graphs import are_stars
+from rollbook.sources.folders import Passes
 
 LINKS = "high long, low long"
 _LINKS_IN_MEMORY = 1_000_000
@@ -22,14 +23,13 @@ _LINKS_IN_MEMORY = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links between the ids `high` and `low` into one link from each id to the smallest id
     that it can reach. Those smallest ids get no row of their own."""
-    while True:
-        dealt = links.mapInArrow(_contract, LINKS).repartition("high").sortWithinPartitions("high")
-        links = materialize(dealt.mapInArrow(_contract, LINKS))
-        if _are_stars(links):
-            return links
+    passes = Passes(links.sparkSession)
+    links = passes.store(_contracted, links)
+    while not are_stars(links):
         lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-        handed_over = links.join(lowest, "low", "left")
-        links = handed_over.select("high", F.coalesce("lowest", "low").alias("low"))
+        handed_over = links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low"))
+        links = passes.store(_contracted, handed_over.toDF("high", "low"))
+    return links
 
 
 def merge_groups(smallest: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -41,6 +41,11 @@ def merge_groups(smallest: np.ndarray, left: np.ndarray, right: np.ndarray) -> N
             smallest[:] = jumped
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    dealt = links.mapInArrow(_contract, LINKS).repartition("high").sortWithinPartitions("high")
+    return dealt.mapInArrow(_contract, LINKS)
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = [np.empty((2, 0), np.int64)]
     for batch in batches:
@@ -60,10 +65,3 @@ def _stars(links: np.ndarray) -> np.ndarray:
     merge_groups(smallest, *positions.reshape(2, -1))
     stars = np.stack([ids, ids[smallest]])
     return stars[:, stars[0] != stars[1]]
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every id with a link to a smaller one has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "id"))
-    ids = ends.groupBy("id").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return ids.filter("is_high = 1 AND links > 1").isEmpty()

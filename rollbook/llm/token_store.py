@@ -14,11 +14,9 @@ to the store. The index is committed last, so lost or repeated tasks cannot spoi
 """
 
 import hashlib
-import re
 import struct
 from collections.abc import Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -35,7 +33,14 @@ from rollbook.llm.sampling import bounded_sample
 from rollbook.llm.texts import ids_and_texts
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordering import with_total_before
-from rollbook.sources.folders import literal_pattern, make_folder, matching_paths, materialize
+from rollbook.sources.folders import (
+    arrow_uri,
+    existing_path,
+    literal_pattern,
+    make_folder,
+    matching_paths,
+    materialize,
+)
 
 _MAGIC = b"RBTOKEN1"
 _HEADER = "<8sB32s"
@@ -72,7 +77,7 @@ def write_token_store(
     header = struct.pack(_HEADER, _MAGIC, id_type.itemsize, hashlib.sha256(dictionary).digest())
 
     make_folder(spark, f"{folder}/shards")
-    uri = _arrow_uri(make_folder(spark, folder))
+    uri = arrow_uri(make_folder(spark, folder))
     files, root = FileSystem.from_uri(uri)
     with files.open_output_stream(f"{root}/{_DICTIONARY}", compression=None) as output:
         output.write(dictionary)
@@ -124,8 +129,7 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
     on a damaged frame, and on a shard that was written with another dictionary.
     """
     index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{literal_pattern(folder)}/index")
-    [dictionary_path] = matching_paths(spark, folder, _DICTIONARY)
-    uri = _arrow_uri(dictionary_path.rpartition("/")[0])
+    uri = arrow_uri(existing_path(spark, folder))
 
     def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ShardReader(uri)
@@ -198,8 +202,3 @@ def _adjacent_entries(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for low, high in pairwise([0, *cuts.tolist(), len(entries)]):
         if low < high:
             yield entries.slice(low, high - low)
-
-
-def _arrow_uri(hadoop_path: str) -> str:
-    """Arrow wants a path URL-encoded, and knows Hadoop's scheme for S3 under another name."""
-    return re.sub("^s3a:", "s3:", quote(hadoop_path, safe="/:@"))
