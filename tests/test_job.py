@@ -258,3 +258,13 @@ def test_a_rehearsed_refresh_compares_first_and_last_versions(spark, sample_dir,
             for year in before | after
         ],
     )
+
+
+def test_a_backfill_with_the_standard_rules_agrees_with_its_own_tables(spark, data_root, target):
+    data_dir = str(data_root / "sf0.001")
+    years = queries.enrollment_run_with_expectations(spark, data_dir, str(target)).toPandas()
+    warehouse = job.open_load(spark, str(target))
+    assert years.failed_complete.sum() == warehouse.read(job.AUDIT).count() > 0
+    for rule, passed, failed, _ in warehouse.read(gates.METRICS).collect():
+        assert (years[f"failed_{rule}"].sum(), years.silver_rows.sum()) == (failed, passed + failed)
+    assert (years.gold_total.notna() == years.year.between(2014, 2026)).all()
