@@ -124,5 +124,5 @@ def gate_decisions(warehouse: Warehouse) -> DataFrame:
         {"destination": F.lit("accepted"), FAILED_RULES: F.lit("")}
     )
     rejected = warehouse.read(QUARANTINE).withColumn("destination", F.lit("quarantine"))
-    decided = accepted.unionByName(rejected)
+    decided = accepted.unionByName(rejected.drop(MISSING_CELLS))
     return decided.select(*ROW_KEY, "Course_ID", "Total", "destination", FAILED_RULES)
