@@ -73,12 +73,13 @@ def salted_join(
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) / partitions
     piece = fair_share / _PIECES_PER_SHARE
-    hot = [(at, math.ceil(size / piece)) for at, size in sizes.items() if size > fair_share]
+    hot = {at: math.ceil(size / piece) for at, size in sizes.items() if size > fair_share}
     if not hot:
         return rows.join(lookup, list(on), how)
 
     # Fewer buckets than there are partitions can exceed a fair share.
-    splits = F.broadcast(spark.createDataFrame(hot, "_bucket int, _splits int"))
+    listed = F.inline(F.arrays_zip(F.lit(list(hot)), F.lit(list(hot.values()))))
+    splits = F.broadcast(spark.range(0, 1, 1, 1).select(listed).toDF("_bucket", "_splits"))
     ways = F.coalesce("_splits", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.sources.folders import make_folder, matching_paths, scratch_folder
+from rollbook.sources.folders import literal_pattern, make_folder, matching_paths, scratch_folder
 from rollbook.sources.tables import BATCH_BYTES
 from rollbook.sources.versions import Versions
 
@@ -42,6 +42,9 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.location = make_folder(spark, location or scratch_folder(spark, "warehouse"))
+        if literal_pattern(self.location) != self.location:
+            # Spark takes a table's location for a glob pattern, and would find no rows there.
+            raise ValueError(f"tables need a path without brackets or wildcards: {self.location}")
         self.database = database or database_for(self.location)
         self._declared: dict[Table, StructType] = {}
         # Dropping a database deletes its folder. Tables must not go without their checkpoints,

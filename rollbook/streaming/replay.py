@@ -13,7 +13,7 @@ from rollbook.operators.expectations import FAILED_RULES, Rules, passes_all, wit
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.layers import MISSING_CELLS, with_file_facts
 from rollbook.quality.lookups import LISTED_AS, resolve_stamped_terms, with_listed_descriptions
-from rollbook.sources.folders import literal_pattern, make_folder, matching_paths
+from rollbook.sources.folders import make_folder, matching_paths
 from rollbook.sources.versions import Versions
 from rollbook.sources.warehouse import BATCH_ID, Warehouse
 from rollbook.streaming.gates import ACCEPTED, FAILED_BEFORE, QUARANTINE
@@ -75,7 +75,7 @@ def _publish_latest(warehouse: Warehouse, replays: Versions) -> None:
     if folder is None or matching_paths(spark, folder, "_published"):
         return
     schema = warehouse.read(QUARANTINE).schema
-    verdicts = spark.read.schema(schema).parquet(literal_pattern(folder))
+    verdicts = spark.read.schema(schema).parquet(folder)
     accepted = verdicts.filter(passes_all()).select(*warehouse.read(ACCEPTED).columns)
     warehouse.append_batch(ACCEPTED, accepted.drop(BATCH_ID), -replays.number_of(folder))
     # Batch by batch, since the gate may have added others after an interruption.

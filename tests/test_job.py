@@ -130,6 +130,11 @@ def test_a_file_with_an_old_modification_time_is_still_read(run, landing):
     assert yearly_totals(run())[2016] == 10
 
 
+def test_a_target_that_spark_would_read_as_a_pattern_is_refused(spark, landing, tmp_path):
+    with pytest.raises(ValueError, match="brackets"):
+        run_job(spark, str(landing), str(tmp_path / "tables [final]"))
+
+
 def test_another_programs_table_is_not_taken_over(spark, run):
     spark.sql("CREATE DATABASE shared")
     spark.range(3).write.saveAsTable("shared.bronze_enrollment")
