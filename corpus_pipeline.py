@@ -4,7 +4,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is stored as Parquet in the shared folder and read back, so a lost executor never costs more
-than part of one stage. All stages but the last return the columns of `documents`.
+than part of one stage. All stages but the last return the columns that they were given, extra ones
+of any name included. Every stage reads texts whole, and gives no rows for an empty table.
 """
 
 import argparse
@@ -24,27 +25,44 @@ from rollbook.sources.folders import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are in none."""
+    """Learn the languages from the labelled documents, and drop the texts that are in none.
+
+    Null, empty and letterless texts go, and all texts if no document is labelled. Nulls in other
+    columns do not matter, and repeated rows stay or go together.
+    """
     return keep_known_languages(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Of rows that repeat an id, one stays. Rows without an id or without words are never copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a placeholder; the documents around them stay."""
+    """Replace credentials with a placeholder; every row stays, repeated or null.
+
+    `n_chars` becomes the length of the resulting text, and null for a null text.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its share. Repeats keep the id of their document."""
+    """Repeat or thin each source to its share. Repeats keep the id of their document.
+
+    Null is a source of its own, a null text has no words, and equal rows are taken equally often.
+    """
     return mix_sources(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    `ids` holds little-endian unsigned 16-bit integers. Every repeat of a document is packed, also
+    under a null id, and a null or empty text leaves just the end id. Other columns are dropped.
+    """
     vocabulary = Vocabulary.load(TOKENIZER)
     pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_ID, vocabulary.id_type)
     return pack_best_fit(pieces, SEQUENCE_TOKENS)
