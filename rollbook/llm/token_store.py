@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import SLICE_BYTES, binary_array, offsets_of, text_slices
+from rollbook.llm.batches import binary_array, offsets_of, text_slices
 from rollbook.llm.encoding import Encoder, Vocabulary
 from rollbook.llm.sampling import bounded_sample
 from rollbook.llm.texts import ids_and_texts
@@ -50,6 +50,7 @@ _INDEX_SCHEMA = (
 )
 # A dictionary pays off for short documents, so it learns from texts of at most this size.
 _SHORT_TEXT_BYTES = 4096
+_IDS_PER_READ = 2**20
 
 
 def write_token_store(
@@ -198,7 +199,8 @@ def _adjacent_entries(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     shard = entries["shard"].dictionary_encode().indices.to_numpy()
     offset, size = entries["byte_offset"].to_numpy(), entries["n_bytes"].to_numpy()
     apart = (np.diff(shard) != 0) | (np.diff(offset) != size[:-1])
-    cuts = np.flatnonzero(apart | (np.diff(offset // SLICE_BYTES) != 0)) + 1
+    is_full = np.diff(entries["start"].to_numpy() // _IDS_PER_READ) != 0
+    cuts = np.flatnonzero(apart | is_full) + 1
     for low, high in pairwise([0, *cuts.tolist(), len(entries)]):
         if low < high:
             yield entries.slice(low, high - low)

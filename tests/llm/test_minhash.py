@@ -73,6 +73,10 @@ def test_shingle_sets_have_the_plain_sizes_and_overlaps(width):
     assert found == expected
 
 
+def test_a_batch_without_any_word_gives_empty_sets():
+    assert list(map(len, shingle_sets(pa.array([None, "", " "], pa.string()), 3))) == [0, 0, 0]
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     minhash = CirculantMinHash(bands=128, rows_per_band=8, seed=0)
     one, other = shingle_sets(pa.array([numbered("w", 0, 800), numbered("w", 200, 1000)]), 1)
