@@ -12,7 +12,7 @@ from rollbook.llm.queries import TOKENIZER
 from tests.samples import frame
 
 SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sa", "vo")
-ODD_TEXTS = [None, "", " \t\n", "x", "a  b\r\n c  d　 e", "東京 😀 it's <|endoftext|> 12"]
+ODD_TEXTS = [None, "", " \t\n", "x", "a  b\r\n c \u00a0d\u3000 e", "東京 😀 it's <|endoftext|> 12"]
 
 
 def prose(random: Random, words: int, syllables: Sequence[str] = SYLLABLES) -> str:

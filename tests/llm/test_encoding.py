@@ -13,7 +13,8 @@ from rollbook.llm.encoding import Encoder, Vocabulary
 from rollbook.llm.queries import TOKENIZER
 from tests.llm.corpus import ODD_TEXTS, library_ids, library_tokenizer, prose
 
-FRAGMENTS = [*"  \n\t\r\x00\x1c\x7f\x85\xa0  　'sé東😀1.<", "'ll", "the", "<|endoftext|>"]
+BLANKS = "  \n\t\r\x00\x1c\x7f\x85\xa0\u1680\u2003\u3000"
+FRAGMENTS = [*BLANKS, *"'sé東😀1.<", "'ll", "the", "<|endoftext|>"]
 
 
 def encoded(encoder, texts, end_id=None):

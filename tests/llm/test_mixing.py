@@ -18,7 +18,7 @@ ROWS = [
     *((f"{'word ' * (1 + n % 5)}", source) for source, n in DOCUMENTS_OF.items() for n in range(n)),
     (None, "silent"),
     (" \t\x0b\r\n", "silent"),
-    ("no break\x1cinside " * 400, "a"),
+    ("no\u00a0break\x1cinside " * 400, "a"),
 ]
 ROWS = [*((number, *row) for number, row in enumerate(ROWS)), *[(None, "twice", "a")] * 2]
 

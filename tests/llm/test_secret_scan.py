@@ -19,8 +19,9 @@ from tests.llm.corpus import texts_frame, with_clutter
 
 HEX = "0123456789abcdef" * 2
 FRAGMENTS = [
-    *"password PassWd secret ſecret toKen toKen api_key APIKEY api__key AKIA akia".split(),
-    *" :=\"'\n😀İ-", " = ", "ABCDEF12", "abc", HEX[:16], HEX[:15],
+    *"password PassWd secret ſecret toKen to\u212aen api_key APIKEY api__key AKIA akia".split(),
+    *" :=\"'\n😀İ-",
+    *(" = ", "ABCDEF12", "abc", HEX[:16], HEX[:15]),
 ]
 SCANNER, GENERIC_SCANNER = Scanner(), Scanner(GENERIC_RULES)
 
