@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.sizing import NARROW_ROW_BYTES, tasks_for
 from rollbook.operators.graphs import are_stars
 from rollbook.sources.folders import Passes
 
@@ -24,11 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Turn links between the ids `high` and `low` into one link from each id to the smallest id
     that it can reach. Those smallest ids get no row of their own."""
     passes = Passes(links.sparkSession)
-    links = passes.store(_contracted, links)
+    tasks = tasks_for(links.sparkSession, links.count() * NARROW_ROW_BYTES)
+    links = passes.store(_contracted, links, tasks)
     while not are_stars(links):
         lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
         handed_over = links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low"))
-        links = passes.store(_contracted, handed_over.toDF("high", "low"))
+        links = passes.store(_contracted, handed_over.toDF("high", "low"), tasks)
     return links
 
 
@@ -41,9 +43,9 @@ def merge_groups(smallest: np.ndarray, left: np.ndarray, right: np.ndarray) -> N
             smallest[:] = jumped
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    dealt = links.mapInArrow(_contract, LINKS).repartition("high").sortWithinPartitions("high")
-    return dealt.mapInArrow(_contract, LINKS)
+def _contracted(links: DataFrame, tasks: int) -> DataFrame:
+    dealt = links.coalesce(tasks).mapInArrow(_contract, LINKS).repartition("high").coalesce(tasks)
+    return dealt.sortWithinPartitions("high").mapInArrow(_contract, LINKS)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.batches import offsets_of, text_slices
 from rollbook.llm.components import LINKS, connected_components
 from rollbook.llm.shingles import CirculantMinHash, shingle_sets
+from rollbook.llm.sizing import tasks_for
 from rollbook.llm.texts import ids_and_texts
 from rollbook.operators.ordering import top_per_group
 from rollbook.session import default_settings
@@ -124,29 +125,34 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     linkable = sketches.filter("doc_id IS NOT NULL AND n_shingles > 0")
-    distinct = materialize(
-        linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.max("n_bytes").alias("n_bytes"),
-            F.any_value("buckets").alias("buckets"),
-            F.count("*").alias("copies"),
-        )
+    total_bytes = linkable.agg(F.sum(F.col("n_bytes") + _DOCUMENT_BYTES)).first()[0]
+    tasks = tasks_for(sketches.sparkSession, total_bytes or 0)
+    sets = linkable.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.max("n_bytes").alias("n_bytes"),
+        F.any_value("buckets").alias("buckets"),
+        F.count("*").alias("copies"),
     )
+    distinct = _store(sets, tasks)
     originals = distinct.filter("copies > 1").select("digest", F.col("doc_id").alias("low"))
     copies = linkable.join(originals, "digest").select(F.col("doc_id").alias("high"), "low")
 
-    members = materialize(_shared_buckets(distinct))
-    candidates = materialize(_in_blocks(members, distinct, texts, similarity.block_bytes))
-    within_blocks = materialize(_verified_links(_own_block_visits(candidates), similarity))
-    components = connected_components(copies.union(within_blocks))
+    members = _store(_shared_buckets(distinct), tasks)
+    candidates = _store(_in_blocks(members, distinct, texts, similarity.block_bytes, tasks), tasks)
+    within_blocks = _verified_links(_own_block_visits(candidates), similarity, tasks)
+    components = connected_components(_store(copies, tasks).union(within_blocks))
 
-    visits = _other_block_visits(members, candidates, components)
-    across_blocks = materialize(_verified_links(visits, similarity))
+    visits = _other_block_visits(members, candidates, components, tasks)
+    across_blocks = _verified_links(visits, similarity, tasks)
     if across_blocks.isEmpty():
         return components
     return connected_components(components.union(across_blocks))
 
 
+def _store(rows: DataFrame, tasks: int) -> DataFrame:
+    return materialize(rows.coalesce(tasks))
+
+
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """`bucket`, `doc_id` and the bucket's `lowest` id, for buckets with several documents."""
     entries = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
@@ -155,11 +161,11 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
 
 
 def _in_blocks(
-    members: DataFrame, distinct: DataFrame, texts: DataFrame, block_bytes: int
+    members: DataFrame, distinct: DataFrame, texts: DataFrame, block_bytes: int, tasks: int
 ) -> DataFrame:
     """Each candidate's text and buckets, its `anchor`, and the number of `parts` of that group."""
     anchors = members.groupBy("doc_id").agg(F.min("lowest").alias("anchor"))
-    anchored = materialize(distinct.select("doc_id", "n_bytes", "buckets").join(anchors, "doc_id"))
+    anchored = _store(distinct.drop("digest", "copies").join(anchors, "doc_id"), tasks)
     parts = F.ceil(F.sum(F.col("n_bytes") + _DOCUMENT_BYTES) / block_bytes).alias("parts")
     grouped = anchored.join(anchored.groupBy("anchor").agg(parts), "anchor")
     return grouped.drop("n_bytes").join(texts, "doc_id")
@@ -183,7 +189,7 @@ def _own_block_visits(candidates: DataFrame) -> DataFrame:
 
 
 def _other_block_visits(
-    members: DataFrame, candidates: DataFrame, components: DataFrame
+    members: DataFrame, candidates: DataFrame, components: DataFrame, tasks: int
 ) -> DataFrame:
     """Two blocks meet with the documents that share a bucket across them and across components.
 
@@ -192,16 +198,14 @@ def _other_block_visits(
     """
     homes = candidates.select("doc_id", F.xxhash64("anchor", _home_part()).alias("block"))
     placed = homes.distinct().join(components.toDF("doc_id", "smallest"), "doc_id", "left")
-    entries = materialize(
-        members.join(placed, "doc_id").select(
-            "bucket", "doc_id", "block", F.coalesce("smallest", "doc_id").alias("component")
-        )
-    )
+    component = F.coalesce("smallest", "doc_id").alias("component")
+    located = members.join(placed, "doc_id").select("bucket", "doc_id", "block", component)
+    entries = _store(located, tasks)
     largest = F.max(F.struct("count", "component")).component.alias("largest")
     per_bucket = entries.groupBy("bucket", "component").count().groupBy("bucket")
     unsettled = per_bucket.agg(largest, F.count("*").alias("n")).filter("n > 1")
     inside = (F.col("component") == F.col("largest")).alias("inside")
-    entries = materialize(entries.join(unsettled, "bucket").select(*entries.columns, inside))
+    entries = _store(entries.join(unsettled, "bucket").select(*entries.columns, inside), tasks)
 
     hosts = entries.groupBy("bucket", F.col("block").alias("host")).agg(
         F.when(F.min("component") == F.max("component"), F.min("component")).alias("only"),
@@ -222,8 +226,8 @@ class _Visitor(NamedTuple):
     shingles: np.ndarray
 
 
-def _verified_links(visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components of similar documents that are at the same meeting."""
+def _verified_links(visits: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
+    """Stored links between the components of similar documents that are at the same meeting."""
     threshold = Fraction(str(similarity.threshold)).limit_denominator(10**6)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,8 +240,8 @@ def _verified_links(visits: DataFrame, similarity: Similarity) -> DataFrame:
         yield _link_batch(links)
 
     chosen = visits.select("meeting", "component", "doc_id", "buckets", "text")
-    met = chosen.repartition("meeting").sortWithinPartitions(*chosen.columns)
-    return met.mapInArrow(verify, LINKS)
+    met = chosen.repartition("meeting").coalesce(tasks).sortWithinPartitions(*chosen.columns)
+    return materialize(met.mapInArrow(verify, LINKS))
 
 
 def _visitors(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[_Visitor]:

@@ -21,13 +21,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import binary_array, concatenated_ranges, offsets_of, text_slices
 from rollbook.llm.encoding import Encoder, Vocabulary
+from rollbook.llm.sizing import NARROW_ROW_BYTES, tasks_for
 from rollbook.llm.texts import ids_and_texts
-from rollbook.sources.folders import materialize
+from rollbook.sources.folders import Passes, materialize
 
 # A piece is short if this many of its size fit one sequence.
 _SHORT = 4
@@ -131,39 +132,46 @@ def _placements(waiting: DataFrame, capacity: int) -> DataFrame:
     piece that the last pass placed if it has an offset.
     """
     nothing = F.lit(None).cast("long")
-    state = waiting.withColumns({"sequence": nothing, "offset": nothing})
-    placed, opened = [], range(0)
+    states = [waiting.withColumns({"sequence": nothing, "offset": nothing})]
+    sorted_rows, opened, active_rows = Passes(waiting.sparkSession), range(0), waiting.count()
     while True:
-        ordered = _range_sorted(state)
-        placed.append(ordered.filter("offset IS NOT NULL").select("key", "sequence", "offset"))
-        active = ordered.filter("offset IS NULL").withColumn("is_gap", F.isnull("key"))
-        runs = _runs(active)
+        tasks = tasks_for(waiting.sparkSession, active_rows * NARROW_ROW_BYTES)
+        active = sorted_rows.store(_range_sorted, states[-1].filter("offset IS NULL"), tasks)
+        runs = _runs(active, tasks)
         if all(run.is_gap for run in runs):
-            return reduce(DataFrame.union, placed)
+            return reduce(DataFrame.union, states).filter("offset IS NOT NULL").drop("size")
         shortest = min(run.size for run in runs if not run.is_gap)
         opened = range(opened.stop, opened.stop + _sequences_needed(runs, capacity))
-        filled = _fill_gaps(_levels(active, runs, opened, capacity), capacity)
-        state = filled.filter(F.col("size") >= shortest)
+        filled = _fill_gaps(_levels(active, runs, opened, capacity), capacity, tasks)
+        states.append(materialize(filled.filter(F.col("size") >= shortest).coalesce(tasks)))
+        active_rows = sum(run.rows for run in runs)
 
 
-def _range_sorted(state: DataFrame) -> DataFrame:
-    """Largest first, and gaps before the pieces that just fit them; placed pieces come last.
+def _sweep_order(last: str) -> list[Column | str]:
+    """Largest first, and gaps before the pieces that just fit them."""
+    return [F.desc("size"), F.desc("is_gap"), last]
 
-    `position` rises throughout, by one within a partition. It is stored, since the ranges come
-    from a sample and could differ if they were drawn again.
+
+def _range_sorted(active: DataFrame, tasks: int) -> DataFrame:
+    """Add each row's `partition` and a `position` that rises by one within it.
+
+    The result must be stored, since the ranges come from a sample and could differ next time.
     """
-    order = [F.isnotnull("offset"), F.desc("size"), F.asc_nulls_first("key"), F.col("sequence")]
-    ranged = state.repartitionByRange(*order).sortWithinPartitions(*order)
+    identity = F.coalesce("key", "sequence").alias("id")
+    rows = active.select("key", "size", "sequence", F.isnull("key").alias("is_gap"), identity)
+    order = _sweep_order("id")
+    ranged = rows.repartitionByRange(*order).coalesce(tasks).sortWithinPartitions(*order)
     places = {"partition": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(places))
+    return ranged.withColumns(places).drop("id")
 
 
-def _runs(active: DataFrame) -> list[_Run]:
-    """In sorted order; there are at most two per size and one more per partition."""
-    runs = active.groupBy("partition", "size", "is_gap").agg(
+def _runs(active: DataFrame, tasks: int) -> list[_Run]:
+    """In the order of the sweep; there are at most two per size and one more per range."""
+    counted = active.groupBy("partition", "size", "is_gap").agg(
         F.min("position").alias("first"), F.count("*").alias("rows")
     )
-    return sorted(_Run(**run.asDict()) for run in runs.collect())
+    runs = [_Run(**run.asDict()) for run in counted.coalesce(tasks).collect()]
+    return sorted(runs, key=lambda run: (-run.size, not run.is_gap, run.first))
 
 
 def _sequences_needed(runs: list[_Run], capacity: int) -> int:
@@ -222,15 +230,15 @@ def _levels(active: DataFrame, runs: list[_Run], opened: range, capacity: int) -
     )
 
 
-def _fill_gaps(levels: DataFrame, capacity: int) -> DataFrame:
+def _fill_gaps(levels: DataFrame, capacity: int, tasks: int) -> DataFrame:
     """The next state. A level has at most two rows per size, and a sequence one per token."""
-    is_gap, size = F.col("is_gap"), F.col("size")
-    gap_before = F.lag("sequence").over(Window.partitionBy("level").orderBy("position"))
+    is_gap, size, order = F.col("is_gap"), F.col("size"), _sweep_order("position")
+    gap_before = F.lag("sequence").over(Window.partitionBy("level").orderBy(*order))
     swept = levels.withColumn("sequence", F.coalesce("sequence", gap_before))
-    matched = swept.filter("level = top")
+    matched = swept.filter("level = top").coalesce(tasks)
 
     # A piece that still waits forms a group of its own. In any other, the gap comes first.
-    group = Window.partitionBy(F.coalesce("sequence", -1 - F.col("key"))).orderBy("position")
+    group = Window.partitionBy(F.coalesce("sequence", -1 - F.col("key"))).orderBy(*order)
     room = F.sum(F.when(is_gap, size).otherwise(-size))
     room_before = room.over(group.rowsBetween(Window.unboundedPreceding, -1))
     room_left = room.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
