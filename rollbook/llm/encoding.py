@@ -50,11 +50,13 @@ class Vocabulary:
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
         settings = json.loads(definition)
-        tokens = Tokenizer.from_str(definition).get_vocab()
-        token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
-        token_bytes[list(tokens.values())] = [len(token) for token in tokens]
-        for added in settings["added_tokens"]:
-            token_bytes[added["id"]] = len(added["content"].encode())
+        listed = settings["model"]["vocab"]
+        # A unigram model lists its tokens in order, with their scores.
+        ids = listed if isinstance(listed, dict) else {t: n for n, (t, _) in enumerate(listed)}
+        sizes = {number: len(token) for token, number in ids.items()}
+        sizes |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
+        token_bytes = np.zeros(max(sizes) + 1, np.int32)
+        token_bytes[list(sizes)] = list(sizes.values())
         return cls(definition, special_tokens_as_text, token_bytes, _is_by_word(settings))
 
     @property
