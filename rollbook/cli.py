@@ -1,4 +1,4 @@
-"""Command line: run the enrollment job, extract sheet rows, or compute one report."""
+"""Command line: run the enrollment job, retract reports, extract sheet rows or compute a report."""
 
 import argparse
 import inspect
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.periods import YearWindow
 from rollbook.plans.extract import extract_workbooks
 from rollbook.plans.gold import DEFAULT_GOLD, Gold
-from rollbook.plans.job import run_job
+from rollbook.plans.job import retract_reports, run_job
 from rollbook.plans.status import reconcile_layers, rule_failures, table_summary
 from rollbook.session import build_session
 from rollbook.sources.reports import read_rules
@@ -61,6 +61,19 @@ def _run(arguments: argparse.Namespace) -> None:
         reconcile_layers(warehouse, gold).orderBy("year").show(n=1000)
 
 
+def _retract(arguments: argparse.Namespace) -> None:
+    gold, spark = _gold(arguments), build_session()
+    warehouse = retract_reports(
+        spark,
+        arguments.target,
+        arguments.paths,
+        gold=[gold],
+        database=arguments.database,
+        rules=read_rules(spark, arguments.rules) if arguments.rules else None,
+    )
+    table_summary(warehouse, gold).show(truncate=False)
+
+
 def _extract(arguments: argparse.Namespace) -> None:
     extract_workbooks(build_session(), arguments.landing, arguments.data_dir)
 
@@ -102,7 +115,15 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--years", nargs=2, type=int, metavar="YEAR", help="first and last year")
     scope.add_argument("--top", type=int, help="length of the list of largest courses")
 
-    run = commands.add_parser("run", parents=[scope], help="load new reports and refresh gold")
+    load = argparse.ArgumentParser(add_help=False, parents=[scope])
+    load.add_argument("--database", help="the catalog database (default: named after the target)")
+    load.add_argument(
+        "--rules",
+        metavar="DATA_DIR",
+        help="test rows against the standard rules, with the catalog and calendar in this folder",
+    )
+
+    run = commands.add_parser("run", parents=[load], help="load new reports and refresh gold")
     run.add_argument("landing", help="the folder in which reports arrive")
     run.add_argument("target", help="the folder for tables and checkpoints")
     run.add_argument(
@@ -111,16 +132,15 @@ def _parser() -> argparse.ArgumentParser:
         default="workbooks",
         help="'rows' reads report_rows.parquet in the landing folder instead of workbook files",
     )
-    run.add_argument("--database", help="the catalog database (default: named after the target)")
     run.add_argument("--full-refresh", action="store_true", help="rebuild from all files")
-    run.add_argument(
-        "--rules",
-        metavar="DATA_DIR",
-        help="test rows against the standard rules, with the catalog and calendar in this folder",
-    )
     run.add_argument("--reconcile", action="store_true", help="also compare the layers by year")
     run.set_defaults(command=_run)
 
+    retract = commands.add_parser("retract", parents=[load], help="take reports out of the tables")
+    retract.add_argument("target", help="the folder for tables and checkpoints")
+    retract.add_argument("paths", nargs="+", help="values of source_file_path, as bronze has them")
+    retract.set_defaults(command=_retract)
+
     extract = commands.add_parser("extract", help="archive new workbooks and their sheet rows")
     extract.add_argument("landing", help="the folder in which workbooks arrive")
     extract.add_argument("data_dir", help="the folder of the tables that reports read")

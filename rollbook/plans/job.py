@@ -14,11 +14,19 @@ from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.layout import BRONZE_COLUMNS, SILVER_COLUMNS
+from rollbook.layout import BRONZE_COLUMNS, PATH, SILVER_COLUMNS
 from rollbook.operators.expectations import Rules
 from rollbook.operators.layers import to_audit, to_bronze, to_silver
 from rollbook.plans.gold import DEFAULT_GOLD, Gold
+from rollbook.plans.retractions import (
+    RETRACTED,
+    follow,
+    intake_of,
+    retracted_paths,
+    without_retracted,
+)
 from rollbook.session import run_together
 from rollbook.sources.folders import make_folder, temporary_scratch
 from rollbook.sources.landing import skipped_files
@@ -70,27 +78,57 @@ def run_job(
     are listed in the table `skipped_files`, with a warning.
 
     With `rules`, every silver row is tested too. Failing rows are copied to a quarantine table and
-    counted in a metrics table; silver and gold keep them.
+    counted in a metrics table; silver and gold keep them. Reports that `retract_reports` took back
+    stay out, also in a full refresh.
     """
-    loads = _loads(spark, make_folder(spark, target))
-    # A refresh works under table names of its own, so that readers keep the old load meanwhile.
-    building = (
-        Warehouse(spark, loads.begin()) if full_refresh else open_load(spark, target, database)
-    )
-    load_bronze(building, source(spark, landing))
-    steps = [load_silver, load_audit, *([partial(check_rules, rules=rules)] if rules else [])]
-    run_together(spark, *(partial(step, building) for step in steps))
-    refresh_gold(building, gold)
-    loads.complete(building.location)
-
-    warehouse = open_load(spark, target, database)
+    building = current = open_load(spark, target, database)
     if full_refresh:
-        warehouse.take_over(building)
+        building = _begin_load(spark, target)
+        if current.has_version(RETRACTED):
+            building.replace(RETRACTED, retracted_paths(current))
+    load_bronze(building, source(spark, landing))
+    warehouse = _finish_load(building, target, gold, database, rules)
     if source is stream_workbook_rows:
         report_skipped(warehouse, landing)
     return warehouse
 
 
+def retract_reports(
+    spark: SparkSession,
+    target: str,
+    paths: DataFrame | Sequence[str],
+    *,
+    gold: Sequence[Gold] = (DEFAULT_GOLD,),
+    database: str | None = None,
+    rules: Rules | None = None,
+) -> Warehouse:
+    """Take reports out of the tables under `target`, and keep them out of later runs.
+
+    `paths` are exact values of `source_file_path`, in a list or in a column of that name. They need
+    not have landed yet. Nulls and paths that are retracted already change nothing. The other
+    arguments are those of `run_job`.
+
+    No report is read again, but the stored rows that remain are copied to a new load, so retract
+    many paths in one call. Readers keep the old load until the new one is complete; after a
+    failure, call again.
+    """
+    if isinstance(paths, str):
+        raise TypeError("give the paths as a list or a DataFrame")
+    if not isinstance(paths, DataFrame):
+        paths = spark.createDataFrame([(path,) for path in paths], f"{PATH} string")
+    current = open_tables(spark, target, gold=gold, database=database)
+    added = without_retracted(current, paths.select(PATH).filter(F.isnotnull(PATH)).distinct())
+    if added.isEmpty():
+        return current
+
+    building, intake = _begin_load(spark, target), intake_of(current)
+    building.replace(RETRACTED, retracted_paths(current).union(added))
+    follow(building, intake)
+    intake.declare(BRONZE, current.read(BRONZE).schema)
+    append_to(building, BRONZE, without_retracted(building, intake.stream(BRONZE)))
+    return _finish_load(building, target, gold, database, rules)
+
+
 def open_tables(
     spark: SparkSession,
     target: str,
@@ -106,6 +144,8 @@ def open_tables(
     warehouse.declare(BRONZE, bronze.schema)
     warehouse.declare(SILVER, to_silver(bronze).select(*SILVER_COLUMNS).schema)
     warehouse.declare(AUDIT, to_audit(bronze).schema)
+    if warehouse.has_version(RETRACTED):
+        warehouse.declare(RETRACTED, retracted_paths(warehouse).schema)
     for table in (table for layer in gold for table in layer.tables):
         warehouse.declare(table, spark.read.parquet(warehouse.location_of(table)).schema)
     return warehouse
@@ -123,7 +163,10 @@ def open_load(spark: SparkSession, target: str, database: str | None = None) ->
 
 def load_bronze(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
     """Append the data rows that a stream of sheet rows has brought since the last call."""
-    append_to(warehouse, BRONZE, to_bronze(sheet_rows).select(*BRONZE_COLUMNS))
+    rows, intake = to_bronze(sheet_rows).select(*BRONZE_COLUMNS), intake_of(warehouse)
+    append_to(intake, BRONZE, without_retracted(warehouse, rows))
+    if intake is not warehouse:
+        append_to(warehouse, BRONZE, without_retracted(warehouse, intake.stream(BRONZE)))
 
 
 def load_silver(warehouse: Warehouse) -> None:
@@ -183,3 +226,28 @@ def refresh_breakdown(warehouse: Warehouse, silver: DataFrame, gold: Gold) -> Da
 
 def _loads(spark: SparkSession, target: str) -> Versions:
     return Versions(spark, target, "load")
+
+
+def _begin_load(spark: SparkSession, target: str) -> Warehouse:
+    """A new load under table names of its own, so that readers keep the old one meanwhile."""
+    return Warehouse(spark, _loads(spark, target).begin())
+
+
+def _finish_load(
+    building: Warehouse,
+    target: str,
+    gold: Sequence[Gold],
+    database: str | None,
+    rules: Rules | None,
+) -> Warehouse:
+    """Bring every table of a load up to date with its bronze table, and point readers at it."""
+    spark = building.spark
+    steps = [load_silver, load_audit, *([partial(check_rules, rules=rules)] if rules else [])]
+    run_together(spark, *(partial(step, building) for step in steps))
+    refresh_gold(building, gold)
+    _loads(spark, target).complete(building.location)
+
+    warehouse = open_load(spark, target, database)
+    if warehouse.database != building.database:
+        warehouse.take_over(building)
+    return warehouse

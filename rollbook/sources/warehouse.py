@@ -97,6 +97,10 @@ class Warehouse:
     def has(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table))
 
+    def has_version(self, table: Table) -> bool:
+        """Whether `replace` has ever stored a table here, whatever the catalog knows."""
+        return self._versions_of(table).current() is not None
+
     def properties_of(self, table: Table) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
 

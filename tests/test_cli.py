@@ -30,6 +30,19 @@ def test_run_fills_the_named_database_for_the_chosen_years(spark, landing, tmp_p
     assert "silver_enrollment_expectations" in capsys.readouterr().out
 
 
+def test_retract_takes_a_report_out_of_gold_and_quarantine(spark, landing, tmp_path):
+    target = str(tmp_path / "target")
+    options = [*"--database mistaken --years 2000 2010 --rules".split(), str(tmp_path)]
+    write_lookups(tmp_path)
+    land(landing, "north/fall_2006.xlsx", workbook(report(section("101", 9999))))
+    main(["run", str(landing), target, *options])
+    assert spark.table("mistaken.expectation_quarantine").filter("year = 2006").count() == 1
+
+    main(["retract", target, f"file:{landing}/north/fall_2006.xlsx", *options])
+    assert_rows(spark.table("mistaken.gold_total_enrollments_2000_2010"), [(2005, 15)])
+    assert spark.table("mistaken.expectation_quarantine").filter("year = 2006").isEmpty()
+
+
 def test_extracted_workbooks_feed_the_reports_and_the_job(spark, landing, tmp_path, capsys):
     data_dir, target, output = (str(tmp_path / name) for name in ("data", "target", "output"))
     load = ["run", data_dir, target, "--source", "rows", "--database", "extracted"]
