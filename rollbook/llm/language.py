@@ -3,20 +3,23 @@
 A text is a unit vector of TF-IDF weights of its hashed character n-grams. The training texts of a
 language are clustered, so that short and long texts, or different styles, each have a centroid. A
 text gets the language of the centroid with the highest cosine, and is rejected if even that one is
-much farther away than is usual for texts of that language and size.
+much farther away than is usual for texts of that language and size. The centroids are fitted on a
+bounded sample; what is usual is measured on all labelled texts.
 """
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.texts import valid_text
-from rollbook.llm.vectors import k_means, unit_rows
+from rollbook.llm.vectors import refine_centres, spread_seeds, unit_rows
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordering import top_per_group
 from rollbook.sources.folders import materialize
@@ -31,6 +34,9 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 # Unicode has letters in its first four planes only.
 _CODE_POINTS = 4 * 2**16
 _SPACE = ord(" ")
+# The cells of a language's histogram: steps from cosine 0 to 1, and per doubling of the n-grams.
+_COSINE_STEPS = 100
+_SIZE_STEPS = 4
 _VERDICT = "struct<lang_pred: string, score: double, rejected: boolean>"
 _ARROW_VERDICT = pa.struct(
     {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
@@ -67,7 +73,7 @@ class NgramCounter:
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
     """`centroids` has a row per feature and a column per centroid. For each centroid, the lists
-    hold its language and the median cosine and number of n-grams of that language's texts."""
+    hold its language and the usual cosine and number of n-grams of that language's texts."""
 
     counter: NgramCounter
     idf: np.ndarray
@@ -81,7 +87,7 @@ class LanguageModel:
         if not self.languages or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0, True
         features, counts = self.counter.count(text)
-        cosines = _tf_idf(features, counts, self.idf) @ self.centroids.take(features, axis=0)
+        cosines = _cosines(features, counts, self.idf, self.centroids)
         best = int(cosines.argmax())
         cosine = min(float(cosines[best]), 1.0)
         # With fewer n-grams than usual, the cosine shrinks at most with the root of their number.
@@ -96,6 +102,7 @@ def fit_language_model(
 
     The texts are distinct and chosen by their hash; rows without a language or a letter are left
     out. Each language is clustered in a task of its own, and the model takes 128 KiB per centroid.
+    The limits for rejection then come from one scan of all labelled texts, with no shuffle of them.
     """
     counter = NgramCounter()
 
@@ -107,7 +114,8 @@ def fit_language_model(
                     {"lang": [language], "ngrams": [features], "counts": [counts]}
                 )
 
-    texts = _training_texts(labelled, texts_per_language)
+    usable = labelled.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    texts = _training_texts(usable, texts_per_language)
     sample = materialize(
         texts.mapInArrow(count_ngrams, "lang string, ngrams array<int>, counts array<int>")
     )
@@ -116,11 +124,14 @@ def fit_language_model(
     def cluster(language: pa.Table) -> pa.Table:
         return _centroids(language, idf, centroids_per_language)
 
-    schema = "lang string, centroid array<float>, cosine double, ngrams double"
+    schema = "lang string, centroid array<float>"
     fitted = sample.groupBy("lang").applyInArrow(cluster, schema).toArrow().sort_by("lang")
-    centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    described = (fitted[column].to_pylist() for column in ("lang", "cosine", "ngrams"))
-    return LanguageModel(counter, idf, centroids.T.copy(), *described)
+    rows = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
+    centroids, languages = rows.T.copy(), fitted["lang"].to_pylist()
+    cells = _histogram(usable, counter, idf, centroids, languages)
+    cosines = [step / _COSINE_STEPS for step in _usual(cells, "cosine", languages)]
+    ngrams = [2 ** (step / _SIZE_STEPS) for step in _usual(cells, "size", languages)]
+    return LanguageModel(counter, idf, centroids, languages, cosines, ngrams)
 
 
 def identify_languages(
@@ -152,9 +163,8 @@ def _verdict(model: LanguageModel, tolerance: float):
     return classify(valid_text())
 
 
-def _training_texts(labelled: DataFrame, per_language: int) -> DataFrame:
+def _training_texts(usable: DataFrame, per_language: int) -> DataFrame:
     """Hashes alone are ranked first, so that no text beyond the sample is shuffled."""
-    usable = labelled.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     hashed = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
     hashes = hashed.select("lang", "hash").distinct()
     first = top_per_group(hashes, ["lang"], ["hash"], per_language)
@@ -175,6 +185,12 @@ def _tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.nda
     return weights / np.linalg.norm(weights)
 
 
+def _cosines(
+    features: np.ndarray, counts: np.ndarray, idf: np.ndarray, centroids: np.ndarray
+) -> np.ndarray:
+    return _tf_idf(features, counts, idf) @ centroids.take(features, axis=0)
+
+
 def _centroids(language: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
     texts = [
         (features.values.to_numpy(), counts.values.to_numpy())
@@ -185,10 +201,50 @@ def _centroids(language: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
     vectors = np.zeros((len(texts), _FEATURES), np.float32)
     for vector, (features, counts) in zip(vectors, texts):
         vector[features] = _tf_idf(features, counts, idf)
-    centroids = unit_rows(k_means(vectors, count, np.random.default_rng(0)))
-    usual = {
-        "cosine": float(np.median((vectors @ centroids.T).max(axis=1))),
-        "ngrams": float(np.median([len(features) for features, _ in texts])),
-    }
+    seeds = spread_seeds(vectors, count, np.random.default_rng(0))
+    centroids = unit_rows(refine_centres(vectors, seeds))
     name = language["lang"][0].as_py()
-    return pa.Table.from_pylist([{"lang": name, "centroid": row, **usual} for row in centroids])
+    return pa.Table.from_pylist([{"lang": name, "centroid": row} for row in centroids])
+
+
+def _histogram(
+    usable: DataFrame,
+    counter: NgramCounter,
+    idf: np.ndarray,
+    centroids: np.ndarray,
+    languages: list[str],
+) -> pa.Table:
+    """The `count` of texts by `lang`, `size` and `cosine` to the nearest centroid of their own
+    language. A language has at most 61 by 101 cells, however many its texts."""
+    owners = np.array(languages, object)
+
+    def cell(language: str, text: str) -> list[int]:
+        features, counts = counter.count(text)
+        cosine = _cosines(features, counts, idf, centroids)[owners == language].max()
+        return [round(np.log2(len(features)) * _SIZE_STEPS), round(cosine * _COSINE_STEPS)]
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter(
+            (language, *cell(language, text.as_py()))
+            for batch in batches
+            for language, text in zip(batch["lang"].to_pylist(), batch["text"])
+        )
+        if found:
+            columns = [*zip(*found), list(found.values())]
+            yield pa.record_batch(columns, ["lang", "size", "cosine", "count"])
+
+    texts = usable.select("lang", valid_text())
+    partial = texts.mapInArrow(count_cells, "lang string, size long, cosine long, count long")
+    return partial.groupBy("lang", "size", "cosine").agg(F.sum("count").alias("count")).toArrow()
+
+
+def _usual(cells: pa.Table, measure: str, languages: list[str]) -> Iterator[int]:
+    """Each language's median of a measure, in which a cell weighs the root of its count.
+
+    A crowd of exact or near copies fills only a few cells. By plain counts it would pass for the
+    usual text of its language, and have the others rejected for being unlike it.
+    """
+    for language in languages:
+        own = cells.filter(pc.equal(cells["lang"], language)).sort_by(measure)
+        weights = np.sqrt(own["count"].to_numpy()).cumsum()
+        yield own[measure][int(np.searchsorted(weights, weights[-1] / 2))].as_py()

@@ -38,8 +38,25 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def k_means(
     points: np.ndarray, k: int, random: np.random.Generator, iterations: int = 10
 ) -> np.ndarray:
-    """At most `k` centres by Lloyd's algorithm; those that attract no point are dropped."""
-    centres = points[random.choice(len(points), min(k, len(points)), replace=False)]
+    """At most `k` centres, starting from points drawn evenly, so dense regions get more of them."""
+    seeds = points[random.choice(len(points), min(k, len(points)), replace=False)]
+    return refine_centres(points, seeds, iterations)
+
+
+def spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """At most `k` points, each drawn by its squared distance from the earlier ones (k-means++), so
+    that a crowd of copies cannot take them all."""
+    seeds, distances = [points[random.integers(len(points))]], np.inf
+    while len(seeds) < k:
+        distances = np.minimum(distances, [float(np.square(p - seeds[-1]).sum()) for p in points])
+        if not distances.any():
+            break
+        seeds.append(points[random.choice(len(points), p=distances / distances.sum())])
+    return np.stack(seeds)
+
+
+def refine_centres(points: np.ndarray, centres: np.ndarray, iterations: int = 10) -> np.ndarray:
+    """Move centres by Lloyd's algorithm; those that attract no point are dropped."""
     for _ in range(iterations):
         nearest = nearest_centre(points, centres)
         belongs = (nearest == np.unique(nearest)[:, None]).astype(points.dtype)
