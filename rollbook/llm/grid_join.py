@@ -6,7 +6,7 @@ sorted by their cell in a grid of that width on the leading principal axes. Inte
 sequence are then joined recursively, skipping a pair of intervals as soon as their bounding boxes
 are more than epsilon apart. Spark runs the recursion down to leaves of bounded size, one level per
 join, and a task continues it within a pair of leaves. Tasks return counts and spanning links, never
-the pairs themselves.
+the pairs themselves. Whole vectors are stored once; sorting and recursion move only coordinates.
 
 How much is skipped depends on the data: vectors without leading axes leave every pair of leaves
 of a label to be compared, which is exact still, but quadratic.
@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from rollbook.llm.components import connected_components, merge_groups
 from rollbook.llm.sampling import bounded_sample
 from rollbook.llm.vectors import as_matrix, commonest_length, is_usable, unit_rows
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordering import with_total_before
 from rollbook.sources.folders import materialize
 
 # Only vectors that agree in these columns are compared.
 _SPACE = ["label", "length"]
+# The two halves of a 128-bit hash, by which copies find their point without their vectors.
+_DIGEST = ["digest_high", "digest_low"]
 _CHILDREN = 16
 _COMPARED_AT_ONCE = 256
 # Widens the squared radius, so that rounding never skips a pair that is just within it.
@@ -55,21 +58,20 @@ def similar_vector_groups(
         raise ValueError("a cosine lies between -1 and 1")
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     takes_part = F.isnotnull("vec_id") & F.isnotnull("label") & is_usable("embedding")
-    distinct = rows.filter(takes_part).groupBy("label", "embedding")
-    points = materialize(
-        distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).withColumns(
-            {"length": F.size("embedding"), "point": F.monotonically_increasing_id()}
-        )
+    usable = rows.filter(takes_part).withColumns(
+        {half: F.xxhash64(F.lit(half), "label", "embedding") for half in _DIGEST}
     )
+    points = _points(usable, _principal_axes(usable, axes, sample_size))
     reach = 2 - 2 * threshold + _ROUNDING
-    ordered = _in_grid_order(points, _principal_axes(points, axes, sample_size), reach, leaf_size)
-    found = materialize(_join_leaves(ordered, _leaf_pairs(ordered, axes, reach), threshold, reach))
+    ordered = _in_grid_order(points, reach, leaf_size)
+    placed = points.join(ordered.select("point", "position", "leaf"), "point")
+    found = materialize(_join_leaves(placed, _leaf_pairs(ordered, axes, reach), threshold, reach))
 
     degrees = found.groupBy("point").agg(F.sum("neighbours").alias("neighbours"))
     n_links = (F.zeroifnull("neighbours") + F.col("copies") - 1).alias("n_links")
-    described = points.join(degrees, "point", "left")
-    members = rows.filter(takes_part).join(described, ["label", "embedding"])
-    members = materialize(members.select("vec_id", "first_id", n_links))
+    described = points.join(degrees, "point", "left").select(*_DIGEST, "first_id", n_links)
+    members = lookup_join(usable.select("vec_id", *_DIGEST), described, _DIGEST)
+    members = materialize(members.drop(*_DIGEST))
     links = members.select("vec_id", "first_id").union(found.select("first_id", "linked_id"))
     components = connected_components(links.toDF("high", "low").filter("high <> low"))
 
@@ -83,10 +85,10 @@ def similar_vector_groups(
     )
 
 
-def _principal_axes(points: DataFrame, axes: int, sample_size: int) -> np.ndarray:
+def _principal_axes(usable: DataFrame, axes: int, sample_size: int) -> np.ndarray:
     """Orthonormal columns by falling variance, and columns of zeros if there are too few."""
-    length, total = commonest_length(points, "embedding")
-    usual = points.filter(F.col("length") == length).select("embedding")
+    length, total = commonest_length(usable, "embedding")
+    usual = usable.filter(F.size("embedding") == length).select("embedding")
     sample = bounded_sample(usual, sample_size, total).toArrow()["embedding"]
     basis = np.zeros((length, axes))
     if len(sample):
@@ -97,8 +99,8 @@ def _principal_axes(points: DataFrame, axes: int, sample_size: int) -> np.ndarra
     return basis
 
 
-def _in_grid_order(points: DataFrame, basis: np.ndarray, reach: float, leaf_size: int) -> DataFrame:
-    """Add the `coordinates` on the axes, the `position` in grid order, and its `leaf`."""
+def _points(usable: DataFrame, basis: np.ndarray) -> DataFrame:
+    """Each distinct vector of a label, numbered, with its `copies` and its `coordinates`."""
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
@@ -109,9 +111,18 @@ def _in_grid_order(points: DataFrame, basis: np.ndarray, reach: float, leaf_size
             coordinates[lengths == length] = directions[:, : len(basis)] @ basis[:length]
         return pa.array(list(coordinates), pa.list_(pa.float64()))
 
-    projected = points.withColumn("coordinates", project("embedding"))
+    distinct = usable.groupBy(*_DIGEST, "label", "embedding").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    projected = distinct.withColumn("coordinates", project("embedding"))
+    numbers = {"length": F.size("embedding"), "point": F.monotonically_increasing_id()}
+    return materialize(projected.withColumns(numbers))
+
+
+def _in_grid_order(points: DataFrame, reach: float, leaf_size: int) -> DataFrame:
+    """The coordinates of each point with its `position` in grid order, and its `leaf`."""
     cell = F.transform("coordinates", lambda coordinate: F.floor(coordinate / reach**0.5))
-    celled = materialize(projected.withColumn("cell", cell))
+    celled = points.select(*_SPACE, "point", "coordinates", cell.alias("cell"))
     order = ["cell", "coordinates", "point"]
     ranked = with_total_before(celled, _SPACE, order, F.lit(1), "position").drop("cell")
     return materialize(ranked.withColumn("leaf", F.expr(f"position DIV {leaf_size:d}")))
