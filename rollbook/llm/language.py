@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.sampling import smallest_hashes
 from rollbook.llm.texts import valid_text
 from rollbook.llm.vectors import refine_centres, spread_seeds, unit_rows
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.ordering import top_per_group
 from rollbook.sources.folders import materialize
 
 UNDETERMINED = "und"
@@ -166,8 +166,7 @@ def _verdict(model: LanguageModel, tolerance: float):
 def _training_texts(usable: DataFrame, per_language: int) -> DataFrame:
     """Hashes alone are ranked first, so that no text beyond the sample is shuffled."""
     hashed = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
-    hashes = hashed.select("lang", "hash").distinct()
-    first = top_per_group(hashes, ["lang"], ["hash"], per_language)
+    first = smallest_hashes(hashed, "lang", per_language)
     limits = first.groupBy("lang").agg(F.max("hash").alias("last_hash"))
     chosen = lookup_join(hashed, limits, ["lang"]).filter("hash <= last_hash")
     return chosen.select("lang", valid_text()).distinct()

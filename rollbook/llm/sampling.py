@@ -1,9 +1,15 @@
-"""Samples of bounded size, for fitting dictionaries, axes and trees."""
+"""Samples of bounded size, for fitting centroids, dictionaries, axes and trees."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import lookup_join
+from rollbook.operators.ordering import top_per_group
+from rollbook.sources.folders import materialize
+
 _HASH_RANGE = 2**40
+# Twice the size alone would too often leave a very small sample short of candidates.
+_SPARE_CANDIDATES = 64
 
 
 def bounded_sample(rows: DataFrame, size: int, total: int) -> DataFrame:
@@ -14,3 +20,16 @@ def bounded_sample(rows: DataFrame, size: int, total: int) -> DataFrame:
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_HASH_RANGE))
     passed = rows.filter(draw < _HASH_RANGE * 2 * size / max(total, 1))
     return passed.distinct().orderBy(draw).limit(size)
+
+
+def smallest_hashes(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """The `size` smallest distinct values of the 64-bit `hash` in each `group` that is not null.
+
+    Hashes are spread evenly, so a group's count tells where its smallest ones lie. About twice
+    `size` are ranked, however large the group is and however many tasks hold a part of it.
+    """
+    hashes = materialize(rows.select(group, "hash").distinct())
+    counted = lookup_join(hashes, hashes.groupBy(group).count(), [group])
+    expected_rank = (F.col("hash") / 2.0**64 + 0.5) * F.col("count")
+    candidates = counted.filter(expected_rank <= 2 * size + _SPARE_CANDIDATES)
+    return top_per_group(candidates, [group], ["hash"], size).select(group, "hash")
