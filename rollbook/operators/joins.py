@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of the rows and both sides keep growing."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from rollbook.sources.folders import materialize
 _BUCKETS_PER_PARTITION = 16
 # A hot key is cut finer than a task's fair share, since hashing may send a task several pieces.
 _PIECES_PER_SHARE = 4
+# A task of a hash join holds its part of the lookup in memory.
+_LOOKUP_ROWS_PER_TASK = 250_000
 
 
 def lookup_join(
@@ -34,6 +36,23 @@ def lookup_join(
     return rows.join(F.broadcast(lookup), list(on), how)
 
 
+def star_join(
+    rows: DataFrame, lookups: Mapping[str, DataFrame], source: DataFrame | None = None
+) -> DataFrame:
+    """Inner-join `rows` to stored lookups that grow with them, each on the column it is listed by.
+
+    Only the distinct combinations of keys visit each lookup. The rows are then shuffled once, to
+    meet their combination, and never sorted, so they do not spill. List the widest lookup last: the
+    columns of the others travel through the later shuffles. If `rows` come from an earlier join,
+    give its input as the `source` to read the keys from, so that this join runs only once.
+    """
+    source = rows if source is None else source
+    combinations = found = materialize(source.select(*lookups).distinct())
+    for name, lookup in lookups.items():
+        found = _hash_join(found, lookup, [name], combinations, lookup.count())
+    return _hash_join(rows, found, list(lookups), source, combinations.count())
+
+
 def with_match(rows: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Add whether a row occurs in `values`, going by their columns. A null occurs nowhere.
 
@@ -65,17 +84,36 @@ def salted_join(
     arrives in one partition, and the partition parts identical rows. Unlike a random number, both
     are the same when a lost task is run again.
     """
+    partitions = shuffle_partitions(rows.sparkSession)
+    spread, copies, key = _salt_hot_keys(rows, lookup, on, rows, partitions)
+    return spread.join(copies, key, how).drop("_salt")
+
+
+def _hash_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], counted: DataFrame, lookup_rows: int
+) -> DataFrame:
+    """A salted inner join. Hot keys are found in `counted`, so `rows` are computed only once."""
+    least = shuffle_partitions(rows.sparkSession)
+    tasks = max(least, math.ceil(lookup_rows / _LOOKUP_ROWS_PER_TASK))
+    spread, copies, key = _salt_hot_keys(rows, lookup, on, counted, tasks)
+    hashed = copies.repartition(tasks, *key).hint("shuffle_hash")
+    return spread.repartition(tasks, *key).join(hashed, key).drop("_salt")
+
+
+def _salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], counted: DataFrame, partitions: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its columns, with a `_salt` if `counted` has hot keys."""
     spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
     key = [F.col(name).cast(rows.schema[name].dataType) for name in on]
     bucket = F.pmod(F.hash(*key), F.lit(partitions * _BUCKETS_PER_PARTITION)).alias("_bucket")
 
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict(counted.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) / partitions
     piece = fair_share / _PIECES_PER_SHARE
     hot = {at: math.ceil(size / piece) for at, size in sizes.items() if size > fair_share}
     if not hot:
-        return rows.join(lookup, list(on), how)
+        return rows, lookup, list(on)
 
     # Fewer buckets than there are partitions can exceed a fair share.
     listed = F.inline(F.arrays_zip(F.lit(list(hot)), F.lit(list(hot.values()))))
@@ -89,4 +127,4 @@ def salted_join(
     plain = [f"`{name}`" for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
     spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *plain), ways))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+    return spread, copies, [*on, "_salt"]

@@ -7,14 +7,15 @@ values after all earlier ones, so a key never changes and nothing stored is rewr
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.logic import any_null
 from rollbook.layout import COUNT_COLUMNS, COURSE_KEY, FLAG, PATH, ROW_KEY, SILVER_COLUMNS
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import fits_broadcast, lookup_join, star_join
 from rollbook.operators.ordering import with_total_before
 from rollbook.session import run_together
-from rollbook.sources.folders import temporary_scratch
+from rollbook.sources.folders import materialize, temporary_scratch
 from rollbook.sources.versions import Versions
 from rollbook.sources.warehouse import BATCH_ID, Table, Warehouse
 
@@ -36,17 +37,17 @@ class Dimension:
         return Table(f"dim_{self.subject}", comment, partition_by=(BATCH_ID,))
 
 
-DIMENSIONS = (
-    Dimension("course", COURSE_KEY),
-    Dimension("instructor", ("Instructor_Full_Name",)),
-    Dimension("report", (PATH, "year", "term")),
-)
+COURSE = Dimension("course", COURSE_KEY)
+INSTRUCTOR = Dimension("instructor", ("Instructor_Full_Name",))
+REPORT = Dimension("report", (PATH, "year", "term"))
+DIMENSIONS = (COURSE, INSTRUCTOR, REPORT)
 FACTS = Table(
     "fact_enrollment", "Every silver row, with keys for its descriptions", partition_by=(BATCH_ID,)
 )
 
 _KEYS = tuple(dimension.key for dimension in DIMENSIONS)
-_FACT_COLUMNS = (*_KEYS, "load_no", "sheet_row", "Course_Section_Code", *COUNT_COLUMNS, FLAG)
+_DETAILS = ("load_no", "sheet_row", "Course_Section_Code", *COUNT_COLUMNS, FLAG)
+_FACT_COLUMNS = (*_KEYS, *_DETAILS)
 
 
 def publish_load(warehouse: Warehouse, silver: DataFrame, load_no: int) -> None:
@@ -70,20 +71,45 @@ def publish_load(warehouse: Warehouse, silver: DataFrame, load_no: int) -> None:
     extend = partial(_add_new_values, warehouse, silver, load_no)
     run_together(warehouse.spark, *(partial(extend, dimension) for dimension in DIMENSIONS))
     with temporary_scratch(warehouse.spark):
-        for dimension in DIMENSIONS:
-            rows = lookup_join(rows, _values_of(warehouse, dimension), dimension.columns)
-        warehouse.append_batch(FACTS, rows.select(*_FACT_COLUMNS), load_no)
+        warehouse.append_batch(FACTS, _facts_of(warehouse, rows), load_no)
     loads.complete(loads.folder(load_no))
 
 
 def described_facts(warehouse: Warehouse) -> DataFrame:
     """Every fact with its keys and load, and with the silver columns that the keys stand for."""
-    rows = warehouse.read(FACTS)
-    for dimension in DIMENSIONS:
-        rows = lookup_join(rows, _values_of(warehouse, dimension), [dimension.key])
+    lookups = {each.key: _values_of(warehouse, each) for each in (INSTRUCTOR, COURSE)}
+    facts, reports = warehouse.read(FACTS), materialize(_values_of(warehouse, REPORT))
+    # Reports are joined apart: with them, nearly every fact would be a combination of its own.
+    if fits_broadcast(reports):
+        rows = lookup_join(star_join(facts, lookups), reports, [REPORT.key])
+    else:
+        rows = star_join(star_join(facts, {REPORT.key: reports}), lookups, facts)
     return rows.select(*_KEYS, "load_no", *ROW_KEY, *SILVER_COLUMNS)
 
 
+def _facts_of(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Swap the descriptions of rows for their keys. Only short labels go through the shuffles."""
+    labels, keys = [], {}
+    for dimension in DIMENSIONS:
+        values = _values_of(warehouse, dimension)
+        labels.append(_label(values, dimension.columns).alias(dimension.subject))
+        keys[dimension.subject] = values.select(labels[-1], dimension.key)
+    labelled, reports = rows.select(*labels, *_DETAILS), keys.pop(REPORT.subject)
+    reported = lookup_join(labelled, reports, [REPORT.subject]).drop(REPORT.subject)
+    return star_join(reported, keys, labelled).select(*_FACT_COLUMNS)
+
+
+def _label(values: DataFrame, columns: tuple[str, ...]) -> Column:
+    """What tells all `values` apart: their hash or, should two of them share one, their text."""
+    digest = _digest(columns)
+    is_unique = values.groupBy(digest).count().filter(F.col("count") > 1).isEmpty()
+    return F.when(~any_null(columns), digest if is_unique else F.to_json(F.struct(*columns)))
+
+
+def _digest(columns: tuple[str, ...]) -> Column:
+    return F.xxhash64(*columns)
+
+
 def _values_of(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     return warehouse.read(dimension.table).drop(BATCH_ID)
 

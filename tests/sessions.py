@@ -1,6 +1,9 @@
 """Sessions and checkpoints in the states that large data and failures bring about."""
 
+import json
+from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +24,24 @@ def forget_last_commits(target: Path, table: str = "*") -> None:
         last = max(int(commit.name) for commit in log.glob("[0-9]*"))
         (log / str(last)).unlink()
         (log / f".{last}.crc").unlink(missing_ok=True)
+
+
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task that an action runs, from an event log written to `folder`."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    settings, name = context.getConf(), f"events-{uuid4().hex}"
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / name).read_bytes().splitlines())
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

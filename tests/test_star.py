@@ -1,8 +1,10 @@
 """The star schema holds exactly silver, under keys that never change."""
 
 from datetime import date
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook import Warehouse
 from rollbook.definitions import sql_definition
@@ -12,6 +14,7 @@ from rollbook.plans.queries import enrollment_star_schema
 from rollbook.sources.folders import materialize
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import section, silver_of
+from tests.sessions import task_metrics
 
 
 def test_two_loads_give_silver_with_one_key_per_value(spark, data_root):
@@ -42,3 +45,27 @@ def test_an_interrupted_load_is_finished_and_a_complete_one_left_alone(spark, mo
     publish(1, "other")
     facts = star.described_facts(warehouse).select("Course_ID", "course_key")
     assert_rows(facts, [("a", 1), ("b", 2), ("b", 2)])
+
+
+def test_the_text_of_a_course_is_not_shuffled_with_each_of_its_facts(cluster, tmp_path):
+    def publish_and_read():
+        star.publish_load(warehouse, silver, 1)
+        assert materialize(star.described_facts(warehouse)).count() == len(sections)
+
+    # A made-up title, too long for the compression of a shuffle to notice that it repeats.
+    title = Random(1).randbytes(20_000).hex()
+    sections = [section(total=total, Course_Title=title) for total in range(1000)]
+    warehouse, silver = Warehouse(cluster), silver_of(cluster, {"fall_2020.xlsx": sections})
+    tasks = task_metrics(cluster, tmp_path, publish_and_read)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert 0 < shuffled < len(title) * len(sections) / 4
+
+
+def test_values_that_share_a_hash_keep_their_own_keys(spark, monkeypatch):
+    monkeypatch.setattr(star, "_digest", lambda columns: F.length(columns[0]))
+    sections = [section("a"), section("b", Instructor_Full_Name="Mara Okoth"), section("a")]
+    silver = silver_of(spark, {"fall_2020.xlsx": sections, "fall_2021.xlsx": sections})
+    warehouse = Warehouse(spark)
+    star.publish_load(warehouse, silver, 1)
+    facts = star.described_facts(warehouse)
+    assert_rows(facts.select(*SILVER_COLUMNS), silver.select(*SILVER_COLUMNS).collect())
