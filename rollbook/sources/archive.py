@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from rollbook.layout import PATH
 from rollbook.operators.joins import lookup_join
 from rollbook.session import shuffle_partitions
-from rollbook.sources.folders import arrow_uri, literal_pattern, make_folder, materialize
+from rollbook.sources.folders import (
+    arrow_uri,
+    literal_pattern,
+    make_folder,
+    matching_paths,
+    materialize,
+)
 from rollbook.sources.workbooks import decode_workbooks, stream_workbook_files
 
 # A restored file is named by its archived path in hexadecimal, cut into folders of a length that
@@ -28,6 +34,8 @@ _RESTORED_PATTERN = "/restored/[0-9a-f]{2}/([0-9A-F/]*)-workbook$"
 _FOLDERS = 64
 # The record of what has been restored, under a name that the file stream passes over.
 _LEDGER = "_restored"
+# The list of files that the stream follows. Unlike the ledger, it holds an overwritten path once.
+_INDEX = "_index"
 _VERSION = (PATH, "landed_at")
 _VERSION_SCHEMA = f"{PATH} string, landed_at timestamp_ntz"
 
@@ -63,6 +71,9 @@ def restore_files(archive: DataFrame, versions: DataFrame, landing: str) -> None
     """
     spark = archive.sparkSession
     folder_uri = arrow_uri(make_folder(spark, landing))
+    if matching_paths(spark, landing, _LEDGER) and not matching_paths(spark, landing, _INDEX):
+        raise ValueError(f"{landing} has no index, so its files would be read again; start anew")
+    make_folder(spark, f"{landing}/{_INDEX}")
     ledger = make_folder(spark, f"{landing}/{_LEDGER}")
     restored = spark.read.schema(_VERSION_SCHEMA).parquet(literal_pattern(ledger))
     missing = materialize(versions.join(restored, list(_VERSION), "anti"))
@@ -92,5 +103,5 @@ def restore_files(archive: DataFrame, versions: DataFrame, landing: str) -> None
 def stream_restored_rows(spark: SparkSession, landing: str) -> DataFrame:
     """The sheet rows of each newly restored file, under the path it has in the archive."""
     digits = F.translate(F.regexp_extract(PATH, _RESTORED_PATTERN, 1), "/", "")
-    files = stream_workbook_files(spark, landing)
+    files = stream_workbook_files(spark, landing, index=f"{landing}/{_INDEX}")
     return decode_workbooks(files.withColumn(PATH, F.unhex(digits).cast("string")))

@@ -11,18 +11,31 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.layout import PATH
 from rollbook.session import shuffle_partitions
-from rollbook.sources.folders import arrow_uri, existing_path, materialize
+from rollbook.sources.folders import (
+    arrow_uri,
+    existing_path,
+    make_folder,
+    materialize,
+    temporary_scratch,
+)
+from rollbook.sources.tables import InputTable
 
 _ENTRIES = f"{PATH} string, name string, is_file boolean, millis long, file_size long"
 # What Spark escapes in the path of a file, and the names below a folder that it does not read.
 _ESCAPED = r'[\x00-\x20"#%<>?\[\\\]^`{|}\x7f-\xa0\s]'
 _HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_(/|$)"
 
+_INDEX = InputTable(
+    "landed_files", f"{PATH} string, name string, landed_at timestamp_ntz, file_size bigint"
+)
+# An entry takes a few dozen bytes and stands for a whole file.
+_INDEX_BYTES_PER_BATCH = 16 * 2**20
+
 
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     """Each file in or below `landing`: its URL-encoded path, its `name` there, time and size.
@@ -59,12 +72,25 @@ def list_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 def skipped_files(spark: SparkSession, landing: str) -> DataFrame:
     """The files that a stream over `landing` does not read, with the `reason`."""
-    is_hidden = F.col("name").rlike(_HIDDEN)
-    reason = F.when(is_hidden, "hidden_name").when(F.col("file_size") == 0, "empty")
-    files = list_landing(spark, landing).withColumn("reason", reason)
+    files = list_landing(spark, landing).withColumn("reason", _skip_reason())
     return files.filter(F.isnotnull("reason")).drop("name")
 
 
+def stream_indexed_files(spark: SparkSession, landing: str, index: str) -> DataFrame:
+    """Each file that has landed by now and is not skipped, once, with its time, size and bytes.
+
+    New files are added to a table in the folder `index`, and the stream follows that table. Only
+    its few parts have to be listed and remembered centrally, however many files there are.
+    """
+    folder = make_folder(spark, _INDEX.path(index))
+    with temporary_scratch(spark):
+        files = list_landing(spark, landing).filter(F.isnull(_skip_reason()))
+        new = files.join(_INDEX.read(spark, index), "name", "anti")
+        new.write.mode("append").parquet(folder)
+    entries = _INDEX.stream(spark, index, _INDEX_BYTES_PER_BATCH)
+    return with_file_bytes(entries, landing).drop("name")
+
+
 def with_file_bytes(listed: DataFrame, landing: str) -> DataFrame:
     """Add the content of listed files; one that has gone in the meantime counts as empty."""
     uri = arrow_uri(existing_path(listed.sparkSession, landing))
@@ -83,3 +109,8 @@ def with_file_bytes(listed: DataFrame, landing: str) -> DataFrame:
     spread = listed.repartition(shuffle_partitions(listed.sparkSession), PATH)
     read = spread.mapInArrow(read_files, f"{listed.schema.toDDL()}, file_bytes binary")
     return read.withColumn("file_size", F.length("file_bytes").cast("bigint"))
+
+
+def _skip_reason() -> Column:
+    is_hidden = F.col("name").rlike(_HIDDEN)
+    return F.when(is_hidden, "hidden_name").when(F.col("file_size") == 0, "empty")

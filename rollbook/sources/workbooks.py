@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.layout import GRID_COLUMNS, PATH
 from rollbook.sources import xlsx
 from rollbook.sources.folders import existing_path, literal_pattern
+from rollbook.sources.landing import stream_indexed_files
 from rollbook.sources.tables import GRID_SCHEMA, file_stream
 
 # The decoder travels with each task, so executors need no copy of this package.
@@ -25,14 +26,19 @@ _ROWS_PER_BATCH = 10_000
 _SHAPE = ("sheet_count", "last_row", "last_column")
 
 
-def stream_workbook_files(spark: SparkSession, landing: str) -> DataFrame:
+def stream_workbook_files(spark: SparkSession, landing: str, index: str | None = None) -> DataFrame:
     """Each new file in or below `landing`, once: its URL-encoded path, time, size and bytes.
 
     Empty files and hidden names are passed over; `landing.skipped_files` lists them.
 
     Spark gives the largest files to one task and only a few small ones to the others. Shuffling
     the bytes costs far less than decoding them, evens the work out and gives fewer output files.
+
+    Spark's file stream gathers the status of every file in one process. Given a folder to keep an
+    `index` in, the executors list the files instead, as they are at the time of this call.
     """
+    if index:
+        return stream_indexed_files(spark, landing, index)
     files = (
         file_stream(spark)
         .format("binaryFile")

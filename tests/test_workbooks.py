@@ -17,6 +17,7 @@ from rollbook.sources.xlsx import Sheet, read_first_sheet
 from tests.compare import assert_rows
 from tests.plain_workbooks import archived_versions
 from tests.samples import LANDED, deliver, report, section, workbook, workbook_from_xml, zipped
+from tests.sessions import task_metrics
 
 GOOD = workbook(report(section()))
 UNREADABLE = {
@@ -134,6 +135,24 @@ def test_a_backfill_keeps_any_path_and_reads_only_its_first_version(spark, tmp_p
     assert len(list(tmp_path.glob("target/landing/restored/*"))) > len(paths) / 2
 
 
+def test_the_tasks_of_a_backfill_do_not_report_back_every_file(cluster, tmp_path):
+    def returned_bytes(files):
+        def backfill():
+            assert bronze_from_workbooks(cluster, data_dir).count() == files
+
+        versions = ((f"{'school/' * 10}{number}.xlsx", 0, GOOD) for number in range(files))
+        data_dir = archive(tmp_path / str(files), *versions)
+        return sum(task["Result Size"] for task in task_metrics(cluster, tmp_path, backfill))
+
+    assert returned_bytes(2200) - returned_bytes(200) < 2000 * 100
+
+
+def test_a_backfill_refuses_a_folder_that_was_read_without_an_index(spark, tmp_path):
+    (tmp_path / "target/landing/_restored").mkdir(parents=True)
+    with pytest.raises(ValueError, match="no index"):
+        bronze_from_workbooks(spark, archive(tmp_path, ("a", 0, GOOD)), str(tmp_path / "target"))
+
+
 def test_the_grid_of_the_sample_archive_equals_a_plain_reading(spark, sample_dir):
     grid = workbook_cell_grid(spark, str(sample_dir))
     expected = [row for version in archived_versions(sample_dir) for row in version.sheet_rows()]
