@@ -11,6 +11,7 @@ from rollbook.operators.joins import lookup_join
 from rollbook.operators.layers import fill_cells, is_data_row, to_silver, with_file_facts
 from rollbook.operators.ordering import with_total_before
 from rollbook.plans.gold import DEFAULT_GOLD, Gold, rows_of_courses
+from rollbook.session import bounded_tasks
 from rollbook.sources.archive import distinct_versions
 from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import Table, Warehouse
@@ -47,7 +48,7 @@ def duplicate_files(sheet_rows: DataFrame) -> DataFrame:
     its distinct digests together with their number, so no task ever holds a file's rows.
     """
     fingerprint = ["high_bits", "low_bits", "distinct_rows"]
-    files = materialize(
+    files = (
         sheet_rows.groupBy(PATH, _row_digest(0).alias("high"), _row_digest(1).alias("low"))
         .agg(F.max("landed_at").alias("landed_at"))
         .groupBy(PATH)
@@ -59,6 +60,8 @@ def duplicate_files(sheet_rows: DataFrame) -> DataFrame:
         )
         .filter(F.col("distinct_rows") > 0)
     )
+    with bounded_tasks(sheet_rows):
+        files = materialize(files)
     groups = files.groupBy(*fingerprint).agg(
         F.min_by(PATH, F.struct(*LANDING_ORDER)).alias("original_path"),
         F.count("*").alias("group_files"),

@@ -5,10 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Reports compress so well that Spark's smallest split of 4 MB would hold 300,000 rows.
 SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
+# Its largest split of 128 MB would hold millions of them, and take gigabytes to sort or group.
+BOUNDED_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     **SMALL_SPLITS,
@@ -40,8 +44,24 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """Let more `rows` mean more tasks, not larger ones, for the actions within the block.
+
+    Files are read in bounded splits, and a shuffle gets at least one partition for each split.
+    """
+    spark = rows.sparkSession
+    with default_settings(spark, BOUNDED_SPLITS):
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(usual, rows.select("*").rdd.getNumPartitions()))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

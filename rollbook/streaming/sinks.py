@@ -24,7 +24,11 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A megabyte of workbooks takes a second to decode, so smaller tasks than usual pay off.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
+# With a file open for each partition, a task need not sort its rows first. File names give at most
+# 201 different years; beyond this many partitions Spark sorts the remaining rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "256"}
 # Left alone, Spark starts one task for each file of a batch just to look it up.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -34,7 +38,8 @@ def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     warehouse.declare(table, rows.schema)
     name, checkpoint = warehouse.name_of(table), warehouse.checkpoint_of(table)
     layout = {"format": "parquet", "partitionBy": list(table.partition_by) or None}
-    _catch_up(rows, checkpoint, lambda writer: writer.toTable(name, **layout))
+    with default_settings(rows.sparkSession, _UNSORTED_WRITES if table.partition_by else {}):
+        _catch_up(rows, checkpoint, lambda writer: writer.toTable(name, **layout))
 
 
 def append_to_folder(rows: DataFrame, folder: str, checkpoint: str) -> None:

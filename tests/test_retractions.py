@@ -12,6 +12,7 @@ from rollbook.plans.retractions import RETRACTED
 from rollbook.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.samples import land, report, section, workbook
+from tests.sessions import task_metrics
 
 
 @pytest.fixture
@@ -84,3 +85,11 @@ def test_a_target_without_tables_and_a_bare_text_are_refused(spark, retract, tar
         retract("fall_2016.xlsx")
     with pytest.raises(TypeError):
         retract_reports(spark, target, "fall_2016.xlsx")
+
+
+def test_a_retraction_writes_silver_without_sorting_it(spark, run, retract, landing, tmp_path):
+    land(landing, "fall_2017.xlsx", workbook(report(*[section()] * 96)))
+    run()
+    tasks = task_metrics(spark, tmp_path, lambda: retract("fall_2015_copy.xlsx"))
+    _bronze, silver = (task for task in tasks if task["Output Metrics"]["Records Written"] >= 96)
+    assert silver["Peak Execution Memory"] == 0
