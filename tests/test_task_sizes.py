@@ -3,9 +3,10 @@
 import pytest
 
 from rollbook import run_job
+from rollbook.plans import queries
 from rollbook.sources.tables import SHEET_ROWS
 from tests.samples import deliver, section, sheet_rows
-from tests.sessions import task_metrics
+from tests.sessions import forget_last_commits, task_metrics
 
 ROWS = [
     row for year in range(2010, 2020) for row in sheet_rows(f"fall_{year}.xlsx", [section()] * 20)
@@ -39,3 +40,13 @@ def test_a_later_run_appends_without_a_sort(spark, data_dir, tmp_path, sort_memo
     run()
     deliver(data_dir, SHEET_ROWS, ROWS)
     assert sort_memory(run) == 0
+
+
+def test_a_resumed_run_appends_without_a_sort(spark, data_dir, tmp_path, sort_memory):
+    def resume():
+        run_job(spark, str(data_dir), str(target), source=SHEET_ROWS.stream)
+
+    target = tmp_path / "target"
+    queries.bronze_enrollment(spark, str(data_dir), str(target))
+    forget_last_commits(target)
+    assert sort_memory(resume) == 0
