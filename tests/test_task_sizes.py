@@ -50,3 +50,13 @@ def test_a_resumed_run_appends_without_a_sort(spark, data_dir, tmp_path, sort_me
     queries.bronze_enrollment(spark, str(data_dir), str(target))
     forget_last_commits(target)
     assert sort_memory(resume) == 0
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.gold_top_courses,
+    ],
+)
+def test_silver_is_stored_without_a_sort(spark, data_dir, sort_memory, query):
+    assert sort_memory(lambda: query(spark, str(data_dir))) == 0
