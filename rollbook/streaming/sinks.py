@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rollbook.session import SMALL_SPLITS, default_settings, shuffle_partitions
+from rollbook.session import (
+    BOUNDED_SPLITS,
+    SMALL_SPLITS,
+    bounded_tasks,
+    default_settings,
+    shuffle_partitions,
+)
 from rollbook.sources.folders import matching_paths, materialize, staging_folder, temporary_scratch
 from rollbook.sources.warehouse import Table, Warehouse
 
@@ -66,6 +72,20 @@ def for_each_batch(
     _catch_up(rows, warehouse.checkpoint_of(table), start)
 
 
+def for_each_bounded_batch(
+    warehouse: Warehouse, table: Table, rows: DataFrame, store: Callable[[DataFrame, int], None]
+) -> None:
+    """`for_each_batch` for a `store` that sorts or groups whole rows, in tasks of bounded size."""
+
+    def store_bounded(batch: DataFrame, batch_id: int) -> None:
+        with bounded_tasks(batch):
+            store(batch, batch_id)
+
+    # A batch is already cut into splits when `store` gets it.
+    with default_settings(rows.sparkSession, BOUNDED_SPLITS):
+        for_each_batch(warehouse, table, rows, store_bounded)
+
+
 def publish_totals(warehouse: Warehouse, table: Table, totals: DataFrame, key: str) -> None:
     """Keep a table of a streaming aggregate by `key`. A batch brings only the rows that it changed.
 
@@ -114,7 +134,7 @@ def merge_into(
                 merge(_touched_partitions(table, stored, incoming), incoming).write.parquet(folder)
                 publish(folder)
 
-    for_each_batch(warehouse, table, rows, store)
+    for_each_bounded_batch(warehouse, table, rows, store)
 
 
 def _touched_partitions(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:

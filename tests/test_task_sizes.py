@@ -1,12 +1,15 @@
 """What one task holds or returns must not grow with the input."""
 
+from random import Random
+
 import pytest
 
 from rollbook import run_job
 from rollbook.plans import queries
 from rollbook.sources.tables import SHEET_ROWS
+from rollbook.streaming.queries import current_section_upsert
 from tests.samples import deliver, section, sheet_rows
-from tests.sessions import forget_last_commits, task_metrics
+from tests.sessions import as_on_a_cluster, forget_last_commits, task_metrics
 
 ROWS = [
     row for year in range(2010, 2020) for row in sheet_rows(f"fall_{year}.xlsx", [section()] * 20)
@@ -62,3 +65,21 @@ def test_a_resumed_run_appends_without_a_sort(spark, data_dir, tmp_path, sort_me
 )
 def test_silver_is_stored_without_a_sort(spark, data_dir, sort_memory, query):
     assert sort_memory(lambda: query(spark, str(data_dir))) == 0
+
+
+@pytest.mark.parametrize("query", [current_section_upsert])
+def test_a_large_batch_is_shared_among_more_tasks(spark, tmp_path, query):
+    # Made-up names that do not compress, so that 400 rows fill several splits.
+    random = Random(1)
+    for year in range(2015, 2019):
+        names = (random.randbytes(50_000).hex() for _ in range(100))
+        sections = [section(str(at), Instructor_Full_Name=name) for at, name in enumerate(names)]
+        deliver(tmp_path, SHEET_ROWS, sheet_rows(f"fall_{year}.xlsx", sections))
+    session = as_on_a_cluster(spark)
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+
+    tasks = task_metrics(session, tmp_path, lambda: query(session, str(tmp_path)))
+    assert 0 < max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 400
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 400
+    assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
