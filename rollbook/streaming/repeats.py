@@ -13,7 +13,7 @@ from rollbook.layout import CELL_COLUMNS, PATH
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import BATCH_ID, Table, Warehouse
-from rollbook.streaming.sinks import for_each_batch
+from rollbook.streaming.sinks import for_each_bounded_batch
 
 DISTINCT_BRONZE = Table(
     "bronze_enrollment_distinct",
@@ -46,7 +46,7 @@ def append_distinct_rows(warehouse: Warehouse, bronze: DataFrame) -> None:
         added = warehouse.read_batch(DISTINCT_BRONZE, batch_id)
         warehouse.append_batch(FILE_LEDGER, added.select(PATH).distinct(), batch_id)
 
-    for_each_batch(warehouse, DISTINCT_BRONZE, rows, store)
+    for_each_bounded_batch(warehouse, DISTINCT_BRONZE, rows, store)
 
 
 def distinct_bronze(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from rollbook import run_job
 from rollbook.plans import queries
 from rollbook.sources.tables import SHEET_ROWS
-from rollbook.streaming.queries import current_section_upsert
+from rollbook.streaming.queries import current_section_upsert, stream_drop_repeated_rows
 from tests.samples import deliver, section, sheet_rows
 from tests.sessions import as_on_a_cluster, forget_last_commits, task_metrics
 
@@ -68,7 +68,7 @@ def test_silver_is_stored_without_a_sort(spark, data_dir, sort_memory, query):
     assert sort_memory(lambda: query(spark, str(data_dir))) == 0
 
 
-@pytest.mark.parametrize("query", [current_section_upsert])
+@pytest.mark.parametrize("query", [current_section_upsert, stream_drop_repeated_rows])
 def test_a_large_batch_is_shared_among_more_tasks(spark, tmp_path, query):
     # Made-up names that do not compress, so that 400 rows fill several splits.
     random = Random(1)
