@@ -62,6 +62,7 @@ def test_a_resumed_run_appends_without_a_sort(spark, data_dir, tmp_path, sort_me
         queries.gold_top_courses_by_year,
         queries.gold_total_ugrad,
         queries.gold_total_enrollments,
+        queries.silver_enrollment,
     ],
 )
 def test_silver_is_stored_without_a_sort(spark, data_dir, sort_memory, query):
