@@ -63,6 +63,7 @@ def test_a_resumed_run_appends_without_a_sort(spark, data_dir, tmp_path, sort_me
         queries.gold_total_ugrad,
         queries.gold_total_enrollments,
         queries.silver_enrollment,
+        queries.gold_for_year_windows,
     ],
 )
 def test_silver_is_stored_without_a_sort(spark, data_dir, sort_memory, query):
