@@ -9,6 +9,7 @@ from rollbook.layout import NO_YEAR, UNKNOWN
 from rollbook.operators.graphs import linked_groups
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.spelling import with_commonest_nearby
+from rollbook.session import bounded_tasks
 from rollbook.sources.folders import materialize
 
 INSTRUCTOR = "Instructor_Full_Name"
@@ -56,20 +57,20 @@ def resolve_identities(
     4. Stints of one name are the same person if they share a field, which is a department with
        `field_share` of a stint's rows. Otherwise they are namesakes.
     """
-    mentions = _correct_typos(_mentions(silver), typo_ratio).filter(~F.col("name").isin(_NOBODY))
-    mentions = materialize(_with_stints(mentions, absence_years))
-    people = linked_groups(_fields(mentions, field_share), "stint", ["name", "department"])
-
-    year = F.nullif(F.col("year"), F.lit(NO_YEAR))
-    spellings = materialize(
-        lookup_join(mentions, people, ["stint"], "left")
-        .groupBy(F.coalesce("group_id", "stint").alias("instructor_id"), "folder", "spelling")
-        .agg(
-            F.min(year).alias("first_year"),
-            F.max(year).alias("last_year"),
-            F.sum("uses").alias("row_count"),
+    with bounded_tasks(silver):
+        mentions = _correct_typos(_mentions(silver), typo_ratio)
+        stints = materialize(_stints(mentions.filter(~F.col("name").isin(_NOBODY)), absence_years))
+        fields = materialize(_fields(stints, field_share))
+        people = linked_groups(fields, "stint", ["name", "department"])
+        spellings = materialize(
+            lookup_join(stints, people, ["stint"], "left")
+            .groupBy(F.coalesce("group_id", "stint").alias("instructor_id"), "folder", "spelling")
+            .agg(
+                F.min("first_year").alias("first_year"),
+                F.max("last_year").alias("last_year"),
+                F.sum("uses").alias("row_count"),
+            )
         )
-    )
     usual = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
     names = spellings.groupBy("instructor_id").agg(usual.alias("instructor_name"))
     return lookup_join(spellings, names, ["instructor_id"]).select(
@@ -88,14 +89,16 @@ def _mentions(silver: DataFrame) -> DataFrame:
     department = F.nullif(F.col("Course_Department"), F.lit(UNKNOWN))
     # A file named '1.2.98' counts as 2098, which would look like a return after a long absence.
     year = F.when(F.col("year") <= F.year("landed_at") + 1, F.col("year")).otherwise(NO_YEAR)
+    spelling = F.explode(listed_names(F.col(INSTRUCTOR)))
     return materialize(
-        silver.groupBy("folder", year.alias("year"), "Course_Department", INSTRUCTOR)
+        silver.withColumn("spelling", spelling)
+        .groupBy("folder", year.alias("year"), "Course_Department", "spelling")
         .agg(F.count("*").alias("uses"))
         .select(
             "folder",
             "year",
             F.nullif(plain_form(department), F.lit("")).alias("department"),
-            F.explode(listed_names(F.col(INSTRUCTOR))).alias("spelling"),
+            "spelling",
             "uses",
         )
         .withColumn("name", fold("spelling"))
@@ -103,14 +106,15 @@ def _mentions(silver: DataFrame) -> DataFrame:
 
 
 def _correct_typos(mentions: DataFrame, typo_ratio: float) -> DataFrame:
-    names = mentions.groupBy("folder", "name").agg(F.sum("uses").alias("uses"))
+    uses = F.sum("uses").alias("uses")
+    posts = materialize(mentions.groupBy("folder", "name", "department").agg(uses))
+    names = materialize(posts.groupBy("folder", "name").agg(uses))
     suspects = (
         with_commonest_nearby(names.withColumn("form", F.col("name")), ["folder"])
         .filter((F.col("nearby_uses") >= typo_ratio * F.col("uses")) & ~F.col("name").isin(_NOBODY))
         .select("folder", "name", "nearby_name")
     )
-    posts = mentions.select("folder", "name", "department").distinct()
-    nearby_posts = posts.withColumnRenamed("name", "nearby_name")
+    nearby_posts = posts.drop("uses").withColumnRenamed("name", "nearby_name")
     typos = (
         lookup_join(posts, suspects, ["folder", "name"])
         .join(nearby_posts.withColumn("shared", F.lit(True)), nearby_posts.columns, "left")
@@ -123,25 +127,34 @@ def _correct_typos(mentions: DataFrame, typo_ratio: float) -> DataFrame:
     return corrected.withColumn("name", F.coalesce("nearby_name", "name")).drop("nearby_name")
 
 
-def _with_stints(mentions: DataFrame, absence_years: int) -> DataFrame:
-    """Add a `stint` id. Undated mentions go with the name's first stint at the school."""
+def _stints(mentions: DataFrame, absence_years: int) -> DataFrame:
+    """The uses and the first and last year of each spelling, by `stint` and department.
+
+    Undated mentions go with the name's first stint at the school. A window holds a row for each
+    year, department and spelling of one name, however many sections those stand for.
+    """
     in_time = Window.partitionBy("folder", "name").orderBy("year")
     last_seen = F.lag("year").over(in_time)
     returns = (last_seen != NO_YEAR) & (F.col("year") - last_seen > absence_years)
-    stint = F.struct("folder", "name", F.count_if("returns").over(in_time).alias("number"))
-    stints = (
-        mentions.select("folder", "name", "year")
-        .distinct()
+    year = F.nullif(F.col("year"), F.lit(NO_YEAR))
+    return (
+        mentions.filter(F.isnotnull("folder"))
         .withColumn("returns", returns)
-        .select("folder", "name", "year", F.md5(F.to_json(stint)).alias("stint"))
+        .withColumn("number", F.count_if("returns").over(in_time))
+        .groupBy("folder", "name", "number", "department", "spelling")
+        .agg(
+            F.min(year).alias("first_year"),
+            F.max(year).alias("last_year"),
+            F.sum("uses").alias("uses"),
+        )
+        .withColumn("stint", F.md5(F.to_json(F.struct("folder", "name", "number"))))
+        .drop("number")
     )
-    return lookup_join(mentions, stints, ["folder", "name", "year"])
 
 
-def _fields(mentions: DataFrame, field_share: float) -> DataFrame:
+def _fields(stints: DataFrame, field_share: float) -> DataFrame:
     """The departments in which each stint has a sizeable share of its rows."""
-    known = mentions.filter(F.isnotnull("department"))
+    known = stints.filter(F.isnotnull("department"))
     departments = known.groupBy("stint", "name", "department").agg(F.sum("uses").alias("uses"))
-    totals = known.groupBy("stint").agg(F.sum("uses").alias("all_uses"))
-    shares = lookup_join(departments, totals, ["stint"])
+    shares = departments.withColumn("all_uses", F.sum("uses").over(Window.partitionBy("stint")))
     return shares.filter(F.col("uses") >= field_share * F.col("all_uses"))

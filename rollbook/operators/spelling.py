@@ -23,7 +23,8 @@ def with_commonest_nearby(names: DataFrame, scope: Sequence[str]) -> DataFrame:
     forms = materialize(keyed.groupBy("form_id", *scope, "form").agg(F.min(standing).alias("best")))
     standings = forms.select("form_id", "best")
 
-    neighbours = lookup_join(_shared_patterns(forms, scope), standings, ["form_id"]).select(
+    shared = materialize(_shared_patterns(forms, scope))
+    neighbours = lookup_join(shared, standings, ["form_id"]).select(
         "form_id", F.min("best").over(Window.partitionBy(*scope, "pattern")).alias("best")
     )
     nearby = standings.union(neighbours).groupBy("form_id").agg(F.min("best").alias("best"))

@@ -10,6 +10,7 @@ from rollbook.identity.instructors import resolve_identities
 from rollbook.identity.queries import instructor_identity_resolution
 from tests.compare import assert_rows, rows_of
 from tests.samples import LANDED, frame, section, silver_of
+from tests.sessions import task_metrics
 
 # School, year, department, the instructor cell, and the rows that have it.
 MENTIONS = [
@@ -119,5 +120,16 @@ def test_identities_do_not_depend_on_the_plan(spark, cluster, odd_dir):
     assert_rows(instructor_identity_resolution(cluster, str(odd_dir)), expected)
 
 
+def test_the_mentions_of_many_years_are_shuffled_only_a_few_times(cluster, tmp_path):
+    def resolve():
+        assert resolve_identities(silver_of(cluster, files)).count() == len(sections)
+
+    sections = [section(Instructor_Full_Name=letter * 2) for letter in "abcdefghij"]
+    files = {f"north/fall_{year}.xlsx": sections for year in range(1901, 2021)}
+    tasks = task_metrics(cluster, tmp_path, resolve)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert 0 < shuffled < 4 * len(sections) * len(files)
+
+
 def test_no_rows_give_no_identities(spark, empty_dir):
     assert instructor_identity_resolution(spark, str(empty_dir)).isEmpty()
