@@ -5,10 +5,11 @@ from random import Random
 import pytest
 
 from rollbook import run_job
-from rollbook.plans import queries
-from rollbook.sources.tables import SHEET_ROWS
+from rollbook.plans import job, queries
+from rollbook.sources.tables import SHEET_ROWS, WORKBOOK_ARCHIVE
 from rollbook.streaming.queries import current_section_upsert, stream_drop_repeated_rows
-from tests.samples import deliver, section, sheet_rows
+from tests.odd_tables import write_lookups
+from tests.samples import LANDED, deliver, report, section, sheet_rows, workbook
 from tests.sessions import as_on_a_cluster, forget_last_commits, task_metrics
 
 ROWS = [
@@ -86,3 +87,21 @@ def test_a_large_batch_is_shared_among_more_tasks(spark, tmp_path, query):
     assert 0 < max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 400
     assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 400
     assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.enrollment_run_with_expectations,
+    ],
+)
+def test_the_stream_of_a_backfill_does_not_track_each_workbook(spark, tmp_path, query):
+    content = workbook(report(section()))
+    files = [(f"{school}/fall_2020.xlsx", LANDED, len(content), content) for school in range(100)]
+    deliver(tmp_path, WORKBOOK_ARCHIVE, files)
+    write_lookups(tmp_path)
+    query(spark, str(tmp_path), str(tmp_path / "target"))
+
+    assert job.open_load(spark, str(tmp_path / "target")).read(job.BRONZE).count() == len(files)
+    (tracked,) = tmp_path.glob("target/*/checkpoints/bronze_enrollment/sources/0/0")
+    assert len(tracked.read_text().splitlines()) < len(files) / 2
