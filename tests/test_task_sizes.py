@@ -93,6 +93,7 @@ def test_a_large_batch_is_shared_among_more_tasks(spark, tmp_path, query):
     "query",
     [
         queries.enrollment_run_with_expectations,
+        queries.bronze_from_workbooks,
     ],
 )
 def test_the_stream_of_a_backfill_does_not_track_each_workbook(spark, tmp_path, query):
