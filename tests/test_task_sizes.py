@@ -94,6 +94,7 @@ def test_a_large_batch_is_shared_among_more_tasks(spark, tmp_path, query):
     [
         queries.enrollment_run_with_expectations,
         queries.bronze_from_workbooks,
+        queries.enrollment_run_from_workbooks,
     ],
 )
 def test_the_stream_of_a_backfill_does_not_track_each_workbook(spark, tmp_path, query):
