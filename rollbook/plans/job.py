@@ -27,7 +27,7 @@ from rollbook.plans.retractions import (
     retracted_paths,
     without_retracted,
 )
-from rollbook.session import run_together
+from rollbook.session import bounded_tasks, run_together
 from rollbook.sources.folders import make_folder, temporary_scratch
 from rollbook.sources.landing import skipped_files
 from rollbook.sources.versions import Versions
@@ -203,7 +203,10 @@ def refresh_gold(warehouse: Warehouse, layers: Sequence[Gold] = (DEFAULT_GOLD,))
         *product([refresh_breakdown], set(layers)),
         *product([refresh_ugrad, refresh_enrollments], yearly),
     ]
-    run_together(warehouse.spark, *(partial(step, warehouse, silver, gold) for step, gold in steps))
+    refreshes = (partial(step, warehouse, silver, gold) for step, gold in steps)
+    # The steps share the session's settings, so the bounds must hold until the last one has ended.
+    with bounded_tasks(silver):
+        run_together(warehouse.spark, *refreshes)
 
 
 def refresh_ugrad(warehouse: Warehouse, silver: DataFrame, gold: Gold) -> DataFrame:

@@ -35,6 +35,8 @@ _STREAM_SETTINGS = {
 # With a file open for each partition, a task need not sort its rows first. File names give at most
 # 201 different years; beyond this many partitions Spark sorts the remaining rows.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "256"}
+# A writer holds the current row group of each open file in memory, and no reader can split one.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
 # Left alone, Spark starts one task for each file of a batch just to look it up.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -44,7 +46,8 @@ def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     warehouse.declare(table, rows.schema)
     name, checkpoint = warehouse.name_of(table), warehouse.checkpoint_of(table)
     layout = {"format": "parquet", "partitionBy": list(table.partition_by) or None}
-    with default_settings(rows.sparkSession, _UNSORTED_WRITES if table.partition_by else {}):
+    settings = _SMALL_ROW_GROUPS | (_UNSORTED_WRITES if table.partition_by else {})
+    with default_settings(rows.sparkSession, settings):
         _catch_up(rows, checkpoint, lambda writer: writer.toTable(name, **layout))
 
 

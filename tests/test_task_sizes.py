@@ -107,3 +107,40 @@ def test_the_stream_of_a_backfill_does_not_track_each_workbook(spark, tmp_path,
     assert job.open_load(spark, str(tmp_path / "target")).read(job.BRONZE).count() == len(files)
     (tracked,) = tmp_path.glob("target/*/checkpoints/bronze_enrollment/sources/0/0")
     assert len(tracked.read_text().splitlines()) < len(files) / 2
+
+
+@pytest.fixture
+def narrow(spark):
+    """A session that, left alone, reads and shuffles a small table in one task."""
+    session = as_on_a_cluster(spark)
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
+def deliver_courses(data_dir, ids=range(400)):
+    """One report of courses, each with as many enrollments as its id says."""
+    # Made-up titles that do not compress, so that 400 courses fill several splits.
+    titles = {at: Random(at).randbytes(50_000).hex() for at in ids}
+    sections = [section(str(at), at, Course_Title=title) for at, title in titles.items()]
+    deliver(data_dir, SHEET_ROWS, sheet_rows(f"{ids[0]}/fall_2023.xlsx", sections))
+
+
+def assert_no_task_sums_all_courses(session, folder, action):
+    tasks = task_metrics(session, folder, action)
+    written = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+    read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    assert max(written) < 400 <= sum(written)
+    assert max(read) < 400 <= sum(read)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_a_later_run_ranks_more_courses_in_more_tasks(narrow, tmp_path):
+    def run():
+        run_job(narrow, str(tmp_path), str(tmp_path / "target"), source=SHEET_ROWS.stream)
+
+    deliver_courses(tmp_path, range(10))
+    run()
+    deliver_courses(tmp_path, range(10, 400))
+    assert_no_task_sums_all_courses(narrow, tmp_path, run)
