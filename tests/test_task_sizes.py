@@ -144,3 +144,14 @@ def test_a_later_run_ranks_more_courses_in_more_tasks(narrow, tmp_path):
     run()
     deliver_courses(tmp_path, range(10, 400))
     assert_no_task_sums_all_courses(narrow, tmp_path, run)
+
+
+def test_a_resumed_run_ranks_many_courses_in_several_tasks(narrow, tmp_path):
+    def resume():
+        run_job(narrow, str(tmp_path), str(target), source=SHEET_ROWS.stream)
+
+    target = tmp_path / "target"
+    deliver_courses(tmp_path)
+    queries.silver_enrollment(narrow, str(tmp_path), str(target))
+    forget_last_commits(target)
+    assert_no_task_sums_all_courses(narrow, tmp_path, resume)
