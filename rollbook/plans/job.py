@@ -218,7 +218,9 @@ def refresh_enrollments(warehouse: Warehouse, silver: DataFrame, gold: Gold) ->
 
 
 def refresh_top_courses(warehouse: Warehouse, silver: DataFrame, gold: Gold) -> DataFrame:
-    return warehouse.replace(gold.top_courses_table, gold.top_courses(silver))
+    """Replace the top list. A task keeps a sum for each course it meets, so tasks are bounded."""
+    with bounded_tasks(silver):
+        return warehouse.replace(gold.top_courses_table, gold.top_courses(silver))
 
 
 def refresh_breakdown(warehouse: Warehouse, silver: DataFrame, gold: Gold) -> DataFrame:

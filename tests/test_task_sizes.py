@@ -155,3 +155,12 @@ def test_a_resumed_run_ranks_many_courses_in_several_tasks(narrow, tmp_path):
     queries.silver_enrollment(narrow, str(tmp_path), str(target))
     forget_last_commits(target)
     assert_no_task_sums_all_courses(narrow, tmp_path, resume)
+
+
+def test_the_top_list_of_many_courses_comes_from_several_tasks(narrow, tmp_path):
+    def rank():
+        top = queries.gold_top_courses(narrow, str(tmp_path)).collect()
+        assert [row.total_enrollments for row in top] == [399, 398, 397, 396, 395]
+
+    deliver_courses(tmp_path)
+    assert_no_task_sums_all_courses(narrow, tmp_path, rank)
