@@ -164,3 +164,12 @@ def test_the_top_list_of_many_courses_comes_from_several_tasks(narrow, tmp_path)
 
     deliver_courses(tmp_path)
     assert_no_task_sums_all_courses(narrow, tmp_path, rank)
+
+
+def test_the_breakdown_ranks_many_courses_in_several_tasks(narrow, tmp_path):
+    def break_down():
+        terms = queries.gold_top_courses_by_year(narrow, str(tmp_path)).collect()
+        assert [row.Total_enrollments for row in terms] == [399, 398, 397, 396, 395]
+
+    deliver_courses(tmp_path)
+    assert_no_task_sums_all_courses(narrow, tmp_path, break_down)
