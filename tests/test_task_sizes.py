@@ -173,3 +173,20 @@ def test_the_breakdown_ranks_many_courses_in_several_tasks(narrow, tmp_path):
 
     deliver_courses(tmp_path)
     assert_no_task_sums_all_courses(narrow, tmp_path, break_down)
+
+
+def assert_no_task_sums_the_whole_year(session, folder, query):
+    def add_up():
+        totals = query(session, str(folder), target=target).collect()
+        assert totals == [(2023, sum(range(400)))]
+
+    target = str(folder / "target")
+    deliver_courses(folder)
+    queries.silver_enrollment(session, str(folder), target)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    read = [task["Input Metrics"]["Records Read"] for task in task_metrics(session, folder, add_up)]
+    assert max(read) < 400 <= sum(read)
+
+
+def test_the_undergraduates_of_a_large_year_can_be_summed_in_parts(narrow, tmp_path):
+    assert_no_task_sums_the_whole_year(narrow, tmp_path, queries.gold_total_ugrad)
