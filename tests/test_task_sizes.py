@@ -190,3 +190,7 @@ def assert_no_task_sums_the_whole_year(session, folder, query):
 
 def test_the_undergraduates_of_a_large_year_can_be_summed_in_parts(narrow, tmp_path):
     assert_no_task_sums_the_whole_year(narrow, tmp_path, queries.gold_total_ugrad)
+
+
+def test_the_enrollments_of_a_large_year_can_be_summed_in_parts(narrow, tmp_path):
+    assert_no_task_sums_the_whole_year(narrow, tmp_path, queries.gold_total_enrollments)
