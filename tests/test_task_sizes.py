@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook import run_job
@@ -194,3 +195,14 @@ def test_the_undergraduates_of_a_large_year_can_be_summed_in_parts(narrow, tmp_p
 
 def test_the_enrollments_of_a_large_year_can_be_summed_in_parts(narrow, tmp_path):
     assert_no_task_sums_the_whole_year(narrow, tmp_path, queries.gold_total_enrollments)
+
+
+def test_a_task_does_not_hold_back_all_the_rows_that_it_appends(narrow, tmp_path):
+    deliver_courses(tmp_path)
+    assert queries.silver_enrollment(narrow, str(tmp_path), str(tmp_path / "target")).count() == 400
+
+    for table in (job.BRONZE, job.SILVER):
+        (file,) = tmp_path.glob(f"target/*/tables/{table.name}/**/*.parquet")
+        footer = pq.read_metadata(file)
+        assert max(footer.row_group(at).num_rows for at in range(footer.num_row_groups)) <= 200
+    assert narrow.conf.get("parquet.block.size", None) is None
