@@ -176,6 +176,19 @@ def test_the_breakdown_ranks_many_courses_in_several_tasks(narrow, tmp_path):
     assert_no_task_sums_all_courses(narrow, tmp_path, break_down)
 
 
+def test_windows_that_are_ranked_side_by_side_each_take_several_tasks(narrow, tmp_path):
+    def rank():
+        lists = queries.gold_for_year_windows(narrow, str(tmp_path)).collect()
+        assert sorted((row.year_from, row.position, row.total_enrollments) for row in lists) == [
+            (first, position, 400 - position)
+            for first, top in [(2014, 5), (2022, 20)]
+            for position in range(1, top + 1)
+        ]
+
+    deliver_courses(tmp_path)
+    assert_no_task_sums_all_courses(narrow, tmp_path, rank)
+
+
 def assert_no_task_sums_the_whole_year(session, folder, query):
     def add_up():
         totals = query(session, str(folder), target=target).collect()
